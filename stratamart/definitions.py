@@ -20,7 +20,7 @@ def defined_names() -> list[str]:
 
 def definition_sql(name: str) -> str:
     """One self-contained statement for the definition of that name."""
-    tables = [f"{table} AS (\n{_text(used)})" for table, used in _tables_for(name).items()]
+    tables = [f"{table} AS (\n{_text(used)})" for table, used in _tables_for(name, {}).items()]
     if not tables:
         return _text(name)
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM (\n{_text(name)})"
@@ -35,11 +35,14 @@ def _text(name: str) -> str:
     return _files()[name].read_text(encoding="utf-8")
 
 
-def _tables_for(name: str) -> dict[str, str]:
-    """The definition behind each table that ``name`` needs, every table after those it reads."""
-    tables = {}
+def _tables_for(name: str, tables: dict[str, str]) -> dict[str, str]:
+    """Add the definition behind each table that ``name`` needs, after those that it reads.
+
+    A table that is there already stays, so an earlier ``as`` also holds for later entries.
+    """
     for line in _text(name).splitlines():
         for entry in line.removeprefix(_USES).split(",") if line.startswith(_USES) else ():
             used, _, alias = entry.strip().partition(" as ")
-            tables |= _tables_for(used) | {alias or used: used}
+            if (alias or used) not in tables:
+                _tables_for(used, tables)[alias or used] = used
     return tables

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 def count_below(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array are less than ``value``, found by binary search."""
 
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.get(ascending, ahead - 1) < value, ahead).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            ahead = passed + stride
+            return F.when(F.get(ascending, ahead - 1) < sought, ahead).otherwise(passed)
 
-    return F.aggregate(_halving_strides(max_size), F.lit(0), advance)
+        return F.aggregate(_halving_strides(max_size), F.lit(0), advance)
+
+    # Binding the value to a lambda's argument computes it once, and not at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def sums_before(values: Column, max_size: int) -> Column:

@@ -56,10 +56,8 @@ class HeldLines:
 
     def released(self) -> DataFrame:
         """The lines that lack nothing any more, with the day on which their last key came."""
-        versions = self.log.versions()
-        start = max((v.number for v in versions if v.kind is Kind.FULL), default=0)
-        released = self._read(versions[start:], _RELEASED)
-        return released.withColumnRenamed("last_arrival", "resolved_on")
+        _, later_runs = self.log.in_use()
+        return self._read(later_runs, _RELEASED).withColumnRenamed("last_arrival", "resolved_on")
 
     def _publish(self, lines: DataFrame, kind: Kind) -> None:
         outcome = F.when(F.array_contains(F.array(*_KEYS), MISSING), _WAITING).otherwise(_RELEASED)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart import schemas
 from stratamart.incremental import customers
+from stratamart.incremental.daily import MergedTables
 from stratamart.incremental.late_dimensions import HeldLines
 from stratamart.incremental.products import ProductHistory
 from stratamart.incremental.sales import MonthlyTotals, SalesTable
-from stratamart.plans.cleaning import clean_sales
+from stratamart.plans.cleaning import clean_sales, cleaning_reader
 from stratamart.session import scratch_folder
 from stratamart.sources.parquet import folder_reader, read_table
 
@@ -73,3 +74,12 @@ def resolve_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = held.released().unionByName(held.waiting(), allowMissingColumns=True)
     shown = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales"]
     return lines.select(*shown, "customer_state", "product_state", "resolved_on")
+
+
+def merged_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact as it stands once the daily extracts of all three CRM tables are merged."""
+    read = folder_reader(spark, data_dir)
+    tables = MergedTables(spark, scratch_folder(spark, "merged"))
+    tables.seed(read, schemas.FULL_LOAD_TIME)
+    tables.merge(read, schemas.DELTA_LOAD_TIME)
+    return tables.star(cleaning_reader(read, schemas.FULL_LOAD_TIME)).fact_sales

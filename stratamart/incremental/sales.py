@@ -10,6 +10,7 @@ from stratamart.functions.numbers import total
 from stratamart.functions.text import match_key
 from stratamart.incremental.totals import TotalsTable
 from stratamart.operators.dedupe import rows_at_maximum
+from stratamart.operators.rows import drop_null_keys
 from stratamart.plans.cleaning import clean_sales
 from stratamart.schemas import CLEANED, DATE, SALES, SALES_DELTA, SOURCES, TEXT, layout
 from stratamart.sources.tables import KeyedTable
@@ -38,7 +39,7 @@ class SalesTable(KeyedTable):
         numbered = F.isnotnull("sls_ord_num")
         self.quarantine.upsert(extracts.where(~numbered))
         offered = extracts.where(numbered).withColumn("offered", F.lit(True))
-        merged = self.read().where(F.isnotnull("extract_date")).select("sls_ord_num", "extract_date")
+        merged = drop_null_keys(self.read().select("sls_ord_num", "extract_date"), ["extract_date"])
         rivals = offered.unionByName(merged, allowMissingColumns=True).withColumn("order", self.key)
         latest = rows_at_maximum(rivals, ["order"], "extract_date").where(F.col("offered"))
         self.upsert(clean_sales(latest))

@@ -7,7 +7,8 @@ SELECT cst_id, cst_key, trim(r.cst_firstname, ' ') AS cst_firstname,
     cst_create_date, extract_date IS NOT NULL AS daily,
     row_number() OVER (
         PARTITION BY cst_id
-        ORDER BY r.cst_create_date DESC NULLS LAST, r.cst_key NULLS FIRST, r.cst_firstname NULLS FIRST,
+        ORDER BY r.cst_create_date DESC NULLS LAST, r.cst_key NULLS FIRST,
+            r.cst_firstname NULLS FIRST,
             r.cst_lastname NULLS FIRST, r.cst_marital_status NULLS FIRST, r.cst_gndr NULLS FIRST
     ) AS place
 FROM (FROM crm_cust_info UNION ALL BY NAME FROM crm_cust_delta) r

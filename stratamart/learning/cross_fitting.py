@@ -14,8 +14,8 @@ from stratamart.operators.rows import stack
 from stratamart.session import materialize
 
 FOLDS = 4
-# The size of a model. MLlib solves a regression in one pass for up to this many features.
-MAX_TERMS = 4_096
+# The size of a model: its commonest terms, few enough for MLlib to solve a regression in one pass.
+MAX_TERMS = 2_048
 
 # Takes the labelled rows of the other folds, or None if they have none, and the rows to predict.
 FoldPredictor = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -28,9 +28,8 @@ def words(text: str) -> Column:
 
 def tags(**values: Column) -> Column:
     """Terms such as 'line=ROAD', which cannot be mistaken for words; null is a value too."""
-    return F.array(
-        *[F.concat_ws("", F.lit(f"{name}="), value.cast("string")) for name, value in values.items()]
-    )
+    terms = [F.concat_ws("", F.lit(f"{name}="), tag.cast("string")) for name, tag in values.items()]
+    return F.array(*terms)
 
 
 def cross_fit(
@@ -43,8 +42,8 @@ def cross_fit(
     """
     columns = {"terms": terms, "label": label, "fold": F.pmod(F.xxhash64(group), FOLDS)}
     prepared = materialize(rows.withColumns(columns), "terms")
-    labelled_folds = {row.fold for row in prepared.dropna(subset="label")[["fold"]].distinct().collect()}
-    if len(labelled_folds) == 0:
+    labelled_folds = set(prepared.where(F.isnotnull("label")).agg(F.collect_set("fold")).first()[0])
+    if not labelled_folds:
         return predict(None, prepared)
 
     vectorizer = CountVectorizer(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import match_key
@@ -16,7 +16,8 @@ from stratamart.session import materialize
 MIN_LINES = 8
 # The distance from the first to the ninth decile of a normal distribution, in deviations.
 DECILE_SPAN = 2.563
-QUANTILE_ACCURACY = 200
+# Deciles are read from histograms with this many bins per unit of a measure's scale.
+BINS_PER_UNIT = 20
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,15 @@ class Measure:
     to_scale: Callable[[Column], Column]
     from_scale: Callable[[Column], Column]
     least_spread: float
-    follows_cost: bool = False
+
+    @property
+    def scaled(self) -> Column:
+        return self.to_scale(F.col(self.name).cast("double"))
 
 
 MEASURES = (
-    Measure("price", F.log, F.exp, least_spread=0.2, follows_cost=True),
-    Measure("quantity", lambda units: F.log(F.abs(units.cast("double"))), F.exp, least_spread=0.5),
+    Measure("price", F.log, F.exp, least_spread=0.2),
+    Measure("quantity", lambda units: F.log(F.abs(units)), F.exp, least_spread=0.5),
     Measure(
         "shipping_days",
         lambda days: F.signum(days) * F.sqrt(F.abs(days)),
@@ -40,6 +44,7 @@ MEASURES = (
         least_spread=0.5,
     ),
 )
+_PRICE = 0
 
 
 def unusual_lines(lines: DataFrame, versions: DataFrame, threshold: float) -> DataFrame:
@@ -49,67 +54,83 @@ def unusual_lines(lines: DataFrame, versions: DataFrame, threshold: float) -> Da
     medians and decile ranges, which the outliers themselves do not move. Each result names the
     measure that is furthest out as its ``reason``, with that measure's ``usual_value``.
     """
-    measured = lines.withColumns(
+    measured = lines.where(F.isnotnull("product_number")).withColumns(
         {
             "product": match_key("product_number"),
             "shipping_days": F.datediff("shipping_date", "order_date"),
         }
-    ).where(F.isnotnull("product"))
-    norms = _norms(measured, versions)
-    worst = F.greatest(*map(_verdict, MEASURES))
+    )
+    scores = [
+        F.abs(measure.scaled - F.col(f"{place}_centre"))
+        / F.greatest(f"{place}_spread", F.lit(measure.least_spread))
+        for place, measure in enumerate(MEASURES)
+    ]
+    verdicts = [
+        F.struct(
+            scores[place].alias("score"),
+            F.lit(measure.name).alias("reason"),
+            measure.from_scale(F.col(f"{place}_centre")).alias("usual_value"),
+        )
+        for place, measure in enumerate(MEASURES)
+    ]
     shown = ["order_number", "product_number", "customer_id", "order_date"]
     return (
-        join_on(measured, norms, ["product"], "inner")
-        .select(*shown, *[measure.name for measure in MEASURES], F.inline(F.array(worst)))
-        .where(F.col("score") > threshold)
-    )
-
-
-def _verdict(measure: Measure) -> Column:
-    norm = F.col(f"{measure.name}_norm")
-    distance = F.abs(measure.to_scale(F.col(measure.name)) - norm["centre"]) / norm["spread"]
-    return F.struct(
-        distance.alias("score"),
-        F.lit(measure.name).alias("reason"),
-        measure.from_scale(norm["centre"]).alias("usual_value"),
+        join_on(measured, _norms(measured, versions), ["product"], "inner")
+        .where(F.greatest(*scores) > threshold)
+        .select(*shown, *[m.name for m in MEASURES], F.inline(F.array(F.greatest(*verdicts))))
     )
 
 
 def _norms(measured: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per sold product, a centre and a spread for each measure.
+    """Per sold product, ``<place>_centre`` and ``<place>_spread`` for each of the measures.
 
-    A rarely sold product takes them from its category; its usual price is then its own cost times
-    the category's usual markup.
+    The spread is the one usual in the category. A rarely sold product takes its centre from there
+    too, with a wider spread; its usual price is then its own cost times the category's markup.
     """
     catalogue = versions.groupBy(match_key("prd_key").alias("product")).agg(
         F.min(match_key("cat_id")).alias("category"), F.avg(F.log("prd_cost")).alias("log_cost")
     )
-    own = measured.groupBy("product").agg(
-        *[_summary(m.to_scale(F.col(m.name))).alias(m.name) for m in MEASURES]
+    products = materialize(_deciles(measured).join(catalogue, "product", "left"), "product-norms")
+
+    enough = F.col("lines") >= MIN_LINES
+    anchor = F.when(F.col("measure") == _PRICE, F.col("log_cost")).otherwise(0.0)
+    centres, within = F.col("centres"), F.col("within")
+    between = (centres[2] - centres[0]) / DECILE_SPAN
+    own_spread = F.when(enough, (F.col("high") - F.col("low")) / DECILE_SPAN)
+    return (
+        with_group_values(
+            products,
+            ["category", "measure"],
+            F.percentile_approx(F.col("median") - anchor, [0.1, 0.5, 0.9]).alias("centres"),
+            F.percentile_approx(own_spread, 0.5).alias("within"),
+        )
+        .groupBy("product")
+        .pivot("measure", list(range(len(MEASURES))))
+        .agg(
+            F.max(F.when(enough, F.col("median")).otherwise(anchor + centres[1])).alias("centre"),
+            F.max(F.when(enough, within).otherwise(F.hypot(within, between))).alias("spread"),
+        )
     )
-    products = materialize(own.join(catalogue, "product", "left"), "product-norms")
-
-    aggregates, norms = [], []
-    for measure in MEASURES:
-        seen, name = F.col(measure.name), measure.name
-        anchor = F.col("log_cost") if measure.follows_cost else F.lit(0.0)
-        enough = seen["lines"] >= MIN_LINES
-        aggregates += [
-            _summary(seen["centre"] - anchor).alias(f"{name}_centres"),
-            _summary(F.when(enough, seen["spread"])).alias(f"{name}_spreads"),
-        ]
-        centres, spreads = F.col(f"{name}_centres"), F.col(f"{name}_spreads")
-        centre = F.when(enough, seen["centre"]).otherwise(anchor + centres["centre"])
-        within = F.greatest(spreads["centre"], F.lit(measure.least_spread))
-        spread = F.when(enough, within).otherwise(F.hypot(within, centres["spread"]))
-        norms.append(F.struct(centre.alias("centre"), spread.alias("spread")).alias(f"{name}_norm"))
-    return with_group_values(products, ["category"], *aggregates).select("product", *norms)
-
-
-def _summary(value: Column) -> Column:
-    deciles = F.percentile_approx(value, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
-    return F.struct(
-        F.count(value).alias("lines"),
-        deciles[1].alias("centre"),
-        ((deciles[2] - deciles[0]) / DECILE_SPAN).alias("spread"),
+
+
+def _deciles(measured: DataFrame) -> DataFrame:
+    """Per product and measure, the lines and the first, fifth and ninth decile on its scale.
+
+    Lines are counted into bins first, so a best seller's window holds only its occupied bins.
+    """
+    bins = [F.rint(measure.scaled * BINS_PER_UNIT).cast("int") for measure in MEASURES]
+    group = Window.partitionBy("product", "measure")
+    share = F.sum("count").over(group.orderBy("bin")) / F.sum("count").over(group)
+    deciles = [
+        F.min(F.when(F.col("share") >= level, F.col("bin") / BINS_PER_UNIT)).alias(name)
+        for name, level in {"low": 0.1, "median": 0.5, "high": 0.9}.items()
+    ]
+    return (
+        measured.select("product", F.posexplode(F.array(*bins)).alias("measure", "bin"))
+        .where(F.isnotnull("bin"))
+        .groupBy("product", "measure", "bin")
+        .count()
+        .withColumn("share", share)
+        .groupBy("product", "measure")
+        .agg(F.sum("count").alias("lines"), *deciles)
     )

@@ -81,4 +81,4 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 
     described = tags(line=F.col("prd_line"), cost=F.floor(F.log2("prd_cost")))
     terms = F.concat(described, words("prd_nm"))
-    return cross_fit(current, terms, label, F.struct(match_key("prd_key"), "prd_id"), predict)
+    return cross_fit(current, terms, label, match_key("prd_key"), predict)

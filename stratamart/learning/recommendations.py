@@ -1,16 +1,16 @@
 """The products that each buyer is most likely to buy next.
 
-A customer picks a category by their own past lines, blended with everyone's, and then a product
-by its share of that category's buyers. Within a category, and among the categories that the
-customer never bought from, that order is the order of popularity. So the exact best products are
-found near the top of a few best-seller lists, and customers are never paired with the catalogue.
+A customer either returns to their favourite category, the more likely the more lines they have in
+it, or buys what everyone buys. Either way a product's chance goes by its number of buyers. So the
+exact best products stand near the top of two best-seller lists, the favourite category's and the
+overall one, and customers are never paired with the whole catalogue.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import match_key
@@ -34,16 +34,12 @@ def recommend(
     """
     history = materialize(_purchases(sales, customers, products, cutoff), "purchases")
     ranked = materialize(_best_seller_lists(history), "best-sellers")
-    candidates = join_on(_list_heads(history, ranked, count), ranked, ["place"], "inner").select(
-        "customer_id", "product_number", (F.col("appeal") * F.col("buyers")).alias("score")
-    )
-    owned = history.select("customer_id", "product_number", F.lit(None).alias("score"))
-    new = (
-        candidates.union(owned)
-        .groupBy("customer_id", "product_number")
-        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("new"))
-        .where(F.col("new"))
+    candidates = (
+        join_on(_list_heads(history, ranked, count), ranked.drop("list"), ["place"], "inner")
+        .where(F.isnotnull("list") | (F.col("category") != F.col("favourite")))
+        .withColumn("score", F.col("appeal") * F.col("buyers"))
     )
+    new = join_on(candidates, history, ["customer_id", "product_number"], "left_anti")
     best_first = [F.desc("score"), "product_number"]
     best = top_per_key(new, ["customer_id"], best_first, count, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "product_number")
@@ -70,17 +66,34 @@ def _purchases(
     )
 
 
-def _on_both_lists(rows: DataFrame) -> DataFrame:
-    """Each row for its category's ``list``, and for the list of all products, which is null."""
-    return rows.withColumn("list", F.explode(F.array("category", F.lit(None))))
+def _both_lists(category: str) -> Column:
+    """The category's list, and the list of all products, which goes by null."""
+    return F.explode(F.array(category, F.lit(None)))
 
 
 def _best_seller_lists(history: DataFrame) -> DataFrame:
     """All lists laid end to end, each by falling buyers, with a ``place`` that runs through."""
-    buyers = history.groupBy("category", "product_number").agg(F.count("*").alias("buyers"))
-    entries = _on_both_lists(buyers).withColumn("shortfall", -F.col("buyers"))
+    entries = (
+        history.groupBy("category", "product_number")
+        .agg(F.count("*").alias("buyers"), (-F.count("*")).alias("shortfall"))
+        .withColumn("list", _both_lists("category"))
+    )
     ranked = running_totals(entries, ["list", "shortfall", "product_number"], {"place": F.lit(1)})
-    return ranked.select("list", "place", "product_number", "buyers")
+    return ranked.drop("shortfall")
+
+
+def _tastes(history: DataFrame) -> DataFrame:
+    """Each customer's ``favourite`` category, their lines and products in it, and all products."""
+    return (
+        history.groupBy("customer_id", F.col("category").alias("favourite"))
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("owned_there"))
+        .groupBy("customer_id")
+        .agg(
+            F.max(F.struct("lines", "favourite", "owned_there")).alias("top"),
+            F.sum("owned_there").alias("owned"),
+        )
+        .select("customer_id", "top.*", "owned")
+    )
 
 
 def _list_heads(history: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
@@ -92,19 +105,19 @@ def _list_heads(history: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
     lists = ranked.groupBy("list").agg(
         F.min("place").alias("top"), F.max("place").alias("end"), F.sum("buyers").alias("buyers")
     )
-    interests = (
-        _on_both_lists(history)
-        .groupBy("customer_id", "list")
-        .agg(F.count("*").alias("owned"), F.sum("lines").alias("lines"))
-    )
-    own_taste = F.when(F.isnotnull("list"), F.col("lines") / F.col("buyers")).otherwise(0)
+    in_favourite = F.isnotnull("list")
+    own_taste = F.when(in_favourite, F.col("lines") / F.col("buyers")).otherwise(0)
     common_taste = PRIOR_LINES / history.agg(F.count("*")).scalar()
-    last = F.least("end", F.col("top") + F.col("owned") + count - 1)
+    owned = F.when(in_favourite, F.col("owned_there")).otherwise(F.col("owned"))
+    last = F.least("end", F.col("top") + owned + count - 1)
     slice_end = F.least("last", F.col("start") + PLACES_PER_SLICE - 1)
     return (
-        join_on(interests, lists, ["list"], "inner")
+        _tastes(history)
+        .withColumn("list", _both_lists("favourite"))
+        .transform(join_on, lists, ["list"], "inner")
         .withColumns({"appeal": own_taste + common_taste, "last": last})
         .withColumn("start", F.explode(F.sequence("top", "last", F.lit(PLACES_PER_SLICE))))
         .repartition("customer_id", "start")
-        .select("customer_id", "appeal", F.explode(F.sequence("start", slice_end)).alias("place"))
+        .withColumn("place", F.explode(F.sequence("start", slice_end)))
+        .select("customer_id", "favourite", "list", "appeal", "place")
     )

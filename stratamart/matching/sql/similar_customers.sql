@@ -1,6 +1,7 @@
 -- uses: enrich_from_sources
 WITH people AS (
-    SELECT DISTINCT cst_id, upper(cst_firstname) AS first_name, upper(cst_lastname) AS last_name, bdate
+    SELECT DISTINCT cst_id, upper(cst_firstname) AS first_name, upper(cst_lastname) AS last_name,
+        bdate
     FROM enrich_from_sources
     WHERE cst_firstname <> '' AND cst_lastname <> ''
 ), namesakes AS (

@@ -36,29 +36,30 @@ def frequent_pairs(
     if large_count:
         large = materialize(sizes.where(is_large).select("basket"), "large-baskets")
         members = materialize(join_on(lines, large, ["basket"], "left_semi").distinct(), "members")
-        items, pairs = _ordinary_baskets(join_on(lines, large, ["basket"], "left_anti"))
-        items = items.union(members.select("item"))
+        pairs = _ordinary_pairs(join_on(lines, large, ["basket"], "left_anti"))
         counts = _count_with_large(pairs, members, min_baskets - 1, items_per_group)
     else:
-        items, pairs = _ordinary_baskets(lines)
-        counts = _count(pairs, "together")
+        counts = _count(_ordinary_pairs(lines), "together")
 
-    support = items.groupBy("item").count()
-    frequent = counts.where(F.col("together") >= min_baskets)
+    # Every item is also paired with itself, so the same pass counts the baskets that hold it.
+    counts = materialize(counts.where(F.col("together") >= min_baskets), "pairs")
+    single = F.col("item_a") == F.col("item_b")
+    frequent, support = counts.where(~single), counts.where(single).drop("item_b")
     for item, out in zip(_PAIR, ("with_a", "with_b")):
         frequent = join_on(frequent, support.toDF(item, out), [item], "inner")
     by_chance = F.col("with_a").cast("double") * F.col("with_b")
     return frequent.withColumn("lift", F.col("together") * float(basket_count) / by_chance)
 
 
-def _ordinary_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The items and the pairs of baskets that are known to be small, once per basket."""
-    baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    later = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = baskets.select("items", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later).alias("item_b")
+def _ordinary_pairs(lines: DataFrame) -> DataFrame:
+    """The pairs of baskets that are known to be small, once per basket."""
+    from_here_on = F.slice("items", F.col("place") + 1, F.size("items"))
+    return (
+        lines.groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item_a"))
+        .select("item_a", F.explode(from_here_on).alias("item_b"))
     )
-    return baskets.select(F.explode("items").alias("item")), pairs
 
 
 def _count_with_large(
@@ -98,7 +99,7 @@ def _tiled_pairs(members: DataFrame, items_per_group: int) -> DataFrame:
         )
         .withColumn("x", F.explode("lows"))
         .withColumn("y", F.explode("highs"))
-        .where((F.col("low") != F.col("high")) | (F.col("x") < F.col("y")))
+        .where((F.col("low") != F.col("high")) | (F.col("x") <= F.col("y")))
         .select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
     )
 

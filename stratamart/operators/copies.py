@@ -14,6 +14,7 @@ from stratamart.functions import ColumnOrName, as_column
 from stratamart.functions.numbers import total
 
 COPIES = "_copies"
+COPIES_PER_SLICE = 1_000
 
 
 def copies_of(df: DataFrame) -> Column:
@@ -31,6 +32,20 @@ def collapse(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return df.groupBy(*(columns or value_columns(df))).agg(F.sum(copies_of(df)).alias(COPIES))
 
 
+def sliced(df: DataFrame, out: str) -> DataFrame:
+    """Cut counted rows into slices of few copies, with the copies before each slice in ``out``."""
+    copies, most = F.col(COPIES), F.lit(COPIES_PER_SLICE)
+    slices = df.withColumn(out, F.explode(F.sequence(F.lit(0), copies - 1, most)))
+    return slices.withColumn(COPIES, F.least(copies - F.col(out), most))
+
+
+def expand(df: DataFrame) -> DataFrame:
+    """Write counted rows out as copies again, many copies of one row by many tasks."""
+    columns = value_columns(df)
+    spread = sliced(df, "_skip").repartition(*columns, "_skip")
+    return spread.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(*columns)
+
+
 def counted_rows(condition: Column | None = None) -> Column:
     """The number of rows that a group of counted rows stands for, or of those that qualify."""
     return total(COPIES if condition is None else F.when(condition, F.col(COPIES)))

@@ -14,18 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.functions.arrays import count_below, sums_before
-from stratamart.operators.copies import COPIES, collapse, copies_of, value_columns
+from stratamart.operators.copies import COPIES, collapse, copies_of, sliced, value_columns
 from stratamart.session import shuffle_partitions
 
 RANGES_PER_TASK = 16
 MAX_RANGES = 1 << 17
-COPIES_PER_SLICE = 1_000
 
 
 def running_totals(df: DataFrame, order: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its value up to and including the row.
 
-    ``order`` is ascending with nulls first and must tell all rows apart. Values must not be null.
+    ``order`` is ascending with nulls first, and only equal rows may tie. Values must not be null.
     The plan reads ``df`` three times, so store it first if it is expensive to compute.
     """
     ranges = min(MAX_RANGES, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
@@ -48,14 +47,10 @@ def surrogate_key(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
     columns = value_columns(df)
     ties = [column for column in columns if column not in order]
     copies = F.col(COPIES)
-    # Many copies of one row are cut into slices, which can fall into different ranges. All three
-    # reads of the slices share the closing shuffle, so the input is computed only once.
-    slices = (
-        collapse(df)
-        .withColumn("_skip", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_SLICE))))
-        .withColumn(COPIES, F.least(copies - F.col("_skip"), F.lit(COPIES_PER_SLICE)))
-        .repartition(*columns, "_skip")
-    )
+    # Either way the input ends in a shuffle, which the three reads of it can share.
+    counted = df.repartition(*columns) if COPIES in df.columns else collapse(df)
+    # The slices of a row with many copies can fall into different ranges.
+    slices = sliced(counted, "_skip")
     numbered = running_totals(slices, [*order, *ties, "_skip"], {"_last": copies})
     numbers = F.sequence(F.col("_last") - copies + 1, F.col("_last"))
     return numbered.select(F.explode(numbers).alias(out), *columns)
@@ -70,7 +65,7 @@ def _with_range(df: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
         df.select(draw.alias("draw"), position.alias("cut"))
         .orderBy("draw", "cut")
         .limit(ranges - 1)
-        .agg(F.sort_array(F.collect_list("cut")))
+        .agg(F.sort_array(F.collect_set("cut")))
     )
     index = count_below(F.col("_cuts"), position, ranges - 1)
     return df.withColumn("_cuts", cuts.scalar()).select(*df.columns, index.alias("_range"))

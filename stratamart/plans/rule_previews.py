@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.operators import cleansing, dedupe, history, numbering, profiling, rows
-from stratamart.operators.joins import Lookup, enrich
+from stratamart.operators.copies import expand
 from stratamart.plans import cleaning
 from stratamart.plans.cleaning import read_cleaned
-from stratamart.plans.star import SALES_NAMES, Star
+from stratamart.plans.star import SALES_NAMES, Star, customer_sources, resolve_keys, with_categories
 from stratamart.plans.warehouse import ALL_TABLES, Warehouse
 from stratamart.schemas import (
     CATEGORIES,
@@ -160,28 +160,21 @@ def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned customers with the columns of every matching row of both ERP tables."""
-    return enrich(
-        read_cleaned(spark, data_dir, CUSTOMERS),
-        Lookup(read_cleaned(spark, data_dir, DEMOGRAPHICS), "cst_key", "cid", ["bdate", "gen"]),
-        Lookup(read_cleaned(spark, data_dir, LOCATIONS), "cst_key", "cid", ["cntry"]),
-    )
+    return expand(customer_sources(Star.over_folder(spark, data_dir).silver))
 
 
 def enrich_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned product versions, past ones too, with their categories."""
     categories = read_cleaned(spark, data_dir, CATEGORIES)
-    lookup = Lookup(categories, "cat_id", "id", ["cat", "subcat", "maintenance"])
-    return enrich(read_cleaned(spark, data_dir, PRODUCTS), lookup)
+    return with_categories(read_cleaned(spark, data_dir, PRODUCTS), categories)
 
 
 def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line's natural keys beside the surrogate keys that they lead to."""
     star = Star.over_folder(spark, data_dir)
-    return enrich(
-        star.lines.select("order_number", "product_number", "customer_id"),
-        Lookup(star.dim_products, "product_number", "product_number", ["product_key"]),
-        Lookup(star.dim_customers, "customer_id", "customer_id", ["customer_key"]),
-    )
+    keyed = resolve_keys(star.silver(SALES), star.dim_products, star.dim_customers)
+    natural_keys = ["order_number", "product_number", "customer_id"]
+    return keyed.select(*natural_keys, "product_key", "customer_key")
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
--- uses: publish_view
+-- uses: current_products
 SELECT row_number() OVER (
     ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
         product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
         subcategory NULLS FIRST, maintenance NULLS FIRST, cost, product_line
 ) AS product_key, *
-FROM publish_view
+FROM current_products

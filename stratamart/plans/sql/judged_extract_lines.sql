@@ -7,7 +7,8 @@ WITH data_lines AS (
     SELECT *, list_position(list_transform(fields, lambda field, i: field IS NULL OR CASE kinds[i]
         WHEN 'int' THEN field SIMILAR TO '[+-]?[0-9]+' AND try_cast(field AS INT) IS NOT NULL
         WHEN 'bigint' THEN field SIMILAR TO '[+-]?[0-9]+' AND try_cast(field AS BIGINT) IS NOT NULL
-        WHEN 'date' THEN len(field) = 10 AND try_cast(field AS DATE)::VARCHAR IS NOT DISTINCT FROM field
+        WHEN 'date' THEN len(field) = 10
+            AND try_cast(field AS DATE)::VARCHAR IS NOT DISTINCT FROM field
         ELSE true END), false) AS first_bad
     FROM data_lines
 )

@@ -1,4 +1,5 @@
--- uses: silver_customers, silver_products, silver_sales, silver_locations, silver_demographics, silver_categories
+-- uses: silver_customers, silver_products, silver_sales, silver_locations, silver_demographics
+-- uses: silver_categories
 WITH loaded(table_name, bronze_rows, silver_rows, filled, load_time) AS (
     SELECT 'crm_cust_info', (SELECT count(*) FROM crm_cust_info),
         count(*), [UNPACK(count(COLUMNS(*)))], max(dwh_create_date) FROM silver_customers

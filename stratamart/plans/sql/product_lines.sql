@@ -1,2 +1,3 @@
 SELECT *
-FROM (VALUES ('M', 'Mountain'), ('R', 'Road'), ('S', 'Other Sales'), ('T', 'Touring')) t(code, label)
+FROM (VALUES ('M', 'Mountain'), ('R', 'Road'), ('S', 'Other Sales'), ('T', 'Touring'))
+    t(code, label)

@@ -69,8 +69,25 @@ FACT_SCHEMA = schemas.layout(
 )
 
 
-def build_fact(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Swap the natural keys of cleaned sales lines for the dimensions' surrogate keys.
+def customer_sources(silver: TableReader) -> DataFrame:
+    """Every CRM customer with each combination of its rows in both ERP tables, as counted rows."""
+    number = match_key("cid").alias("cid")
+    people = collapse(silver(schemas.DEMOGRAPHICS), number, "bdate", "gen")
+    places = collapse(silver(schemas.LOCATIONS), number, "cntry")
+    return enrich(
+        silver(schemas.CUSTOMERS),
+        Lookup(people, "cst_key", "cid", ["bdate", "gen"]),
+        Lookup(places, "cst_key", "cid", ["cntry"]),
+    )
+
+
+def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every cleaned product version with the columns of its entries in the category list."""
+    return enrich(products, Lookup(categories, "cat_id", "id", ["cat", "subcat", "maintenance"]))
+
+
+def resolve_keys(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Cleaned sales lines under their business names, with the dimensions' surrogate keys.
 
     A line without a match stays with a null key; one with several matches is repeated.
     """
@@ -78,7 +95,12 @@ def build_fact(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
         project_rename(sales, SALES_NAMES),
         Lookup(dim_products, "product_number", "product_number", ["product_key"]),
         Lookup(dim_customers, "customer_id", "customer_id", ["customer_key"]),
-    ).select(*FACT_SCHEMA.names)
+    )
+
+
+def build_fact(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The fact rows of cleaned sales lines: surrogate keys in place of the natural ones."""
+    return resolve_keys(sales, dim_products, dim_customers).select(*FACT_SCHEMA.names)
 
 
 class Star:
@@ -102,24 +124,15 @@ class Star:
     @cached_property
     def customers(self) -> DataFrame:
         """The customer dimension before numbering, as counted rows. The CRM leads on gender."""
-        number = match_key("cid").alias("cid")
-        people = collapse(self.silver(schemas.DEMOGRAPHICS), number, "bdate", "gen")
-        places = collapse(self.silver(schemas.LOCATIONS), number, "cntry")
-        merged = enrich(
-            self.silver(schemas.CUSTOMERS),
-            Lookup(people, "cst_key", "cid", ["bdate", "gen"]),
-            Lookup(places, "cst_key", "cid", ["cntry"]),
-        ).transform(prefer_source, "cst_gndr", "gen", out="cst_gndr")
+        merged = prefer_source(customer_sources(self.silver), "cst_gndr", "gen", out="cst_gndr")
         return project_rename(merged, CUSTOMER_NAMES | {COPIES: COPIES})
 
     @cached_property
     def products(self) -> DataFrame:
         """The product dimension before numbering: current versions with their categories."""
         current = current_rows(self.silver(schemas.PRODUCTS), "prd_end_dt")
-        categories = Lookup(
-            self.silver(schemas.CATEGORIES), "cat_id", "id", ["cat", "subcat", "maintenance"]
-        )
-        return project_rename(enrich(current, categories), PRODUCT_NAMES)
+        described = with_categories(current, self.silver(schemas.CATEGORIES))
+        return project_rename(described, PRODUCT_NAMES)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -15,7 +15,8 @@ from stratamart.operators.rows import labelled, stack
 from stratamart.plans.star import FACT_SCHEMA, Star, build_fact
 from stratamart.sources.versions import VersionLog
 
-STORED_FACT_SCHEMA = schemas.layout(FACT_SCHEMA, order_month=schemas.DATE)
+MONTH_COLUMN = "order_month"
+STORED_FACT_SCHEMA = schemas.layout(FACT_SCHEMA, **{MONTH_COLUMN: schemas.DATE})
 
 
 class DanglingKey(ValueError):
@@ -38,16 +39,15 @@ class StoredStar:
         self.log = VersionLog(spark, folder)
 
     def store(self, star: Star) -> StarTables:
-        """Write and check a new set of tables. Until both succeed, the previous set stays in use."""
+        """Write and check a new set of tables. Until both succeed, the old set stays in use."""
         with self.log.publishing() as folder:
             customers = self._write(star.dim_customers, f"{folder}/dim_customers")
             products = self._write(star.dim_products, f"{folder}/dim_products")
             fact = build_fact(star.silver(schemas.SALES), products, customers)
             # Rebalancing gathers each month into few files, and spreads a large one over tasks.
-            by_month = fact.withColumn("order_month", month_of("order_date")).hint(
-                "rebalance", "order_month"
-            )
-            by_month.write.partitionBy("order_month").parquet(f"{folder}/fact_sales")
+            dated = fact.withColumn(MONTH_COLUMN, month_of("order_date"))
+            by_month = dated.hint("rebalance", MONTH_COLUMN)
+            by_month.write.partitionBy(MONTH_COLUMN).parquet(f"{folder}/fact_sales")
             tables = StarTables(customers, products, self._read_fact(folder))
             check_keys(tables)
         return tables
@@ -93,19 +93,19 @@ def describe_months(tables: StarTables) -> DataFrame:
     fact = tables.fact_sales
 
     def reached(dimension: DataFrame, key: str, natural_key: str, out: str) -> DataFrame:
-        used = fact.select("order_month", key).distinct()
+        used = fact.select(MONTH_COLUMN, key).distinct()
         return (
             used.join(dimension, key, "left")
-            .groupBy("order_month")
+            .groupBy(MONTH_COLUMN)
             .agg(F.count_distinct(natural_key).alias(out))
         )
 
-    months = fact.groupBy("order_month").agg(
+    months = fact.groupBy(MONTH_COLUMN).agg(
         F.count("*").alias("fact_rows"), total("sales_amount").alias("sales_amount")
     )
     for counts in (
         reached(tables.dim_customers, "customer_key", "customer_id", "customers"),
         reached(tables.dim_products, "product_key", "product_id", "products"),
     ):
-        months = join_on(months, counts, ["order_month"], "inner")
+        months = join_on(months, counts, [MONTH_COLUMN], "inner")
     return months

@@ -13,6 +13,7 @@ from stratamart.operators.cleansing import stamp_load_time
 from stratamart.plans.cleaning import cleaning_reader
 from stratamart.plans.load_report import LoadReport
 from stratamart.plans.star import Star, build_fact
+from stratamart.plans.stored_star import MONTH_COLUMN, StarTables, StoredStar
 from stratamart.session import apply_join_settings, scratch_folder
 from stratamart.sources import files
 from stratamart.sources.archive import unpacked_source
@@ -20,7 +21,7 @@ from stratamart.sources.catalog import LandingLayer, Layer, RowCounts, publish_v
 from stratamart.sources.parquet import TableReader
 
 ALL_TABLES = tuple(schemas.BRONZE)
-GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
+GOLD_VIEWS = StarTables._fields
 
 # The session setting that says which warehouse the session's gold views show.
 _VIEWS_SHOW = "stratamart.gold.warehouse"
@@ -111,6 +112,24 @@ class Warehouse:
         self.spark.conf.set(_VIEWS_SHOW, self.root)
         return {name: self.spark.table(name) for name in GOLD_VIEWS}
 
+    def store_gold(self) -> StarTables:
+        """Store the star, and enter it in the catalog as ``gold.*`` for other sessions to read."""
+        stored = StoredStar(self.spark, self.gold.folder)
+        tables = stored.store(self.star())
+        version = stored.log.latest()
+        self.gold.declare()
+        for name, table in tables._asdict().items():
+            partition = MONTH_COLUMN if MONTH_COLUMN in table.columns else None
+            folder = f"{version.folder}/{name}"
+            self.gold.expose(name, version.number, folder, table.schema, partition)
+        return tables
+
+    def unused_folders(self) -> list[str]:
+        """What earlier and failed loads left behind. The warehouse itself deletes nothing."""
+        logs = [layer.log(table) for layer in (self.bronze, self.silver) for table in ALL_TABLES]
+        logs.append(StoredStar(self.spark, self.gold.folder).log)
+        return [folder for log in logs for folder in log.unused_folders()]
+
     def build(
         self, source_folder: str, load_time: datetime, locations: Mapping[str, str] | None = None
     ) -> LoadReport:

@@ -1,4 +1,5 @@
--- uses: column_profile, key_violations, untrimmed_values, distinct_values, nonpositive_values, prefixed_values, future_dates
+-- uses: column_profile, key_violations, untrimmed_values, distinct_values, nonpositive_values
+-- uses: prefixed_values, future_dates
 WITH found(check_name, table_name, column_name) AS (
     SELECT 'key_violations', table_name, NULL FROM key_violations
     UNION ALL SELECT 'untrimmed_values', table_name, column_name FROM untrimmed_values

@@ -56,7 +56,8 @@ def top_by_country(star: Star, count: int) -> DataFrame:
         .agg(counted_total("sales_amount").alias("sales_amount"))
     )
     shown = ["product_key", "product_number", "product_name"]
-    products = enrich(sold, Lookup(star.dim_products, "number", "product_number", shown), how="inner")
+    dimension = Lookup(star.dim_products, "number", "product_number", shown)
+    products = enrich(sold, dimension, how="inner")
     best_first = [F.desc("sales_amount"), "product_key"]
     top = top_per_key(products, ["country"], best_first, count, "sales_rank")
     return top.select("country", "sales_rank", *shown, "sales_amount")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.functions.dates import month_number, month_of
@@ -12,8 +12,7 @@ from stratamart.operators.copies import counted_rows, counted_total
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.plans.star import Star
 
-# Each axis of the market cube, with what it adds to ``rolled_up`` when it is left out.
-CUBE_AXES = {"country": 4, "product_line": 2, "order_year": 1}
+CUBE_AXES = ("country", "product_line", "order_year")
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -75,29 +74,31 @@ def category_rollup(star: Star) -> DataFrame:
 def market_cube(star: Star) -> DataFrame:
     """Lines, exact distinct orders and revenue for every subset of country, line and year.
 
-    ``cube`` with a distinct count would shuffle each order once per subset. Here an order's cells
-    are brought together first, so spreading them over the subsets needs no further shuffle.
+    ``cube`` with a distinct count would shuffle each order once per subset. Instead, an order's
+    first cell in each group of each subset is marked, which makes the distinct count a plain sum.
     """
-    sums = [F.sum(measure).alias(measure) for measure in ("line_count", "sales_amount")]
     cells = (
         star.with_customers(star.with_products(star.lines, "product_line"), "country")
         .withColumn("order_year", F.year("order_date"))
         .groupBy(match_key("order_number").alias("order"), *CUBE_AXES)
-        .agg(
-            counted_rows().alias("line_count"), counted_total("sales_amount").alias("sales_amount")
-        )
+        .agg(counted_rows().alias("lines"), counted_total("sales_amount").alias("amount"))
+    )
+    marks = _first_cell_marks()
+    names = {rolled_up: f"orders_{rolled_up}" for rolled_up in sorted(marks)}
+    finest = (
+        cells.withColumns({names[rolled_up]: mark for rolled_up, mark in marks.items()})
+        .groupBy(*CUBE_AXES)
+        .agg(*[F.sum(name).alias(name) for name in ("lines", "amount", *names.values())])
     )
-    kept_axes = [
-        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis)).alias(axis)
-        for axis, bit in CUBE_AXES.items()
-    ]
+    rolled_up = F.grouping_id().cast("int")
     return (
-        cells.repartition("order")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
-        .groupBy("order", "rolled_up", *kept_axes)
-        .agg(*sums)
-        .groupBy("rolled_up", *CUBE_AXES)
-        .agg(*sums, F.count("order").alias("orders"))
+        finest.cube(*CUBE_AXES)
+        .agg(
+            rolled_up.alias("rolled_up"),
+            F.sum("lines").alias("line_count"),
+            F.get(F.array(*map(F.sum, names.values())), rolled_up).alias("orders"),
+            F.sum("amount").alias("sales_amount"),
+        )
         .select("rolled_up", *CUBE_AXES, "line_count", "orders", "sales_amount")
     )
 
@@ -154,3 +155,22 @@ def amount_quantiles(star: Star) -> DataFrame:
 def _dated_lines(star: Star) -> DataFrame:
     dated = star.lines.where(F.isnotnull("order_date"))
     return dated.withColumn("order_month", month_of("order_date"))
+
+
+def _first_cell_marks() -> dict[int, Column]:
+    """By grouping id: 1 for the first cell of its order in its group of that subset, else 0.
+
+    Every subset of three axes leads one of their three rotations, so three sorts serve all eight.
+    """
+    marks = {}
+    for turn in range(len(CUBE_AXES)):
+        axes = CUBE_AXES[turn:] + CUBE_AXES[:turn]
+        in_order = Window.partitionBy("order").orderBy(*axes)
+        first = F.lag("order").over(in_order).isNull()
+        for depth in range(len(axes) + 1):
+            if depth:
+                axis = axes[depth - 1]
+                first |= ~F.lag(axis).over(in_order).eqNullSafe(F.col(axis))
+            left_out = sum(1 << CUBE_AXES[::-1].index(axis) for axis in axes[depth:])
+            marks.setdefault(left_out, (F.isnotnull("order") & first).cast("int"))
+    return marks

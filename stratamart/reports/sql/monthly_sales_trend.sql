@@ -1,6 +1,7 @@
 -- uses: wide_sales
 WITH per_month AS (
-    SELECT order_month, count(DISTINCT order_id) AS orders, count(DISTINCT customer_key) AS customers,
+    SELECT order_month, count(DISTINCT order_id) AS orders,
+        count(DISTINCT customer_key) AS customers,
         coalesce(sum(sales_amount), 0)::BIGINT AS sales_amount
     FROM wide_sales
     WHERE order_date IS NOT NULL

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Joins leave two decisions to adaptive execution, which takes them from measured sizes: whether a
-# side is small enough to broadcast, and which partitions hold a hot key and must be split.
+# Joins leave it to adaptive execution, which goes by measured sizes, to decide whether a side is
+# small enough to broadcast or to hash, and which partitions hold a hot key and must be split.
 JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

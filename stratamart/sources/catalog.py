@@ -57,6 +57,20 @@ class Layer:
             counted.write.parquet(self._rows_folder(folder))
         return RowCounts(**seen.get)
 
+    def expose(
+        self, view: str, version: int, folder: str, schema: StructType, partition: str | None = None
+    ) -> None:
+        """Enter stored rows as the table ``<view>_v<version>``, and let ``view`` show them."""
+        table = self._full_name(f"{view}_v{version}")
+        partitioning = f"PARTITIONED BY (`{partition}`)" if partition else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {_quoted(folder)}"
+        )
+        if partition:
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(view)} AS SELECT * FROM {table}")
+
     def log(self, table: str) -> VersionLog:
         """The versions of a table."""
         return VersionLog(self.spark, f"{self.folder}/{table}")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from stratamart.schemas import BIGINT, DATE, INT, TEXT, layout
 from stratamart.sources import files
+from stratamart.sources.parquet import STREAM_OPTIONS
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like ``read_lines``, for files as they arrive in a folder."""
-    reader = _one_block_per_task(spark).readStream.options(**options)
+    reader = _one_block_per_task(spark).readStream.options(**STREAM_OPTIONS | options)
     return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
@@ -92,7 +93,8 @@ def unloadable_lines(lines: DataFrame, source: str, layouts: Mapping[str, Struct
         ]
     )
     # A filter on the fault would be pushed below the split, and then split a line once per field.
-    return _split_data_lines(lines).select(*lines.columns, F.inline(F.array_compact(F.array(fault))))
+    row_if_faulty = F.inline(F.array_compact(F.array(fault)))
+    return _split_data_lines(lines).select(*lines.columns, row_if_faulty)
 
 
 def _one_block_per_task(spark: SparkSession) -> SparkSession:

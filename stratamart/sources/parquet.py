@@ -14,6 +14,9 @@ from stratamart.session import apply_join_settings
 # Gives the rows of a table by its name. Jobs take one, and so run on any layer or folder.
 TableReader = Callable[[str], DataFrame]
 
+# A long backlog is worked off in several batches, so that a failure costs only one of them.
+STREAM_OPTIONS = {"maxFilesPerTrigger": "10000"}
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a source table lies."""
@@ -37,4 +40,4 @@ def stream_table(spark: SparkSession, folder: str, table: str, **options: str) -
     literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
     pattern = table_path(literal_folder, f"{{{table}}}")
     reader = apply_join_settings(spark).readStream.schema(SOURCES[table])
-    return reader.options(**options).parquet(pattern)
+    return reader.options(**STREAM_OPTIONS | options).parquet(pattern)

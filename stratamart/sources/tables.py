@@ -35,18 +35,6 @@ class StoredTable:
         with self.log.publishing(kind, progress) as folder:
             rows.write.parquet(folder)
 
-    def _in_use(self, number: int | None = None) -> tuple[list[Version], list[Version]]:
-        """The whole table, if any, and the later changes that make up version ``number``."""
-        whole, changes = [], []
-        for version in self.log.versions()[:number]:
-            if version.kind in (Kind.FULL, Kind.COMPACTED):
-                whole, changes = [version], []
-            elif version.kind is Kind.SQUASHED:
-                changes = [version]
-            else:
-                changes.append(version)
-        return whole, changes
-
     def _scan(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
         return read_folders(self.spark, schema or self.schema, [v.folder for v in versions])
 
@@ -56,7 +44,7 @@ class AppendTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not affect the result."""
-        whole, appended = self._in_use()
+        whole, appended = self.log.in_use()
         return self._scan(whole + appended)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
@@ -79,7 +67,7 @@ class KeyedTable(StoredTable):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were in an earlier version."""
-        whole, upserts = self._in_use(version)
+        whole, upserts = self.log.in_use(version)
         if not upserts:
             return self._scan(whole)
         changes = self._net_changes(upserts)
@@ -115,7 +103,7 @@ class KeyedTable(StoredTable):
         self._publish(self.read(), Kind.COMPACTED)
 
     def _tidy(self) -> None:
-        whole, upserts = self._in_use()
+        whole, upserts = self.log.in_use()
         if len(upserts) < MAX_PENDING_UPSERTS:
             return
         if self._size(upserts) >= COMPACTION_SHARE * self._size(whole):

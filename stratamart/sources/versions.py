@@ -19,6 +19,8 @@ from stratamart.sources import files
 
 NO_PROGRESS = -1
 
+_DATA = "data-"
+
 
 class Kind(Enum):
     """What a version's folder holds."""
@@ -75,11 +77,29 @@ class VersionLog:
         latest = self.latest()
         return latest.progress if latest else NO_PROGRESS
 
+    def in_use(self, number: int | None = None) -> tuple[list[Version], list[Version]]:
+        """The whole table, if any, and the later changes that make up a version or the newest."""
+        whole, changes = [], []
+        for version in self.versions()[:number]:
+            if version.kind in (Kind.FULL, Kind.COMPACTED):
+                whole, changes = [version], []
+            elif version.kind is Kind.SQUASHED:
+                changes = [version]
+            else:
+                changes.append(version)
+        return whole, changes
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which retention may remove while no job is running."""
+        needed = {version.folder for versions in self.in_use() for version in versions}
+        names = [name for name in files.list_names(self.spark, self.path) if name.startswith(_DATA)]
+        return [f"{self.path}/{name}" for name in names if f"{self.path}/{name}" not in needed]
+
     @contextmanager
     def publishing(self, kind: Kind = Kind.FULL, progress: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it with ``progress`` if the block succeeds."""
         previous = self.latest() or Version(0, kind, NO_PROGRESS, "")
-        name = f"data-{uuid.uuid4().hex}"
+        name = f"{_DATA}{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
         if self.number != previous.number:
             raise ConcurrentWrite(f"{self.path} changed during the write; run the job again")

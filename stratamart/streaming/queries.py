@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over the files of a folder into a table in scratch space."""
+"""The streaming jobs, each run over the files of a folder until none is left.
+
+A job keeps its table at ``path`` and resumes from there when it is run again. Without a path it
+starts afresh in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -15,50 +19,56 @@ from stratamart.streaming.master_data import LatestCustomersStream, ProductHisto
 from stratamart.streaming.sales import DailySalesStream, OrderTotalsStream, SalesQualityStream
 
 
-def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The raw sales table, loaded from CSV files as they arrive, each file once."""
     archive = read_table(spark, data_dir, schemas.EXTRACT_LINES)
     inbox = unpack_archive(archive, scratch_folder(spark, "extracts"), [schemas.SALES])
-    job = BronzeStream(spark, scratch_folder(spark, "raw-sales"), schemas.BRONZE[schemas.SALES])
+    schema = schemas.BRONZE[schemas.SALES]
+    job = BronzeStream(spark, path or scratch_folder(spark, "raw-sales"), schema)
     return job.catch_up(stream_lines(spark, unpacked_source(inbox, schemas.SALES)))
 
 
-def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The sales fact, built by cleaning lines and giving them their keys as they arrive."""
-    job = FactStream(spark, scratch_folder(spark, "fact"), Star.over_folder(spark, data_dir))
+    star = Star.over_folder(spark, data_dir)
+    job = FactStream(spark, path or scratch_folder(spark, "fact"), star)
     return job.catch_up(stream_table(spark, data_dir, schemas.SALES))
 
 
-def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_customers(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """The cleaned customer table, kept current from the records of full and daily extracts."""
     full = stream_table(spark, data_dir, schemas.CUSTOMERS)
     daily = stream_table(spark, data_dir, schemas.CUSTOMER_DELTA).drop("extract_date")
-    job = LatestCustomersStream(spark, scratch_folder(spark, "customers"))
+    job = LatestCustomersStream(spark, path or scratch_folder(spark, "customers"))
     return job.catch_up(full.unionByName(daily))
 
 
-def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_history(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """The product history, kept right from versions that arrive in any order."""
-    job = ProductHistoryStream(spark, scratch_folder(spark, "products"))
+    job = ProductHistoryStream(spark, path or scratch_folder(spark, "products"))
     return job.catch_up(stream_table(spark, data_dir, schemas.PRODUCTS))
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Daily revenue per product category, kept current however late a line arrives."""
     star = Star.over_folder(spark, data_dir)
-    job = DailySalesStream(spark, scratch_folder(spark, "daily-sales"), star)
+    job = DailySalesStream(spark, path or scratch_folder(spark, "daily-sales"), star)
     return job.catch_up(stream_table(spark, data_dir, schemas.SALES))
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each order's current total and shipping state, from daily extracts that replace orders."""
-    job = OrderTotalsStream(spark, scratch_folder(spark, "orders"))
+    job = OrderTotalsStream(spark, path or scratch_folder(spark, "orders"))
     return job.catch_up(stream_table(spark, data_dir, schemas.SALES_DELTA))
 
 
-def stream_sales_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_quality(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Late, undated, repaired and orphaned sales lines per delivery day."""
     customers = read_table(spark, data_dir, schemas.CUSTOMERS)
     products = read_table(spark, data_dir, schemas.PRODUCTS)
-    job = SalesQualityStream(spark, scratch_folder(spark, "sales-quality"), customers, products)
+    job = SalesQualityStream(spark, path or scratch_folder(spark, "quality"), customers, products)
     return job.catch_up(stream_table(spark, data_dir, schemas.SALES_DELTA))

@@ -10,7 +10,7 @@ from stratamart.functions.numbers import total
 from stratamart.functions.text import match_key
 from stratamart.incremental.totals import TotalsTable
 from stratamart.operators.copies import COPIES, collapse
-from stratamart.operators.joins import Lookup, enrich, flag_known
+from stratamart.operators.joins import Lookup, distinct_keys, enrich, flag_known
 from stratamart.plans.cleaning import clean_sales, split_product_key
 from stratamart.plans.star import Star
 from stratamart.quality.audits import needs_repair
@@ -30,7 +30,8 @@ class DailySalesStream(BatchwiseJob):
     MEASURES = ("line_count", "quantity", "sales_amount")
 
     def __init__(self, spark: SparkSession, path: str, star: Star):
-        self.totals = TotalsTable(spark, path, layout(order_date=DATE, category=TEXT), self.MEASURES)
+        group = layout(order_date=DATE, category=TEXT)
+        self.totals = TotalsTable(spark, path, group, self.MEASURES)
         super().__init__(self.totals.log)
         categories = collapse(star.products, "product_number", "category")
         self.categories = store_once(categories, f"{path}/categories")
@@ -39,9 +40,10 @@ class DailySalesStream(BatchwiseJob):
         return self.totals.read()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        lines = clean_sales(stream)
-        return lines.select("sls_order_dt", "sls_prd_key", F.lit(1), "sls_quantity", "sls_sales").toDF(
-            "order_date", "product_number", *self.MEASURES
+        return (
+            clean_sales(stream)
+            .select("sls_order_dt", "sls_prd_key", F.lit(1), "sls_quantity", "sls_sales")
+            .toDF("order_date", "product_number", *self.MEASURES)
         )
 
     def _apply(self, batch: DataFrame, number: int) -> None:
@@ -108,7 +110,11 @@ class OrderTotalsStream(BatchwiseJob):
 
 
 class SalesQualityStream(BatchwiseJob):
-    """Keeps counts of undated, late, repaired and orphaned lines per delivery day."""
+    """Keeps counts of undated, late, repaired and orphaned lines per delivery day.
+
+    The keys of the raw customer and product records are stored when the job is first set up, and
+    restarts use those.
+    """
 
     MEASURES = (
         "line_count",
@@ -122,8 +128,10 @@ class SalesQualityStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, products: DataFrame):
         self.report = TotalsTable(spark, path, layout(extract_date=DATE), self.MEASURES)
         super().__init__(self.report.log)
-        self.customers = customers
-        self.products = split_product_key(products)
+        ids = distinct_keys(customers, "cst_id", "cst_id")
+        numbers = distinct_keys(split_product_key(products), "prd_key", "prd_key")
+        self.customers = store_once(ids, f"{path}/customers")
+        self.products = store_once(numbers, f"{path}/products")
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -1,5 +1,6 @@
 -- uses: cleaned_sales_lines
-SELECT order_number, count(DISTINCT extract_date) AS deliveries, max(extract_date) AS last_extract_date,
+SELECT order_number, count(DISTINCT extract_date) AS deliveries,
+    max(extract_date) AS last_extract_date,
     count(*) FILTER (latest) AS line_count,
     count(*) FILTER (latest AND sls_ship_dt IS NULL) AS unshipped_lines,
     coalesce(sum(sls_sales) FILTER (latest), 0)::BIGINT AS sales_amount
