@@ -25,7 +25,7 @@ PRODUCT_NUMBERS = [None, "", " P1", "p1", "P1  ", "Ü-1", "ü-1", *[f"P{n}" for
 CATEGORY_PREFIXES = ["AA-01-", "AA-01-", "aa-01_", "BB-02-", "CC   -", "ZZ-99-"]
 CATEGORY_IDS = [None, "AA_01", "aa_01 ", "BB_02", " BB_02", "CC", "DD_04"]
 COUNTRIES = [None, "", " ", "DE", " de ", "us", "USA", "Peru", " Peru", "peru", "n/a", "\tUS"]
-ORDERS = [None, "", "so1", "SO1 ", " SO1", *[f"SO{n}" for n in range(60)]]
+ORDERS = [None, None, None, None, "", "so1", "SO1 ", " SO1", *[f"SO{n}" for n in range(60)]]
 INT_DAYS = [None, 0, -1, -2023010, 5489, 2023011, 202301011, 20230229, 21000229, 20231301, 20230431]
 INT_DAYS += [20230100, 10000101, 15821010, 99991231, 20000229, 20241201, 20241202, 20241231]
 INT_DAYS += [20220331, 20230101, 20230331, 20230401, 20240229, 20240331, 20240630, 20240701] * 3

@@ -6,17 +6,36 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratamart.definitions import definition_sql
 from stratamart.schemas import SOURCES
+from stratamart.sources import files
 from stratamart.sources.parquet import table_path
+from stratamart.sources.versions import VersionLog
+
+# Made-up people and orders; the last customer line is deliberately corrupted.
+EXTRACTS = {
+    "crm_cust_info": [
+        "1,K1,An,Roe,S,F,2024-01-01",
+        "1,K1, Ann,Roe,m,,2024-02-01",
+        "two,K2,Bo,Poe,S,M,",
+    ],
+    "crm_prd_info": ["1,AA-01-P1,Tent,5,M,2023-01-01,", "2,AA-01-P1,Tent,6,M,2024-01-01,"],
+    "crm_sales_details": ["SO1,p1,1,20240305,20240306,20240310,20,2,10", "SO2,P9,9,0,0,0,,1,7"],
+    "erp_loc_a101": ["K-1,DE"],
+    "erp_cust_az12": ["NASK1,1990-05-06,female"],
+    "erp_px_cat_g1v2": ["AA_01,Shelter,Tents,Yes"],
+}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -33,11 +52,41 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """A folder of all source tables; those not in ``tables`` are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SOURCES.items():
         pq.write_table(arrow_table(tables.get(name, ()), schema), table_path(str(folder), name))
     return str(folder)
 
 
+def write_extracts(folder: Path, leave_out: str | None = None) -> str:
+    """A folder of tiny CSV extracts, in a subfolder per table."""
+    for table, lines in EXTRACTS.items():
+        if table != leave_out:
+            (folder / table).mkdir(parents=True, exist_ok=True)
+            (folder / table / "extract.csv").write_text("\n".join(["header", *lines]))
+    return str(folder)
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same columns, but any task that computes a row fails."""
+    return df.where(F.assert_true(F.spark_partition_id() < 0, "stopped on purpose").isNull())
+
+
+@contextmanager
+def stopped_before_publishing(log: VersionLog) -> Iterator[None]:
+    """Expect the block to die at the worst moment: with its rows written but not yet published."""
+    create_marker = files.create_marker
+
+    def stop_at_log(spark: SparkSession, path: str) -> None:
+        if path.startswith(log.path):
+            raise OSError("stopped on purpose")
+        create_marker(spark, path)
+
+    with patch.object(files, "create_marker", stop_at_log):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, with nulls first."""
     if isinstance(result, DataFrame):
