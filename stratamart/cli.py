@@ -10,12 +10,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stratamart.incremental.daily import MergedTables
-from stratamart.incremental.sales import MonthlyTotals
+from stratamart.incremental.daily import DailyMerge
 from stratamart.jobs import all_jobs
 from stratamart.plans.load_report import LoadFailed
 from stratamart.plans.stored_star import MONTH_COLUMN, describe_months
-from stratamart.plans.warehouse import Warehouse
+from stratamart.plans.warehouse import Warehouse, build_warehouse
 from stratamart.quality.checks import run_checks
 from stratamart.session import build_session
 from stratamart.sources.parquet import folder_reader
@@ -42,7 +41,8 @@ OPTIONS = {
 
 def build(args: Namespace) -> None:
     """Take CSV extracts through bronze and silver to the gold views."""
-    print(_warehouse(args).build(args.source, _load_time(args), dict(args.location)))
+    folders, locations = (args.source, args.warehouse), dict(args.location)
+    print(build_warehouse(build_session(), *folders, _load_time(args), locations))
 
 
 def load_bronze(args: Namespace) -> None:
@@ -70,20 +70,14 @@ def profile(args: Namespace) -> None:
 def merge(args: Namespace) -> None:
     """Merge daily CRM extracts on top of the raw tables, and show the restated monthly totals."""
     warehouse = _warehouse(args)
-    tables = MergedTables(warehouse.spark, f"{warehouse.root}/merged")
-    totals = MonthlyTotals(warehouse.spark, f"{warehouse.root}/merged/monthly_totals")
-    tables.seed(warehouse.bronze.read, _load_time(args))
-    totals.refresh(tables.sales)
-    before = totals.log.number
-    tables.merge(folder_reader(warehouse.spark, args.data), _load_time(args))
-    totals.refresh(tables.sales)
-    _deliver(totals.restatements(since=before), args)
+    extracts = folder_reader(warehouse.spark, args.data)
+    _deliver(DailyMerge(warehouse).run(extracts, _load_time(args)), args)
 
 
 def sql(args: Namespace) -> None:
-    """Query the warehouse."""
+    """Query the warehouse. Its gold views include the daily extracts merged so far."""
     warehouse = _warehouse(args)
-    warehouse.publish_gold()
+    warehouse.publish_gold(DailyMerge(warehouse).star())
     _deliver(warehouse.spark.sql(args.statement), args)
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stratamart import schemas
 from stratamart.incremental.customers import CustomerTable
 from stratamart.incremental.products import ProductHistory
-from stratamart.incremental.sales import SalesTable
+from stratamart.incremental.sales import MonthlyTotals, SalesTable
 from stratamart.plans.star import Star
+from stratamart.plans.warehouse import Warehouse
 from stratamart.sources.parquet import TableReader
 
+_CRM_TABLES = (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES)
+
 
 class MergedTables:
     """The three cleaned CRM tables below one folder. After a failure, run the same step again."""
@@ -45,3 +48,32 @@ class MergedTables:
             schemas.SALES: self.sales.read(),
         }
         return Star(lambda table: merged[table] if table in merged else silver(table))
+
+
+class DailyMerge:
+    """The merged tables and monthly totals on top of a warehouse's last full load.
+
+    They are kept per bronze load, so the first merge after a new full load starts from that one.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        loads = [warehouse.bronze.log(table).number for table in _CRM_TABLES]
+        folder = f"{warehouse.root}/merged/load-{'-'.join(map(str, loads))}"
+        self.warehouse = warehouse
+        self.tables = MergedTables(warehouse.spark, folder)
+        self.totals = MonthlyTotals(warehouse.spark, f"{folder}/monthly_totals")
+
+    def run(self, extracts: TableReader, load_time: datetime) -> DataFrame:
+        """Merge daily extracts, and return the monthly totals that they restate."""
+        self.warehouse.bronze.declare(*_CRM_TABLES)
+        self.tables.seed(self.warehouse.bronze.read, load_time)
+        self.totals.refresh(self.tables.sales)
+        before = self.totals.log.number
+        self.tables.merge(extracts, load_time)
+        self.totals.refresh(self.tables.sales)
+        return self.totals.restatements(since=before)
+
+    def star(self) -> Star:
+        """The warehouse's star with everything merged so far."""
+        loaded = self.warehouse.star()
+        return self.tables.star(loaded.silver) if self.tables.sales.log.number else loaded

@@ -37,7 +37,7 @@ class SalesTable(KeyedTable):
         nothing and would double on a rerun, so they go to the quarantine.
         """
         numbered = F.isnotnull("sls_ord_num")
-        self.quarantine.upsert(extracts.where(~numbered))
+        self.quarantine.upsert(extracts.where(~numbered).hint("rebalance"))
         offered = extracts.where(numbered).withColumn("offered", F.lit(True))
         merged = drop_null_keys(self.read().select("sls_ord_num", "extract_date"), ["extract_date"])
         rivals = offered.unionByName(merged, allowMissingColumns=True).withColumn("order", self.key)

@@ -59,14 +59,15 @@ def surrogate_key(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
 def _with_range(df: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
     """Add ``_range``, counted from 0. Each range ends on its cut point, so none is skipped."""
     position = F.struct(*order)
-    # The smallest hashes are a fair sample; dividing favours a row by the copies it stands for.
+    # Rows are dealt into lots by hash, and the smallest draw of each lot becomes a cut point. That
+    # is a fair sample, in which dividing favours a row by the copies that it stands for.
     draw = F.shiftrightunsigned(F.xxhash64(*df.columns), 1) / copies_of(df)
     cuts = (
-        df.select(draw.alias("draw"), position.alias("cut"))
-        .orderBy("draw", "cut")
-        .limit(ranges - 1)
+        df.groupBy(F.pmod(F.hash(F.lit("lot"), *df.columns), ranges - 1))
+        .agg(F.min(F.struct(draw, position.alias("cut")))["cut"].alias("cut"))
         .agg(F.sort_array(F.collect_set("cut")))
     )
+    # A subquery may not be written inside a lambda, but the optimizer moves this one there.
     index = count_below(F.col("_cuts"), position, ranges - 1)
     return df.withColumn("_cuts", cuts.scalar()).select(*df.columns, index.alias("_range"))
 

@@ -91,6 +91,12 @@ def null_counts(df: DataFrame) -> DataFrame:
     return per_column(df, measures)
 
 
+def values_as_text(df: DataFrame) -> DataFrame:
+    """A ``column_name`` and a ``value`` for every field of every row, nulls included."""
+    as_text = df.select(*[F.col(column).cast("string") for column in df.columns])
+    return as_text.unpivot([], df.columns, "column_name", "value")
+
+
 def column_profile(df: DataFrame, width: int) -> DataFrame:
     """Per column, exact counts of rows, nulls and distinct values; for text also of blanks and of
     values longer than ``width``, and the greatest length.
@@ -98,16 +104,14 @@ def column_profile(df: DataFrame, width: int) -> DataFrame:
     One scan counts the values of all columns together, and the measures are taken from the counts.
     """
     value, rows = F.col("value"), F.col("count")
-    as_text = df.select(*[F.col(column).cast("string") for column in df.columns])
-    counts = as_text.unpivot([], df.columns, "column_name", "value").groupBy("column_name", "value")
+    counts = values_as_text(df).groupBy("column_name", "value").count()
     # A count of 0 for each column keeps the columns of an empty table in the result.
     every_column = df.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(df.columns)), F.lit(None).cast("string"), F.lit(0)
     )
     holds_text = F.col("column_name").isin([c for c in df.columns if text.is_text(df, c)])
     return (
-        counts.count()
-        .union(every_column)
+        counts.union(every_column)
         .groupBy("column_name")
         .agg(
             total(rows).alias("row_count"),

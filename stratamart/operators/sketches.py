@@ -1,11 +1,19 @@
-"""Estimates from summaries of bounded size, for tables too large to count exactly at will."""
+"""Estimates from summaries of bounded size, for tables too large to count exactly at will.
+
+Summaries of a whole table are merged in two steps, first within shards, so that no task has to
+receive one from every input split.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.operators.profiling import per_column
+from stratamart.functions.numbers import total
+from stratamart.operators.dedupe import shard
+from stratamart.operators.profiling import per_column, values_as_text
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -16,35 +24,46 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
+def distinct_estimate(sketches: Column | str) -> Column:
+    """The number of different values that a group's sketches have seen between them."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, its non-null values and an estimate of the different ones, from one scan."""
+    summaries = [
+        F.struct(F.count(column).alias("rows"), distinct_sketch(column).alias("seen")).alias(column)
+        for column in df.columns
+    ]
     measures = {
         column: {
-            "value_count": F.count(column),
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(column)),
+            "value_count": total(F.col(column)["rows"]),
+            "approx_distinct": distinct_estimate(F.col(column)["seen"]),
         }
         for column in df.columns
     }
-    return per_column(df, measures)
+    return per_column(df.withColumn("_shard", shard()).groupBy("_shard").agg(*summaries), measures)
 
 
 def frequent_values(df: DataFrame, share: float) -> DataFrame:
-    """Per column, the non-null values in at least ``share`` of the rows, with their row counts.
+    """Per column, the non-null values in at least ``share`` of the rows, from one scan.
 
-    The first scan keeps 2 / ``share`` candidates per column, among which every such value must
-    be. The second counts only those, so the long tail of rare values is never shuffled.
+    A frequent-items sketch with n counters is off by at most 3.5 / n of the rows, here less than a
+    tenth of ``share``. So no such value is missed, and none below four fifths of it is listed.
     """
-    candidates = df.stat.freqItems(df.columns, share / 2).first()
-    narrowed = df.select(
-        *[
-            F.when(F.col(column).isin(values), F.col(column).cast("string")).alias(column)
-            for column, values in zip(df.columns, candidates)
-        ]
-    )
+    counters = F.lit(math.ceil(40 / share))
+
+    def sketch(step: str, argument: Column) -> Column:
+        return F.call_function(f"approx_top_k_{step}", argument, counters)
+
     return (
-        narrowed.unpivot([], df.columns, "column_name", "value")
-        .dropna()
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") / df.agg(F.count("*")).scalar() >= share)
+        values_as_text(df)
+        .withColumn("_shard", shard())
+        .groupBy("column_name", "_shard")
+        .agg(F.count("*").alias("rows"), sketch("accumulate", F.col("value")).alias("seen"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), sketch("combine", F.col("seen")).alias("seen"))
+        .select("column_name", "rows", F.inline(sketch("estimate", F.col("seen"))))
+        .where(F.isnotnull("item") & (F.col("count") >= 0.9 * share * F.col("rows")))
+        .select("column_name", F.col("item").alias("value"), F.col("count").alias("approx_rows"))
     )

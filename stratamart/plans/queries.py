@@ -50,7 +50,7 @@ def rejected_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archived CSV line that cannot be loaded, with its place and the reason."""
     lines = read_table(spark, data_dir, schemas.EXTRACT_LINES)
     rejected = unloadable_lines(lines, "source_name", schemas.BRONZE)
-    return store(rejected, scratch_folder(spark, "quarantine"))
+    return store(rejected.hint("rebalance"), scratch_folder(spark, "quarantine"))
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from stratamart.sources.catalog import LandingLayer, Layer, RowCounts, publish_v
 from stratamart.sources.parquet import TableReader
 
 ALL_TABLES = tuple(schemas.BRONZE)
-GOLD_VIEWS = StarTables._fields
 
 # The session setting that says which warehouse the session's gold views show.
 _VIEWS_SHOW = "stratamart.gold.warehouse"
@@ -102,15 +101,19 @@ class Warehouse:
         self.silver.declare()
         return Star(self.silver.read)
 
-    def publish_gold(self) -> dict[str, DataFrame]:
-        """Publish the star schema as the session's three gold views, which store no data."""
-        star = self.star()
+    def publish_gold(self, star: Star | None = None) -> dict[str, DataFrame]:
+        """Publish the session's three gold views, which store no data.
+
+        They show the stored silver tables and follow their loads, unless another star is given.
+        """
+        shown = star or self.star()
         self.gold.declare()
-        customers = publish_view(star.dim_customers, "dim_customers")
-        products = publish_view(star.dim_products, "dim_products")
-        publish_view(build_fact(self.silver.read(schemas.SALES), products, customers), "fact_sales")
-        self.spark.conf.set(_VIEWS_SHOW, self.root)
-        return {name: self.spark.table(name) for name in GOLD_VIEWS}
+        customers = publish_view(shown.dim_customers, "dim_customers")
+        products = publish_view(shown.dim_products, "dim_products")
+        fact = build_fact(shown.silver(schemas.SALES), products, customers)
+        views = StarTables(customers, products, publish_view(fact, "fact_sales"))
+        self.spark.conf.set(_VIEWS_SHOW, "" if star else self.root)
+        return views._asdict()
 
     def store_gold(self) -> StarTables:
         """Store the star, and enter it in the catalog as ``gold.*`` for other sessions to read."""
@@ -150,7 +153,8 @@ def build_warehouse(
     spark: SparkSession,
     source_folder: str,
     warehouse_folder: str,
-    load_time: datetime | None = None,
+    load_time: datetime,
+    locations: Mapping[str, str] | None = None,
 ) -> LoadReport:
-    """Build or rebuild the whole warehouse from CSV extracts; the load time defaults to now."""
-    return Warehouse(spark, warehouse_folder).build(source_folder, load_time or datetime.now())
+    """Build or rebuild the whole warehouse in a folder from CSV extracts."""
+    return Warehouse(spark, warehouse_folder).build(source_folder, load_time, locations)

@@ -72,7 +72,7 @@ def run_checks(bronze: TableReader, findings_path: str, today: date) -> DataFram
     checks = standing_checks(today)
     found = [labelled(check.run(bronze), check_name=name) for name, check in checks.items()]
     side_by_side = partial(DataFrame.unionByName, allowMissingColumns=True)
-    findings = store(reduce(side_by_side, found), findings_path)
+    findings = store(reduce(side_by_side, found).hint("rebalance"), findings_path)
 
     place = ["check_name", "table_name", "column_name"]
     targets = [[name, *target] for name, check in checks.items() for target in check.targets]

@@ -95,7 +95,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """The customer ids and product numbers that each hold at least ``share`` of all sales lines."""
+    """The customer ids and product numbers that each hold about ``share`` of the lines or more."""
     keys = read_table(spark, data_dir, SALES).select(
         "sls_cust_id", match_key("sls_prd_key").alias("sls_prd_key")
     )

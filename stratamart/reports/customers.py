@@ -13,7 +13,7 @@ from stratamart.operators.cleansing import fill_nulls
 from stratamart.operators.copies import counted_rows, counted_total
 from stratamart.operators.joins import join_on
 from stratamart.operators.rows import drop_null_keys
-from stratamart.operators.sketches import distinct_sketch
+from stratamart.operators.sketches import distinct_estimate, distinct_sketch
 from stratamart.plans.star import Star
 
 
@@ -110,6 +110,6 @@ def active_customers(summaries: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("lines").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
+            distinct_estimate("buyers").alias("approx_customers"),
         )
     )

@@ -17,6 +17,7 @@ def test_a_warehouse_is_built_checked_merged_and_queried(spark, tmp_path, awkwar
     assert "Germany" in run("sql", "SELECT * FROM fact_sales NATURAL JOIN dim_customers")
     assert "2024-03-01" in run("store-gold")
     assert "new_amount" in run("merge", "--data", awkward_data)
+    assert "true" in run("sql", "SELECT count(*) > 2 FROM fact_sales")
 
 
 def test_a_failed_load_is_reported_with_exit_status_one(spark, tmp_path, capsys):

@@ -25,7 +25,6 @@ def test_job_matches_its_definition(spark, request, name, tables):
         "store_star_schema",
         "profile_bronze",
         "column_profile",
-        "approx_hot_keys",
         "category_sales_rollup",
         "market_sales_cube",
         "refresh_monthly_sales",

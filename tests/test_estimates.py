@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from stratamart.definitions import definition_sql
-from stratamart.quality.queries import approx_column_cardinality
+from stratamart.quality.queries import approx_column_cardinality, approx_hot_keys
 from stratamart.reports.queries import approx_active_customers, approx_amount_quantiles
 from tests.support import defined, rows_of, run_sql
 
@@ -28,6 +28,16 @@ def test_column_cardinalities(spark, data_dir):
     assert_counts_close(approx_column_cardinality(spark, data_dir), exact)
 
 
+def test_hot_keys(spark, data_dir):
+    lines = run_sql(data_dir, "FROM crm_sales_details").num_rows
+    exact = {tuple(key): count for *key, count in rows_of(defined(data_dir, "sales_key_counts"))}
+    listed = {tuple(key): count for *key, count in rows_of(approx_hot_keys(spark, data_dir))}
+    assert {key for key, count in exact.items() if count >= 0.005 * lines} <= set(listed)
+    for key, estimate in listed.items():
+        assert exact[key] >= 0.004 * lines
+        assert abs(estimate - exact[key]) <= 0.0005 * lines
+
+
 def test_active_customers(spark, data_dir):
     exact = f"""
         SELECT grain, period_start, count(*), count(DISTINCT sls_cust_id)

@@ -165,4 +165,7 @@ def test_frequent_values_survive_a_long_tail(spark):
     row = F.col("id")
     value = F.when(row % 100 == 0, -1).when(row < 1_100, -2).when(row % 3 > 0, row)
     found = frequent_values(spark.range(100_000).select(value.alias("key")), share=0.01)
-    assert rows_of(found) == [("key", "-1", 1_000), ("key", "-2", 1_089)]
+    assert rows_of(found) == [
+        ("key", "-1", pytest.approx(1_000, abs=100)),
+        ("key", "-2", pytest.approx(1_089, abs=100)),
+    ]

@@ -83,6 +83,10 @@ def test_the_fact_needs_no_python_cross_join_forced_broadcast_or_global_window(s
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+def test_cut_points_are_looked_up_and_not_copied_into_every_row(spark):
+    assert "_cuts" not in plan_of(surrogate_key(spark.range(10), ["id"], "number"))
+
+
 def test_a_lookup_is_pushed_into_the_scan(spark, small_data):
     assert "EqualTo(cst_id,7)" in plan_of(lookup_by_key(spark, small_data, 7))
 
