@@ -63,7 +63,7 @@ def _with_range(df: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
     # is a fair sample, in which dividing favours a row by the copies that it stands for.
     draw = F.shiftrightunsigned(F.xxhash64(*df.columns), 1) / copies_of(df)
     cuts = (
-        df.groupBy(F.pmod(F.hash(F.lit("lot"), *df.columns), ranges - 1))
+        df.groupBy(F.pmod(F.hash(*df.columns), ranges - 1))
         .agg(F.min(F.struct(draw, position.alias("cut")))["cut"].alias("cut"))
         .agg(F.sort_array(F.collect_set("cut")))
     )

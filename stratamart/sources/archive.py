@@ -11,7 +11,7 @@ from stratamart.functions.numbers import quotient
 from stratamart.schemas import BRONZE
 from stratamart.sources import files
 
-LINES_PER_FILE = 250_000
+LINES_PER_FILE = 1_000_000
 
 
 def unpack_archive(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
-    system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has, which is far quicker to learn than their names."""
+    return len(_entries(spark, folder))
+
+
+def escape_pattern(path: str) -> str:
+    """A file pattern that matches exactly this path."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -60,6 +68,11 @@ def split_folder(folder: str, column: str, value: str) -> str:
     return f"{folder}/{column}={value}"
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    system, target = _resolve(spark, folder)
+    return system.listStatus(target) if system.exists(target) else []
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

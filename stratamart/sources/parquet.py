@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import partial
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.schemas import SOURCES
 from stratamart.session import apply_join_settings
+from stratamart.sources.files import escape_pattern
 
 # Gives the rows of a table by its name. Jobs take one, and so run on any layer or folder.
 TableReader = Callable[[str], DataFrame]
@@ -37,7 +37,6 @@ def folder_reader(spark: SparkSession, folder: str) -> TableReader:
 def stream_table(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """A source table as a stream of its files; ``options`` are those of Spark's file source."""
     # The file source takes a plain path to be a folder, whereas a pattern may match a file too.
-    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
-    pattern = table_path(literal_folder, f"{{{table}}}")
+    pattern = table_path(escape_pattern(folder), f"{{{table}}}")
     reader = apply_join_settings(spark).readStream.schema(SOURCES[table])
     return reader.options(**STREAM_OPTIONS | options).parquet(pattern)

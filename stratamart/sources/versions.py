@@ -52,14 +52,15 @@ class VersionLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._markers = f"{self.path}/_log"
+        self._seen: list[Version] = []
 
     def versions(self) -> list[Version]:
         """All versions, oldest first."""
-        markers = [name.split(".") for name in files.list_names(self.spark, f"{self.path}/_log")]
-        return [
-            Version(int(number), Kind(kind), int(progress), f"{self.path}/{name}")
-            for number, kind, progress, name in markers
-        ]
+        # Markers are only ever added, so their number shows whether any is new to this object.
+        if files.count_entries(self.spark, self._markers) != len(self._seen):
+            self._seen = list(map(self._parse, files.list_names(self.spark, self._markers)))
+        return self._seen
 
     def latest(self) -> Version | None:
         """The newest version, if there is one."""
@@ -98,11 +99,16 @@ class VersionLog:
     @contextmanager
     def publishing(self, kind: Kind = Kind.FULL, progress: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it with ``progress`` if the block succeeds."""
-        previous = self.latest() or Version(0, kind, NO_PROGRESS, "")
+        before = self.versions()
+        reached = self.progress if progress is None else progress
         name = f"{_DATA}{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
-        if self.number != previous.number:
+        if self.number != len(before):
             raise ConcurrentWrite(f"{self.path} changed during the write; run the job again")
-        reached = previous.progress if progress is None else progress
-        marker = f"{previous.number + 1:010d}.{kind.value}.{reached}.{name}"
-        files.create_marker(self.spark, f"{self.path}/_log/{marker}")
+        marker = f"{len(before) + 1:010d}.{kind.value}.{reached}.{name}"
+        files.create_marker(self.spark, f"{self._markers}/{marker}")
+        self._seen = [*before, self._parse(marker)]
+
+    def _parse(self, marker: str) -> Version:
+        number, kind, progress, name = marker.split(".")
+        return Version(int(number), Kind(kind), int(progress), f"{self.path}/{name}")

@@ -10,7 +10,7 @@ from stratamart.functions.numbers import total
 from stratamart.functions.text import match_key
 from stratamart.incremental.totals import TotalsTable
 from stratamart.operators.copies import COPIES, collapse
-from stratamart.operators.joins import Lookup, distinct_keys, enrich, flag_known
+from stratamart.operators.joins import Lookup, distinct_keys, enrich
 from stratamart.plans.cleaning import clean_sales, split_product_key
 from stratamart.plans.star import Star
 from stratamart.quality.audits import needs_repair
@@ -128,10 +128,10 @@ class SalesQualityStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, products: DataFrame):
         self.report = TotalsTable(spark, path, layout(extract_date=DATE), self.MEASURES)
         super().__init__(self.report.log)
-        ids = distinct_keys(customers, "cst_id", "cst_id")
-        numbers = distinct_keys(split_product_key(products), "prd_key", "prd_key")
-        self.customers = store_once(ids, f"{path}/customers")
-        self.products = store_once(numbers, f"{path}/products")
+        self.lookups = (
+            self._known("customer", "sls_cust_id", customers, "cst_id"),
+            self._known("product", "sls_prd_key", split_product_key(products), "prd_key"),
+        )
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -147,16 +147,16 @@ class SalesQualityStream(BatchwiseJob):
         )
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        flags = (
-            batch.transform(flag_known, "sls_cust_id", self.customers, "cst_id", "customer")
-            .transform(flag_known, "sls_prd_key", self.products, "prd_key", "product")
-            .withColumns(
-                {
-                    "line_count": F.lit(True),
-                    "unknown_customer_lines": ~F.col("customer"),
-                    "unknown_product_lines": ~F.col("product"),
-                }
-            )
+        flags = enrich(batch, *self.lookups).withColumns(
+            {
+                "line_count": F.lit(True),
+                "unknown_customer_lines": F.isnull("customer"),
+                "unknown_product_lines": F.isnull("product"),
+            }
         )
         counts = flags.withColumns({name: F.col(name).cast("int") for name in self.MEASURES})
         self.report.add(counts, number)
+
+    def _known(self, name: str, sales_key: str, records: DataFrame, key: str) -> Lookup:
+        keys = store_once(distinct_keys(records, key, name), f"{self.path}/{name}_keys")
+        return Lookup(keys, sales_key, name, [name])

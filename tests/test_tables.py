@@ -49,8 +49,9 @@ def test_a_failed_write_changes_neither_rows_nor_progress(spark, keyed):
 
 
 def test_the_later_of_two_writers_is_refused(spark, keyed):
+    other_job = AppendTable(spark, keyed.log.path, SCHEMA)
     with pytest.raises(ConcurrentWrite), keyed.log.publishing():
-        keyed.replace(frame(spark, SCHEMA, [(1, 1)]))
+        other_job.replace(frame(spark, SCHEMA, [(1, 1)]))
     assert rows_of(keyed.read()) == [(1, 1)]
 
 
