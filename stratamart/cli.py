@@ -16,8 +16,11 @@ from stratamart.plans.load_report import LoadFailed
 from stratamart.plans.stored_star import MONTH_COLUMN, describe_months
 from stratamart.plans.warehouse import Warehouse, build_warehouse
 from stratamart.quality.checks import run_checks
+from stratamart.schemas import BRONZE
 from stratamart.session import build_session
+from stratamart.sources.csv_extracts import stream_lines
 from stratamart.sources.parquet import folder_reader
+from stratamart.streaming.ingest import BronzeStream
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder"},
@@ -32,9 +35,11 @@ OPTIONS = {
     "--load-time": {"type": datetime.fromisoformat, "help": "as 2025-01-01T06:00; by default now"},
     "--data": {"required": True, "help": "a folder of source tables, each <table>.parquet"},
     "--table": {"required": True, "help": "the folder of the stream's table and checkpoint"},
+    "--every": {"help": "keep running, and look for files this often, as in '1 minute'"},
     "--out": {"help": "a new folder for the whole result as Parquet, instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "job": {"help": "a name listed by the jobs command"},
+    "layout": {"choices": list(BRONZE), "help": "the table whose columns the files have"},
     "statement": {"help": "SQL over bronze.*, silver.*, dim_customers, dim_products, fact_sales"},
 }
 
@@ -94,7 +99,15 @@ def run(args: Namespace) -> None:
 
 def stream(args: Namespace) -> None:
     """Let a streaming job catch up with the files that have arrived since its last run."""
-    _deliver(_job(args.job, prefix="stream_")(build_session(), args.data, args.table), args)
+    _deliver(_job(args.job, taking="path")(build_session(), args.data, args.table), args)
+
+
+def follow(args: Namespace) -> None:
+    """Append the CSV files that are new in a folder to a raw table, each file once."""
+    spark = build_session()
+    job = BronzeStream(spark, args.table, BRONZE[args.layout])
+    job.start(stream_lines(spark, args.source), args.every).awaitTermination()
+    print(f"{job.result().count():,} rows stored, {job.quarantine().count():,} lines rejected")
 
 
 COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
@@ -108,6 +121,7 @@ COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     jobs: [],
     run: ["job", "--data", "--out", "--rows"],
     stream: ["job", "--data", "--table", "--out", "--rows"],
+    follow: ["layout", "--source", "--table", "--every"],
 }
 
 
@@ -140,8 +154,12 @@ def _load_time(args: Namespace) -> datetime:
     return args.load_time or datetime.now()
 
 
-def _job(name: str, prefix: str = "") -> Callable[..., DataFrame]:
-    choices = {known: job for known, job in all_jobs().items() if known.startswith(prefix)}
+def _job(name: str, taking: str = "data_dir") -> Callable[..., DataFrame]:
+    choices = {
+        known: job
+        for known, job in all_jobs().items()
+        if taking in inspect.signature(job).parameters
+    }
     if name not in choices:
         raise SystemExit(f"No such job: {name}. Choose from {', '.join(choices)}")
     return choices[name]

@@ -38,6 +38,7 @@ class Warehouse:
         self.bronze = LandingLayer(spark, f"{prefix}bronze", f"{self.root}/bronze", schemas.BRONZE)
         self.silver = Layer(spark, f"{prefix}silver", f"{self.root}/silver", schemas.SILVER)
         self.gold = Layer(spark, f"{prefix}gold", f"{self.root}/gold", {})
+        self.stored_star = StoredStar(spark, self.gold.folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -46,8 +47,9 @@ class Warehouse:
 
     def declare(self) -> None:
         """Enter the layers and their tables in the catalog, with whatever they already hold."""
-        for layer in (self.bronze, self.silver, self.gold):
-            layer.declare()
+        self.bronze.declare()
+        self.silver.declare()
+        self._declare_gold()
 
     def load_bronze(
         self,
@@ -116,21 +118,15 @@ class Warehouse:
         return views._asdict()
 
     def store_gold(self) -> StarTables:
-        """Store the star, and enter it in the catalog as ``gold.*`` for other sessions to read."""
-        stored = StoredStar(self.spark, self.gold.folder)
-        tables = stored.store(self.star())
-        version = stored.log.latest()
-        self.gold.declare()
-        for name, table in tables._asdict().items():
-            partition = MONTH_COLUMN if MONTH_COLUMN in table.columns else None
-            folder = f"{version.folder}/{name}"
-            self.gold.expose(name, version.number, folder, table.schema, partition)
+        """Store the star as ``gold.*``, for every session that declares the warehouse."""
+        tables = self.stored_star.store(self.star())
+        self._declare_gold()
         return tables
 
     def unused_folders(self) -> list[str]:
         """What earlier and failed loads left behind. The warehouse itself deletes nothing."""
         logs = [layer.log(table) for layer in (self.bronze, self.silver) for table in ALL_TABLES]
-        logs.append(StoredStar(self.spark, self.gold.folder).log)
+        logs.append(self.stored_star.log)
         return [folder for log in logs for folder in log.unused_folders()]
 
     def build(
@@ -142,6 +138,14 @@ class Warehouse:
         self.publish_gold()
         return report
 
+    def _declare_gold(self) -> None:
+        self.gold.declare()
+        version = self.stored_star.log.latest()
+        if version:
+            for name, table in self.stored_star.read()._asdict().items():
+                partition = MONTH_COLUMN if MONTH_COLUMN in table.columns else None
+                self.gold.expose(name, version, table.schema, partition)
+
     def _locate(self, source_folder: str, table: str, locations: Mapping[str, str]) -> str:
         unpacked = unpacked_source(source_folder, table)
         if table not in locations and files.exists(self.spark, unpacked):

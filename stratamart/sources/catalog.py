@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from stratamart.sources import csv_extracts, files
 from stratamart.sources.csv_extracts import ACCEPTED, QUARANTINE_SCHEMA, REJECTED
 from stratamart.sources.tables import read_folders
-from stratamart.sources.versions import VersionLog
+from stratamart.sources.versions import Version, VersionLog
 
 
 class RowCounts(NamedTuple):
@@ -58,10 +58,11 @@ class Layer:
         return RowCounts(**seen.get)
 
     def expose(
-        self, view: str, version: int, folder: str, schema: StructType, partition: str | None = None
+        self, view: str, version: Version, schema: StructType, partition: str | None = None
     ) -> None:
-        """Enter stored rows as the table ``<view>_v<version>``, and let ``view`` show them."""
-        table = self._full_name(f"{view}_v{version}")
+        """Enter a version's subfolder ``view`` as a table of its own, and let ``view`` show it."""
+        table = self._full_name(f"{view}_v{version.number}_{version.folder[-8:]}")
+        folder = f"{version.folder}/{view}"
         partitioning = f"PARTITIONED BY (`{partition}`)" if partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {partitioning} "

@@ -1,7 +1,7 @@
 """The streaming jobs, each run over the files of a folder until none is left.
 
-A job keeps its table at ``path`` and resumes from there when it is run again. Without a path it
-starts afresh in scratch space.
+A job that is given a ``path`` keeps its table there, and resumes from it when it is run again.
+Otherwise it starts afresh in scratch space.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from stratamart.streaming.master_data import LatestCustomersStream, ProductHisto
 from stratamart.streaming.sales import DailySalesStream, OrderTotalsStream, SalesQualityStream
 
 
-def stream_bronze_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The raw sales table, loaded from CSV files as they arrive, each file once."""
+def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales table, loaded as a stream of the archived CSV files, each file once."""
     archive = read_table(spark, data_dir, schemas.EXTRACT_LINES)
     inbox = unpack_archive(archive, scratch_folder(spark, "extracts"), [schemas.SALES])
-    schema = schemas.BRONZE[schemas.SALES]
-    job = BronzeStream(spark, path or scratch_folder(spark, "raw-sales"), schema)
+    job = BronzeStream(spark, scratch_folder(spark, "raw-sales"), schemas.BRONZE[schemas.SALES])
     return job.catch_up(stream_lines(spark, unpacked_source(inbox, schemas.SALES)))
 
 

@@ -41,3 +41,10 @@ def test_a_stream_that_is_run_again_adds_nothing(spark, tmp_path, small_data):
     for out in (str(tmp_path / "first"), str(tmp_path / "second")):
         main(["stream", job, "--data", small_data, "--table", table, "--out", out])
         assert_same(spark.read.parquet(out), defined(small_data, job))
+
+
+def test_a_followed_folder_is_loaded_once(spark, tmp_path, capsys):
+    source = f"{write_extracts(tmp_path / 'source')}/crm_cust_info"
+    for _ in range(2):
+        main(["follow", "crm_cust_info", "--source", source, "--table", str(tmp_path / "table")])
+        assert capsys.readouterr().out == "2 rows stored, 1 lines rejected\n"

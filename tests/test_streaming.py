@@ -98,3 +98,19 @@ def test_csv_files_are_loaded_once_each_across_failures(spark, tmp_path):
     assert rows_of(deliver_and_run("d")) == [(name, "DE") for name in "aabbccdd"]
     rejected = job.quarantine().select("line_text", "line_no", "reason")
     assert rows_of(rejected) == [(name, 4, "field_count") for name in "abcd"]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = BronzeStream(spark, str(tmp_path / "table"), schemas.BRONZE[schemas.LOCATIONS])
+    query = job.start(stream_lines(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for count, name in enumerate("ab", start=1):
+            (tmp_path / "arriving").write_text(f"cid,cntry\n{name},DE\n")
+            (tmp_path / "arriving").rename(inbox / f"{name}.csv")
+            while job.log.number < count:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("a", "DE"), ("b", "DE")]

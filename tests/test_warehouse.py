@@ -11,7 +11,7 @@ from stratamart import schemas
 from stratamart.plans import queries, stored_star
 from stratamart.plans.load_report import LoadFailed
 from stratamart.plans.star import build_fact
-from stratamart.plans.stored_star import DanglingKey, StoredStar
+from stratamart.plans.stored_star import DanglingKey
 from stratamart.plans.warehouse import Warehouse
 from tests.support import defined, failing, rows_of, write_extracts
 
@@ -28,6 +28,13 @@ def source(tmp_path) -> str:
     return write_extracts(tmp_path / "source")
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder under database names that the catalog does not know yet."""
+    other = Warehouse(warehouse.spark, warehouse.root, f"test_{uuid.uuid4().hex}_")
+    other.declare()
+    return other
+
+
 def fact_keys(fact):
     return rows_of(fact.select("order_number", "product_key", "customer_key"))
 
@@ -81,19 +88,18 @@ def test_views_follow_a_silver_refresh_but_not_a_failed_one(spark, warehouse, so
     assert fact_keys(spark.sql("SELECT * FROM fact_sales")) == [("SO1", 1, None), ("SO2", None, 2)]
 
 
-def test_a_catalog_that_never_saw_the_warehouse_finds_its_rows(spark, warehouse, source):
+def test_a_catalog_that_never_saw_the_warehouse_finds_its_rows(warehouse, source):
     warehouse.load_bronze(source, [schemas.SALES])
-    reopened = Warehouse(spark, warehouse.root, f"test_{uuid.uuid4().hex}_")
-    reopened.declare()
-    assert reopened.bronze.read(schemas.SALES).count() == 2
+    found = reopened(warehouse)
+    assert found.bronze.read(schemas.SALES).count() == 2
     for table, schema in schemas.SILVER.items():
-        assert reopened.silver.read(table).schema == schema
+        assert found.silver.read(table).schema == schema
 
 
-def test_a_star_with_dangling_keys_is_not_published(spark, warehouse, source, monkeypatch):
+def test_a_star_with_dangling_keys_is_not_published(warehouse, source, monkeypatch):
     warehouse.build(source, LOAD_TIME)
     published = fact_keys(warehouse.store_gold().fact_sales)
-    stored = StoredStar(spark, warehouse.gold.folder)
+    stored = warehouse.stored_star
     folders = {Path(file).parent.name for file in stored.read().fact_sales.inputFiles()}
     assert folders == {"order_month=2024-03-01", "order_month=__HIVE_DEFAULT_PARTITION__"}
 
@@ -105,6 +111,7 @@ def test_a_star_with_dangling_keys_is_not_published(spark, warehouse, source, mo
         warehouse.store_gold()
     assert fact_keys(stored.read().fact_sales) == published
     assert fact_keys(warehouse.gold.read("fact_sales")) == published
+    assert fact_keys(reopened(warehouse).gold.read("fact_sales")) == published
 
 
 def test_a_preview_is_ten_rows_of_the_fact(spark, small_data):
