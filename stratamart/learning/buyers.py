@@ -95,9 +95,11 @@ def repeat_purchase_chances(
 
 
 def _cluster(points: DataFrame, count: int, good_enough: float) -> KMeansModel:
+    # The default solver fails if there are fewer different points than clusters.
+    kmeans = KMeans(k=count, tol=0.02, solver="row", predictionCol="segment")
     models = []
     for seed in range(CLUSTERING_ATTEMPTS):
-        models.append(KMeans(k=count, seed=seed, tol=0.02, predictionCol="segment").fit(points))
+        models.append(kmeans.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= good_enough:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

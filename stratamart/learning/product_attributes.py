@@ -15,7 +15,7 @@ from stratamart.operators.history import current_rows
 from stratamart.operators.joins import flag_known
 from stratamart.plans.cleaning import PRODUCT_KEY_PARTS, PRODUCT_LINES
 
-RIDGE = 0.001
+RIDGE = 0.01
 SMOOTHING = 0.1
 LARGEST_COST = 2**31 - 1
 

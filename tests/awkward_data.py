@@ -97,7 +97,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     sources = [*makers, schemas.SALES, schemas.CUSTOMERS]
     tables[schemas.EXTRACT_LINES] = [(99, 2, "unknown_source", "a,b")] + [
         (file_id, line_no, source, text)
-        for file_id, source in enumerate(sources)
+        for file_id, source in enumerate(sources, start=100)
         for line_no, text in enumerate(_csv_lines(random, with_copies(*makers[source])), start=1)
     ]
     for rows in tables.values():

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from stratamart.schemas import SOURCES
 from stratamart.session import build_session
+from stratamart.sources.parquet import table_path
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -51,6 +54,18 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def mixed_data(tmp_path_factory: pytest.TempPathFactory, small_data: str, awkward_data: str) -> str:
+    """Every table as a folder of two files: the sample rows and the awkward ones."""
+    folder = str(tmp_path_factory.mktemp("mixed"))
+    for table in SOURCES:
+        parts = Path(table_path(folder, table))
+        parts.mkdir()
+        for name, source in {"sample": small_data, "awkward": awkward_data}.items():
+            shutil.copyfile(table_path(source, table), parts / f"{name}.parquet")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -10,11 +10,11 @@ JOBS = all_jobs()
 EXACT_JOBS = [name for name in JOBS if name in defined_names()]
 
 
-@pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same(JOBS[name](spark, data_dir), defined(data_dir, name))
+def test_job_matches_its_definition(spark, mixed_data, name):
+    expected = defined(mixed_data, name)
+    assert expected.num_rows > 0
+    assert_same(JOBS[name](spark, mixed_data), expected)
 
 
 @pytest.mark.parametrize(

@@ -92,6 +92,24 @@ def test_segments_explain_most_of_the_variance(spark, medium_data):
     assert (residuals**2).sum().sum() <= 0.35 * (points**2).sum().sum()
 
 
+def test_a_few_kinds_of_buyer_are_segmented_and_predicted(spark, tmp_path):
+    ids = range(12)
+    days = {customer: 20230105 if customer % 2 else 20240305 for customer in ids}
+    tables = {
+        schemas.CUSTOMERS: [(customer, *[None] * 6) for customer in ids],
+        schemas.SALES: [
+            ("O", "P", customer, day, 0, 0, 1, 1, 1)
+            for customer in ids
+            for day in (20230105, days[customer])
+        ],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    segments = rows_of(queries.customer_segments(spark, data_dir))
+    assert len({(row[0] % 2, row[-1]) for row in segments}) == 2
+    chances = [row[2] for row in rows_of(queries.predict_repeat_purchase(spark, data_dir))]
+    assert chances == pytest.approx([0.5] * 12, abs=0.01)
+
+
 def test_buyer_measures_and_outcomes_are_exact_on_odd_rows(spark, awkward_data):
     measures = f"""
         SELECT sls_cust_id, DATE '2025-01-01' - max(sls_order_dt), count(DISTINCT sls_order_dt),
