@@ -18,6 +18,7 @@ from stratamart.learning.buyers import of_known_customers
 from stratamart.operators.dedupe import top_per_key
 from stratamart.operators.joins import join_on
 from stratamart.operators.numbering import running_totals
+from stratamart.operators.rows import spread
 from stratamart.session import materialize
 
 # Everyone's taste weighs as much as this many of the customer's own lines.
@@ -117,7 +118,7 @@ def _list_heads(history: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
         .transform(join_on, lists, ["list"], "inner")
         .withColumns({"appeal": own_taste + common_taste, "last": last})
         .withColumn("start", F.explode(F.sequence("top", "last", F.lit(PLACES_PER_SLICE))))
-        .repartition("customer_id", "start")
+        .transform(spread, "customer_id", "start")
         .withColumn("place", F.explode(F.sequence("start", slice_end)))
         .select("customer_id", "favourite", "list", "appeal", "place")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.dedupe import top_per_key
 from stratamart.operators.joins import join_on
+from stratamart.operators.rows import spread
 from stratamart.session import materialize
 
 ITEMS_PER_GROUP = 256
@@ -92,7 +93,9 @@ def _tiled_pairs(members: DataFrame, items_per_group: int) -> DataFrame:
     return (
         join_on(members, parts, ["basket"], "inner")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .groupBy("basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .transform(spread, "basket", "low", "high")
+        .groupBy("basket", "low", "high")
         .agg(
             F.collect_list(F.when(own <= other, F.col("item"))).alias("lows"),
             F.collect_list(F.when(own >= other, F.col("item"))).alias("highs"),

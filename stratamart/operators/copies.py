@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stratamart.functions import ColumnOrName, as_column
 from stratamart.functions.numbers import total
+from stratamart.operators.rows import spread
 
 COPIES = "_copies"
 COPIES_PER_SLICE = 1_000
@@ -42,8 +43,8 @@ def sliced(df: DataFrame, out: str) -> DataFrame:
 def expand(df: DataFrame) -> DataFrame:
     """Write counted rows out as copies again, many copies of one row by many tasks."""
     columns = value_columns(df)
-    spread = sliced(df, "_skip").repartition(*columns, "_skip")
-    return spread.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(*columns)
+    slices = spread(sliced(df, "_skip"), *columns, "_skip")
+    return slices.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(*columns)
 
 
 def counted_rows(condition: Column | None = None) -> Column:

@@ -5,6 +5,9 @@ straight from a shuffle. A side that was just grouped by the join key needs no s
 silently turns the splitting off. Null-safe equality partitions by a derived form of the key and
 therefore always gets its shuffle; every join here uses it. No side is broadcast by hint: Spark
 does so when it has measured the side to be small.
+
+Spark cannot split the right side of a left join. A lookup that may repeat one key very often is
+therefore salted here.
 """
 
 from __future__ import annotations
@@ -15,18 +18,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.functions.numbers import quotient
 from stratamart.functions.text import comparable
 from stratamart.operators.copies import COPIES, copies_of
 
+ROWS_PER_PART = 1_000
+MAX_PARTS = 1_024
+# Keys beyond this many are joined unsalted; each has less than a hundredth of the lookup's rows.
+MAX_SALTED_KEYS = 100
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """Columns to fetch from ``table``, whose ``key`` is matched to the base's ``base_key``."""
+    """Columns to fetch from ``table``, whose ``key`` is matched to the base's ``base_key``.
+
+    ``salt`` names one of the columns that differs in every row. With it, the rows of a key that
+    the table repeats thousands of times are divided among tasks.
+    """
 
     table: DataFrame
     base_key: str
     key: str
     columns: Sequence[str]
+    salt: str | None = None
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -71,7 +85,33 @@ def _enrich_once(base: DataFrame, lookup: Lookup, how: str) -> DataFrame:
         comparable(table, lookup.key).alias("_match"), *lookup.columns, *counts
     )
     left = base.withColumn("_match", comparable(base, lookup.base_key))
-    joined = join_on(left, right, ["_match"], how)
+    if lookup.salt:
+        joined = _salted_join(left, right, lookup.salt, how)
+    else:
+        joined = join_on(left, right, ["_match"], how)
     if counts:
         joined = joined.withColumn(COPIES, copies_of(base) * F.coalesce("_matches", F.lit(1)))
     return joined.drop("_match", "_matches")
+
+
+def _salted_join(left: DataFrame, right: DataFrame, salt: str, how: str) -> DataFrame:
+    """Join on ``_match``. A crowded key's right rows are hashed into parts, and its left rows are
+    sent to every part; all other rows travel once, with a null part.
+    """
+    wanted = F.least(quotient(F.count("*"), ROWS_PER_PART), F.lit(MAX_PARTS))
+    parts_by_key = (
+        right.groupBy("_match")
+        .agg(wanted.alias("parts"), F.count("*").alias("rows"))
+        .where(F.col("parts") > 1)
+        .orderBy(F.desc("rows"), "_match")
+        .limit(MAX_SALTED_KEYS)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_match", "parts"))))
+    )
+    parts = F.try_element_at(parts_by_key.scalar(), "_match")
+    joined = join_on(
+        left.withColumn("_part", F.explode_outer(F.sequence(F.lit(0), parts - 1))),
+        right.withColumn("_part", F.pmod(F.xxhash64(salt), parts)),
+        ["_match", "_part"],
+        how,
+    )
+    return joined.where(F.isnull("_part") | F.isnotnull(salt)).drop("_part")

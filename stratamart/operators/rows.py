@@ -1,4 +1,4 @@
-"""Choosing, naming and stacking rows and columns."""
+"""Choosing, naming, spreading and stacking rows and columns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import comparable, is_text, match_key
+from stratamart.session import shuffle_partitions
 
 
 def project_rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -32,6 +33,11 @@ def first_rows(df: DataFrame, count: int, order: Sequence[str] = ()) -> DataFram
     return (df.orderBy(*order) if order else df).limit(count)
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash rows that are about to multiply over all tasks, which Spark would merge as too small."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *columns)
+
+
 def labelled(df: DataFrame, **labels: str) -> DataFrame:
     """Put constant text columns in front, to tell apart results that are stacked later."""
     return df.select(*[F.lit(text).alias(name) for name, text in labels.items()], "*")

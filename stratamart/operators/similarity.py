@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.numbers import quotient
+from stratamart.operators.rows import spread
 
 # Deletion signatures are very selective but grow with a power of the length; segments take over.
 LONGEST_FOR_DELETIONS = 32
@@ -24,6 +25,7 @@ def near_texts(df: DataFrame, block: Sequence[str], column: str, max_distance: i
     signed = (
         df.select(*block, column)
         .distinct()
+        .transform(spread, *block, column)
         .withColumn("_signature", F.explode(signatures))
         .withColumn("_signature", F.xxhash64("_signature"))
     )

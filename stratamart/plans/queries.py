@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stratamart import schemas
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.operators.profiling import null_counts
-from stratamart.operators.rows import first_rows, labelled, stack
+from stratamart.operators.rows import labelled, stack
 from stratamart.plans.star import Star
 from stratamart.plans.stored_star import StoredStar, describe_months
 from stratamart.plans.warehouse import ALL_TABLES, Warehouse
@@ -115,7 +115,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Any few rows of the sales fact, for a quick look."""
-    return Star.over_folder(spark, data_dir).fact_sales.transform(first_rows, count)
+    return Star.over_folder(spark, data_dir).preview_fact(count)
 
 
 def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from stratamart.operators.copies import COPIES, collapse
 from stratamart.operators.history import current_rows
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.operators.numbering import surrogate_key
-from stratamart.operators.rows import project_rename
+from stratamart.operators.rows import first_rows, project_rename
 from stratamart.plans.cleaning import cleaning_reader
 from stratamart.sources.parquet import TableReader, folder_reader
 
@@ -93,8 +93,8 @@ def resolve_keys(sales: DataFrame, dim_products: DataFrame, dim_customers: DataF
     """
     return enrich(
         project_rename(sales, SALES_NAMES),
-        Lookup(dim_products, "product_number", "product_number", ["product_key"]),
-        Lookup(dim_customers, "customer_id", "customer_id", ["customer_key"]),
+        Lookup(dim_products, "product_number", "product_number", ["product_key"], "product_key"),
+        Lookup(dim_customers, "customer_id", "customer_id", ["customer_key"], "customer_key"),
     )
 
 
@@ -155,6 +155,11 @@ class Star:
         """The sales fact at order-line grain."""
         return build_fact(self.silver(schemas.SALES), self.dim_products, self.dim_customers)
 
+    def preview_fact(self, count: int) -> DataFrame:
+        """Any ``count`` rows of the fact, for which as many sales lines are enough."""
+        lines = first_rows(self.silver(schemas.SALES), count)
+        return first_rows(build_fact(lines, self.dim_products, self.dim_customers), count)
+
     def with_customers(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Count each row once per dimension row of its ``customer_id``, or once if it has none.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stratamart.operators import joins
 from stratamart.operators.baskets import frequent_pairs
 from stratamart.operators.components import connected_components
 from stratamart.operators.copies import COPIES, collapse, expand
@@ -104,6 +105,18 @@ def test_lookups_repeat_rows_but_flags_do_not_and_nulls_never_match(spark):
     )
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_a_lookup_does_not_change_its_result(spark, monkeypatch, how):
+    # One row a part leaves some parts empty, and the third crowded key stays unsalted.
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 1)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
+    ids = ["a"] * 9 + ["A "] * 9 + ["b"] * 7 + ["c"] * 5 + ["d"] + [None] * 20
+    table = frame(spark, "number int, id string", enumerate(ids))
+    base = frame(spark, "key string", [(key,) for key in [*"aabcde", None]])
+    plain, salted = (Lookup(table, "key", "id", ["number"], salt) for salt in (None, "number"))
+    assert rows_of(enrich(base, salted, how=how)) == rows_of(enrich(base, plain, how=how))
+
+
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_pair_counts_are_exact_with_large_baskets(spark, random, min_baskets):
     sizes = [60, 45, 30, 12, 12, 9] + [random.randint(1, 5) for _ in range(150)]

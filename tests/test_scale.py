@@ -36,6 +36,9 @@ def per_key(rows: DataFrame) -> DataFrame:
 
 OPERATORS = {
     "lookup": lambda rows: enrich(rows, Lookup(per_key(rows), "key", "id", ["since"])),
+    "crowded lookup": lambda rows: enrich(
+        per_key(rows), Lookup(rows, "id", "key", ["noise"], salt="noise")
+    ),
     "flag": lambda rows: flag_known(rows, "key", rows, "key", "known"),
     "group values": lambda rows: with_group_values(rows, ["key"], F.count("*").alias("rows")),
     "rows at maximum": lambda rows: rows_at_maximum(rows, ["key"], "day"),
