@@ -12,6 +12,7 @@ from stratamart.incremental.products import ProductHistory
 from stratamart.incremental.sales import MonthlyTotals, SalesTable
 from stratamart.plans.star import Star
 from stratamart.plans.warehouse import Warehouse
+from stratamart.session import side_by_side
 from stratamart.sources.parquet import TableReader
 
 _CRM_TABLES = (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES)
@@ -21,23 +22,32 @@ class MergedTables:
     """The three cleaned CRM tables below one folder. After a failure, run the same step again."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.customers = CustomerTable(spark, f"{folder}/{schemas.CUSTOMERS}")
         self.products = ProductHistory(spark, f"{folder}/{schemas.PRODUCTS}")
         self.sales = SalesTable(spark, f"{folder}/{schemas.SALES}")
 
     def seed(self, bronze: TableReader, load_time: datetime) -> None:
         """Fill from the full extract those tables that were never written."""
-        if not self.customers.log.number:
-            self.customers.merge(bronze(schemas.CUSTOMERS), load_time)
-        if not self.products.log.number:
-            self.products.add(bronze(schemas.PRODUCTS))
-        if not self.sales.log.number:
-            self.sales.load(bronze(schemas.SALES))
+        loads = {
+            self.customers: lambda: self.customers.merge(bronze(schemas.CUSTOMERS), load_time),
+            self.products: lambda: self.products.add(bronze(schemas.PRODUCTS)),
+            self.sales: lambda: self.sales.load(bronze(schemas.SALES)),
+        }
+        side_by_side(self.spark, *[load for table, load in loads.items() if not table.log.number])
+
+    @property
+    def seeded(self) -> bool:
+        """Whether all three tables hold the full extract."""
+        return all(table.log.number for table in (self.customers, self.products, self.sales))
 
     def merge(self, extracts: TableReader, load_time: datetime) -> None:
         """Merge daily extracts; sales go last, after the customers and products they name."""
-        self.customers.merge(extracts(schemas.CUSTOMER_DELTA), load_time)
-        self.products.merge(extracts(schemas.PRODUCT_DELTA))
+        side_by_side(
+            self.spark,
+            lambda: self.customers.merge(extracts(schemas.CUSTOMER_DELTA), load_time),
+            lambda: self.products.merge(extracts(schemas.PRODUCT_DELTA)),
+        )
         self.sales.merge(extracts(schemas.SALES_DELTA))
 
     def star(self, silver: TableReader) -> Star:
@@ -76,4 +86,4 @@ class DailyMerge:
     def star(self) -> Star:
         """The warehouse's star with everything merged so far."""
         loaded = self.warehouse.star()
-        return self.tables.star(loaded.silver) if self.tables.sales.log.number else loaded
+        return self.tables.star(loaded.silver) if self.tables.seeded else loaded

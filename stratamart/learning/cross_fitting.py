@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.rows import stack
-from stratamart.session import materialize
+from stratamart.session import materialize, side_by_side
 
 FOLDS = 4
 # The size of a model: its commonest terms, few enough for MLlib to solve a regression in one pass.
@@ -51,11 +50,10 @@ def cross_fit(
     )
     featured = vectorizer.fit(prepared).transform(prepared)
 
-    @inheritable_thread_target(rows.sparkSession)
     def predict_fold(fold: int) -> DataFrame:
         own = F.col("fold") == fold
         training = featured.where(~own & F.isnotnull("label")) if labelled_folds - {fold} else None
         return predict(training, featured.where(own))
 
-    with ThreadPoolExecutor(FOLDS) as pool:
-        return stack(pool.map(predict_fold, range(FOLDS)))
+    folds = [partial(predict_fold, fold) for fold in range(FOLDS)]
+    return stack(side_by_side(rows.sparkSession, *folds))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from stratamart.functions.numbers import total
 from stratamart.operators.joins import join_on
 from stratamart.operators.rows import labelled, stack
 from stratamart.plans.star import FACT_SCHEMA, Star, build_fact
+from stratamart.session import side_by_side
 from stratamart.sources.versions import VersionLog
 
 MONTH_COLUMN = "order_month"
@@ -41,8 +43,11 @@ class StoredStar:
     def store(self, star: Star) -> StarTables:
         """Write and check a new set of tables. Until both succeed, the old set stays in use."""
         with self.log.publishing() as folder:
-            customers = self._write(star.dim_customers, f"{folder}/dim_customers")
-            products = self._write(star.dim_products, f"{folder}/dim_products")
+            customers, products = side_by_side(
+                self.spark,
+                partial(self._write, star.dim_customers, f"{folder}/dim_customers"),
+                partial(self._write, star.dim_products, f"{folder}/dim_products"),
+            )
             fact = build_fact(star.silver(schemas.SALES), products, customers)
             # Rebalancing gathers each month into few files, and spreads a large one over tasks.
             dated = fact.withColumn(MONTH_COLUMN, month_of("order_date"))

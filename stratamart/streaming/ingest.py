@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stratamart.plans.cleaning import clean_sales
 from stratamart.plans.star import FACT_SCHEMA, Star, build_fact
+from stratamart.session import side_by_side
 from stratamart.sources import csv_extracts, files
 from stratamart.sources.tables import read_folders, store_once
 from stratamart.sources.versions import Kind, VersionLog
@@ -47,8 +50,11 @@ class FactStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, star: Star):
         super().__init__(path)
         self.spark = spark
-        self.dim_customers = store_once(star.dim_customers, f"{path}/dim_customers")
-        self.dim_products = store_once(star.dim_products, f"{path}/dim_products")
+        self.dim_customers, self.dim_products = side_by_side(
+            spark,
+            partial(store_once, star.dim_customers, f"{path}/dim_customers"),
+            partial(store_once, star.dim_products, f"{path}/dim_products"),
+        )
         self._fact_folder = files.make_folder(spark, f"{path}/fact_sales")
 
     def result(self) -> DataFrame:

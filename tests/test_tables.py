@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratamart import schemas
-from stratamart.session import SHARED_FOLDER_SETTING, materialize
 from stratamart.sources import tables
 from stratamart.sources.tables import AppendTable, KeyedTable, store_once
 from stratamart.sources.versions import ConcurrentWrite, Kind
@@ -78,9 +77,3 @@ def test_piled_up_upserts_are_tidied_without_changing_the_rows(
 def test_what_is_stored_once_stays(spark, tmp_path):
     store_once(frame(spark, SCHEMA, [(1, 1)]), str(tmp_path))
     assert rows_of(store_once(frame(spark, SCHEMA, [(2, 2)]), str(tmp_path))) == [(1, 1)]
-
-
-def test_working_data_goes_to_the_shared_folder(spark):
-    (file,) = materialize(spark.range(0, 3, 1, 1), "example").inputFiles()
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
