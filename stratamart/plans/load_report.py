@@ -58,6 +58,7 @@ class LoadReport:
                     self._record(TableLoad(layer, later, SKIPPED))
                 raise LoadFailed(f"{layer}.{table} failed: {message}", self) from error
             self._record(TableLoad(layer, table, LOADED, rows, time.monotonic() - started))
+        logger.info("%s is loaded after %.1f s in total", layer, self.seconds)
 
     def _record(self, load: TableLoad) -> None:
         self.loads.append(load)

@@ -103,9 +103,7 @@ def _one_block_per_task(spark: SparkSession) -> SparkSession:
     A row's place in its task is then its place in its block. That finds each file's header by
     position, whatever it says, without a shuffle or a second pass.
     """
-    reading = spark.newSession()
-    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
-        reading.conf.set(name, value)
+    reading = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     block_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     reading.conf.set("spark.sql.files.openCostInBytes", block_size)
     reading.conf.unset("spark.sql.files.maxPartitionNum")

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from stratamart import schemas
+from stratamart.session import build_session
 from stratamart.sources.archive import unpack_archive, unpacked_source
 from stratamart.sources.csv_extracts import ACCEPTED, parse_lines, read_lines
 from tests.support import frame, rows_of, settings
@@ -56,6 +57,12 @@ def test_the_header_is_the_first_line_of_each_of_many_small_files(spark, tmp_pat
         assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
 
 
+def test_a_session_that_was_joined_with_core_settings_can_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n1,a,\n")
+    joined = build_session(settings={"spark.executor.memory": "3g"})
+    assert load(joined, tmp_path) == ([(1, "a", None)], [])
+
+
 def test_a_file_read_in_many_blocks_loses_only_its_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("".join(f"{number},a,\n" for number in range(500)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
