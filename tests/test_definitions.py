@@ -4,6 +4,12 @@ import pytest
 
 from stratamart.definitions import defined_names
 from stratamart.jobs import all_jobs
+from stratamart.matching.identity import identity_groups
+from stratamart.plans.warehouse import Warehouse
+from stratamart.reports.customers import lifetime_summary
+from stratamart.reports.sales import monthly_trend
+from stratamart.schemas import CUSTOMERS, FULL_LOAD_TIME
+from stratamart.sources.parquet import folder_reader, read_table
 from tests.support import assert_same, defined
 
 JOBS = all_jobs()
@@ -34,3 +40,16 @@ def test_job_matches_its_definition(spark, mixed_data, name):
 )
 def test_job_matches_its_definition_on_empty_tables(spark, empty_data, name):
     assert_same(JOBS[name](spark, empty_data), defined(empty_data, name))
+
+
+def test_identity_groups_are_the_same_when_no_task_may_finish_them(spark, mixed_data):
+    groups = identity_groups(read_table(spark, mixed_data, CUSTOMERS), edges_per_task=0)
+    assert_same(groups, defined(mixed_data, "customer_identity_groups"))
+
+
+def test_reports_are_the_same_over_a_stored_warehouse(spark, mixed_data):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.load_silver(FULL_LOAD_TIME, bronze=folder_reader(spark, mixed_data))
+    star = warehouse.star()
+    assert_same(monthly_trend(star), defined(mixed_data, "monthly_sales_trend"))
+    assert_same(lifetime_summary(star), defined(mixed_data, "customer_report"))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 
 from stratamart import schemas
 from stratamart.definitions import definition_sql
-from stratamart.learning import queries
+from stratamart.learning import queries, recommendations
 from stratamart.sources.parquet import table_path
 from tests.support import defined, rows_of, run_sql, write_tables
 
@@ -207,6 +208,40 @@ def test_everyone_gets_ten_new_products_or_all_that_are_left(spark, awkward_data
         assert len(set(offered)) == len(offered) == min(10, len(left))
 
 
+def test_list_heads_give_what_scoring_the_whole_catalogue_gives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_SLICE", 4)
+    random = Random(5)
+    category = {f"P{n}": f"AA-0{n % 4}" for n in range(60)}
+    weights = [1 / rank for rank in range(1, 61)]
+    bought = {
+        customer: Counter(random.choices(list(category), weights, k=lines))
+        for customer, lines in enumerate([900, *range(1, 30)])
+    }
+    tables = {
+        schemas.CUSTOMERS: [(customer, *[None] * 6) for customer in bought],
+        schemas.PRODUCTS: [product(number, category=code) for number, code in category.items()],
+        schemas.SALES: [
+            ("O", number, customer, 20230105, 0, 0, 1, 1, 1)
+            for customer, lines in bought.items()
+            for number in [*lines.elements(), None, "UNLISTED"]
+        ],
+    }
+    suggested = suggestions_by_customer(spark, write_tables(tmp_path, tables))
+
+    buyers = Counter(number for lines in bought.values() for number in lines)
+    category_buyers = Counter(map(category.get, buyers.elements()))
+    for customer, lines in bought.items():
+        by_category = Counter(map(category.get, lines.elements()))
+        count, favourite = max((count, code) for code, count in by_category.items())
+        own = {favourite: count / category_buyers[favourite]}
+        common = recommendations.PRIOR_LINES / buyers.total()
+        scored = [
+            (-(own.get(category[number], 0) + common) * buyers[number], number)
+            for number in buyers.keys() - lines.keys()
+        ]
+        assert suggested[customer] == [number for _, number in sorted(scored)[:10]]
+
+
 def test_recommendations_beat_best_sellers_from_the_past_alone(spark, medium_data, past_data):
     history, later = purchases(medium_data)
     buyers = Counter(number for owned in history.values() for number in owned)

@@ -52,8 +52,8 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, name):
+def largest_task_share(spark, operator) -> float:
+    """The most that one task yields of the result, if one key has a third of the input."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000)
     rows = spark.range(0, ROWS, 1, 32).select(
         key.alias("key"),
@@ -61,9 +61,21 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, name):
         F.md5(F.col("id").cast("string")).alias("noise"),
     )
     with settings(spark, AS_IF_LARGE):
-        result = OPERATORS[name](rows).withColumn("task", F.spark_partition_id()).toPandas()
+        result = operator(rows).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(result) > 0.9 * ROWS
-    assert result.task.value_counts().max() < ROWS / 5
+    return result.task.value_counts(normalize=True).max()
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, name):
+    assert largest_task_share(spark, OPERATORS[name]) < 1 / 5
+
+
+def test_a_plain_join_to_a_grouped_side_would_leave_that_key_in_one_task(spark):
+    def plain_join(rows):
+        return rows.join(per_key(rows), F.col("key") == F.col("id"), "left")
+
+    assert largest_task_share(spark, plain_join) > 1 / 3
 
 
 @pytest.mark.parametrize(
