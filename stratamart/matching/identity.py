@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import match_key
-from stratamart.operators.components import EDGES_PER_TASK, connected_components
+from stratamart.operators.components import connected_components
 from stratamart.operators.joins import Lookup, enrich, join_on, with_group_values
 from stratamart.operators.rows import drop_null_keys
 from stratamart.operators.similarity import near_texts
 from stratamart.session import materialize
 
 
-def identity_groups(records: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def identity_groups(records: DataFrame) -> DataFrame:
     """Group the ids of raw customer records that chains of shared customer numbers tie together.
 
     Each id is linked only to the smallest id of a number, so a number that n ids share makes n
@@ -25,7 +25,7 @@ def identity_groups(records: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     links = with_group_values(
         identified.where(F.col("number") != ""), ["number"], F.min("customer_id").alias("smallest")
     )
-    linked = connected_components(links.select("customer_id", "smallest"), edges_per_task)
+    linked = connected_components(links.select("customer_id", "smallest"))
     groups = with_group_values(
         linked.toDF("customer_id", "component"),
         ["component"],

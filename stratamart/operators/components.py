@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from stratamart.operators.joins import join_on
 from stratamart.session import materialize
 
-EDGES_PER_TASK = 100_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` of a two-column list of bigint edges with a node of its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of a two-column list of edges with a node of its ``component``.
 
     Each step merges every node into its neighbour with the smallest hash, which shrinks any graph
-    by a constant share, so even a long chain takes a logarithmic number of steps. A hub is only an
-    aggregate and a splittable join key. Steps are written to shared storage, and once the rest is
-    counted to be at most ``edges_per_task`` edges, one task finishes it. Nodes that are linked
-    only to themselves are left out.
+    by a constant share, so even a long chain takes a logarithmic number of steps until no edge is
+    left. A hub is only an aggregate and a splittable join key. Steps are written to shared
+    storage. Nodes that are linked only to themselves are left out.
     """
     edges = materialize(_simple(edges.toDF("a", "b")), "edges")
     merges = []
-    while edges.count() > edges_per_task:
+    while not merges or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
         for end in ("a", "b"):
             merged = join_on(edges, leaders.toDF(end, "leader"), [end], "inner")
@@ -30,12 +27,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = materialize(_simple(edges), "edges")
         merges.append(leaders)
 
-    labels = materialize(_label_in_one_task(edges), "components")
+    labels = merges.pop().toDF("node", "component")
     for leaders in reversed(merges):
         inherited = join_on(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(inherited.select("node", component), "components")
-    return labels
+        labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
+    return materialize(labels, "components")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -55,26 +51,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("drawn")["leader"].alias("leader"))
     )
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")

@@ -141,13 +141,12 @@ def test_a_giant_basket_counts_without_its_pairs_being_formed(spark):
     assert rows_of(frequent_pairs(small.union(giant), 3)) == [(5, 6, 3, 3, 3, 1.0)]
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, random, edges_per_task):
+def test_components_follow_long_chains_and_hubs(spark, random):
     chain, hub = random.sample(range(-500, 500), 300), list(range(1_000, 1_200))
     pairs = [(node, node + 1) for node in range(2_000, 2_020, 2)]
     edges = [*zip(chain, chain[1:]), *[(node, hub[7]) for node in hub], *pairs, *pairs, (None, 1)]
 
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_task)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     members = defaultdict(list)
     for node, component in rows_of(labels):
         members[component].append(node)
