@@ -35,6 +35,14 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def rows_that_pass(
+    df: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """The rows, as they came, for which the columns that ``judge`` adds or replaces meet a test."""
+    row = unused_name(df, "row")
+    return judge(df.withColumn(row, F.struct("*"))).where(condition).select(f"{row}.*")
+
+
 def with_text_fields(
     df: DataFrame,
     compute: BatchFunction,

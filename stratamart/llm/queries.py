@@ -11,14 +11,17 @@ from stratamart.llm.jaccard_join import jaccard_join
 from stratamart.llm.license_scan import scan_licenses
 from stratamart.llm.license_templates import NAMES, TEMPLATES
 from stratamart.llm.mixing import document_sizes, plan_mixture, repeating_weights
+from stratamart.llm.quality_rules import judge_quality, learn_references
 from stratamart.llm.sharding import assign_shards, stored_size
 from stratamart.llm.tables import read_corpus_table
+from stratamart.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from stratamart.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+FOLDS = 5
 NEIGHBOURS = 10
 QUERY_ID_STEP = 100
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -58,6 +61,20 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, folder, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's repetition counts, its distances from its language, and if it is kept."""
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return judge_quality(documents, learn_references(documents)).drop("text", "lang")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label, if any, was held out of training."""
+    documents = read_corpus_table(spark, folder, "documents")
+    model = toxicity_model(documents, read_corpus_table(spark, folder, "labels"))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten rows nearest in sign bits to each embedding whose id is a multiple of a hundred."""
     embeddings = read_corpus_table(spark, folder, "embeddings")
@@ -103,6 +120,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen the labels of one document in five, on which it can be measured."""
+    return train_toxicity(documents, labels.where(~_held_out()))
+
+
 def mixture_plan(documents: DataFrame) -> DataFrame:
     """The plan for one and a half times the corpus's words, with no source seen more than twice."""
     sizes = document_sizes(documents)
@@ -120,3 +142,7 @@ def tokenize(documents: DataFrame) -> DataFrame:
     }
     decoded = decode_ids(encode_texts(documents, vocabulary), vocabulary)
     return decoded.withColumns(digests).drop("decoded")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
