@@ -14,9 +14,9 @@ from stratamart.functions.numbers import total
 from stratamart.operators.joins import distinct_keys, join_on
 from stratamart.session import materialize
 
-# k-means is started again, with another seed, while it leaves more of the variance unexplained.
+# k-means is started again with another seed until two runs agree on the lowest cost this closely.
 CLUSTERING_ATTEMPTS = 4
-UNEXPLAINED_SHARE = 0.32
+COST_TOLERANCE = 0.01
 
 RIDGE = 0.0001
 
@@ -54,16 +54,15 @@ def segment_buyers(sales: DataFrame, customers: DataFrame, today: date, count: i
         .transform(materialize, "buyers")
     )
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in measures]
-    rows, means, deviations = buyers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    means, deviations = buyers.agg(
+        F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
     if not any(deviations):
         return buyers.withColumn("segment", F.lit(0))
 
     scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, deviations)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _cluster(points, count, good_enough=UNEXPLAINED_SHARE * rows * len(measures))
-    return model.transform(points).drop("features")
+    return _cluster(points, count).transform(points).drop("features")
 
 
 def repeat_purchase_chances(
@@ -94,15 +93,17 @@ def repeat_purchase_chances(
     return buyers.select("customer_id", "bought_again", chance.alias("probability"))
 
 
-def _cluster(points: DataFrame, count: int, good_enough: float) -> KMeansModel:
+def _cluster(points: DataFrame, count: int) -> KMeansModel:
     # The default solver fails if there are fewer different points than clusters.
     kmeans = KMeans(k=count, tol=0.02, solver="row", predictionCol="segment")
     models = []
     for seed in range(CLUSTERING_ATTEMPTS):
         models.append(kmeans.setSeed(seed).fit(points))
-        if models[-1].summary.trainingCost <= good_enough:
+        models.sort(key=lambda model: model.summary.trainingCost)
+        lowest, *others = (model.summary.trainingCost for model in models)
+        if others and others[0] <= lowest * (1 + COST_TOLERANCE):
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return models[0]
 
 
 def _orders_within(start: Column, end: Column) -> Column:

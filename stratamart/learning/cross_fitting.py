@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,6 @@ from stratamart.operators.rows import stack
 from stratamart.session import materialize, side_by_side
 
 FOLDS = 4
-# The size of a model: its commonest terms, few enough for MLlib to solve a regression in one pass.
-MAX_TERMS = 2_048
 
 # Takes the labelled rows of the other folds, or None if they have none, and the rows to predict.
 FoldPredictor = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -36,24 +33,20 @@ def cross_fit(
 ) -> DataFrame:
     """Predict each fold of ``rows`` from the others. Rows of one ``group`` share a fold.
 
-    ``predict`` sees the columns ``features``, marking which of the array of ``terms`` a row has,
-    and ``label``, which is null in the rows that there is nothing to learn from.
+    ``predict`` sees the columns ``terms``, with each of a row's terms once, and ``label``, which
+    is null in the rows that there is nothing to learn from.
     """
-    columns = {"terms": terms, "label": label, "fold": F.pmod(F.xxhash64(group), FOLDS)}
+    columns = {"terms": F.array_distinct(terms), "label": label}
+    columns["fold"] = F.pmod(F.xxhash64(group), FOLDS)
     prepared = materialize(rows.withColumns(columns), "terms")
     labelled_folds = set(prepared.where(F.isnotnull("label")).agg(F.collect_set("fold")).first()[0])
     if not labelled_folds:
         return predict(None, prepared)
 
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True
-    )
-    featured = vectorizer.fit(prepared).transform(prepared)
-
     def predict_fold(fold: int) -> DataFrame:
         own = F.col("fold") == fold
-        training = featured.where(~own & F.isnotnull("label")) if labelled_folds - {fold} else None
-        return predict(training, featured.where(own))
+        training = prepared.where(~own & F.isnotnull("label")) if labelled_folds - {fold} else None
+        return predict(training, prepared.where(own))
 
     folds = [partial(predict_fold, fold) for fold in range(FOLDS)]
     return stack(side_by_side(rows.sparkSession, *folds))

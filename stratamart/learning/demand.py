@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratamart.functions.dates import month_number, month_of
 from stratamart.functions.numbers import total
-from stratamart.operators.copies import counted_total
+from stratamart.operators.copies import counted_rows, counted_total
 from stratamart.plans.star import Star
 
-# How far back a category's trend and seasons are taken to hold.
-MEMORY_MONTHS = 60
+# A month counts half as much as one that is this many months more recent.
+HALF_LIFE_MONTHS = 36
+# A month counts in full once this share of its category's lines has been sold. So a stray early
+# date does not make the empty years after it look like a time without demand.
+ESTABLISHED_SHARE = 0.01
 
 
 def forecast_demand(star: Star, cutoff: date, months: int) -> DataFrame:
     """Forecast and actual units per category for ``months`` months from the month of ``cutoff``.
 
     The trend is a line through the twelve-month averages, which have no season in them. A calendar
-    month's factor is what it has sold relative to that trend. Only earlier months are learned from.
+    month's factor is what it has sold relative to that trend. All earlier months are learned from,
+    the recent ones with more weight.
     """
     first_month = month_of(F.lit(cutoff))
     step, units = F.col("step"), F.col("units")
@@ -29,25 +33,39 @@ def forecast_demand(star: Star, cutoff: date, months: int) -> DataFrame:
         .withColumn("step", month_number("order_date") - month_number(first_month))
         .where(F.isnotnull("category") & (step < months))
         .groupBy("category", "step")
-        .agg(counted_total("quantity").alias("units"))
+        .agg(counted_total("quantity").alias("units"), counted_rows().alias("lines"))
     )
 
     category = Window.partitionBy("category")
     last_year = category.orderBy("step").rowsBetween(-11, 0)
     same_season = Window.partitionBy("category", F.pmod(step, 12))
-    past_units = F.when(step < 0, units)
-    yearly = F.when(F.count(past_units).over(last_year) == 12, F.avg(past_units).over(last_year))
-    middle = step - 5.5
-    slope = F.regr_slope("yearly", middle).over(category)
-    line = F.regr_intercept("yearly", middle).over(category) + slope * step
-    trend = F.greatest(F.coalesce(line, F.avg(past_units).over(category)), F.lit(0.0))
-    season = F.try_divide(
-        F.sum(past_units).over(same_season),
-        F.sum(F.when(step < 0, F.col("trend"))).over(same_season),
-    )
+    past_lines = F.sum(F.when(step < 0, F.col("lines")))
+    sold_so_far = past_lines.over(category.orderBy("step")) / past_lines.over(category)
+    established = F.least(sold_so_far / ESTABLISHED_SHARE, F.lit(1.0)) ** 4
+    weight = F.when(step < 0, established * 2 ** (step / HALF_LIFE_MONTHS))
+
+    # A twelve-month average stands at its middle, and has the weight of its first month.
+    whole_year = F.count("weight").over(last_year) == 12
+    yearly = {
+        "yearly": F.avg(units).over(last_year),
+        "year_weight": F.when(whole_year, F.first("weight").over(last_year)),
+    }
+    centres = {
+        "mean_yearly": _mean(F.col("yearly"), "year_weight", category),
+        "mean_step": _mean(step - 5.5, "year_weight", category),
+    }
+    offset = step - 5.5 - F.col("mean_step")
+    rise = _mean(offset * (F.col("yearly") - F.col("mean_yearly")), "year_weight", category)
+    several_years = F.count("year_weight").over(category) > 1
+    slope = F.when(several_years, F.try_divide(rise, _mean(offset**2, "year_weight", category)))
+    line = F.col("mean_yearly") + slope * (step - F.col("mean_step"))
+    trend = F.greatest(F.coalesce(line, _mean(units, "weight", category)), F.lit(0.0))
+    season = F.try_divide(*[_mean(F.col(name), "weight", same_season) for name in ("units", "trend")])
     return (
         _with_empty_months(monthly, months)
-        .withColumn("yearly", yearly)
+        .withColumn("weight", weight)
+        .withColumns(yearly)
+        .withColumns(centres)
         .withColumn("trend", trend)
         .withColumn("forecast_units", F.col("trend") * F.coalesce(season, F.lit(1.0)))
         .where(step >= 0)
@@ -60,15 +78,18 @@ def forecast_demand(star: Star, cutoff: date, months: int) -> DataFrame:
     )
 
 
+def _mean(value: Column, weight: str, group: WindowSpec) -> Column:
+    return F.try_divide(F.sum(value * F.col(weight)).over(group), F.sum(weight).over(group))
+
+
 def _with_empty_months(monthly: DataFrame, months: int) -> DataFrame:
-    """For categories with a past, every remembered month from their first sale on."""
+    """For categories with a past, every month from their first sale on."""
     by_step = Window.partitionBy("category").orderBy("step")
     until_next = F.sequence("step", F.lead("step", default=months).over(by_step) - 1)
     return (
         monthly.withColumns({"steps": until_next, "first": F.first("step").over(by_step)})
         .where(F.col("first") < 0)
-        .select("category", "units", F.posexplode("steps").alias("gap", "step"))
-        .where(F.col("step") >= -MEMORY_MONTHS)
+        .select("category", "units", "lines", F.posexplode("steps").alias("gap", "step"))
         .groupBy("category", "step")
-        .agg(total(F.when(F.col("gap") == 0, F.col("units"))).alias("units"))
+        .agg(*[total(F.when(F.col("gap") == 0, F.col(n))).alias(n) for n in ("units", "lines")])
     )

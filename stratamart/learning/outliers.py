@@ -14,6 +14,8 @@ from stratamart.session import materialize
 
 # A product with fewer lines than this is judged by its category's norms.
 MIN_LINES = 8
+# A category with fewer sold products than this is judged by the norms of all products.
+MIN_PRODUCTS = 8
 # The distance from the first to the ninth decile of a normal distribution, in deviations.
 DECILE_SPAN = 2.563
 # Deciles are read from histograms with this many bins per unit of a measure's scale.
@@ -52,9 +54,10 @@ def unusual_lines(lines: DataFrame, versions: DataFrame, threshold: float) -> Da
 
     ``versions`` holds product numbers in ``prd_key``, with ``cat_id`` and ``prd_cost``. Norms are
     medians and decile ranges, which the outliers themselves do not move. Each result names the
-    measure that is furthest out as its ``reason``, with that measure's ``usual_value``.
+    measure that is furthest out as its ``reason``, with that measure's ``usual_value``. Every line
+    is judged, also one whose product is missing, uncatalogued or without a cost.
     """
-    measured = lines.where(F.isnotnull("product_number")).withColumns(
+    measured = lines.withColumns(
         {
             "product": match_key("product_number"),
             "shipping_days": F.datediff("shipping_date", "order_date"),
@@ -85,31 +88,49 @@ def _norms(measured: DataFrame, versions: DataFrame) -> DataFrame:
     """Per sold product, ``<place>_centre`` and ``<place>_spread`` for each of the measures.
 
     The spread is the one usual in the category. A rarely sold product takes its centre from there
-    too, with a wider spread; its usual price is then its own cost times the category's markup.
+    too, with a wider spread; its usual price is then its own cost times the category's markup, or
+    without a cost the category's usual price. All products stand in for a missing or small category.
     """
     catalogue = versions.groupBy(match_key("prd_key").alias("product")).agg(
         F.min(match_key("cat_id")).alias("category"), F.avg(F.log("prd_cost")).alias("log_cost")
     )
     products = materialize(_deciles(measured).join(catalogue, "product", "left"), "product-norms")
 
-    enough = F.col("lines") >= MIN_LINES
-    anchor = F.when(F.col("measure") == _PRICE, F.col("log_cost")).otherwise(0.0)
-    centres, within = F.col("centres"), F.col("within")
-    between = (centres[2] - centres[0]) / DECILE_SPAN
-    own_spread = F.when(enough, (F.col("high") - F.col("low")) / DECILE_SPAN)
-    return (
-        with_group_values(
-            products,
-            ["category", "measure"],
-            F.percentile_approx(F.col("median") - anchor, [0.1, 0.5, 0.9]).alias("centres"),
+    own = (F.col("lines") >= MIN_LINES) & F.isnotnull("product")
+    anchor = F.when(F.col("measure") == _PRICE, F.col("log_cost"))
+    own_spread = F.when(own, (F.col("high") - F.col("low")) / DECILE_SPAN)
+
+    def peers(least: int) -> Column:
+        def deciles(value: Column) -> Column:
+            return F.when(F.count(value) >= least, F.percentile_approx(value, [0.1, 0.5, 0.9]))
+
+        return F.struct(
+            deciles(F.col("median") - anchor).alias("markups"),
+            deciles(F.col("median")).alias("levels"),
             F.percentile_approx(own_spread, 0.5).alias("within"),
         )
+
+    groups = F.when(F.isnotnull("category"), F.col("in_category")), F.col("overall")
+    within = F.coalesce(*[group["within"] for group in groups], F.lit(0.0))
+
+    def norm(centre: Column, spread: Column) -> Column:
+        return F.when(centre.isNotNull(), F.struct(centre.alias("centre"), spread.alias("spread")))
+
+    def borrowed(deciles: Column, base: Column) -> Column:
+        return norm(base + deciles[1], F.hypot(within, (deciles[2] - deciles[0]) / DECILE_SPAN))
+
+    nearest = F.coalesce(
+        norm(F.when(own, F.col("median")), within),
+        *[borrowed(group["markups"], anchor) for group in groups],
+        *[borrowed(group["levels"], F.lit(0.0)) for group in groups],
+    )
+    return (
+        with_group_values(products, ["category", "measure"], peers(MIN_PRODUCTS).alias("in_category"))
+        .transform(join_on, products.groupBy("measure").agg(peers(1).alias("overall")), ["measure"], "left")
+        .withColumn("norm", nearest)
         .groupBy("product")
         .pivot("measure", list(range(len(MEASURES))))
-        .agg(
-            F.max(F.when(enough, F.col("median")).otherwise(anchor + centres[1])).alias("centre"),
-            F.max(F.when(enough, within).otherwise(F.hypot(within, between))).alias("spread"),
-        )
+        .agg(F.max("norm.centre").alias("centre"), F.max("norm.spread").alias("spread"))
     )
 
 

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import decode, match_key
 from stratamart.learning.cross_fitting import cross_fit, tags, words
+from stratamart.learning.naive_bayes import classify
 from stratamart.operators.history import current_rows
 from stratamart.operators.joins import flag_known
 from stratamart.plans.cleaning import PRODUCT_KEY_PARTS, PRODUCT_LINES
 
 RIDGE = 0.01
-SMOOTHING = 0.1
+# Every term is hashed to one of this many weights, so none is left out however many there are.
+COST_WEIGHTS = 1 << 18
 LARGEST_COST = 2**31 - 1
 
 
@@ -31,11 +31,13 @@ def estimate_costs(versions: DataFrame) -> DataFrame:
         line=decode("prd_line", PRODUCT_LINES),
         year=F.year("prd_start_dt"),
     )
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=COST_WEIGHTS)
+    regression = LinearRegression(solver="l-bfgs", regParam=RIDGE, tol=1e-3)
 
     def predict(training: DataFrame | None, rows: DataFrame) -> DataFrame:
         estimate = F.lit(None).cast("double")
         if training is not None:
-            rows = GeneralizedLinearRegression(regParam=RIDGE).fit(training).transform(rows)
+            rows = regression.fit(hashing.transform(training)).transform(hashing.transform(rows))
             estimate = F.least(F.greatest(F.exp("prediction"), F.lit(1)), F.lit(LARGEST_COST))
         return rows.select(
             "prd_id",
@@ -63,20 +65,17 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
 
     def predict(training: DataFrame | None, rows: DataFrame) -> DataFrame:
         if training is None:
-            suggestion, confidence = current.agg(F.min(label)).scalar(), F.lit(0.0)
+            guess = {"prediction": current.agg(F.min(label)).scalar(), "probability": F.lit(0.0)}
+            rows = rows.withColumns(guess)
         else:
-            classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
-            bayes = NaiveBayes(labelCol="class", smoothing=SMOOTHING)
-            rows = bayes.fit(classes.transform(training)).transform(rows)
-            suggestion = F.get(F.lit(classes.labels), F.col("prediction").cast("int"))
-            confidence = F.array_max(vector_to_array(F.col("probability")))
+            rows = classify(training, rows)
         return rows.select(
             "prd_id",
             "cat_id",
             "prd_key",
             "labelled",
-            suggestion.alias("suggested_id"),
-            confidence.alias("confidence"),
+            F.col("prediction").alias("suggested_id"),
+            F.col("probability").alias("confidence"),
         )
 
     described = tags(line=F.col("prd_line"), cost=F.floor(F.log2("prd_cost")))

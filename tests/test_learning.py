@@ -67,6 +67,20 @@ def test_suggested_categories_are_mostly_right(spark, medium_data):
     assert (labelled.suggested_id == labelled.cat_id.str.upper()).mean() >= 0.75
 
 
+def test_a_catalogue_with_thousands_of_telling_words_is_learned(spark, tmp_path):
+    versions = [
+        product(f"{word}-{n}", 10 * 2 ** (word % 7), f"word{word}", f"AA-0{word % 5}")
+        for word in range(6_000)
+        for n in range(5)
+    ]
+    categories = [(f"AA_0{n}", "A", "A", "No") for n in range(5)]
+    data_dir = write_tables(tmp_path, {schemas.PRODUCTS: versions, schemas.CATEGORIES: categories})
+    suggestions = queries.suggest_product_category(spark, data_dir).toPandas()
+    assert (suggestions.suggested_id == suggestions.cat_id).mean() > 0.99
+    costs = queries.impute_product_cost(spark, data_dir).toPandas()
+    assert np.log(costs.estimated_cost / costs.prd_cost).abs().mean() < 0.1
+
+
 def test_a_category_is_not_suggested_for_its_only_product(spark, tmp_path):
     versions = [product(n) for n in range(30)] + [product("X", name="Kayak", category="BB-02")]
     categories = [("AA_01", "A", "A", "No"), ("BB_02", "B", "B", "No")]
@@ -158,6 +172,21 @@ def test_a_steady_seasonal_demand_is_forecast_exactly(spark, tmp_path):
     ]
 
 
+def test_old_sales_affect_the_forecast_but_a_stray_date_does_not(spark, tmp_path):
+    def july_forecast(name, old_lines):
+        months = [year * 10_000 + month * 100 + 1 for year in range(2018, 2025) for month in range(1, 13)]
+        tables = {
+            schemas.SALES: [sale("O", "P", day) for day in months] * 50 + old_lines,
+            schemas.PRODUCTS: [product("P")],
+            schemas.CATEGORIES: [("AA_01", "Old", "A", "No")],
+        }
+        forecast = queries.forecast_category_demand(spark, write_tables(tmp_path / name, tables))
+        return rows_of(forecast)[0][3]
+
+    assert july_forecast("stray", [sale("O", "P", 19000101)]) == pytest.approx(50, rel=0.001)
+    assert july_forecast("old", [sale("O", "P", 20170701)] * 500) > 55
+
+
 def test_forecasts_beat_last_years_average_from_the_past_alone(spark, medium_data, past_data):
     last_year = f"""
         SELECT category, sum(sls_quantity) / 12
@@ -272,13 +301,19 @@ def test_planted_oddities_are_flagged_and_ordinary_lines_are_not(spark, tmp_path
         sale("early", "P2", shipped=20231225),
         sale("dear and rare", "RARE", price=10_000),
         sale("fine", "LUXURY", price=10_000),
+        sale("without a cost", "UNCOSTED", price=10_000_000),
+        sale("without a listing", "STRANGE", price=10_000_000),
+        sale("without a product", None, price=10_000_000),
     ]
     tables = {
         schemas.SALES: ordinary + odd_rows + planted,
         schemas.PRODUCTS: [*map(product, ["P0", "P1", "P2", "RARE"]), product("LUXURY", 5_000)]
-        + [product(f"Q{n}") for n in range(12)],
+        + [product(f"Q{n}") for n in range(12)]
+        + [product("UNCOSTED", None, category="BB-02")]
+        + [product(f"R{n}", category="CC-03") for n in range(30)],
     }
     tables[schemas.SALES] += [sale("fine", f"Q{n}") for n in range(12)]
+    tables[schemas.SALES] += [sale("fine", f"R{n}") for n in range(30)]
     flagged = queries.unusual_sales_lines(spark, write_tables(tmp_path, tables))
     assert rows_of(flagged.select("order_number", "reason")) == [
         ("bulk", "quantity"),
@@ -286,6 +321,9 @@ def test_planted_oddities_are_flagged_and_ordinary_lines_are_not(spark, tmp_path
         ("dear and rare", "price"),
         ("early", "shipping_days"),
         ("slow", "shipping_days"),
+        ("without a cost", "price"),
+        ("without a listing", "price"),
+        ("without a product", "price"),
     ]
 
 
