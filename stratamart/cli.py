@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from stratamart.incremental.daily import DailyMerge
 from stratamart.jobs import all_jobs
+from stratamart.plans.csv_export import CsvExport
 from stratamart.plans.load_report import LoadFailed
 from stratamart.plans.stored_star import MONTH_COLUMN, describe_months
 from stratamart.plans.warehouse import Warehouse, build_warehouse
 from stratamart.quality.checks import run_checks
-from stratamart.schemas import BRONZE
+from stratamart.schemas import BRONZE, DELTAS, SILVER
 from stratamart.session import build_session
 from stratamart.sources.csv_extracts import stream_lines
 from stratamart.sources.parquet import folder_reader
@@ -30,17 +31,18 @@ OPTIONS = {
         "default": [],
         "type": lambda text: text.split("=", 1),
         "metavar": "TABLE=PATH",
-        "help": "a table's files, relative to --source, if not in the subfolder of its name",
+        "help": "a table's files, relative to --source, if they are not in the usual place",
     },
     "--load-time": {"type": datetime.fromisoformat, "help": "as 2025-01-01T06:00; by default now"},
     "--data": {"required": True, "help": "a folder of source tables, each <table>.parquet"},
     "--table": {"required": True, "help": "the folder of the stream's table and checkpoint"},
     "--every": {"help": "keep running, and look for files this often, as in '1 minute'"},
     "--out": {"help": "a new folder for the whole result as Parquet, instead of showing it"},
+    "--target": {"required": True, "help": "the folder that holds the exports"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "job": {"help": "a name listed by the jobs command"},
-    "layout": {"choices": list(BRONZE), "help": "the table whose columns the files have"},
-    "statement": {"help": "SQL over bronze.*, silver.*, dim_customers, dim_products, fact_sales"},
+    "layout": {"choices": list(BRONZE), "help": "the bronze table that the files belong to"},
+    "statement": {"help": "SQL over bronze.*, silver.*, gold.* and snapshot.*"},
 }
 
 
@@ -56,12 +58,31 @@ def load_bronze(args: Namespace) -> None:
 
 
 def load_silver(args: Namespace) -> None:
-    """Refresh the cleaned tables from the raw ones."""
-    print(_warehouse(args).load_silver(_load_time(args)))
+    """Refresh the cleaned tables from the raw ones and the extracts merged on top of them."""
+    warehouse, load_time = _warehouse(args), _load_time(args)
+    daily = DailyMerge(warehouse)
+    merged = DELTAS if daily.tables.seeded else ()
+    print(warehouse.load_silver(load_time, [table for table in BRONZE if table not in merged]))
+    if merged:
+        daily.publish(load_time)
+        print(f"Refreshed with their merged extracts: {', '.join(merged)}")
+
+
+def recreate(args: Namespace) -> None:
+    """Drop the bronze and silver tables, and create them empty as they are declared now."""
+    Warehouse(build_session(), args.warehouse).recreate_tables(BRONZE, SILVER)
+
+
+def export(args: Namespace) -> None:
+    """Export the star schema as CSV files, and print the folder that holds them."""
+    warehouse = _warehouse(args)
+    exports = CsvExport(warehouse.spark, args.target)
+    exports.write(warehouse.star())
+    print(exports.folder)
 
 
 def store_gold(args: Namespace) -> None:
-    """Store the star schema as tables, and show what each month holds."""
+    """Store the star schema as the tables snapshot.*, and show what each month holds."""
     _deliver(describe_months(_warehouse(args).store_gold()).orderBy(MONTH_COLUMN), args)
 
 
@@ -73,16 +94,16 @@ def profile(args: Namespace) -> None:
 
 
 def merge(args: Namespace) -> None:
-    """Merge daily CRM extracts on top of the raw tables, and show the restated monthly totals."""
-    warehouse = _warehouse(args)
-    extracts = folder_reader(warehouse.spark, args.data)
-    _deliver(DailyMerge(warehouse).run(extracts, _load_time(args)), args)
+    """Merge daily CRM extracts into silver, and show the restated monthly totals."""
+    daily, load_time = DailyMerge(_warehouse(args)), _load_time(args)
+    restated = daily.run(folder_reader(daily.warehouse.spark, args.data), load_time)
+    daily.publish(load_time)
+    _deliver(restated, args)
 
 
 def sql(args: Namespace) -> None:
-    """Query the warehouse. Its gold views include the daily extracts merged so far."""
+    """Query the warehouse."""
     warehouse = _warehouse(args)
-    warehouse.publish_gold(DailyMerge(warehouse).star())
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -103,10 +124,10 @@ def stream(args: Namespace) -> None:
 
 
 def follow(args: Namespace) -> None:
-    """Append the CSV files that are new in a folder to a raw table, each file once."""
-    spark = build_session()
-    job = BronzeStream(spark, args.table, BRONZE[args.layout])
-    job.start(stream_lines(spark, args.source), args.every).awaitTermination()
+    """Append the CSV files that are new in a folder to a bronze table, each file once."""
+    warehouse = _warehouse(args)
+    job = BronzeStream(warehouse.bronze, args.layout)
+    job.start(stream_lines(warehouse.spark, args.source), args.every).awaitTermination()
     print(f"{job.result().count():,} rows stored, {job.quarantine().count():,} lines rejected")
 
 
@@ -114,6 +135,8 @@ COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     build: ["--warehouse", "--source", "--location", "--load-time"],
     load_bronze: ["--warehouse", "--source", "--location"],
     load_silver: ["--warehouse", "--load-time"],
+    recreate: ["--warehouse"],
+    export: ["--warehouse", "--target"],
     store_gold: ["--warehouse", "--out", "--rows"],
     profile: ["--warehouse", "--load-time", "--out", "--rows"],
     merge: ["--warehouse", "--data", "--load-time", "--out", "--rows"],
@@ -121,7 +144,7 @@ COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     jobs: [],
     run: ["job", "--data", "--out", "--rows"],
     stream: ["job", "--data", "--table", "--out", "--rows"],
-    follow: ["layout", "--source", "--table", "--every"],
+    follow: ["layout", "--warehouse", "--source", "--every"],
 }
 
 

@@ -23,7 +23,7 @@ class CustomerTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SILVER[CUSTOMERS], F.col("cst_id"))
 
-    def merge(self, records: DataFrame, load_time: datetime) -> None:
+    def merge(self, records: DataFrame, load_time: datetime, progress: int | None = None) -> None:
         """Insert the new ids among raw records; update the others only from a later date."""
         stored = self.read().select("cst_id", "cst_create_date").toDF("stored_id", "stored_date")
         made = F.col("cst_create_date")
@@ -32,7 +32,7 @@ class CustomerTable(KeyedTable):
             made.isNull() | (made <= F.col("stored_date")),
         ]
         news = clean_customers(records).join(stored, no_newer, "left_anti")
-        self.upsert(stamp_load_time(news, LOAD_TIME_COLUMN, load_time))
+        self.upsert(stamp_load_time(news, LOAD_TIME_COLUMN, load_time), progress)
 
     def with_change_types(self, since: int) -> DataFrame:
         """All rows, each 'inserted', 'updated' or 'unchanged' since the version of that number."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,12 @@ from stratamart import schemas
 from stratamart.incremental.customers import CustomerTable
 from stratamart.incremental.products import ProductHistory
 from stratamart.incremental.sales import MonthlyTotals, SalesTable
+from stratamart.operators.cleansing import stamp_load_time
 from stratamart.plans.star import Star
 from stratamart.plans.warehouse import Warehouse
 from stratamart.session import side_by_side
 from stratamart.sources.parquet import TableReader
-
-_CRM_TABLES = (schemas.CUSTOMERS, schemas.PRODUCTS, schemas.SALES)
+from stratamart.sources.versions import Kind
 
 
 class MergedTables:
@@ -26,20 +27,26 @@ class MergedTables:
         self.customers = CustomerTable(spark, f"{folder}/{schemas.CUSTOMERS}")
         self.products = ProductHistory(spark, f"{folder}/{schemas.PRODUCTS}")
         self.sales = SalesTable(spark, f"{folder}/{schemas.SALES}")
+        self.by_name = dict(zip(schemas.DELTAS, (self.customers, self.products, self.sales)))
 
     def seed(self, bronze: TableReader, load_time: datetime) -> None:
         """Fill from the full extract those tables that were never written."""
-        loads = {
-            self.customers: lambda: self.customers.merge(bronze(schemas.CUSTOMERS), load_time),
-            self.products: lambda: self.products.add(bronze(schemas.PRODUCTS)),
-            self.sales: lambda: self.sales.load(bronze(schemas.SALES)),
-        }
-        side_by_side(self.spark, *[load for table, load in loads.items() if not table.log.number])
+        empty = [name for name, table in self.by_name.items() if not table.log.number]
+        side_by_side(self.spark, *[partial(self.add, n, bronze(n), load_time) for n in empty])
 
     @property
     def seeded(self) -> bool:
         """Whether all three tables hold the full extract."""
-        return all(table.log.number for table in (self.customers, self.products, self.sales))
+        return all(table.log.number for table in self.by_name.values())
+
+    def add(
+        self, table: str, rows: DataFrame, load_time: datetime, progress: int | None = None
+    ) -> None:
+        """Take in raw rows that belong to the full extract."""
+        if table == schemas.CUSTOMERS:
+            self.customers.merge(rows, load_time, progress)
+        else:
+            self.by_name[table].add(rows, progress)
 
     def merge(self, extracts: TableReader, load_time: datetime) -> None:
         """Merge daily extracts; sales go last, after the customers and products they name."""
@@ -50,40 +57,63 @@ class MergedTables:
         )
         self.sales.merge(extracts(schemas.SALES_DELTA))
 
+    def cleaned(self) -> dict[str, DataFrame]:
+        """Each table's cleaned columns as they are now; later merges do not affect the result."""
+        return {n: table.read().select(*schemas.CLEANED[n].names) for n, table in self.by_name.items()}
+
     def star(self, silver: TableReader) -> Star:
         """The star schema over the merged tables, and over the ERP tables of ``silver``."""
-        merged = {
-            schemas.CUSTOMERS: self.customers.read(),
-            schemas.PRODUCTS: self.products.versions(),
-            schemas.SALES: self.sales.read(),
-        }
+        merged = self.cleaned()
         return Star(lambda table: merged[table] if table in merged else silver(table))
 
 
 class DailyMerge:
-    """The merged tables and monthly totals on top of a warehouse's last full load.
+    """The merged tables and monthly totals on top of a warehouse's bronze layer.
 
-    They are kept per bronze load, so the first merge after a new full load starts from that one.
+    They are kept per full load, so the first merge after a new one starts from that. Rows that a
+    stream has added to bronze since are taken in by the next merge.
     """
 
     def __init__(self, warehouse: Warehouse):
-        loads = [warehouse.bronze.log(table).number for table in _CRM_TABLES]
-        folder = f"{warehouse.root}/merged/load-{'-'.join(map(str, loads))}"
+        latest = [warehouse.bronze.log(table).latest() for table in schemas.DELTAS]
+        loads = "-".join(str(version.load if version else 0) for version in latest)
+        folder = f"{warehouse.root}/merged/load-{loads}"
         self.warehouse = warehouse
         self.tables = MergedTables(warehouse.spark, folder)
         self.totals = MonthlyTotals(warehouse.spark, f"{folder}/monthly_totals")
 
     def run(self, extracts: TableReader, load_time: datetime) -> DataFrame:
-        """Merge daily extracts, and return the monthly totals that they restate."""
-        self.warehouse.bronze.declare(*_CRM_TABLES)
-        self.tables.seed(self.warehouse.bronze.read, load_time)
+        """Merge daily extracts, writing only what changes; returns the restated monthly totals."""
+        self._follow_bronze(load_time)
         self.totals.refresh(self.tables.sales)
         before = self.totals.log.number
         self.tables.merge(extracts, load_time)
         self.totals.refresh(self.tables.sales)
         return self.totals.restatements(since=before)
 
+    def publish(self, load_time: datetime) -> None:
+        """Refresh the CRM's silver tables, and with them gold, from everything merged so far."""
+        self._follow_bronze(load_time)
+        silver = self.warehouse.silver
+        silver.declare(*schemas.DELTAS)
+        for name, table in self.tables.by_name.items():
+            silver.replace(name, stamp_load_time(table.read(), schemas.LOAD_TIME_COLUMN, load_time))
+
     def star(self) -> Star:
-        """The warehouse's star with everything merged so far."""
+        """The warehouse's star with everything merged so far, published or not."""
         loaded = self.warehouse.star()
         return self.tables.star(loaded.silver) if self.tables.seeded else loaded
+
+    def _follow_bronze(self, load_time: datetime) -> None:
+        """A merged table's progress is the number of the last bronze version that it holds."""
+        bronze = self.warehouse.bronze
+        for name, table in self.tables.by_name.items():
+            log = bronze.log(name)
+            reached = log.number
+            if table.log.number:
+                later = log.versions(table.log.progress, reached)
+                new = [version for version in later if version.kind is Kind.APPEND]
+            else:
+                new = [version for versions in log.in_use(reached) for version in versions]
+            if new or not table.log.number:
+                self.tables.add(name, bronze.rows_in(name, new), load_time, reached)

@@ -41,7 +41,7 @@ class ProductHistory(KeyedTable):
         self._rebuild(stored.union(join_on(offered, stored.distinct(), ["raw"], "left_anti")))
 
     def _rebuild(self, histories: DataFrame, progress: int | None = None) -> None:
-        self.upsert(clean_products(histories.select("raw.*", "raw"), "raw"), progress)
+        self.upsert(clean_products(histories.select("raw.*", "raw")), progress)
 
 
 def _packed(versions: DataFrame) -> DataFrame:

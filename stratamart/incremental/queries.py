@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart import schemas
 from stratamart.incremental import customers
+from stratamart.incremental.change_feed import write_change_feed
 from stratamart.incremental.daily import MergedTables
 from stratamart.incremental.late_dimensions import HeldLines
 from stratamart.incremental.products import ProductHistory
@@ -83,3 +84,13 @@ def merged_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.seed(read, schemas.FULL_LOAD_TIME)
     tables.merge(read, schemas.DELTA_LOAD_TIME)
     return tables.star(cleaning_reader(read, schemas.FULL_LOAD_TIME)).fact_sales
+
+
+def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, products and orders whose rows differ once the daily extracts are merged."""
+    read = folder_reader(spark, data_dir)
+    tables = MergedTables(spark, scratch_folder(spark, "merged"))
+    tables.seed(read, schemas.FULL_LOAD_TIME)
+    before = tables.cleaned()
+    tables.merge(read, schemas.DELTA_LOAD_TIME)
+    return write_change_feed(before.get, tables.cleaned().get, scratch_folder(spark, "changes"))

@@ -28,7 +28,15 @@ class SalesTable(KeyedTable):
 
     def load(self, lines: DataFrame) -> None:
         """Replace the table by the raw lines of a full extract."""
-        self.replace(clean_sales(lines).withColumn("extract_date", F.lit(None).cast(DATE)))
+        self.replace(_undated(lines))
+
+    def add(self, lines: DataFrame, progress: int | None = None) -> None:
+        """Add raw lines to the full extract, unless a daily extract has replaced their order."""
+        rows = _undated(lines)
+        if self.log.number:
+            rivals = self.matching(rows).unionByName(rows).withColumn("order", self.key)
+            rows = rows_at_maximum(rivals, ["order"], "extract_date")
+        self.upsert(rows, progress)
 
     def merge(self, extracts: DataFrame) -> None:
         """Replace each order in whole daily extracts by its lines in the latest of them.
@@ -71,6 +79,10 @@ class MonthlyTotals(TotalsTable):
         )
 
 
+def _undated(lines: DataFrame) -> DataFrame:
+    return clean_sales(lines).withColumn("extract_date", F.lit(None).cast(DATE))
+
+
 def _signed(lines: DataFrame, sign: int) -> DataFrame:
     return lines.select(
         month_of("sls_order_dt").alias("order_month"),

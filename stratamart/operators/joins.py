@@ -33,7 +33,8 @@ class Lookup:
     """Columns to fetch from ``table``, whose ``key`` is matched to the base's ``base_key``.
 
     ``salt`` names one of the columns that differs in every row. With it, the rows of a key that
-    the table repeats thousands of times are divided among tasks.
+    the table repeats thousands of times are divided among tasks. Such keys are looked for in
+    ``sized_by`` if that is given: rows, or counted rows, with the same keys that are cheaper to read.
     """
 
     table: DataFrame
@@ -41,6 +42,7 @@ class Lookup:
     key: str
     columns: Sequence[str]
     salt: str | None = None
+    sized_by: DataFrame | None = None
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -86,7 +88,7 @@ def _enrich_once(base: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     )
     left = base.withColumn("_match", comparable(base, lookup.base_key))
     if lookup.salt:
-        joined = _salted_join(left, right, lookup.salt, how)
+        joined = _salted_join(left, right, lookup, how)
     else:
         joined = join_on(left, right, ["_match"], how)
     if counts:
@@ -94,14 +96,17 @@ def _enrich_once(base: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     return joined.drop("_match", "_matches")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, salt: str, how: str) -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     """Join on ``_match``. A crowded key's right rows are hashed into parts, and its left rows are
     sent to every part; all other rows travel once, with a null part.
     """
-    wanted = F.least(quotient(F.count("*"), ROWS_PER_PART), F.lit(MAX_PARTS))
+    salt, sized = lookup.salt, lookup.table if lookup.sized_by is None else lookup.sized_by
+    rows = F.sum(copies_of(sized))
+    wanted = F.least(quotient(rows, ROWS_PER_PART), F.lit(MAX_PARTS))
     parts_by_key = (
-        right.groupBy("_match")
-        .agg(wanted.alias("parts"), F.count("*").alias("rows"))
+        sized.where(F.isnotnull(lookup.key))
+        .groupBy(comparable(sized, lookup.key).alias("_match"))
+        .agg(wanted.alias("parts"), rows.alias("rows"))
         .where(F.col("parts") > 1)
         .orderBy(F.desc("rows"), "_match")
         .limit(MAX_SALTED_KEYS)

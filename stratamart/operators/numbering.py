@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratamart.functions.arrays import count_below, sums_before
@@ -21,13 +21,18 @@ RANGES_PER_TASK = 16
 MAX_RANGES = 1 << 17
 
 
+def range_count(spark: SparkSession) -> int:
+    """Into how many ranges an order is cut."""
+    return min(MAX_RANGES, RANGES_PER_TASK * shuffle_partitions(spark))
+
+
 def running_totals(df: DataFrame, order: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its value up to and including the row.
 
     ``order`` is ascending with nulls first, and only equal rows may tie. Values must not be null.
     The plan reads ``df`` three times, so store it first if it is expensive to compute.
     """
-    ranges = min(MAX_RANGES, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
+    ranges = range_count(df.sparkSession)
     ranged = _with_range(df, order, ranges)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (

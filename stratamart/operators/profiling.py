@@ -91,6 +91,19 @@ def null_counts(df: DataFrame) -> DataFrame:
     return per_column(df, measures)
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """Per column, its position from 1, its type and its number of values."""
+    measures = {
+        column: {
+            "column_position": F.lit(position),
+            "column_type": F.lit(kind),
+            "value_count": F.count(column),
+        }
+        for position, (column, kind) in enumerate(df.dtypes, start=1)
+    }
+    return per_column(df, measures)
+
+
 def values_as_text(df: DataFrame) -> DataFrame:
     """A ``column_name`` and a ``value`` for every field of every row, nulls included."""
     as_text = df.select(*[F.col(column).cast("string") for column in df.columns])

@@ -61,18 +61,19 @@ def split_product_key(versions: DataFrame) -> DataFrame:
     return cleansing.replace_separator(split, "cat_id", "-", "_")
 
 
-def clean_products(versions: DataFrame, *extra_columns: str) -> DataFrame:
+def clean_products(versions: DataFrame) -> DataFrame:
     """Every product version with a split key, a cost, a decoded line and a rebuilt end date.
 
     A history belongs to the whole raw key, so it is rebuilt before the key is split: a product
-    number filed under two categories has two histories.
+    number filed under two categories has two histories. Other columns stay.
     """
+    cleaned = schemas.CLEANED[schemas.PRODUCTS].names
     return (
         close_validity(versions, ["prd_key"], "prd_start_dt", "prd_end_dt", VERSION_TIES)
         .transform(split_product_key)
         .transform(cleansing.fill_nulls, {"prd_cost": 0})
         .transform(cleansing.decode_codes, "prd_line", PRODUCT_LINES)
-        .select(*schemas.CLEANED[schemas.PRODUCTS].names, *extra_columns)
+        .select(*cleaned, *[column for column in versions.columns if column not in cleaned])
     )
 
 
@@ -108,7 +109,7 @@ def clean_locations(places: DataFrame) -> DataFrame:
 
 def clean_categories(categories: DataFrame) -> DataFrame:
     """The ERP category list, which is taken as it is."""
-    return categories.select(*schemas.CLEANED[schemas.CATEGORIES].names)
+    return categories
 
 
 def cleaning_reader(bronze: TableReader, load_time: datetime) -> TableReader:

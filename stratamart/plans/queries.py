@@ -12,8 +12,10 @@ from stratamart import schemas
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.operators.profiling import null_counts
 from stratamart.operators.rows import labelled, stack
+from stratamart.plans.csv_export import CsvExport
+from stratamart.plans.gold_views import WIDE_SALES
 from stratamart.plans.star import Star
-from stratamart.plans.stored_star import StoredStar, describe_months
+from stratamart.plans.stored_star import StarTables, StoredStar, describe_months
 from stratamart.plans.warehouse import ALL_TABLES, Warehouse
 from stratamart.schemas import FULL_LOAD_TIME
 from stratamart.session import scratch_folder
@@ -120,18 +122,27 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold over stored silver; per view and column, its place, rows and nulls."""
-    views = _loaded(spark, data_dir, *ALL_TABLES).publish_gold()
+    warehouse = _loaded(spark, data_dir, *ALL_TABLES)
+    warehouse.publish_gold()
+    views = {name: warehouse.gold.read(name) for name in StarTables._fields}
     return stack(labelled(null_counts(view), view_name=name) for name, view in views.items())
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything from CSV files; the fact with its customers' and products' main columns."""
-    Warehouse.scratch(spark).build(_csv_files(spark, data_dir, *ALL_TABLES), FULL_LOAD_TIME)
-    customers, products = spark.table("dim_customers"), spark.table("dim_products")
+    warehouse = Warehouse.scratch(spark)
+    warehouse.build(_csv_files(spark, data_dir, *ALL_TABLES), FULL_LOAD_TIME)
+    return warehouse.gold.read(WIDE_SALES)
+
+
+def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star as CSV; from those files, the fact with its customers' and products' names."""
+    exported = CsvExport(spark, scratch_folder(spark, "csv")).write(Star.over_folder(spark, data_dir))
+    person, product = ["first_name", "last_name", "birthdate"], ["product_name", "category"]
     return enrich(
-        spark.table("fact_sales"),
-        Lookup(customers, "customer_key", "customer_key", ["customer_id", "country"]),
-        Lookup(products, "product_key", "product_key", ["product_number", "category"]),
+        exported.fact_sales,
+        Lookup(exported.dim_customers, "customer_key", "customer_key", person),
+        Lookup(exported.dim_products, "product_key", "product_key", product),
     )
 
 

@@ -51,10 +51,11 @@ def declare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze product table after its contents were replaced by the raw product versions."""
+    """The bronze product table after two loads of the raw versions, which it then holds once."""
     bronze = Warehouse.scratch(spark).bronze
     bronze.declare(PRODUCTS)
-    bronze.replace(PRODUCTS, read_table(spark, data_dir, PRODUCTS))
+    for _load in range(2):
+        bronze.replace(PRODUCTS, read_table(spark, data_dir, PRODUCTS))
     return bronze.read(PRODUCTS)
 
 

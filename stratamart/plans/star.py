@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart import schemas
-from stratamart.functions.text import match_key
+from stratamart.functions.text import comparable, match_key
 from stratamart.operators.cleansing import prefer_source
 from stratamart.operators.copies import COPIES, collapse
 from stratamart.operators.history import current_rows
@@ -56,6 +56,10 @@ SALES_NAMES = {
     "sls_price": "price",
 }
 
+# The columns by which each dimension is numbered; the others settle ties.
+CUSTOMER_ORDER = ["customer_id", "country", "gender", "birthdate"]
+PRODUCT_ORDER = ["start_date", "product_number"]
+
 FACT_SCHEMA = schemas.layout(
     order_number=schemas.TEXT,
     product_key=schemas.BIGINT,
@@ -86,15 +90,25 @@ def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     return enrich(products, Lookup(categories, "cat_id", "id", ["cat", "subcat", "maintenance"]))
 
 
-def resolve_keys(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def resolve_keys(
+    sales: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    unnumbered: Star | None = None,
+) -> DataFrame:
     """Cleaned sales lines under their business names, with the dimensions' surrogate keys.
 
-    A line without a match stays with a null key; one with several matches is repeated.
+    A line without a match stays with a null key; one with several matches is repeated. If the
+    dimensions are not stored, their star spares the search for crowded keys from numbering them.
     """
+
+    def lookup(dimension: DataFrame, natural: str, key: str, rows: DataFrame | None) -> Lookup:
+        return Lookup(dimension, natural, natural, [key], salt=key, sized_by=rows)
+
     return enrich(
         project_rename(sales, SALES_NAMES),
-        Lookup(dim_products, "product_number", "product_number", ["product_key"], "product_key"),
-        Lookup(dim_customers, "customer_id", "customer_id", ["customer_key"], "customer_key"),
+        lookup(dim_products, "product_number", "product_key", unnumbered and unnumbered.products),
+        lookup(dim_customers, "customer_id", "customer_key", unnumbered and unnumbered.customers),
     )
 
 
@@ -142,23 +156,22 @@ class Star:
     @cached_property
     def dim_customers(self) -> DataFrame:
         """The customer dimension. Its keys hold for this load only."""
-        order = ["customer_id", "country", "gender", "birthdate"]
-        return surrogate_key(self.customers, order, "customer_key")
+        return surrogate_key(self.customers, CUSTOMER_ORDER, "customer_key")
 
     @cached_property
     def dim_products(self) -> DataFrame:
         """The product dimension. Its keys hold for this load only."""
-        return surrogate_key(self.products, ["start_date", "product_number"], "product_key")
+        return surrogate_key(self.products, PRODUCT_ORDER, "product_key")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         """The sales fact at order-line grain."""
-        return build_fact(self.silver(schemas.SALES), self.dim_products, self.dim_customers)
+        return self._fact_of(self.silver(schemas.SALES))
 
     def preview_fact(self, count: int) -> DataFrame:
         """Any ``count`` rows of the fact, for which as many sales lines are enough."""
         lines = first_rows(self.silver(schemas.SALES), count)
-        return first_rows(build_fact(lines, self.dim_products, self.dim_customers), count)
+        return first_rows(self._fact_of(lines), count)
 
     def with_customers(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Count each row once per dimension row of its ``customer_id``, or once if it has none.
@@ -174,10 +187,15 @@ class Star:
         """
         return _with_dimension(rows, self.products, "product_number", "has_product", columns)
 
+    def _fact_of(self, sales: DataFrame) -> DataFrame:
+        keyed = resolve_keys(sales, self.dim_products, self.dim_customers, unnumbered=self)
+        return keyed.select(*FACT_SCHEMA.names)
+
 
 def _with_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, found: str, columns: Sequence[str]
 ) -> DataFrame:
-    counted = collapse(dimension, key, *columns).withColumn(found, F.lit(True))
+    counted = collapse(dimension, comparable(dimension, key).alias(key), *columns)
+    counted = counted.withColumn(found, F.lit(True))
     joined = enrich(rows, Lookup(counted, key, key, [*columns, found]))
     return joined.withColumn(found, F.isnotnull(found))

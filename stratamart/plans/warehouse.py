@@ -6,24 +6,25 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from stratamart import schemas
 from stratamart.operators.cleansing import stamp_load_time
 from stratamart.plans.cleaning import cleaning_reader
+from stratamart.plans.gold_views import view_queries
 from stratamart.plans.load_report import LoadReport
-from stratamart.plans.star import Star, build_fact
+from stratamart.plans.star import Star
 from stratamart.plans.stored_star import MONTH_COLUMN, StarTables, StoredStar
 from stratamart.session import apply_join_settings, scratch_folder
 from stratamart.sources import files
 from stratamart.sources.archive import unpacked_source
-from stratamart.sources.catalog import LandingLayer, Layer, RowCounts, publish_view
+from stratamart.sources.catalog import LandingLayer, Layer, RowCounts
 from stratamart.sources.parquet import TableReader
 
 ALL_TABLES = tuple(schemas.BRONZE)
 
-# The session setting that says which warehouse the session's gold views show.
-_VIEWS_SHOW = "stratamart.gold.warehouse"
+Layouts = Mapping[str, StructType]
 
 
 class Warehouse:
@@ -32,13 +33,21 @@ class Warehouse:
     Every job replaces what it loads, so after a failure the same job is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        bronze: Layouts = schemas.BRONZE,
+        silver: Layouts = schemas.SILVER,
+    ):
         self.spark = apply_join_settings(spark)
-        self.root = files.absolute(spark, root)
-        self.bronze = LandingLayer(spark, f"{prefix}bronze", f"{self.root}/bronze", schemas.BRONZE)
-        self.silver = Layer(spark, f"{prefix}silver", f"{self.root}/silver", schemas.SILVER)
+        self.root, self.prefix = files.absolute(spark, root), prefix
+        self.bronze = LandingLayer(spark, f"{prefix}bronze", f"{self.root}/bronze", bronze)
+        self.silver = Layer(spark, f"{prefix}silver", f"{self.root}/silver", silver)
         self.gold = Layer(spark, f"{prefix}gold", f"{self.root}/gold", {})
-        self.stored_star = StoredStar(spark, self.gold.folder)
+        self.snapshot = Layer(spark, f"{prefix}snapshot", f"{self.root}/snapshot", {})
+        self.stored_star = StoredStar(spark, self.snapshot.folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -49,7 +58,15 @@ class Warehouse:
         """Enter the layers and their tables in the catalog, with whatever they already hold."""
         self.bronze.declare()
         self.silver.declare()
-        self._declare_gold()
+        self.publish_gold()
+        self._declare_snapshot()
+
+    def recreate_tables(self, bronze: Layouts, silver: Layouts) -> None:
+        """Drop the tables of both layers, and create them empty with the given declarations."""
+        self.bronze.recreate(bronze)
+        self.silver.recreate(silver)
+        if self.spark.catalog.databaseExists(self.gold.name):
+            self.publish_gold()
 
     def load_bronze(
         self,
@@ -60,8 +77,9 @@ class Warehouse:
     ) -> LoadReport:
         """Refresh the raw tables from CSV extracts, quarantining the lines that do not convert.
 
-        A table's files are in the subfolder named after it, unless ``locations`` gives another
-        file, folder or pattern relative to ``source_folder``.
+        ``source_folder`` holds either ``source_crm`` and ``source_erp`` with the six delivered
+        files, or a subfolder of files per table. ``locations`` may give a table another file,
+        folder or pattern below it.
         """
 
         def load(table: str) -> RowCounts:
@@ -79,10 +97,7 @@ class Warehouse:
         bronze: TableReader | None = None,
         report: LoadReport | None = None,
     ) -> LoadReport:
-        """Refresh the cleaned tables from the bronze layer, or from other raw tables.
-
-        If the session's gold views show this warehouse, they follow to the new rows.
-        """
+        """Refresh the cleaned tables from the bronze layer, or from other raw tables."""
         if bronze is None:
             self.bronze.declare(*tables)
         cleaned = cleaning_reader(bronze or self.bronze.read, load_time)
@@ -94,8 +109,6 @@ class Warehouse:
         report = report or LoadReport()
         self.silver.declare(*tables)
         report.run("silver", tables, load)
-        if self.spark.conf.get(_VIEWS_SHOW, None) == self.root:
-            self.publish_gold()
         return report
 
     def star(self) -> Star:
@@ -103,24 +116,23 @@ class Warehouse:
         self.silver.declare()
         return Star(self.silver.read)
 
-    def publish_gold(self, star: Star | None = None) -> dict[str, DataFrame]:
-        """Publish the session's three gold views, which store no data.
+    def publish_gold(self) -> None:
+        """Enter the gold views in the catalog. They store no data, and read silver by name.
 
-        They show the stored silver tables and follow their loads, unless another star is given.
+        This session can also call the dimensions and the fact by their names alone.
         """
-        shown = star or self.star()
+        self.silver.declare()
         self.gold.declare()
-        customers = publish_view(shown.dim_customers, "dim_customers")
-        products = publish_view(shown.dim_products, "dim_products")
-        fact = build_fact(shown.silver(schemas.SALES), products, customers)
-        views = StarTables(customers, products, publish_view(fact, "fact_sales"))
-        self.spark.conf.set(_VIEWS_SHOW, "" if star else self.root)
-        return views._asdict()
+        for view, query in view_queries(self.silver, self.gold).items():
+            self.gold.create_view(view, query)
+        for view in StarTables._fields:
+            shared = self.gold.full_name(view)
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM {shared}")
 
     def store_gold(self) -> StarTables:
-        """Store the star as ``gold.*``, for every session that declares the warehouse."""
+        """Store what the gold views show now as the tables ``snapshot.*``."""
         tables = self.stored_star.store(self.star())
-        self._declare_gold()
+        self._declare_snapshot()
         return tables
 
     def unused_folders(self) -> list[str]:
@@ -138,19 +150,20 @@ class Warehouse:
         self.publish_gold()
         return report
 
-    def _declare_gold(self) -> None:
-        self.gold.declare()
+    def _declare_snapshot(self) -> None:
+        self.snapshot.declare()
         version = self.stored_star.log.latest()
         if version:
             for name, table in self.stored_star.read()._asdict().items():
                 partition = MONTH_COLUMN if MONTH_COLUMN in table.columns else None
-                self.gold.expose(name, version, table.schema, partition)
+                self.snapshot.expose(name, version, table.schema, partition)
 
     def _locate(self, source_folder: str, table: str, locations: Mapping[str, str]) -> str:
-        unpacked = unpacked_source(source_folder, table)
-        if table not in locations and files.exists(self.spark, unpacked):
-            return unpacked
-        return f"{source_folder}/{locations.get(table, table)}"
+        if table in locations:
+            return f"{source_folder}/{locations[table]}"
+        delivered = f"{source_folder}/{schemas.DELIVERED_FILES[table]}"
+        places = [delivered, f"{source_folder}/{table}", unpacked_source(source_folder, table)]
+        return next((place for place in places if files.exists(self.spark, place)), delivered)
 
 
 def build_warehouse(

@@ -16,6 +16,7 @@ CATEGORIES = "erp_px_cat_g1v2"
 CUSTOMER_DELTA = "crm_cust_delta"
 PRODUCT_DELTA = "crm_prd_delta"
 SALES_DELTA = "crm_sales_delta"
+DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}
 EXTRACT_LINES = "extract_lines"
 
 # Load times that jobs assume unless told otherwise: of the full extract, and of the merge of the
@@ -38,6 +39,11 @@ def without(schema: T.StructType, *columns: str) -> T.StructType:
     return T.StructType([field for field in schema if field.name not in columns])
 
 
+def stamped(schema: T.StructType) -> T.StructType:
+    """``schema`` with the load time as its last column, as silver stores it."""
+    return layout(schema, **{LOAD_TIME_COLUMN: T.TimestampNTZType()})
+
+
 # In load order. CSV fields bind to these columns by position.
 BRONZE = {
     CUSTOMERS: layout(
@@ -74,6 +80,16 @@ BRONZE = {
     CATEGORIES: layout(id=TEXT, cat=TEXT, subcat=TEXT, maintenance=TEXT),
 }
 
+# Where a delivery of the two source systems puts each table's file, below its base folder.
+DELIVERED_FILES = {
+    CUSTOMERS: "source_crm/cust_info.csv",
+    PRODUCTS: "source_crm/prd_info.csv",
+    SALES: "source_crm/sales_details.csv",
+    LOCATIONS: "source_erp/LOC_A101.csv",
+    DEMOGRAPHICS: "source_erp/CUST_AZ12.csv",
+    CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
+}
+
 # What cleaning makes of each bronze table, before it is stamped with the load time.
 CLEANED = BRONZE | {
     PRODUCTS: layout(layout(prd_id=BIGINT, cat_id=TEXT), BRONZE[PRODUCTS]),
@@ -87,10 +103,7 @@ CLEANED = BRONZE | {
     ),
 }
 
-SILVER = {
-    table: layout(schema, **{LOAD_TIME_COLUMN: T.TimestampNTZType()})
-    for table, schema in CLEANED.items()
-}
+SILVER = {table: stamped(schema) for table, schema in CLEANED.items()}
 
 SOURCES = BRONZE | {
     CUSTOMER_DELTA: layout(BRONZE[CUSTOMERS], extract_date=DATE),

@@ -26,12 +26,17 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Without this, a session goes on reading the version of a table that it saw first, whatever other
+# sessions load, until it runs REFRESH TABLE. It can be set only when the application starts.
+CATALOG_SETTINGS = {"spark.sql.filesourceTableRelationCacheSize": "0"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("stratamart").config(map=dict(settings or {}))
+    settings = CATALOG_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("stratamart").config(map=settings)
     if master:
         builder = builder.master(master)
     return apply_join_settings(builder.getOrCreate())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratamart.functions.numbers import quotient
 from stratamart.schemas import BRONZE
 from stratamart.sources import files
+from stratamart.sources.csv_extracts import PART_OFFSET
 
 LINES_PER_FILE = 1_000_000
 
@@ -23,7 +24,8 @@ def unpack_archive(
     """Write archived lines back to CSV files, in a subfolder of ``folder`` per source.
 
     A file longer than ``lines_per_file`` comes out in parts, each with a header, so that no task
-    has to write all of a huge file. Returns ``folder``.
+    has to write all of a huge file. A part's folder records how far its line numbers are shifted,
+    so the quarantine still names places in the whole file. Returns ``folder``.
     """
     line_no, text = F.col("line_no"), F.col("line_text")
     header = F.coalesce(
@@ -31,10 +33,11 @@ def unpack_archive(
     )
     opens_part = (line_no > 1) & ((line_no - 1) % lines_per_file == 0)
     written = F.when(opens_part, F.concat_ws("\n", header, text)).otherwise(text)
-    file = ["source_name", "file_id", "part"]
+    offset = F.greatest(quotient(line_no - 1, lines_per_file) * lines_per_file - 1, F.lit(0))
+    file = ["source_name", "file_id", PART_OFFSET]
     (
         lines.where(F.col("source_name").isin(*sources))
-        .withColumns({"part": quotient(line_no - 1, lines_per_file), "line_text": written})
+        .withColumns({PART_OFFSET: offset, "line_text": written})
         .repartition(*file)
         .sortWithinPartitions(*file, "line_no")
         .select(*file, "line_text")

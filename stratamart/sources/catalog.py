@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratamart.operators.rows import stack
 from stratamart.sources import csv_extracts, files
-from stratamart.sources.csv_extracts import ACCEPTED, QUARANTINE_SCHEMA, REJECTED
-from stratamart.sources.tables import read_folders
-from stratamart.sources.versions import Version, VersionLog
+from stratamart.sources.csv_extracts import ACCEPTED, REJECTED, VERDICTS, read_parsed
+from stratamart.sources.tables import COMPACTION_SHARE
+from stratamart.sources.versions import Kind, Version, VersionLog
+
+MAX_PENDING_APPENDS = 64
 
 
 class RowCounts(NamedTuple):
@@ -39,29 +42,42 @@ class Layer:
         self.schemas = schemas
 
     def declare(self, *tables: str) -> None:
-        """Enter the database and its tables, by default all, in the catalog. Stored rows stay."""
+        """Enter the database and its tables, by default all, in the catalog. Stored rows stay.
+
+        An entry whose columns differ from the declaration is dropped and made anew.
+        """
         database = f"`{self.name}` LOCATION {_quoted(self.folder)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for table in tables or self.schemas:
             self._point_at_latest(table)
 
+    def recreate(self, schemas: Mapping[str, StructType]) -> None:
+        """Drop all tables, and create empty ones with these declarations in their place."""
+        for table in {*self.schemas, *schemas}:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        self.schemas = schemas
+        for table in schemas:
+            with self.log(table).publishing() as folder:
+                self._complete(folder)
+        self.declare()
+
     def read(self, table: str) -> DataFrame:
         """A declared table, by its name in the catalog."""
-        return self.spark.table(self._full_name(table))
+        return self.spark.table(self.full_name(table))
 
     def replace(self, table: str, rows: DataFrame) -> RowCounts:
         """Make ``rows`` the contents of a declared table."""
-        seen = Observation()
-        counted = rows.to(self.schemas[table]).observe(seen, F.count("*").alias("stored"))
-        with self._refreshing(table) as folder:
-            counted.write.parquet(self._rows_folder(folder))
-        return RowCounts(**seen.get)
+        return self._write(table, rows, Kind.FULL)
+
+    def create_view(self, view: str, query: str) -> None:
+        """Enter a query in the catalog, where every session finds it by that name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
 
     def expose(
         self, view: str, version: Version, schema: StructType, partition: str | None = None
     ) -> None:
         """Enter a version's subfolder ``view`` as a table of its own, and let ``view`` show it."""
-        table = self._full_name(f"{view}_v{version.number}_{version.folder[-8:]}")
+        table = self.full_name(f"{view}_v{version.number}_{version.folder[-8:]}")
         folder = f"{version.folder}/{view}"
         partitioning = f"PARTITIONED BY (`{partition}`)" if partition else ""
         self.spark.sql(
@@ -70,39 +86,63 @@ class Layer:
         )
         if partition:
             self.spark.catalog.recoverPartitions(table)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(view)} AS SELECT * FROM {table}")
+        self.create_view(view, f"SELECT * FROM {table}")
 
     def log(self, table: str) -> VersionLog:
         """The versions of a table."""
         return VersionLog(self.spark, f"{self.folder}/{table}")
 
+    def full_name(self, table: str) -> str:
+        """A table's or view's name as SQL writes it."""
+        return f"`{self.name}`.`{table}`"
+
+    def _write(self, table: str, rows: DataFrame, kind: Kind) -> RowCounts:
+        seen = Observation()
+        counted = rows.to(self.schemas[table]).observe(seen, F.count("*").alias("stored"))
+        with self._refreshing(table, kind) as folder:
+            counted.write.parquet(self._rows_folder(folder))
+        return RowCounts(**seen.get)
+
     @contextmanager
-    def _refreshing(self, table: str) -> Iterator[str]:
-        with self.log(table).publishing() as folder:
+    def _refreshing(self, table: str, kind: Kind, progress: int | None = None) -> Iterator[str]:
+        with self.log(table).publishing(kind, progress) as folder:
             yield folder
+            self._complete(folder)
         self._point_at_latest(table)
 
     def _point_at_latest(self, table: str) -> None:
-        name, latest = self._full_name(table), self.log(table).latest()
-        if latest:
-            location = _quoted(self._rows_folder(latest.folder))
-        else:
-            location = _quoted(files.make_folder(self.spark, f"{self.folder}/{table}/empty"))
+        name, schema = self.full_name(table), self.schemas[table]
+        location = _quoted(self._location(table))
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            columns = self.schemas[table].toDDL()
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+            if self.read(table).schema == schema:
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+
+    def _location(self, table: str) -> str:
+        """The folder of the table's rows, or a pattern for them if appends have made it several."""
+        parent, folders = f"{self.folder}/{table}", self._folders_in_use(table)
+        if len(folders) > 1:
+            names = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
+            return self._rows_folder(f"{files.escape_pattern(parent)}/{{{names}}}")
+        if folders:
+            return self._rows_folder(folders[0])
+        return files.make_folder(self.spark, f"{parent}/empty")
+
+    def _folders_in_use(self, table: str) -> list[str]:
+        return [version.folder for versions in self.log(table).in_use() for version in versions]
 
     def _rows_folder(self, version_folder: str) -> str:
         return version_folder
 
-    def _full_name(self, table: str) -> str:
-        return f"`{self.name}`.`{table}`"
+    def _complete(self, version_folder: str) -> None:
+        """Create the folders that readers expect, even if nothing was written to them."""
+        files.make_folder(self.spark, version_folder)
 
 
 class LandingLayer(Layer):
-    """A layer filled from CSV extracts. Each version keeps the lines that its load rejected."""
+    """A layer that full loads replace and deliveries add to. It keeps the lines that it rejects."""
 
     def load(self, table: str, path: str) -> RowCounts:
         """Make the CSV file, or the folder of files, at ``path`` the table's contents."""
@@ -113,20 +153,49 @@ class LandingLayer(Layer):
             F.count_if(F.col("verdict") == ACCEPTED).alias("stored"),
             F.count_if(F.col("verdict") == REJECTED).alias("rejected"),
         )
-        with self._refreshing(table) as folder:
+        with self._refreshing(table, Kind.FULL) as folder:
             csv_extracts.write_parsed(parsed, folder)
         return RowCounts(**seen.get)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add typed rows to a declared table."""
+        self._write(table, rows, Kind.APPEND)
+        self._tidy(table)
+
+    def append_lines(self, table: str, lines: DataFrame, progress: int) -> None:
+        """Add a batch of ``csv_extracts.stream_lines`` to a declared table or its quarantine."""
+        with self._refreshing(table, Kind.APPEND, progress) as folder:
+            csv_extracts.write_parsed(csv_extracts.parse_lines(lines, self.schemas[table]), folder)
+        self._tidy(table)
+
+    def rows_in(self, table: str, versions: Sequence[Version]) -> DataFrame:
+        """The rows that some versions of a table hold."""
+        schema, folders = self.schemas[table], [version.folder for version in versions]
+        return read_parsed(self.spark, folders, ACCEPTED, schema).select(*schema.names)
+
     def quarantine(self, table: str) -> DataFrame:
-        """The lines that the table's last load rejected, with their place and the reason."""
-        latest = self.log(table).versions()[-1:]
-        folders = [csv_extracts.verdict_folder(version.folder, REJECTED) for version in latest]
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        return read_folders(self.spark, QUARANTINE_SCHEMA, present)
+        """The lines rejected in and since the last full load, with their place and the reason."""
+        return csv_extracts.rejected_lines(self.spark, self._folders_in_use(table))
+
+    def _tidy(self, table: str) -> None:
+        """Gather piled-up appends in one folder; with the full load, once they are a share of it."""
+        whole, appended = ([v.folder for v in versions] for versions in self.log(table).in_use())
+        if len(appended) < MAX_PENDING_APPENDS:
+            return
+        sizes = [sum(files.size_in_bytes(self.spark, f) for f in own) for own in (whole, appended)]
+        large = sizes[1] >= COMPACTION_SHARE * sizes[0]
+        kind, folders = (Kind.COMPACTED, whole + appended) if large else (Kind.SQUASHED, appended)
+        lines = stack(read_parsed(self.spark, folders, v, self.schemas[table]) for v in VERDICTS)
+        with self._refreshing(table, kind) as folder:
+            csv_extracts.write_parsed(lines, folder)
 
     def _rows_folder(self, version_folder: str) -> str:
         return csv_extracts.verdict_folder(version_folder, ACCEPTED)
 
+    def _complete(self, version_folder: str) -> None:
+        for verdict in VERDICTS:
+            files.make_folder(self.spark, csv_extracts.verdict_folder(version_folder, verdict))
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` the session's view of that name, storing no data, and read it by the name."""

@@ -7,22 +7,27 @@ blank-looking lines unseen, and cannot say which field made a line unloadable.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratamart.operators.joins import join_on
+from stratamart.operators.rows import stack
 from stratamart.schemas import BIGINT, DATE, INT, TEXT, layout
 from stratamart.sources import files
 from stratamart.sources.parquet import STREAM_OPTIONS
+from stratamart.sources.tables import read_folders
 
-ACCEPTED, REJECTED = "accepted", "rejected"
+VERDICTS = ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
-# ``line_no`` counts from the start of the block, so from the start of the file unless it is split.
-QUARANTINE_SCHEMA = layout(
-    file_path=TEXT, block_start=BIGINT, line_no=BIGINT, line_text=TEXT, reason=TEXT, bad_column=TEXT
-)
+# A file may be stored in parts. A part's folder then says what to add to its line numbers.
+PART_OFFSET = "line_offset"
+
+# Every parsed line keeps its block; only a rejected one has the other columns.
+_BLOCK = layout(file_path=TEXT, block_start=BIGINT)
+_AUDIT = layout(_BLOCK, line_in_block=BIGINT, line_text=TEXT, reason=TEXT, bad_column=TEXT)
 
 # For each column type, how a field must be written and the reason given if it cannot be converted.
 _INTEGER = (r"\A[+-]?[0-9]+\z", "bad_integer")
@@ -50,30 +55,35 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Convert what ``read_lines`` gives, or a batch of ``stream_lines``, to ``schema``.
 
-    Headers and blank lines are skipped. Every other line gets a ``verdict``: an accepted line
-    fills the schema's columns, a rejected one those of the quarantine.
+    Every line gets a ``verdict``. Headers and blank lines are skipped, an accepted line fills the
+    schema's columns, and a rejected one keeps its text with the reason.
     """
     fields, fault = F.col("_fields"), F.col("_fault")
+    header = (F.col("line_in_block") == 1) & (F.col("block_start") == 0)
+    verdict = F.when(header | _blank(), SKIPPED).when(fault.isNull(), ACCEPTED).otherwise(REJECTED)
     judged = (
-        lines.withColumn("line_no", F.monotonically_increasing_id() % _ROWS_PER_TASK_ID + 1)
-        .transform(_split_data_lines)
+        lines.withColumn("line_in_block", F.monotonically_increasing_id() % _ROWS_PER_TASK_ID + 1)
+        .withColumn("_fields", F.split("line_text", ","))
         .withColumn("_fault", _first_fault(fields, schema))
+        .withColumn("verdict", verdict)
     )
-    accepted = fault.isNull()
+    accepted, rejected = F.col("verdict") == ACCEPTED, F.col("verdict") == REJECTED
     values = [
         F.when(accepted & (F.get(fields, place) != ""), F.get(fields, place))
         .try_cast(field.dataType)
         .alias(field.name)
         for place, field in enumerate(schema)
     ]
-    origin = [F.when(~accepted, F.col(name)).alias(name) for name in (*lines.columns, "line_no")]
-    verdict = F.when(accepted, ACCEPTED).otherwise(REJECTED)
-    return judged.select(*values, *origin, "_fault.*", verdict.alias("verdict"))
+    audit = [
+        F.when(rejected, F.col(name)).alias(name.removeprefix("_fault."))
+        for name in ("line_in_block", "line_text", "_fault.reason", "_fault.bad_column")
+    ]
+    return judged.select(*values, *_BLOCK.names, *audit, "verdict")
 
 
 def write_parsed(parsed: DataFrame, folder: str) -> None:
     """Store accepted and rejected lines side by side, in a single pass over the files."""
-    files.write_split(parsed, folder, "verdict", (ACCEPTED, REJECTED))
+    files.write_split(parsed, folder, "verdict", VERDICTS)
 
 
 def verdict_folder(folder: str, verdict: str) -> str:
@@ -81,6 +91,35 @@ def verdict_folder(folder: str, verdict: str) -> str:
     return files.split_folder(folder, "verdict", verdict)
 
 
+def read_parsed(
+    spark: SparkSession, folders: Sequence[str], verdict: str, schema: StructType = StructType()
+) -> DataFrame:
+    """The lines with that verdict in any number of folders, as ``parse_lines`` gave them."""
+    own = [verdict_folder(folder, verdict) for folder in folders]
+    return read_folders(spark, layout(schema, _AUDIT), own).withColumn("verdict", F.lit(verdict))
+
+
+def rejected_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The rejected lines in written folders, each with its ``line_no`` in its whole file.
+
+    A task knows only a line's place in its block. The stored lines of the earlier blocks are
+    therefore counted, from two columns that take next to no space.
+    """
+    lines = {verdict: read_parsed(spark, folders, verdict) for verdict in VERDICTS}
+    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("block_start"))
+    blocks = stack(lines.values()).groupBy(*_BLOCK.names).count()
+    blocks = blocks.withColumn("earlier", so_far - F.col("count"))
+    part = f"/{PART_OFFSET}=([0-9]+)/[^/]+$"
+    offset = F.coalesce(F.regexp_extract("file_path", part, 1).try_cast(BIGINT), F.lit(0))
+    return join_on(lines[REJECTED], blocks, _BLOCK.names, "inner").select(
+        F.regexp_replace("file_path", part, "").alias("file_path"),
+        (offset + F.col("earlier") + F.col("line_in_block")).alias("line_no"),
+        "line_text",
+        "reason",
+        "bad_column",
+    )
+
+
 def unloadable_lines(lines: DataFrame, source: str, layouts: Mapping[str, StructType]) -> DataFrame:
     """Those of some numbered lines that a load would reject, with ``reason`` and ``bad_column``.
 
@@ -94,7 +133,9 @@ def unloadable_lines(lines: DataFrame, source: str, layouts: Mapping[str, Struct
     )
     # A filter on the fault would be pushed below the split, and then split a line once per field.
     row_if_faulty = F.inline(F.array_compact(F.array(fault)))
-    return _split_data_lines(lines).select(*lines.columns, row_if_faulty)
+    data = lines.where((F.col("line_no") != 1) & ~_blank())
+    split = data.withColumn("_fields", F.split("line_text", ","))
+    return split.select(*lines.columns, row_if_faulty)
 
 
 def _one_block_per_task(spark: SparkSession) -> SparkSession:
@@ -116,12 +157,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _split_data_lines(lines: DataFrame) -> DataFrame:
-    header = F.col("line_no") == 1
-    if "block_start" in lines.columns:
-        header &= F.col("block_start") == 0
-    data = lines.where(~header & (F.trim("line_text") != ""))
-    return data.withColumn("_fields", F.split("line_text", ","))
+def _blank() -> Column:
+    return F.trim("line_text") == ""
 
 
 def _first_fault(fields: Column, schema: StructType) -> Column:

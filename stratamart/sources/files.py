@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
-
-
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many entries a folder has, which is far quicker to learn than their names."""
-    return len(_entries(spark, folder))
+    system, target = resolve(spark, folder)
+    entries = system.listStatus(target) if system.exists(target) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def escape_pattern(path: str) -> str:
@@ -32,13 +31,13 @@ def escape_pattern(path: str) -> str:
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of everything below a folder."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     return system.getContentSummary(target).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its path."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.mkdirs(target):
         raise OSError(f"Cannot create {folder}")
     return folder
@@ -46,14 +45,25 @@ def make_folder(spark: SparkSession, folder: str) -> str:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out, which means the same to the catalog and to jobs."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.makeQualified(target).toString()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
-    system, target = _resolve(spark, path)
-    system.create(target, False).close()
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all of its text, unless the path is taken."""
+    system, target = resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, target = resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_split(df: DataFrame, folder: str, column: str, values: Iterable[str]) -> None:
@@ -68,11 +78,7 @@ def split_folder(folder: str, column: str, value: str) -> str:
     return f"{folder}/{column}={value}"
 
 
-def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
-    system, target = _resolve(spark, folder)
-    return system.listStatus(target) if system.exists(target) else []
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for the file system of a path, and for the path itself."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -92,7 +92,7 @@ class KeyedTable(StoredTable):
 
     def changes_between(self, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
         """The rows removed and the rows added on the way from one version to a later one."""
-        steps = self.log.versions()[earlier:later]
+        steps = self.log.versions(earlier, later)
         if any(version.kind is Kind.FULL for version in steps):
             return self.read(earlier), self.read(later)
         changes = self._net_changes([version for version in steps if version.kind is Kind.UPSERT])

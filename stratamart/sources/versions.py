@@ -1,17 +1,19 @@
 """All-or-nothing publication of folders.
 
-A writer fills a new folder and then creates one empty marker file that names it. Readers follow
-the markers only, so a job that stops early changes nothing for them. Nothing is renamed,
-overwritten or deleted, which also suits object stores. A path takes one writer at a time.
+A writer fills a new folder and then creates a marker file, named by the next number alone, that
+points to it. Of two writers only one can create that marker. Readers follow the markers only, so a
+job that stops early changes nothing for them. No data is moved, overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,7 @@ from stratamart.sources import files
 NO_PROGRESS = -1
 
 _DATA = "data-"
+_REMEMBERED_VERSIONS = 256
 
 
 class Kind(Enum):
@@ -28,8 +31,8 @@ class Kind(Enum):
     FULL = "full"  # new contents for the whole table
     APPEND = "append"  # further rows
     UPSERT = "upsert"  # rows that replace those with the same key
-    SQUASHED = "squashed"  # all upserts since the last whole table, as one
-    COMPACTED = "compacted"  # the whole table with its upserts applied
+    SQUASHED = "squashed"  # all changes since the last whole table, as one
+    COMPACTED = "compacted"  # the whole table with its changes applied
 
 
 class ConcurrentWrite(RuntimeError):
@@ -44,6 +47,8 @@ class Version:
     kind: Kind
     progress: int
     folder: str
+    base: int  # the number of the last version that holds the whole table, or 0
+    load: int  # the number of the last version that replaced the table's contents, or 0
 
 
 class VersionLog:
@@ -52,25 +57,32 @@ class VersionLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._markers = f"{self.path}/_log"
-        self._seen: list[Version] = []
+        self._reached = 0
+        self._version = lru_cache(_REMEMBERED_VERSIONS)(self._read_version)
 
-    def versions(self) -> list[Version]:
-        """All versions, oldest first."""
-        # Markers are only ever added, so their number shows whether any is new to this object.
-        if files.count_entries(self.spark, self._markers) != len(self._seen):
-            self._seen = list(map(self._parse, files.list_names(self.spark, self._markers)))
-        return self._seen
+    def versions(self, after: int = 0, until: int | None = None) -> list[Version]:
+        """The versions after one number up to another, by default all, oldest first."""
+        last = self.number if until is None else until
+        return [self._version(number) for number in range(after + 1, last + 1)]
 
     def latest(self) -> Version | None:
         """The newest version, if there is one."""
-        return next(reversed(self.versions()), None)
+        number = self.number
+        return self._version(number) if number else None
 
     @property
     def number(self) -> int:
         """The newest version's number, counted from 1; 0 if there is none."""
-        latest = self.latest()
-        return latest.number if latest else 0
+        # Numbers have no gaps, so doubling and halving strides find the last without a listing.
+        reached, stride = self._reached, 1
+        while stride:
+            if files.exists(self.spark, self._marker(reached + stride)):
+                reached += stride
+                stride *= 2
+            else:
+                stride //= 2
+        self._reached = reached
+        return reached
 
     @property
     def progress(self) -> int:
@@ -80,15 +92,14 @@ class VersionLog:
 
     def in_use(self, number: int | None = None) -> tuple[list[Version], list[Version]]:
         """The whole table, if any, and the later changes that make up a version or the newest."""
-        whole, changes = [], []
-        for version in self.versions()[:number]:
-            if version.kind in (Kind.FULL, Kind.COMPACTED):
-                whole, changes = [version], []
-            elif version.kind is Kind.SQUASHED:
-                changes = [version]
-            else:
-                changes.append(version)
-        return whole, changes
+        number = self.number if number is None else number
+        base = self._version(number).base if number else 0
+        changes = []
+        for later in range(number, base, -1):
+            changes.insert(0, self._version(later))
+            if changes[0].kind is Kind.SQUASHED:
+                break
+        return [self._version(base)] if base else [], changes
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which retention may remove while no job is running."""
@@ -99,16 +110,26 @@ class VersionLog:
     @contextmanager
     def publishing(self, kind: Kind = Kind.FULL, progress: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it with ``progress`` if the block succeeds."""
-        before = self.versions()
-        reached = self.progress if progress is None else progress
+        last = self.latest() or Version(0, Kind.FULL, NO_PROGRESS, self.path, base=0, load=0)
         name = f"{_DATA}{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
-        if self.number != len(before):
-            raise ConcurrentWrite(f"{self.path} changed during the write; run the job again")
-        marker = f"{len(before) + 1:010d}.{kind.value}.{reached}.{name}"
-        files.create_marker(self.spark, f"{self._markers}/{marker}")
-        self._seen = [*before, self._parse(marker)]
-
-    def _parse(self, marker: str) -> Version:
-        number, kind, progress, name = marker.split(".")
-        return Version(int(number), Kind(kind), int(progress), f"{self.path}/{name}")
+        number = last.number + 1
+        marker = {
+            "kind": kind.value,
+            "progress": last.progress if progress is None else progress,
+            "folder": name,
+            "base": number if kind in (Kind.FULL, Kind.COMPACTED) else last.base,
+            "load": number if kind is Kind.FULL else last.load,
+        }
+        try:
+            files.create_marker(self.spark, self._marker(number), json.dumps(marker))
+        except FileExistsError as taken:
+            raise ConcurrentWrite(f"{self.path} changed meanwhile; run the job again") from taken
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_log/{number:010d}"
+
+    def _read_version(self, number: int) -> Version:
+        marker = json.loads(files.read_marker(self.spark, self._marker(number)))
+        marker |= {"kind": Kind(marker["kind"]), "folder": f"{self.path}/{marker['folder']}"}
+        return Version(number, **marker)

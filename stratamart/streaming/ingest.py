@@ -6,38 +6,36 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from stratamart.plans.cleaning import clean_sales
 from stratamart.plans.star import FACT_SCHEMA, Star, build_fact
 from stratamart.session import side_by_side
-from stratamart.sources import csv_extracts, files
-from stratamart.sources.tables import read_folders, store_once
-from stratamart.sources.versions import Kind, VersionLog
+from stratamart.sources import files
+from stratamart.sources.catalog import LandingLayer
+from stratamart.sources.tables import store_once
 from stratamart.streaming.job import BatchwiseJob, StreamJob
 
 
 class BronzeStream(BatchwiseJob):
-    """Appends the lines of ``csv_extracts.stream_lines`` to a raw table, or to its quarantine."""
+    """Appends the lines of ``csv_extracts.stream_lines`` to a bronze table, or to its quarantine.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(VersionLog(spark, path))
-        self.schema = schema
+    They stand beside the rows of the last full load, until the next one replaces both.
+    """
+
+    def __init__(self, bronze: LandingLayer, table: str):
+        super().__init__(bronze.log(table))
+        self.bronze, self.table = bronze, table
+        bronze.declare(table)
 
     def result(self) -> DataFrame:
-        return self._read(csv_extracts.ACCEPTED, self.schema)
+        return self.bronze.read(self.table)
 
     def quarantine(self) -> DataFrame:
-        """All lines rejected so far, with their place and the reason."""
-        return self._read(csv_extracts.REJECTED, csv_extracts.QUARANTINE_SCHEMA)
+        """The table's rejected lines, with their place and the reason."""
+        return self.bronze.quarantine(self.table)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with self.log.publishing(Kind.APPEND, number) as folder:
-            csv_extracts.write_parsed(csv_extracts.parse_lines(batch, self.schema), folder)
-
-    def _read(self, verdict: str, schema: StructType) -> DataFrame:
-        folders = [csv_extracts.verdict_folder(v.folder, verdict) for v in self.log.versions()]
-        return read_folders(self.log.spark, schema, folders)
+        self.bronze.append_lines(self.table, batch, number)
 
 
 class FactStream(StreamJob):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart import schemas
 from stratamart.plans.star import Star
+from stratamart.plans.warehouse import Warehouse
 from stratamart.session import scratch_folder
 from stratamart.sources.archive import unpack_archive, unpacked_source
 from stratamart.sources.csv_extracts import stream_lines
@@ -20,10 +21,10 @@ from stratamart.streaming.sales import DailySalesStream, OrderTotalsStream, Sale
 
 
 def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales table, loaded as a stream of the archived CSV files, each file once."""
+    """The bronze sales table, loaded as a stream of the archived CSV files, each file once."""
     archive = read_table(spark, data_dir, schemas.EXTRACT_LINES)
     inbox = unpack_archive(archive, scratch_folder(spark, "extracts"), [schemas.SALES])
-    job = BronzeStream(spark, scratch_folder(spark, "raw-sales"), schemas.BRONZE[schemas.SALES])
+    job = BronzeStream(Warehouse.scratch(spark).bronze, schemas.SALES)
     return job.catch_up(stream_lines(spark, unpacked_source(inbox, schemas.SALES)))
 
 

@@ -77,10 +77,10 @@ def stopped_before_publishing(log: VersionLog) -> Iterator[None]:
     """Expect the block to die at the worst moment: with its rows written but not yet published."""
     create_marker = files.create_marker
 
-    def stop_at_log(spark: SparkSession, path: str) -> None:
+    def stop_at_log(spark: SparkSession, path: str, text: str) -> None:
         if path.startswith(log.path):
             raise OSError("stopped on purpose")
-        create_marker(spark, path)
+        create_marker(spark, path, text)
 
     with patch.object(files, "create_marker", stop_at_log):
         with pytest.raises(Exception, match="stopped on purpose"):

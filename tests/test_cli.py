@@ -3,7 +3,9 @@
 import pytest
 
 from stratamart.cli import main
-from tests.support import assert_same, defined, write_extracts
+from stratamart.plans.csv_export import read_csv
+from stratamart.plans.star import FACT_SCHEMA
+from tests.support import assert_same, defined, rows_of, write_extracts
 
 
 def test_a_warehouse_is_built_checked_merged_and_queried(spark, tmp_path, awkward_data, capsys):
@@ -17,7 +19,16 @@ def test_a_warehouse_is_built_checked_merged_and_queried(spark, tmp_path, awkwar
     assert "Germany" in run("sql", "SELECT * FROM fact_sales NATURAL JOIN dim_customers")
     assert "2024-03-01" in run("store-gold")
     assert "new_amount" in run("merge", "--data", awkward_data)
-    assert "true" in run("sql", "SELECT count(*) > 2 FROM fact_sales")
+    assert "true" in run("sql", "SELECT count(*) > 2 FROM gold.fact_sales")
+
+    merged = rows_of(spark.table("gold.fact_sales"))
+    run("load-silver")
+    run("store-gold")
+    assert rows_of(spark.table("snapshot.fact_sales").drop("order_month")) == merged
+    exported = run("export", "--target", str(tmp_path / "csv")).strip()
+    assert rows_of(read_csv(spark, f"{exported}/fact_sales", FACT_SCHEMA)) == merged
+    run("recreate")
+    assert spark.table("gold.fact_sales").isEmpty()
 
 
 def test_a_failed_load_is_reported_with_exit_status_one(spark, tmp_path, capsys):
@@ -46,5 +57,5 @@ def test_a_stream_that_is_run_again_adds_nothing(spark, tmp_path, small_data):
 def test_a_followed_folder_is_loaded_once(spark, tmp_path, capsys):
     source = f"{write_extracts(tmp_path / 'source')}/crm_cust_info"
     for _ in range(2):
-        main(["follow", "crm_cust_info", "--source", source, "--table", str(tmp_path / "table")])
+        main(["follow", "crm_cust_info", "--source", source, "--warehouse", str(tmp_path / "w")])
         assert capsys.readouterr().out == "2 rows stored, 1 lines rejected\n"

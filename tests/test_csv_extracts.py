@@ -3,22 +3,28 @@
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from stratamart import schemas
-from stratamart.session import build_session
+from stratamart.session import build_session, scratch_folder
 from stratamart.sources.archive import unpack_archive, unpacked_source
-from stratamart.sources.csv_extracts import ACCEPTED, parse_lines, read_lines
+from stratamart.sources.csv_extracts import (
+    ACCEPTED,
+    parse_lines,
+    read_lines,
+    read_parsed,
+    rejected_lines,
+    write_parsed,
+)
 from tests.support import frame, rows_of, settings
 
 SCHEMA = schemas.layout(id=schemas.INT, name=schemas.TEXT, day=schemas.DATE)
 
 
 def load(spark, path, schema=SCHEMA):
-    parsed = parse_lines(read_lines(spark, str(path)), schema)
-    accepted = F.col("verdict") == ACCEPTED
-    rejected = parsed.where(~accepted).select("line_no", "reason", "bad_column")
-    return rows_of(parsed.where(accepted).select(*schema.names)), rows_of(rejected)
+    folder = scratch_folder(spark, "parsed")
+    write_parsed(parse_lines(read_lines(spark, str(path)), schema), folder)
+    accepted = read_parsed(spark, [folder], ACCEPTED, schema).select(*schema.names)
+    rejected = rejected_lines(spark, [folder]).select("line_no", "reason", "bad_column")
+    return rows_of(accepted), rows_of(rejected)
 
 
 def test_values_are_kept_exactly_and_blank_lines_are_skipped(spark, tmp_path):
@@ -83,3 +89,13 @@ def test_a_long_archived_file_is_unpacked_in_order_and_in_parts_with_headers(spa
     ]
     loaded, _ = load(spark, folder, schemas.BRONZE[schemas.LOCATIONS])
     assert loaded == [(str(number), "x") for number in range(2, 10)]
+
+
+def test_a_rejected_line_keeps_its_number_across_blocks_and_parts(spark, tmp_path):
+    bad = [2, 400, 401, 402, 900, 1_000]
+    texts = {n: "bad" if n in bad else "" if n % 7 == 0 else f"{n},x" for n in range(1, 1_001)}
+    lines = [(1, number, schemas.LOCATIONS, text) for number, text in texts.items()]
+    unpack_archive(frame(spark, schemas.EXTRACT_LINES, lines), str(tmp_path), lines_per_file=400)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        _, rejected = load(spark, tmp_path, schemas.BRONZE[schemas.LOCATIONS])
+    assert [line_no for line_no, *_ in rejected] == bad

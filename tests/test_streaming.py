@@ -7,6 +7,7 @@ import pytest
 
 from stratamart import schemas
 from stratamart.plans.star import Star
+from stratamart.plans.warehouse import Warehouse
 from stratamart.sources.csv_extracts import stream_lines
 from stratamart.sources.parquet import read_table, stream_table, table_path
 from stratamart.streaming.ingest import BronzeStream, FactStream
@@ -82,7 +83,7 @@ def test_a_restarted_stream_repeats_nothing_and_keeps_its_lookups(
 def test_csv_files_are_loaded_once_each_across_failures(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = BronzeStream(spark, str(tmp_path / "table"), schemas.BRONZE[schemas.LOCATIONS])
+    job = BronzeStream(Warehouse.scratch(spark).bronze, schemas.LOCATIONS)
 
     def deliver_and_run(*names):
         for name in names:
@@ -103,7 +104,7 @@ def test_csv_files_are_loaded_once_each_across_failures(spark, tmp_path):
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = BronzeStream(spark, str(tmp_path / "table"), schemas.BRONZE[schemas.LOCATIONS])
+    job = BronzeStream(Warehouse.scratch(spark).bronze, schemas.LOCATIONS)
     query = job.start(stream_lines(spark, str(inbox)), every="100 milliseconds")
     try:
         for count, name in enumerate("ab", start=1):

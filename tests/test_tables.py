@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratamart import schemas
-from stratamart.sources import tables
+from stratamart.sources import files, tables
 from stratamart.sources.tables import AppendTable, KeyedTable, store_once
 from stratamart.sources.versions import ConcurrentWrite, Kind
 from tests.support import failing, frame, rows_of
@@ -54,6 +54,18 @@ def test_the_later_of_two_writers_is_refused(spark, keyed):
     assert rows_of(keyed.read()) == [(1, 1)]
 
 
+def test_two_writers_cannot_both_take_a_number_at_the_last_moment(spark, keyed, monkeypatch):
+    def let_the_other_job_go_first(*marker):
+        monkeypatch.undo()
+        AppendTable(spark, keyed.log.path, SCHEMA).replace(frame(spark, SCHEMA, [(1, 1)]))
+        files.create_marker(*marker)
+
+    monkeypatch.setattr(files, "create_marker", let_the_other_job_go_first)
+    with pytest.raises(ConcurrentWrite):
+        keyed.replace(frame(spark, SCHEMA, [(2, 2)]))
+    assert (keyed.log.number, rows_of(keyed.read())) == (1, [(1, 1)])
+
+
 @pytest.mark.parametrize("stored, tidied_by", [(10, Kind.COMPACTED), (50_000, Kind.SQUASHED)])
 def test_piled_up_upserts_are_tidied_without_changing_the_rows(
     spark, keyed, monkeypatch, stored, tidied_by

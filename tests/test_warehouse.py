@@ -1,6 +1,7 @@
 """Loading, failing and reloading a stored warehouse. The extracts are made up."""
 
 import uuid
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,12 +9,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratamart import schemas
+from stratamart.incremental.daily import DailyMerge
 from stratamart.plans import queries, stored_star
+from stratamart.plans.csv_export import CsvExport
 from stratamart.plans.load_report import LoadFailed
-from stratamart.plans.star import build_fact
-from stratamart.plans.stored_star import DanglingKey
+from stratamart.plans.star import Star, build_fact
+from stratamart.plans.stored_star import DanglingKey, StarTables
 from stratamart.plans.warehouse import Warehouse
-from tests.support import defined, failing, rows_of, write_extracts
+from stratamart.sources import catalog
+from stratamart.sources.csv_extracts import stream_lines
+from stratamart.sources.parquet import folder_reader
+from stratamart.streaming.ingest import BronzeStream
+from tests.support import (
+    EXTRACTS,
+    assert_same,
+    defined,
+    failing,
+    frame,
+    rows_of,
+    write_extracts,
+    write_tables,
+)
 
 LOAD_TIME = datetime(2025, 3, 30, 2, 30)
 
@@ -56,7 +72,7 @@ def test_a_build_reports_each_table_and_can_be_repeated(spark, warehouse, source
     stamps = warehouse.silver.read(schemas.SALES).select(schemas.LOAD_TIME_COLUMN).distinct()
     assert rows_of(stamps) == [(LOAD_TIME,)]
     quarantine = warehouse.bronze.quarantine(schemas.CUSTOMERS).drop("file_path")
-    assert rows_of(quarantine) == [(0, 4, "two,K2,Bo,Poe,S,M,", "bad_integer", "cst_id")]
+    assert rows_of(quarantine) == [(4, "two,K2,Bo,Poe,S,M,", "bad_integer", "cst_id")]
     assert len(warehouse.unused_folders()) == 12
 
 
@@ -88,6 +104,121 @@ def test_views_follow_a_silver_refresh_but_not_a_failed_one(spark, warehouse, so
     assert fact_keys(spark.sql("SELECT * FROM fact_sales")) == [("SO1", 1, None), ("SO2", None, 2)]
 
 
+def test_a_new_session_reads_the_defined_star_from_the_catalog(spark, warehouse, mixed_data):
+    warehouse.load_silver(schemas.FULL_LOAD_TIME, bronze=folder_reader(spark, mixed_data))
+    warehouse.publish_gold()
+    for view in StarTables._fields:
+        shown = spark.newSession().table(f"{warehouse.gold.name}.{view}")
+        assert_same(shown, defined(mixed_data, view))
+
+
+def test_the_views_number_and_join_keys_with_thousands_of_dimension_rows(spark, warehouse, tmp_path):
+    tables = {
+        schemas.CUSTOMERS: [(n, f"K{n}", *[None] * 5) for n in (1, 2)],
+        schemas.LOCATIONS: [("K1", f"Land {n % 2}") for n in range(2_500)],
+        schemas.PRODUCTS: [(n, f"{n:05}-P", *[None] * 5) for n in range(2_100)],
+        schemas.SALES: [("O", *keys, *[None] * 6) for keys in [("p", 2), ("Q", 1), (None, None)]],
+    }
+    data_dir = write_tables(tmp_path / "tables", tables)
+    warehouse.load_silver(LOAD_TIME, bronze=folder_reader(spark, data_dir))
+    warehouse.publish_gold()
+    assert_same(warehouse.gold.read("fact_sales"), defined(data_dir, "fact_sales"))
+    assert_same(warehouse.star().fact_sales, defined(data_dir, "fact_sales"))
+
+
+def test_views_agree_with_silver_after_another_sessions_partial_load(spark, warehouse, source):
+    warehouse.build(source, LOAD_TIME)
+    assert fact_keys(spark.table("fact_sales")) == [("SO1", 1, 1), ("SO2", None, None)]
+    other = Warehouse(spark.newSession(), warehouse.root, warehouse.prefix)
+    Path(source, schemas.CUSTOMERS, "more.csv").write_text("header\n9,K9,Cy,Doe,S,M,")
+    Path(source, schemas.SALES, "more.csv").write_text("header\nSO3,P1,9,,,,,,")
+    other.load_bronze(source, [schemas.CUSTOMERS, schemas.SALES])
+
+    def failing_at_sales(table):
+        return other.bronze.read(table).transform(failing if table == schemas.SALES else lambda df: df)
+
+    with pytest.raises(LoadFailed, match=schemas.SALES):
+        other.load_silver(LOAD_TIME, bronze=failing_at_sales)
+    assert fact_keys(spark.table("fact_sales")) == [("SO1", 1, 1), ("SO2", None, 2)]
+    other.load_silver(LOAD_TIME, [schemas.SALES])
+    assert fact_keys(warehouse.gold.read("fact_sales"))[2:] == [("SO3", 1, 2)]
+
+
+@pytest.mark.parametrize("compaction_share", [0, 1_000], ids=["compacted", "squashed"])
+def test_loads_streams_and_merges_feed_the_same_tables(
+    spark, warehouse, source, tmp_path, monkeypatch, compaction_share
+):
+    monkeypatch.setattr(catalog, "MAX_PENDING_APPENDS", 2)
+    monkeypatch.setattr(catalog, "COMPACTION_SHARE", compaction_share)
+    warehouse.load_bronze(source, [schemas.SALES])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(order):
+        (inbox / f"{order}.csv").write_text(f"header\n{order},P1,1,,,,,,\n{order} is cut short")
+        BronzeStream(warehouse.bronze, schemas.SALES).catch_up(stream_lines(spark, str(inbox)))
+
+    def orders(layer):
+        return " ".join(row[0] for row in rows_of(layer.read(schemas.SALES)))
+
+    deliver("SO3")
+    assert orders(reopened(warehouse).bronze) == "SO1 SO2 SO3"
+    deliver("SO4")
+    warehouse.load_silver(LOAD_TIME, [schemas.SALES])
+    assert orders(warehouse.bronze) == orders(warehouse.silver) == "SO1 SO2 SO3 SO4"
+
+    extracts = {schemas.SALES_DELTA: [(o, *[None] * 8, date(2025, 4, 1)) for o in ("so3", "SO5")]}
+    DailyMerge(warehouse).run(folder_reader(spark, write_tables(tmp_path / "d", extracts)), LOAD_TIME)
+    deliver("SO6")
+    DailyMerge(warehouse).publish(LOAD_TIME)
+    assert orders(warehouse.silver) == "SO1 SO2 SO4 SO5 SO6 so3"
+    rejected = warehouse.bronze.quarantine(schemas.SALES).select("line_no", "line_text")
+    assert rows_of(rejected) == [(3, f"SO{n} is cut short") for n in (3, 4, 6)]
+
+
+def test_the_delivered_folders_are_found_from_their_base_alone(warehouse, tmp_path):
+    for table, name in schemas.DELIVERED_FILES.items():
+        file = tmp_path / "delivery" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join(["header", *EXTRACTS[table]]))
+        file.with_name("notes.csv").write_text("not\nan,extract")
+    report = warehouse.load_bronze(str(tmp_path / "delivery"))
+    assert [load.rows for load in report.loads] == [(2, 1), (2, 0), (2, 0), (1, 0), (1, 0), (1, 0)]
+
+
+def test_a_changed_declaration_takes_effect(spark, warehouse, source):
+    warehouse.build(source, LOAD_TIME)
+    raw = schemas.layout(schemas.BRONZE[schemas.CATEGORIES], aisle=schemas.INT)
+    layouts = (
+        schemas.BRONZE | {schemas.CATEGORIES: raw},
+        schemas.SILVER | {schemas.CATEGORIES: schemas.stamped(raw)},
+    )
+    Warehouse(spark, warehouse.root, warehouse.prefix, *layouts).declare()
+    assert rows_of(warehouse.silver.read(schemas.CATEGORIES).select("id", "aisle")) == [("AA_01", None)]
+
+    warehouse.recreate_tables(*layouts)
+    assert warehouse.bronze.read(schemas.SALES).isEmpty() and spark.table("dim_products").isEmpty()
+    warehouse.bronze.replace(schemas.CATEGORIES, frame(spark, raw, [("BB_02", "B", "B", "No", 7)]))
+    warehouse.load_silver(LOAD_TIME, [schemas.CATEGORIES])
+    assert rows_of(warehouse.silver.read(schemas.CATEGORIES).select("id", "aisle")) == [("BB_02", 7)]
+
+
+def test_an_export_quotes_what_it_must_and_reads_back_without_loss(spark, tmp_path):
+    quoted = ["", "a,b", 'say "hi"', '"', "two\nlines", "cr\ralone", "both\r\nends"]
+    plain = [None, " padded\t", "back\\slash\\", "é中", "NULL", "x" * 50_000]
+    products = [(n, f"AA-01-{n:02}", name, 1, "M", None, None) for n, name in enumerate(quoted + plain)]
+    star = Star.over_folder(spark, write_tables(tmp_path / "tables", {schemas.PRODUCTS: products}))
+    export = CsvExport(spark, str(tmp_path / "csv"))
+    for _ in range(2):
+        assert rows_of(export.write(star).dim_products) == rows_of(star.dim_products)
+
+    written = [file.read_bytes().decode() for file in Path(export.folder).glob("dim_products/*.csv")]
+    assert all(text.startswith("product_key,product_id,") for text in written)
+    fields = ['"' + name.replace('"', '""') + '"' for name in quoted] + [name or "" for name in plain]
+    for number, field in enumerate(fields):
+        assert f",{number:02},{field},AA_01," in "".join(written)
+
+
 def test_a_catalog_that_never_saw_the_warehouse_finds_its_rows(warehouse, source):
     warehouse.load_bronze(source, [schemas.SALES])
     found = reopened(warehouse)
@@ -110,11 +241,11 @@ def test_a_star_with_dangling_keys_is_not_published(warehouse, source, monkeypat
     with pytest.raises(DanglingKey, match="product_key 42"):
         warehouse.store_gold()
     assert fact_keys(stored.read().fact_sales) == published
-    assert fact_keys(warehouse.gold.read("fact_sales")) == published
-    assert fact_keys(reopened(warehouse).gold.read("fact_sales")) == published
+    assert fact_keys(warehouse.snapshot.read("fact_sales")) == published
+    assert fact_keys(reopened(warehouse).snapshot.read("fact_sales")) == published
 
 
 def test_a_preview_is_ten_rows_of_the_fact(spark, small_data):
     preview = rows_of(queries.preview_rows(spark, small_data))
     assert len(preview) == 10
-    assert set(preview) <= set(rows_of(defined(small_data, "fact_sales")))
+    assert Counter(preview) <= Counter(rows_of(defined(small_data, "fact_sales")))
