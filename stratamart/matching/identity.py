@@ -7,25 +7,42 @@ from pyspark.sql import functions as F
 
 from stratamart.functions.text import match_key
 from stratamart.operators.components import connected_components
-from stratamart.operators.joins import Lookup, enrich, join_on, with_group_values
-from stratamart.operators.rows import drop_null_keys
+from stratamart.operators.joins import Lookup, distinct_keys, enrich, join_on, with_group_values
+from stratamart.operators.rows import drop_null_keys, spread
 from stratamart.operators.similarity import near_texts
 from stratamart.session import materialize
 
+# The bearers of two names are paired in tiles of about this many on either side.
+BEARERS_PER_TILE = 200
+
+_BLOCK = ["last_name", "bdate"]
+_NAME = [*_BLOCK, "first_name"]
+
 
 def identity_groups(records: DataFrame) -> DataFrame:
-    """Group the ids of raw customer records that chains of shared customer numbers tie together.
+    """Group the ids of raw customer records that chains of shared customer numbers tie together."""
+    return linked_groups(records, number_links(records))
 
-    Each id is linked only to the smallest id of a number, so a number that n ids share makes n
-    links and not n squared.
-    """
-    identified = drop_null_keys(records, ["cst_id"]).select(
-        F.col("cst_id").alias("customer_id"), match_key("cst_key").alias("number")
-    )
-    links = with_group_values(
-        identified.where(F.col("number") != ""), ["number"], F.min("customer_id").alias("smallest")
-    )
-    linked = connected_components(links.select("customer_id", "smallest"))
+
+def number_links(records: DataFrame) -> DataFrame:
+    """Link each id to the smallest id of each of its numbers: n links for n ids, not n squared."""
+    numbers = drop_null_keys(records, ["cst_id"]).select("cst_id", match_key("cst_key").alias("number"))
+    smallest = F.min("cst_id").alias("smallest")
+    return with_group_values(numbers.where(F.col("number") != ""), ["number"], smallest).drop("number")
+
+
+def name_links(customers: DataFrame, demographics: DataFrame, max_edits: int) -> DataFrame:
+    """Links that connect the same ids as ``likely_duplicates``, through one bearer of each name."""
+    people = _namesakes(customers, demographics)
+    names = people.groupBy(*_NAME).agg(F.min("cst_id").alias("smallest"))
+    near = _with_both_names(near_texts(people, _BLOCK, "first_name", max_edits), names, "smallest")
+    same = join_on(people, names, _NAME, "inner")
+    return same.select("cst_id", "smallest").union(near.select("smallest_a", "smallest_b"))
+
+
+def linked_groups(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Each customer id with the smallest id that a two-column list of links leads to from it."""
+    linked = connected_components(links)
     groups = with_group_values(
         linked.toDF("customer_id", "component"),
         ["component"],
@@ -33,8 +50,7 @@ def identity_groups(records: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
     )
     return (
-        identified.select("customer_id")
-        .distinct()
+        distinct_keys(records, "cst_id", "customer_id")
         .join(groups, "customer_id", "left")
         .select(
             "customer_id",
@@ -45,32 +61,60 @@ def identity_groups(records: DataFrame) -> DataFrame:
 
 
 def likely_duplicates(customers: DataFrame, demographics: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of cleaned customers with one last name and birth date and nearly one first name.
+    """Pairs of cleaned customers with one last name and birth date and nearly one first name."""
+    return duplicates_by_birth_date(customers, demographics, max_edits).distinct()
 
-    Different spellings are compared once each, however many customers bear them.
+
+def duplicates_by_birth_date(
+    customers: DataFrame, demographics: DataFrame, max_edits: int
+) -> DataFrame:
+    """The pairs of ``likely_duplicates``, once for each birth date that the ERP lists for both.
+
+    Different spellings are compared once each, however many customers bear them. The pairs of a
+    name with thousands of bearers are made tile by tile, in many tasks.
     """
-    block = ["last_name", "bdate"]
-    people = _named_people(customers, demographics)
-    crowded = people.groupBy(*block).count().where(F.col("count") > 1)
-    people = materialize(join_on(people, crowded, block, "left_semi"), "namesakes")
-
-    near = near_texts(people, block, "first_name", max_edits)
-    same = people.select(*block, "first_name", "first_name", F.lit(0)).toDF(*near.columns)
-    pairs = near.union(same.distinct())
-    for name, bearer in (("text_a", "one"), ("text_b", "other")):
-        bearers = people.withColumnsRenamed({"first_name": name, "cst_id": bearer})
-        pairs = join_on(pairs, bearers, [*block, name], "inner")
+    people = _namesakes(customers, demographics)
+    names = people.groupBy(*_NAME).agg(F.ceil(F.count("*") / BEARERS_PER_TILE).alias("tiles"))
+    bearers = (
+        join_on(people, names, _NAME, "inner")
+        .groupBy(*_NAME, F.pmod(F.xxhash64("cst_id"), "tiles").alias("tile"))
+        .agg(F.collect_list("cst_id").alias("ids"))
+    )
+    near = near_texts(people, _BLOCK, "first_name", max_edits)
+    same = names.select(*_NAME, "first_name", F.lit(0)).toDF(*near.columns)
+    tiles = _with_both_names(near.union(same), names, "tiles")
+    for side in "ab":
+        tiles = tiles.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
+        own = [*_BLOCK, f"text_{side}", f"tile_{side}"]
+        tiles = join_on(tiles, bearers.toDF(*own, f"ids_{side}"), own, "inner")
     return (
-        pairs.where((F.col("distance") > 0) | (F.col("one") < F.col("other")))
+        spread(tiles, *_BLOCK, "text_a", "text_b", "tile_a", "tile_b")
+        .select("distance", "ids_b", F.explode("ids_a").alias("one"))
+        .select("distance", "one", F.explode("ids_b").alias("other"))
+        .where((F.col("distance") > 0) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("customer_id_a"),
             F.greatest("one", "other").alias("customer_id_b"),
             F.col("distance").alias("name_distance"),
         )
-        .distinct()
     )
 
 
+def _with_both_names(pairs: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """Add a column of ``names`` for ``text_a`` and for ``text_b``, with the same endings."""
+    for side in "ab":
+        own = [*_BLOCK, f"text_{side}"]
+        pairs = join_on(pairs, names.toDF(*own, f"{column}_{side}"), own, "inner")
+    return pairs
+
+
+def _namesakes(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The people who share their last name and birth date with someone."""
+    people = _named_people(customers, demographics)
+    crowded = people.groupBy(*_BLOCK).count().where(F.col("count") > 1)
+    return materialize(join_on(people, crowded, _BLOCK, "left_semi"), "namesakes")
+
+
 def _named_people(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """One row per fully named customer and birth date, with the names in upper case."""
     named = customers.where((F.col("cst_firstname") != "") & (F.col("cst_lastname") != ""))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.matching import identity
+from stratamart.matching.master import CustomerMaster
 from stratamart.plans.cleaning import read_cleaned
+from stratamart.plans.star import Star
 from stratamart.schemas import CUSTOMERS, DEMOGRAPHICS
+from stratamart.session import scratch_folder
 from stratamart.sources.parquet import read_table
 
 
@@ -22,3 +25,10 @@ def similar_customers(spark: SparkSession, data_dir: str, max_edits: int = 2) ->
         read_cleaned(spark, data_dir, DEMOGRAPHICS),
         max_edits,
     )
+
+
+def customer_master(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """One record per real customer, from all linked accounts, with each sale counted once."""
+    master = CustomerMaster(spark, scratch_folder(spark, "customer-master"))
+    master.build(read_table(spark, data_dir, CUSTOMERS), Star.over_folder(spark, data_dir), max_edits)
+    return master.records()

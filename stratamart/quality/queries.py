@@ -13,7 +13,8 @@ from stratamart.operators.rows import rows_with_key
 from stratamart.plans.cleaning import read_cleaned, split_product_key
 from stratamart.plans.star import Star
 from stratamart.quality import audits, checks, reconciliation
-from stratamart.schemas import CATEGORIES, CUSTOMERS, FULL_LOAD_TIME, PRODUCTS, SALES
+from stratamart.quality.join_keys import shared_values
+from stratamart.schemas import BRONZE, CATEGORIES, CUSTOMERS, FULL_LOAD_TIME, PRODUCTS, SALES
 from stratamart.session import scratch_folder
 from stratamart.sources.parquet import folder_reader, read_table
 from stratamart.sources.tables import store
@@ -158,5 +159,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.layer_reconciliation(read_table(spark, data_dir, SALES), star)
 
 
+def discover_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the cleaned tables share values, and if joining them would repeat rows."""
+    return shared_values({table: read_cleaned(spark, data_dir, table) for table in BRONZE})
+
+
 def _findings(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
     return checks.standing_checks(FULL_LOAD_TIME.date())[check].run(folder_reader(spark, data_dir))

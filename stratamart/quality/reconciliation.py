@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stratamart.functions.dates import int_date, month_of
+from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import total
 from stratamart.functions.text import MISSING, comparable, first_known, match_key
 from stratamart.operators.copies import collapse, counted_rows, counted_total
 from stratamart.operators.joins import Lookup, distinct_keys, enrich, join_on
 from stratamart.operators.profiling import rows_per_source
 from stratamart.operators.rows import labelled
-from stratamart.plans.cleaning import split_product_key
-from stratamart.plans.star import Star
+from stratamart.plans.cleaning import clean_sales, split_product_key
+from stratamart.plans.star import SALES_NAMES, Star
 from stratamart.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from stratamart.sources.parquet import TableReader
 
@@ -113,26 +113,25 @@ def gender_source_conflicts(silver: TableReader) -> DataFrame:
 
 
 def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
-    """Sales rows and revenue per order month, counted separately in bronze, silver and gold."""
+    """Sales rows and revenue per order month in bronze, silver and gold, from one scan.
 
-    def monthly(rows: DataFrame, day: Column, **measures: Column) -> DataFrame:
-        named = [measure.alias(name) for name, measure in measures.items()]
-        return rows.groupBy(month_of(day).alias("order_month")).agg(*named)
-
-    ordered, lines = F.col("order_date"), F.count("*")
-    fact = star.with_customers(star.with_products(star.lines))
-    bronze = monthly(
-        raw_sales, int_date("sls_order_dt"), bronze_rows=lines, bronze_amount=total("sls_sales")
-    )
-    silver = monthly(star.lines, ordered, silver_rows=lines, silver_amount=total("sales_amount"))
-    gold = monthly(
-        fact,
-        ordered,
-        gold_rows=counted_rows(),
-        gold_amount=counted_total("sales_amount"),
-        orphan_rows=counted_rows(~(F.col("has_product") & F.col("has_customer"))),
+    Each line carries its raw amount through the cleaning, and the dimensions only count how many
+    fact rows it becomes.
+    """
+    cleaned = clean_sales(raw_sales.withColumn("raw_amount", F.col("sls_sales")))
+    return (
+        star.with_customers(star.with_products(cleaned.withColumnsRenamed(SALES_NAMES)))
+        .groupBy(month_of("order_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("bronze_rows"),
+            total("raw_amount").alias("bronze_amount"),
+            F.count("*").alias("silver_rows"),
+            total("sales_amount").alias("silver_amount"),
+            counted_rows().alias("gold_rows"),
+            counted_total("sales_amount").alias("gold_amount"),
+            counted_rows(~(F.col("has_product") & F.col("has_customer"))).alias("orphan_rows"),
+        )
     )
-    return join_on(join_on(bronze, silver, ["order_month"], "left"), gold, ["order_month"], "left")
 
 
 def _sales_per_key(sales: DataFrame, key: str) -> GroupedData:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratamart.plans.cleaning import read_cleaned
 from stratamart.plans.star import Star
 from stratamart.reports import customers, products, sales
+from stratamart.reports.backlog import daily_backlog
 from stratamart.schemas import FULL_LOAD_TIME, PRODUCTS, SALES
 from stratamart.session import scratch_folder
 from stratamart.sources.parquet import read_table
@@ -80,3 +81,8 @@ def sales_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of products that often share an order, with the strength of their association."""
     return products.bought_together(read_table(spark, data_dir, SALES), min_orders)
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and category, the lines ordered but not yet shipped, their value and the overdue."""
+    return daily_backlog(Star.over_folder(spark, data_dir), FULL_LOAD_TIME.date())

@@ -9,14 +9,12 @@ from stratamart.functions.dates import month_number, month_of
 from stratamart.functions.numbers import total
 from stratamart.functions.text import match_key
 from stratamart.operators.copies import counted_rows, counted_total
-from stratamart.operators.joins import Lookup, enrich
+from stratamart.operators.quantiles import integer_quantiles
 from stratamart.plans.star import Star
 
 CUBE_AXES = ("country", "product_line", "order_year")
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
 
 
 def monthly_trend(star: Star) -> DataFrame:
@@ -139,17 +137,11 @@ def delivery_performance(star: Star) -> DataFrame:
 
 
 def amount_quantiles(star: Star) -> DataFrame:
-    """Estimated median and upper quantiles of the line amounts per category and order year."""
-    lines = star.lines.where(F.isnotnull("sales_amount"))
-    estimates = F.percentile_approx("sales_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        enrich(lines, Lookup(star.products, "product_number", "product_number", ["category"]))
-        .groupBy("category", F.year("order_date").alias("order_year"))
-        .agg(
-            F.count("*").alias("line_count"),
-            *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
-        )
-    )
+    """The median and upper quantiles of the line amounts per category and order year."""
+    lines = star.with_products(star.lines.where(F.isnotnull("sales_amount")), "category")
+    dated = lines.withColumn("order_year", F.year("order_date"))
+    quantiles = integer_quantiles(dated, ["category", "order_year"], "sales_amount", QUANTILES)
+    return quantiles.withColumnRenamed("count", "line_count")
 
 
 def _dated_lines(star: Star) -> DataFrame:

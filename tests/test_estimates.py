@@ -7,7 +7,7 @@ import pytest
 from stratamart.definitions import definition_sql
 from stratamart.quality.queries import approx_column_cardinality, approx_hot_keys
 from stratamart.reports.queries import approx_active_customers, approx_amount_quantiles
-from tests.support import defined, rows_of, run_sql
+from tests.support import defined, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
@@ -70,3 +70,10 @@ def test_amount_quantiles(spark, data_dir):
             assert estimate in amounts
             assert bisect_left(amounts, estimate) <= (level + 0.002) * len(amounts)
             assert bisect_right(amounts, estimate) >= (level - 0.002) * len(amounts)
+
+
+def test_quantiles_of_amounts_that_a_double_cannot_hold(spark, tmp_path):
+    most = 2**31 - 1
+    figures = [(20230101, most, most)] + [(20240101, n % 3 * most - most, most - n) for n in range(200)]
+    lines = [("O", "P", 1, day, 0, 0, None, quantity, price) for day, quantity, price in figures]
+    test_amount_quantiles(spark, write_tables(tmp_path, {"crm_sales_details": lines}))

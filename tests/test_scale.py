@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart import schemas
+from stratamart.matching.identity import duplicates_by_birth_date
 from stratamart.operators.dedupe import all_but_first, rows_at_maximum
 from stratamart.operators.history import close_validity, join_as_of
 from stratamart.operators.joins import Lookup, enrich, flag_known, with_group_values
 from stratamart.operators.numbering import surrogate_key
 from stratamart.plans.cleaning import read_cleaned
+from stratamart.plans.queries import build_warehouse
 from stratamart.plans.star import Star
-from stratamart.quality.queries import lookup_by_key
+from stratamart.quality.queries import layer_reconciliation, lookup_by_key
 from stratamart.reports.queries import sales_by_demographics
 from tests.support import plan_of, settings
 
@@ -110,3 +112,37 @@ def test_a_report_reads_only_the_sales_columns_it_needs(spark, small_data):
     plan = plan_of(sales_by_demographics(spark, small_data))
     columns_read = re.findall(r"(sls_\w+):", plan)
     assert columns_read == ["sls_prd_key", "sls_cust_id", "sls_sales", "sls_quantity", "sls_price"]
+
+
+def test_the_pairs_of_thousands_of_namesakes_are_made_in_many_tasks(spark):
+    people = spark.range(3_000).selectExpr(
+        "id AS cst_id",
+        "string(id) AS cst_key",
+        "if(id < 2500, 'Ann', 'Anne') AS cst_firstname",
+        "'Roe' AS cst_lastname",
+    )
+    births = people.selectExpr("cst_key AS cid", "DATE '1900-01-01' AS bdate")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        pairs = duplicates_by_birth_date(people, births, max_edits=2)
+        per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == pairs.distinct().count() == 3_000 * 2_999 // 2
+    assert max(per_task) < sum(per_task) / 5
+
+
+def test_reconciling_the_layers_scans_sales_once(spark, small_data):
+    plan = plan_of(layer_reconciliation(spark, small_data))
+    assert len(re.findall(r"FileScan parquet \[sls_", plan)) == 1
+
+
+def test_a_build_joins_the_sales_lines_twice(spark, small_data):
+    node, joins = build_warehouse(spark, small_data)._jdf.queryExecution().optimizedPlan(), 0
+    while node.children().nonEmpty():
+        node, joins = node.children().head(), joins + (node.nodeName() == "Join")
+    assert "sls_ord_num" in node.toString() and joins == 2
+
+
+def test_crowded_keys_are_found_without_numbering_the_dimensions(spark, small_data):
+    plan = Star.over_folder(spark, small_data).fact_sales._jdf.queryExecution().optimizedPlan()
+    subqueries = plan.subqueriesAll().mkString("\0").split("\0")
+    searches = [subquery for subquery in subqueries if "map_from_entries" in subquery]
+    assert searches and not any("_range" in search for search in searches)
