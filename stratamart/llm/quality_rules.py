@@ -31,7 +31,9 @@ COMMON_WORDS = 24
 MIN_LANGUAGE_DOCUMENTS = 10
 MAX_LANGUAGES = 1_024
 
+# Shares are summed as whole numbers, so that the order of the rows does not matter.
 _SHARE_STEPS = 1_000
+_TEXT_WEIGHT = 1 << 24
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _VERDICTS = "base_failed boolean, class_distance double, word_distance double, kept boolean"
 
@@ -75,8 +77,9 @@ def learn_references(
 ) -> dict[str, LanguageReference]:
     """The references of the ``MAX_LANGUAGES`` largest languages that have enough documents.
 
-    Class shares are medians over a language's documents, and words are counted in those that are
-    near the medians. So junk does not shift a reference even if it makes up a third of the rows.
+    Class shares are medians over a language's documents. Word shares are means over those near the
+    medians, in which a long text weighs no more than another. So neither a huge text nor junk that
+    makes up a third of the rows takes over a reference.
     Documents without a language share the reference "".
     """
     medians = _median_class_shares(documents, text, _language(lang))
@@ -89,9 +92,11 @@ def learn_references(
             distances = jensen_shannon(classes[own], medians[name])
             usual[own] = rules.classes.usage(distances, classes[own].sum(axis=1)) <= 1
         words = Words(texts.filter(usual), ALPHANUMERIC, lower=True)
-        found = pa.table({"lang": langs.filter(usual).take(words.owners()), "word": words.strings()})
-        counted = found.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
-        return [counted[name].combine_chunks() for name in ("lang", "word", "count_all")]
+        weights = _TEXT_WEIGHT // np.maximum(words.counts, max(1, rules.words.min_count))
+        per_text = pa.table({"lang": langs.filter(usual), "n": weights})
+        found = per_text.take(words.owners()).append_column("word", words.strings())
+        summed = found.group_by(["lang", "word"], use_threads=False).aggregate([("n", "sum")])
+        return [summed[name].combine_chunks() for name in ("lang", "word", "n_sum")]
 
     schema = "lang string, word string, n bigint"
     partial = summarize_texts(documents, count_words, schema, text, _language(lang))

@@ -8,6 +8,7 @@ import corpus_pipeline
 from stratamart.llm.tables import CORPUS_TABLES
 from stratamart.session import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing, words_of
+from tests.llm.test_mixing import plain_targets
 from tests.support import frame
 
 
@@ -21,7 +22,8 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     texts = clean + toxic + junk + copies
     labels = [(at, None, int(texts[at] in toxic)) for at in range(150)]
     frame(spark, CORPUS_TABLES["labels"], labels).write.parquet(str(tmp_path / "labels.parquet"))
-    docs = documents(spark, texts, ["en", "en", None], ["a", "b", "c", None])
+    sources = ["a", "b", "c", None]
+    docs = documents(spark, texts, ["en", "en", None], sources)
     docs = with_clashing(docs, "predicted", "kept", "component_id", "copies", "token_ids")
 
     left, columns = {}, docs.columns
@@ -33,8 +35,13 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     assert left["toxicity"] == Counter(clean + junk + copies)
     assert left["quality"] == Counter(clean + copies)
     assert left["near_duplicates"] == Counter(clean)
-    before, after = (sum(len(words_of(t)) for t in own) for own in (clean, left["mixing"].elements()))
-    assert abs(after - 1.5 * before) < 0.1 * before and max(left["mixing"].values()) == 2
+    by_source = {source: clean[at::4] for at, source in enumerate(sources)}
+    size = {text: len(words_of(text)) for text in clean}
+    targets = plain_targets({source: sum(map(size.get, own)) for source, own in by_source.items()})
+    for source, own in by_source.items():
+        taken = sum(size[text] * left["mixing"][text] for text in own)
+        assert abs(taken - targets[source]) < max(map(size.get, own))
+    assert max(left["mixing"].values()) == 2
     assert left["bpe"] == left["mixing"]
     for row in docs.collect():
         assert row.n_tokens == len(row.token_ids)
