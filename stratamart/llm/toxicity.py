@@ -27,7 +27,8 @@ from stratamart.session import materialize, scratch_folder
 
 GRAM_LENGTHS = range(3, 9)
 MAX_EXAMPLES = 40_000
-MAX_FEATURES = 1 << 16
+# A model is broadcast, at 16 bytes per feature. One with more features is refused, never cut.
+MAX_FEATURES = 1 << 22
 # An n-gram is a feature if one class has it at least twice as often as the other, and a G-test
 # puts the chance of that below one in ten thousand.
 MIN_RATIO = 2
@@ -45,11 +46,7 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    documents: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Fit on the texts of at most ``max_examples`` labelled documents, drawn by a hash of the id.
 
@@ -59,7 +56,7 @@ def train_toxicity(
     """
     examples = materialize(_examples(documents, labels, max_examples), "toxicity-examples")
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    grams, ratios = _log_count_ratios(examples, max_features)
+    grams, ratios = _log_count_ratios(examples)
     if not len(grams):
         prior = (n_toxic + 0.5) / (n_examples + 2)
         return ToxicityModel(grams, ratios, math.log(prior / (1 - prior)))
@@ -112,8 +109,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return families.withColumn("place", place).where("place = 1").select("text", "toxic")
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that tell the classes apart best, and their smoothed log-count ratios."""
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that tell the classes apart, and their smoothed log-count ratios."""
 
     def count(texts: pa.Array, toxic: pa.Array) -> list:
         owner, word, vocabulary = _different_words(texts)
@@ -142,8 +139,10 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     evidence = 2 * (surprise(toxic, share) + surprise(clean, 1 - share))
     ratio = F.log((toxic + share) / all_toxic) - F.log((clean + 1 - share) / all_clean)
     telling = counts.where((evidence >= MIN_EVIDENCE) & (F.abs(ratio) >= math.log(MIN_RATIO)))
-    best = telling.orderBy(evidence.desc(), "gram").limit(max_features)
-    grams, ratios = (column.to_numpy() for column in best.select("gram", ratio).toArrow().columns)
+    if telling.count() > MAX_FEATURES:
+        raise ValueError("The model would be too large to broadcast; lower max_examples")
+    features = telling.select("gram", ratio).toArrow().sort_by("gram")
+    grams, ratios = (column.to_numpy() for column in features.columns)
     return grams.view(np.uint64), ratios
 
 
