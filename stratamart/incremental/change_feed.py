@@ -52,7 +52,8 @@ def write_change_feed(old: TableReader, new: TableReader, folder: str) -> DataFr
 
 def _per_key(changes: DataFrame, before: DataFrame, key: str) -> DataFrame:
     value = comparable(before, key).cast("string").alias("key_value")
-    counts = [F.count_if(F.col("change") == kind).alias(f"{kind}_rows") for kind in (ADDED, REMOVED)]
+    change = F.col("change")
+    counts = [F.count_if(change == kind).alias(f"{kind}_rows") for kind in (ADDED, REMOVED)]
     old_rows = F.coalesce("count", F.lit(0))
     return join_on(
         changes.groupBy(value).agg(*counts), before.groupBy(value).count(), ["key_value"], "left"

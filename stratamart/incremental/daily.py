@@ -59,7 +59,10 @@ class MergedTables:
 
     def cleaned(self) -> dict[str, DataFrame]:
         """Each table's cleaned columns as they are now; later merges do not affect the result."""
-        return {n: table.read().select(*schemas.CLEANED[n].names) for n, table in self.by_name.items()}
+        return {
+            name: table.read().select(*schemas.CLEANED[name].names)
+            for name, table in self.by_name.items()
+        }
 
     def star(self, silver: TableReader) -> Star:
         """The star schema over the merged tables, and over the ERP tables of ``silver``."""

@@ -60,7 +60,9 @@ def forecast_demand(star: Star, cutoff: date, months: int) -> DataFrame:
     slope = F.when(several_years, F.try_divide(rise, _mean(offset**2, "year_weight", category)))
     line = F.col("mean_yearly") + slope * (step - F.col("mean_step"))
     trend = F.greatest(F.coalesce(line, _mean(units, "weight", category)), F.lit(0.0))
-    season = F.try_divide(*[_mean(F.col(name), "weight", same_season) for name in ("units", "trend")])
+    season = F.try_divide(
+        _mean(units, "weight", same_season), _mean(F.col("trend"), "weight", same_season)
+    )
     return (
         _with_empty_months(monthly, months)
         .withColumn("weight", weight)

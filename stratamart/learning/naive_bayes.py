@@ -33,7 +33,10 @@ def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy("_digest", "label")
         .agg(F.round(F.sum("gain"), 9).alias("gain"), F.count("*").alias("terms"))
         .groupBy("_digest")
-        .agg(F.map_from_entries(F.collect_list(gained)).alias("_gains"), F.max("terms").alias("_known"))
+        .agg(
+            F.map_from_entries(F.collect_list(gained)).alias("_gains"),
+            F.max("terms").alias("_known"),
+        )
     )
 
     def log_chance(own: Column) -> Column:

@@ -89,7 +89,7 @@ def _norms(measured: DataFrame, versions: DataFrame) -> DataFrame:
 
     The spread is the one usual in the category. A rarely sold product takes its centre from there
     too, with a wider spread; its usual price is then its own cost times the category's markup, or
-    without a cost the category's usual price. All products stand in for a missing or small category.
+    without a cost the category's usual price. All products stand in for a small or no category.
     """
     catalogue = versions.groupBy(match_key("prd_key").alias("product")).agg(
         F.min(match_key("cat_id")).alias("category"), F.avg(F.log("prd_cost")).alias("log_cost")
@@ -124,9 +124,11 @@ def _norms(measured: DataFrame, versions: DataFrame) -> DataFrame:
         *[borrowed(group["markups"], anchor) for group in groups],
         *[borrowed(group["levels"], F.lit(0.0)) for group in groups],
     )
+    in_category = peers(MIN_PRODUCTS).alias("in_category")
+    overall = products.groupBy("measure").agg(peers(1).alias("overall"))
     return (
-        with_group_values(products, ["category", "measure"], peers(MIN_PRODUCTS).alias("in_category"))
-        .transform(join_on, products.groupBy("measure").agg(peers(1).alias("overall")), ["measure"], "left")
+        with_group_values(products, ["category", "measure"], in_category)
+        .transform(join_on, overall, ["measure"], "left")
         .withColumn("norm", nearest)
         .groupBy("product")
         .pivot("measure", list(range(len(MEASURES))))

@@ -26,9 +26,9 @@ def identity_groups(records: DataFrame) -> DataFrame:
 
 def number_links(records: DataFrame) -> DataFrame:
     """Link each id to the smallest id of each of its numbers: n links for n ids, not n squared."""
-    numbers = drop_null_keys(records, ["cst_id"]).select("cst_id", match_key("cst_key").alias("number"))
-    smallest = F.min("cst_id").alias("smallest")
-    return with_group_values(numbers.where(F.col("number") != ""), ["number"], smallest).drop("number")
+    numbers = records.select("cst_id", match_key("cst_key").alias("number"))
+    usable = drop_null_keys(numbers, ["cst_id"]).where(F.col("number") != "")
+    return with_group_values(usable, ["number"], F.min("cst_id").alias("smallest")).drop("number")
 
 
 def name_links(customers: DataFrame, demographics: DataFrame, max_edits: int) -> DataFrame:
@@ -84,7 +84,8 @@ def duplicates_by_birth_date(
     same = names.select(*_NAME, "first_name", F.lit(0)).toDF(*near.columns)
     tiles = _with_both_names(near.union(same), names, "tiles")
     for side in "ab":
-        tiles = tiles.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))
+        tiles = tiles.withColumn(f"tile_{side}", every_tile)
         own = [*_BLOCK, f"text_{side}", f"tile_{side}"]
         tiles = join_on(tiles, bearers.toDF(*own, f"ids_{side}"), own, "inner")
     return (

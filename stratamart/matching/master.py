@@ -24,7 +24,7 @@ class CustomerMaster:
         self.log = VersionLog(spark, folder)
 
     def build(self, records: DataFrame, star: Star, max_edits: int) -> None:
-        """Unite the ids that shared numbers in the raw records, or near-equal names, tie together."""
+        """Unite the ids that share a number in the raw records, or nearly share a name."""
         people = star.silver(schemas.CUSTOMERS), star.silver(schemas.DEMOGRAPHICS)
         groups = linked_groups(records, number_links(records).union(name_links(*people, max_edits)))
         with self.log.publishing() as folder:

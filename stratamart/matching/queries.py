@@ -30,5 +30,6 @@ def similar_customers(spark: SparkSession, data_dir: str, max_edits: int = 2) ->
 def customer_master(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """One record per real customer, from all linked accounts, with each sale counted once."""
     master = CustomerMaster(spark, scratch_folder(spark, "customer-master"))
-    master.build(read_table(spark, data_dir, CUSTOMERS), Star.over_folder(spark, data_dir), max_edits)
+    records = read_table(spark, data_dir, CUSTOMERS)
+    master.build(records, Star.over_folder(spark, data_dir), max_edits)
     return master.records()

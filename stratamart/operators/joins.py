@@ -34,7 +34,7 @@ class Lookup:
 
     ``salt`` names one of the columns that differs in every row. With it, the rows of a key that
     the table repeats thousands of times are divided among tasks. Such keys are looked for in
-    ``sized_by`` if that is given: rows, or counted rows, with the same keys that are cheaper to read.
+    ``sized_by``, if given: rows, or counted rows, with the same keys that are cheaper to read.
     """
 
     table: DataFrame

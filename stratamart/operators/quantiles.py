@@ -23,7 +23,8 @@ def integer_quantiles(
     must not be null. They are counted first; each step then finds 16 more bits of every quantile
     from a histogram of at most 65,536 bins.
     """
-    values = materialize(collapse(df, *keys, F.col(column).cast("bigint").alias("_value")), "values")
+    value = F.col(column).cast("bigint").alias("_value")
+    values = materialize(collapse(df, *keys, value), "values")
     wanted = [
         F.struct(F.lit(name).alias("_level"), F.ceil(F.col("count") * level).alias("_rank"))
         for name, level in levels.items()

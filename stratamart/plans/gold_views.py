@@ -7,7 +7,7 @@ range, and a natural key with masses of dimension rows is salted.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from stratamart import schemas
 from stratamart.functions.text import MISSING
@@ -20,6 +20,8 @@ from stratamart.sources.catalog import Layer
 # The fact with the main columns of its customers and products, which cost no further join.
 WIDE_SALES = "wide_sales"
 
+_FACT_COLUMNS = ", ".join(star.FACT_SCHEMA.names)
+
 
 def view_queries(silver: Layer, gold: Layer) -> dict[str, str]:
     """The query of each gold view, after those of the views that it reads."""
@@ -35,7 +37,7 @@ def view_queries(silver: Layer, gold: Layer) -> dict[str, str]:
             products, star.PRODUCT_NAMES.values(), star.PRODUCT_ORDER, "product_key", ranges
         ),
         WIDE_SALES: _wide_sales(silver, gold),
-        "fact_sales": f"SELECT {', '.join(star.FACT_SCHEMA.names)} FROM {gold.full_name(WIDE_SALES)}",
+        "fact_sales": f"SELECT {_FACT_COLUMNS} FROM {gold.full_name(WIDE_SALES)}",
     }
 
 
@@ -69,7 +71,7 @@ def _counted_products(silver: Layer) -> str:
 
 
 def _numbered(
-    counted: str, columns: Iterable[str], order: Sequence[str], key: str, ranges: int
+    counted: str, columns: Collection[str], order: Sequence[str], key: str, ranges: int
 ) -> str:
     """What ``numbering.surrogate_key`` computes, for a view of counted rows."""
     shown = ", ".join(columns)
@@ -90,7 +92,9 @@ def _numbered(
                 array({strides}), 0,
                 (passed, step) -> if(get(cuts, passed + step - 1) < sought, passed + step, passed)
             ))[0] AS range_number
-            FROM (SELECT *, (SELECT sort_array(collect_set(cut)) FROM cut_points) AS cuts FROM slices)
+            FROM (
+                SELECT *, (SELECT sort_array(collect_set(cut)) FROM cut_points) AS cuts FROM slices
+            )
         ), range_sizes AS (
             SELECT sort_array(collect_list(struct(range_number, size))).size AS sizes
             FROM (SELECT range_number, sum(size) AS size FROM ranged GROUP BY range_number)
@@ -111,10 +115,11 @@ def _numbered(
 
 def _wide_sales(silver: Layer, gold: Layer) -> str:
     def lookup(lines: str, dimension: str, match: str, key: str, columns: str) -> str:
-        """What ``joins.enrich`` computes with a salted lookup; ``match`` is the key on both sides."""
+        """What ``joins.enrich`` computes with a salted lookup, with ``match`` as the key."""
         crowded = f"""(
             SELECT map_from_entries(collect_list(struct(value, parts))) FROM (
-                SELECT {match} AS value, least(sum(copies) DIV {ROWS_PER_PART}, {MAX_PARTS}) AS parts
+                SELECT {match} AS value,
+                    least(sum(copies) DIV {ROWS_PER_PART}, {MAX_PARTS}) AS parts
                 FROM {gold.full_name(f"counted_{dimension}")}
                 GROUP BY value HAVING parts > 1 AND value IS NOT NULL
                 ORDER BY sum(copies) DESC, value LIMIT {MAX_SALTED_KEYS}
@@ -123,7 +128,10 @@ def _wide_sales(silver: Layer, gold: Layer) -> str:
         return f"""(
             WITH sent AS (
                 SELECT * EXCEPT (parts), explode_outer(sequence(0, parts - 1)) AS part
-                FROM (SELECT *, {match} AS value, try_element_at({crowded}, {match}) AS parts FROM {lines})
+                FROM (
+                    SELECT *, {match} AS value, try_element_at({crowded}, {match}) AS parts
+                    FROM {lines}
+                )
             ), held AS (
                 SELECT {match} AS value, {key}, struct({columns}) AS {dimension},
                     pmod(xxhash64({key}), try_element_at({crowded}, {match})) AS part
@@ -135,9 +143,10 @@ def _wide_sales(silver: Layer, gold: Layer) -> str:
         )"""
 
     lines = f"(SELECT {_renamed(star.SALES_NAMES)} FROM {silver.full_name(schemas.SALES)})"
-    lines = lookup(lines, "products", _key("product_number"), "product_key", "product_number, category")
+    number = _key("product_number")
+    lines = lookup(lines, "products", number, "product_key", "product_number, category")
     lines = lookup(lines, "customers", "customer_id", "customer_key", "customer_id, country")
-    return f"SELECT {', '.join(star.FACT_SCHEMA.names)}, customers.*, products.* FROM {lines}"
+    return f"SELECT {_FACT_COLUMNS}, customers.*, products.* FROM {lines}"
 
 
 def _renamed(names: Mapping[str, str]) -> str:

@@ -136,8 +136,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the star as CSV; from those files, the fact with its customers' and products' names."""
-    exported = CsvExport(spark, scratch_folder(spark, "csv")).write(Star.over_folder(spark, data_dir))
+    """Export the star as CSV; from those files, the fact with customer and product names."""
+    star = Star.over_folder(spark, data_dir)
+    exported = CsvExport(spark, scratch_folder(spark, "csv")).write(star)
     person, product = ["first_name", "last_name", "birthdate"], ["product_name", "category"]
     return enrich(
         exported.fact_sales,

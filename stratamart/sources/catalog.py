@@ -178,7 +178,7 @@ class LandingLayer(Layer):
         return csv_extracts.rejected_lines(self.spark, self._folders_in_use(table))
 
     def _tidy(self, table: str) -> None:
-        """Gather piled-up appends in one folder; with the full load, once they are a share of it."""
+        """Gather piled-up appends in one folder, with the full load once they have grown large."""
         whole, appended = ([v.folder for v in versions] for versions in self.log(table).in_use())
         if len(appended) < MAX_PENDING_APPENDS:
             return

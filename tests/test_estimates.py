@@ -74,6 +74,7 @@ def test_amount_quantiles(spark, data_dir):
 
 def test_quantiles_of_amounts_that_a_double_cannot_hold(spark, tmp_path):
     most = 2**31 - 1
-    figures = [(20230101, most, most)] + [(20240101, n % 3 * most - most, most - n) for n in range(200)]
+    figures = [(20240101, (n % 3 - 1) * most, most - n) for n in range(200)]
+    figures.append((20230101, most, most))
     lines = [("O", "P", 1, day, 0, 0, None, quantity, price) for day, quantity, price in figures]
     test_amount_quantiles(spark, write_tables(tmp_path, {"crm_sales_details": lines}))

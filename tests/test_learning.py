@@ -174,7 +174,7 @@ def test_a_steady_seasonal_demand_is_forecast_exactly(spark, tmp_path):
 
 def test_old_sales_affect_the_forecast_but_a_stray_date_does_not(spark, tmp_path):
     def july_forecast(name, old_lines):
-        months = [year * 10_000 + month * 100 + 1 for year in range(2018, 2025) for month in range(1, 13)]
+        months = [20180101 + n // 12 * 10_000 + n % 12 * 100 for n in range(7 * 12)]
         tables = {
             schemas.SALES: [sale("O", "P", day) for day in months] * 50 + old_lines,
             schemas.PRODUCTS: [product("P")],

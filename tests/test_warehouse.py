@@ -112,7 +112,7 @@ def test_a_new_session_reads_the_defined_star_from_the_catalog(spark, warehouse,
         assert_same(shown, defined(mixed_data, view))
 
 
-def test_the_views_number_and_join_keys_with_thousands_of_dimension_rows(spark, warehouse, tmp_path):
+def test_the_views_handle_keys_with_thousands_of_dimension_rows(spark, warehouse, tmp_path):
     tables = {
         schemas.CUSTOMERS: [(n, f"K{n}", *[None] * 5) for n in (1, 2)],
         schemas.LOCATIONS: [("K1", f"Land {n % 2}") for n in range(2_500)],
@@ -135,7 +135,8 @@ def test_views_agree_with_silver_after_another_sessions_partial_load(spark, ware
     other.load_bronze(source, [schemas.CUSTOMERS, schemas.SALES])
 
     def failing_at_sales(table):
-        return other.bronze.read(table).transform(failing if table == schemas.SALES else lambda df: df)
+        rows = other.bronze.read(table)
+        return failing(rows) if table == schemas.SALES else rows
 
     with pytest.raises(LoadFailed, match=schemas.SALES):
         other.load_silver(LOAD_TIME, bronze=failing_at_sales)
@@ -168,7 +169,8 @@ def test_loads_streams_and_merges_feed_the_same_tables(
     assert orders(warehouse.bronze) == orders(warehouse.silver) == "SO1 SO2 SO3 SO4"
 
     extracts = {schemas.SALES_DELTA: [(o, *[None] * 8, date(2025, 4, 1)) for o in ("so3", "SO5")]}
-    DailyMerge(warehouse).run(folder_reader(spark, write_tables(tmp_path / "d", extracts)), LOAD_TIME)
+    daily = folder_reader(spark, write_tables(tmp_path / "daily", extracts))
+    DailyMerge(warehouse).run(daily, LOAD_TIME)
     deliver("SO6")
     DailyMerge(warehouse).publish(LOAD_TIME)
     assert orders(warehouse.silver) == "SO1 SO2 SO4 SO5 SO6 so3"
@@ -187,6 +189,9 @@ def test_the_delivered_folders_are_found_from_their_base_alone(warehouse, tmp_pa
 
 
 def test_a_changed_declaration_takes_effect(spark, warehouse, source):
+    def aisles():
+        return rows_of(warehouse.silver.read(schemas.CATEGORIES).select("id", "aisle"))
+
     warehouse.build(source, LOAD_TIME)
     raw = schemas.layout(schemas.BRONZE[schemas.CATEGORIES], aisle=schemas.INT)
     layouts = (
@@ -194,27 +199,30 @@ def test_a_changed_declaration_takes_effect(spark, warehouse, source):
         schemas.SILVER | {schemas.CATEGORIES: schemas.stamped(raw)},
     )
     Warehouse(spark, warehouse.root, warehouse.prefix, *layouts).declare()
-    assert rows_of(warehouse.silver.read(schemas.CATEGORIES).select("id", "aisle")) == [("AA_01", None)]
+    assert aisles() == [("AA_01", None)]
 
     warehouse.recreate_tables(*layouts)
     assert warehouse.bronze.read(schemas.SALES).isEmpty() and spark.table("dim_products").isEmpty()
     warehouse.bronze.replace(schemas.CATEGORIES, frame(spark, raw, [("BB_02", "B", "B", "No", 7)]))
     warehouse.load_silver(LOAD_TIME, [schemas.CATEGORIES])
-    assert rows_of(warehouse.silver.read(schemas.CATEGORIES).select("id", "aisle")) == [("BB_02", 7)]
+    assert aisles() == [("BB_02", 7)]
 
 
 def test_an_export_quotes_what_it_must_and_reads_back_without_loss(spark, tmp_path):
     quoted = ["", "a,b", 'say "hi"', '"', "two\nlines", "cr\ralone", "both\r\nends"]
     plain = [None, " padded\t", "back\\slash\\", "é中", "NULL", "x" * 50_000]
-    products = [(n, f"AA-01-{n:02}", name, 1, "M", None, None) for n, name in enumerate(quoted + plain)]
+    names = enumerate(quoted + plain)
+    products = [(n, f"AA-01-{n:02}", name, 1, "M", None, None) for n, name in names]
     star = Star.over_folder(spark, write_tables(tmp_path / "tables", {schemas.PRODUCTS: products}))
     export = CsvExport(spark, str(tmp_path / "csv"))
     for _ in range(2):
         assert rows_of(export.write(star).dim_products) == rows_of(star.dim_products)
 
-    written = [file.read_bytes().decode() for file in Path(export.folder).glob("dim_products/*.csv")]
+    files = Path(export.folder).glob("dim_products/*.csv")
+    written = [file.read_bytes().decode() for file in files]
     assert all(text.startswith("product_key,product_id,") for text in written)
-    fields = ['"' + name.replace('"', '""') + '"' for name in quoted] + [name or "" for name in plain]
+    fields = ['"' + name.replace('"', '""') + '"' for name in quoted]
+    fields += [name or "" for name in plain]
     for number, field in enumerate(fields):
         assert f",{number:02},{field},AA_01," in "".join(written)
 
