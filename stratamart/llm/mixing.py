@@ -37,7 +37,7 @@ def document_sizes(documents: DataFrame, size: Column | None = None) -> DataFram
 
 
 def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give the sources, ordered by code point with null last, each ``weight`` of a cycle in turn."""
+    """Give the sources, by code point with null last, each ``weight`` of a cycle in turn."""
     sources = sizes.select(F.col("source").isNull().alias("last"), "source").distinct()
     ranked = running_totals(materialize(sources, "sources"), ["last", "source"], {"rank": F.lit(1)})
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")

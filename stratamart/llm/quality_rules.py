@@ -105,7 +105,8 @@ def learn_references(
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     ranked = counts.toDF("lang", "word", "n").withColumn("rank", rank)
     commonest = defaultdict(list)
-    for row in sorted(ranked.where(F.col("rank") <= COMMON_WORDS + 1).collect(), key=lambda r: r.rank):
+    top_ranks = ranked.where(F.col("rank") <= COMMON_WORDS + 1).collect()
+    for row in sorted(top_ranks, key=lambda row: row.rank):
         commonest[row.lang].append(row)
 
     references = {}
@@ -141,7 +142,8 @@ def judge_quality(
 
     def judge(texts: pa.Array, langs: pa.Array) -> list:
         n_words, *counts, n_repeated = _base_counts(texts)
-        failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
+        repetitive = 100 * n_repeated > rules.max_repeat_percent * n_words
+        failed = (n_words < rules.min_words) | repetitive
         distances, usage = _nearest_reference(texts, langs, shared.value, rules)
         shown = [pa.array(column, from_pandas=True) for column in distances]
         return [n_words, *counts, n_repeated, failed, *shown, ~failed & ~(usage > 1)]

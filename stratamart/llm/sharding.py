@@ -40,7 +40,7 @@ class _Bucket(NamedTuple):
     max_tie: int
 
     def divide(self, parts: int) -> list[Probe]:
-        """Evenly spaced probes inside the bucket; they separate equal keys only as a last resort."""
+        """Evenly spaced probes inside the bucket, which part equal keys as a last resort."""
         if self.min_key < self.max_key:
             return [(key, _LOWEST) for key in _between(self.min_key, self.max_key, parts)]
         return [(self.min_key, tie) for tie in _between(self.min_tie, self.max_tie, parts)]
@@ -142,7 +142,7 @@ class _Histogram:
         return _look_up(self.probes, routes, "shard int, task int, offset bigint", key, tie)
 
     def _nearest_edges(self, max_group_size: float) -> np.ndarray:
-        """The edge closest to each ideal place, among those that cut no small group of equal keys."""
+        """The edge nearest each ideal place, of those that cut no small group of equal keys."""
         starts, lengths = runs(np.array([bucket.min_key for bucket in self.buckets], np.int64))
         group_sizes = self.size_below[starts + lengths] - self.size_below[starts]
         allowed = np.append(np.repeat(group_sizes > max_group_size, lengths), True)

@@ -117,8 +117,8 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         in_toxic = np.bincount(word, toxic.to_numpy()[owner], len(vocabulary)).astype(np.int64)
         in_clean = np.bincount(word, minlength=len(vocabulary)) - in_toxic
         source, grams = _grams(vocabulary)
-        columns = {"gram": grams.view(np.int64), "toxic": in_toxic[source], "clean": in_clean[source]}
-        grouped = pa.table(columns).group_by("gram", use_threads=False)
+        columns = [grams.view(np.int64), in_toxic[source], in_clean[source]]
+        grouped = pa.table(columns, ["gram", "toxic", "clean"]).group_by("gram", use_threads=False)
         sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
         return [sums[name].combine_chunks() for name in ("gram", "toxic_sum", "clean_sum")]
 

@@ -71,7 +71,7 @@ class Words:
         return scramble(hashes)
 
     def window_hashes(self, width: int) -> np.ndarray:
-        """For each word, a hash of the ``width`` words from it on, or of all that its text has left."""
+        """For each word, a hash of the ``width`` words from it on, or of the rest of its text."""
         hashes = self.hashes()
         last_words = self.offsets[1:][self.counts > 0] - 1
         windows = hashes

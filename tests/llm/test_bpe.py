@@ -17,8 +17,9 @@ from tests.support import frame, plan_of, rows_of
 
 
 def library_encoder(vocabulary):
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode
+    return tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    ).encode
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,8 @@ def test_the_queue_pops_in_the_order_of_a_heap():
         heapq.heappush(heap, (rank, position))
         while heap and (random.random() < 0.3 or position == 2_999):
             rank, positions = queue.pop()
-            assert [(rank, at) for at in sorted(positions)] == [heapq.heappop(heap) for _ in positions]
+            for popped in sorted(positions):
+                assert (rank, popped) == heapq.heappop(heap)
     assert not queue
 
 
@@ -42,7 +44,8 @@ def test_the_sample_documents(spark, medium_data, vocabulary):
     encode, expected = library_encoder(vocabulary), []
     for row in stored(medium_data, "documents"):
         ids = encode(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
+        hashed = ",".join(map(str, ids)), row["text"]
+        digests = [sha256(text.encode()).hexdigest() for text in hashed]
         expected.append((row["doc_id"], len(ids), *digests))
     assert rows_of(bpe_round_trip(spark, medium_data)) == rows_of(expected)
 

@@ -11,7 +11,11 @@ from stratamart.llm.queries import license_findings
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, stored, with_clashing
 from tests.support import rows_of
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def plain_findings(text):
@@ -29,7 +33,7 @@ def plain_findings(text):
 
 def test_names_in_sample_shuffled_and_odd_texts(spark, medium_data, tmp_path):
     random = Random(11)
-    pieces = ["under the", "MIT_license", "CC", "by-nc", "Apache License,", "version 2.0", "é", "\n"]
+    pieces = ["under the", "MIT_license", "CC", "by-nc", "Apache License,", "version\n2.0", "é"]
     texts = [row["text"] for row in stored(medium_data, "documents")] + 2 * ODD_TEXTS
     texts += [" ".join(random.choices(pieces, k=random.randrange(12))) for _ in range(1_000)]
     texts += ["cc by", "nc", "écc by nc", f"{ODD_TEXTS[-1]} cc by nc"]
@@ -47,7 +51,8 @@ def test_notices_may_be_reworded_but_not_in_their_key_phrases(spark):
     mit = next(template.text for template in NOTICES if template.label == "mit")
     whole = [f"{prose(random, 24)}\n# {notice.text}\n{prose(random, 9)}" for notice in NOTICES]
     reworded = mit.replace("any person", "any natural or legal person").replace("copy", "print")
-    texts = [*whole, reworded, mit.split(" ", 1)[1], mit.replace("free of", "at a"), mit[:90], mit + " " + mit]
+    beheaded, not_free = mit.split(" ", 1)[1], mit.replace("free of", "at a")
+    texts = [*whole, reworded, beheaded, not_free, mit[:90], f"{mit} {mit}"]
     rows = with_clashing(documents(spark, texts), "matches", "n_words")
     scanned = by_id(scan_licenses(rows, NOTICES))
     matches = [scanned[at]["matches"] for at in range(len(texts))]

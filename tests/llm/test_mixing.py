@@ -44,7 +44,8 @@ def test_every_source_comes_within_one_document_of_its_target(spark, medium_data
 
 def test_a_plan_needs_no_python_and_depends_on_the_seed_but_not_on_partitions(spark):
     random = Random(2)
-    rows = [(at, "hot" if at % 2 else f"s{at % 6}", random.choice([5, 5, 90])) for at in range(4000)]
+    sources = ["hot" if at % 2 else f"s{at % 6}" for at in range(4_000)]
+    rows = [(at, source, random.choice([5, 5, 90])) for at, source in enumerate(sources)]
     sizes = frame(spark, "doc_id bigint, source string, size bigint", rows)
     weights = frame(spark, "source string, weight double", [("hot", 1), ("s0", 3), ("s2", None)])
     plan = plan_mixture(sizes, weights, total_share=0.4)
@@ -63,7 +64,8 @@ def test_odd_rows_are_emitted_unchanged_as_often_as_planned(spark):
     plan = mixture_plan(rows)
     planned = by_id(plan)
     sizes = {row["source"]: row["source_size"] for row in planned.values()}
-    assert {r["source"]: r["target"] for r in planned.values()} == pytest.approx(plain_targets(sizes))
+    targets = {row["source"]: row["target"] for row in planned.values()}
+    assert targets == pytest.approx(plain_targets(sizes))
     assert [planned[at]["size"] for at in (0, None, 8)] == [0, 2, 4]
     assert planned[0]["copies"] == 0
     mixed = apply_mixture(rows, plan)

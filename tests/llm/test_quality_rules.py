@@ -9,7 +9,16 @@ import pytest
 
 from stratamart.llm.quality_rules import jensen_shannon, judge_quality, learn_references
 from stratamart.llm.queries import quality_verdicts
-from tests.llm.corpus import ODD_TEXTS, SMALL_WORDS, by_id, documents, prose, stored, with_clashing, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    SMALL_WORDS,
+    by_id,
+    documents,
+    prose,
+    stored,
+    with_clashing,
+    words_of,
+)
 
 
 def plain_counts(text):
@@ -39,7 +48,8 @@ def test_the_sample_documents_are_counted_exactly_and_judged_as_labelled(spark,
     for document in stored(medium_data, "documents"):
         assert plain_counts(document["text"]).items() <= verdicts[document["doc_id"]].items()
     assert not any(row["kept"] and row["base_failed"] for row in verdicts.values())
-    judged = [(label["quality"], verdicts[label["doc_id"]]) for label in stored(medium_data, "labels")]
+    labels = stored(medium_data, "labels")
+    judged = [(label["quality"], verdicts[label["doc_id"]]) for label in labels]
     kept = Counter((quality, row["kept"]) for quality, row in judged if not row["base_failed"])
     assert kept[1, False] <= 0.01 * kept[1, True]
     assert kept[0, True] <= 0.15 * kept[0, False]
@@ -70,7 +80,8 @@ def test_junk_is_rejected_even_if_it_is_a_third_of_its_language(spark):
 
 @pytest.mark.parametrize("copies", [0, 1, 2])
 def test_odd_texts_with_and_without_enough_documents_for_a_reference(spark, copies):
-    texts = copies * [*ODD_TEXTS, "a b\n\n \n\na b\r\na b\n \n<a> #1", "go go go go go go 1 2 3 4 5"]
+    repetitive = ["a b\n\n \n\na b\r\na b\n \n<a> #1", "go go go go go go 1 2 3 4 5"]
+    texts = copies * (ODD_TEXTS + repetitive)
     rows = with_clashing(documents(spark, texts, [None]), "kept", "n_words")
     verdicts = by_id(judge_quality(rows, learn_references(rows)))
     assert len(verdicts) == len(texts)

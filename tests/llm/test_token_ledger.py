@@ -23,14 +23,16 @@ def recount(held):
 
 def test_inserts_revisions_and_deletes_with_nulls_and_repeated_rows(spark, tmp_path):
     random, ledger, held = Random(5), TokenLedger(spark, str(tmp_path)), []
-    choices = [[None, *range(25)], ["v1", "v2"], ["a", "b", None], ["en", None], [None, 0, 7, 2**40]]
+    ids, sizes = [None, *range(25)], [None, 0, 7, 2**40]
+    choices = [ids, ["v1", "v2"], ["a", "b", None], ["en", None], sizes]
     for batch in range(4):
         counts = [tuple(map(random.choice, choices)) for _ in range(20)]
         counts += counts[:2]
-        deleted = [(random.choice(choices[0]),) for _ in range(6)] + [(999,)]
+        deleted = [(random.choice(ids),) for _ in range(6)] + [(999,)]
         revised = {row[:2] for row in counts}
         held = [row for row in held if row[:2] not in revised and row[:1] not in deleted] + counts
-        assert ledger.commit(batch, frame(spark, COUNTS, counts), frame(spark, "doc_id long", deleted))
+        tables = frame(spark, COUNTS, counts), frame(spark, "doc_id bigint", deleted)
+        assert ledger.commit(batch, *tables)
         if batch == 1:
             ledger.compact()
         assert rows_of(ledger.totals()) == recount(held)
@@ -39,7 +41,8 @@ def test_inserts_revisions_and_deletes_with_nulls_and_repeated_rows(spark, tmp_p
 
 
 def test_a_batch_counts_once_if_it_is_stopped_and_then_repeated(spark, tmp_path):
-    ledger, counts = TokenLedger(spark, str(tmp_path)), frame(spark, COUNTS, [(1, "v", "a", "en", 3)])
+    ledger = TokenLedger(spark, str(tmp_path))
+    counts = frame(spark, COUNTS, [(1, "v", "a", "en", 3)])
     with stopped_before_publishing(ledger.log):
         ledger.commit(0, counts)
     assert ledger.totals().collect() == []

@@ -34,9 +34,10 @@ def test_held_out_sample_documents(spark, data_root):
 
 def test_insults_are_found_in_new_forms_and_long_texts_and_copies_teach_nothing(spark):
     random = Random(13)
-    texts = [prose(random, 60) + (f" {INSULTS[at % 3]}" if at % 4 == 0 else "") for at in range(400)]
+    texts = [prose(random, 60) + f" {INSULTS[at % 3]}" * (at % 4 == 0) for at in range(400)]
     texts += 200 * [f"{prose(random, 60)} daffodil {INSULTS[0]}"]
-    labels = [(at, int(at % 4 == 0 or at >= 400)) for at in range(600)] + [(0, 0), (1, None), (None, 1)]
+    labels = [(at, int(at % 4 == 0 or at >= 400)) for at in range(600)]
+    labels += [(0, 0), (1, None), (None, 1)]
     rows = with_clashing(documents(spark, [*texts, *ODD_TEXTS]), "toxic", "family")
     labels += [(600 + at, 0) for at in range(len(ODD_TEXTS))]
     model = train_toxicity(rows, frame(spark, LABELS, labels))

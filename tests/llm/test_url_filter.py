@@ -22,7 +22,7 @@ def plain_verdict(url, rules):
     _, _, rest = (url or "").partition("://")
     host, slash, path = re.split(r"[?#]", rest)[0].partition("/")
     host, path = ascii_lower(host), slash + path
-    named = [(ascii_lower(domain), start or "", verdict) for domain, start, verdict in rules if domain]
+    named = [(ascii_lower(name), start or "", verdict) for name, start, verdict in rules if name]
     fitting = [
         (len(domain + start), len(domain), domain + start, verdict)
         for domain, start, verdict in named
@@ -58,8 +58,10 @@ def test_many_rules_and_odd_urls(spark, max_bytes):
     # All hosts are made up.
     rules = [(*place(3), random.choice(["allow", "block"])) for _ in range(150)]
     rules += [(None, "/", "block"), ("", "", "block"), ("z", None, "block"), ("z", "", "allow")]
-    urls = ["https://" + "".join(place(5)) + random.choice(["", "?/x", "#/x"]) for _ in range(2_000)]
-    urls += 2 * [*ODD_TEXTS, "a/x", "://", "ftp://Z", "x://z:80/", "x://a?u=y://b/", "x://" + "a." * 9_999]
+    endings = random.choices(["", "?/x", "#/x"], k=2_000)
+    urls = ["https://" + "".join(place(5)) + ending for ending in endings]
+    urls += 2 * [*ODD_TEXTS, "a/x", "://", "ftp://Z", "x://z:80/", "x://a?u=y://b/"]
+    urls.append("x://" + "a." * 9_999)
     pages = with_clashing(frame(spark, PAGES, enumerate(urls)), "host", "rule", "key", "_winner")
     judged = judge_urls(pages, frame(spark, RULES, rules), max_cascade_bytes=max_bytes)
     assert ("Exchange" in plan_of(judged)) == (max_bytes == 0)
