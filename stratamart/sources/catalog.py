@@ -164,8 +164,9 @@ class LandingLayer(Layer):
 
     def append_lines(self, table: str, lines: DataFrame, progress: int) -> None:
         """Add a batch of ``csv_extracts.stream_lines`` to a declared table or its quarantine."""
+        parsed = csv_extracts.parse_lines(csv_extracts.number_lines(lines), self.schemas[table])
         with self._refreshing(table, Kind.APPEND, progress) as folder:
-            csv_extracts.write_parsed(csv_extracts.parse_lines(lines, self.schemas[table]), folder)
+            csv_extracts.write_parsed(parsed, folder)
         self._tidy(table)
 
     def rows_in(self, table: str, versions: Sequence[Version]) -> DataFrame:

@@ -37,23 +37,43 @@ _FIELD_RULES = {
     DATE: (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "bad_date"),
 }
 
+SMALL_FILE_BYTES = 1 << 20
+
 _ROWS_PER_TASK_ID = 1 << 33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text lines of a file, or of all files below a folder, with their origin."""
-    reader = _one_block_per_task(spark).read
-    return _with_origin(reader.text(path, recursiveFileLookup=True))
+    """The text lines of a file, or of all files below a folder, with their place in their block.
+
+    Large files are read a block per task. Small ones are read whole, so that many share a task.
+    """
+    block_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    small = F.col("_metadata.file_size") <= min(SMALL_FILE_BYTES, block_size)
+    blocks = _one_block_per_task(spark).read.text(path, recursiveFileLookup=True).where(~small)
+    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(small)
+    each_line = F.posexplode(F.split("line_text", "\r\n|\r|\n")).alias("line_in_block", "line_text")
+    return (
+        _with_origin(whole)
+        .select(*_BLOCK.names, each_line)
+        .withColumn("line_in_block", F.col("line_in_block") + 1)
+        .unionByName(number_lines(_with_origin(blocks)))
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like ``read_lines``, for files as they arrive in a folder."""
+    """The text lines of files as they arrive in a folder, a block per task."""
     reader = _one_block_per_task(spark).readStream.options(**STREAM_OPTIONS | options)
     return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's place in its block, to lines that are read a block per task."""
+    place = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID + 1
+    return lines.withColumn("line_in_block", place)
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Convert what ``read_lines`` gives, or a batch of ``stream_lines``, to ``schema``.
+    """Convert what ``read_lines`` or ``number_lines`` gives to ``schema``.
 
     Every line gets a ``verdict``. Headers and blank lines are skipped, an accepted line fills the
     schema's columns, and a rejected one keeps its text with the reason.
@@ -62,8 +82,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     header = (F.col("line_in_block") == 1) & (F.col("block_start") == 0)
     verdict = F.when(header | _blank(), SKIPPED).when(fault.isNull(), ACCEPTED).otherwise(REJECTED)
     judged = (
-        lines.withColumn("line_in_block", F.monotonically_increasing_id() % _ROWS_PER_TASK_ID + 1)
-        .withColumn("_fields", F.split("line_text", ","))
+        lines.withColumn("_fields", F.split("line_text", ","))
         .withColumn("_fault", _first_fault(fields, schema))
         .withColumn("verdict", verdict)
     )

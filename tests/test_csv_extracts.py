@@ -61,6 +61,7 @@ def test_the_header_is_the_first_line_of_each_of_many_small_files(spark, tmp_pat
     with settings(spark, packing):
         assert load(spark, tmp_path) == ([(number, "a", None) for number in range(30)], [])
         assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+        assert read_lines(spark, str(tmp_path)).rdd.getNumPartitions() <= 3
 
 
 def test_a_session_that_was_joined_with_core_settings_can_read(spark, tmp_path):
