@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from stratamart.functions.numbers import total
 from stratamart.schemas import BIGINT, layout
-from stratamart.session import materialize
 from stratamart.sources.tables import KeyedTable
 
 
@@ -31,11 +30,16 @@ class TotalsTable(KeyedTable):
         """
         if progress <= self.log.progress:
             return
-        sums = self._summed(differences)
-        if self.log.number:
-            sums = materialize(sums, "differences")
-            sums = self._summed(self.matching(sums).unionByName(sums))
-        self.upsert(sums, progress, delete_if=F.col(self.measures[0]) == 0)
+        sums, emptied = self._summed(differences), F.col(self.measures[0]) == 0
+        if not self.log.number:
+            self.upsert(sums, progress, delete_if=emptied)
+            return
+        # The sums are read twice. Unlike a stored copy, a cache leaves nothing behind per batch.
+        sums.persist()
+        try:
+            self.upsert(self._summed(self.matching(sums).unionByName(sums)), progress, emptied)
+        finally:
+            sums.unpersist()
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.group).agg(*[total(name).alias(name) for name in self.measures])

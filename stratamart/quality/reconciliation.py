@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import total
 from stratamart.functions.text import MISSING, comparable, first_known, match_key
 from stratamart.operators.copies import collapse, counted_rows, counted_total
-from stratamart.operators.joins import Lookup, distinct_keys, enrich, join_on
+from stratamart.operators.joins import Lookup, distinct_keys, enrich
 from stratamart.operators.profiling import rows_per_source
 from stratamart.operators.rows import labelled
 from stratamart.plans.cleaning import clean_sales, split_product_key
