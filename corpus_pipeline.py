@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from stratamart.llm.quality_rules import judge_quality, learn_references
 from stratamart.llm.queries import mixture_plan, tokenize, toxicity_model
 from stratamart.llm.tables import read_corpus_table
 from stratamart.llm.toxicity import score_toxicity
-from stratamart.session import materialize
+from stratamart.session import build_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders given on the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the tokenized mix")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
