@@ -24,15 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.llm.arrays import list_array, offsets_of, runs
-from stratamart.llm.frames import ARROW_BATCH_BYTES, limit_arrow_batches, with_text_fields
+from stratamart.llm.frames import WHOLE_BATCH_BYTES, limit_arrow_batches, with_text_fields
 from stratamart.llm.rank_queue import RankQueue
 
 # The pre-tokens of the 50k byte-level vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A whole Arrow batch is encoded together, as the more text there is, the more pre-tokens repeat.
-ENCODING_SLICE_BYTES = ARROW_BATCH_BYTES * 5 // 4
-
 
 class Vocabulary:
     """Tokens by their rank, which is both their id and their turn to be merged."""
@@ -44,6 +41,8 @@ class Vocabulary:
         self.pattern = pattern
         self.no_token = max(ranks.values()) + 1
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(self.no_token + 1)), pa.binary())
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -61,16 +60,17 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
-        split = regex.compile(self.pattern).findall
-        numbers = defaultdict(itertools.count().__next__)
-        sequence, text_offsets = array("i"), [0]
-        for text in texts:
-            sequence.extend(map(numbers.__getitem__, split(text, concurrent=False)))
-            text_offsets.append(len(sequence))
-        distinct = _Symbols(self, [piece.encode() for piece in numbers]).merge_all()
-        pieces = distinct.take(np.frombuffer(sequence, np.intc))
+        distinct, sequence, text_offsets = _pre_tokens(texts, self.pattern)
+        pieces = _Symbols(self, distinct).merge_all().take(sequence)
         return pa.ListArray.from_arrays(pieces.offsets.take(text_offsets), pieces.values)
 
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; null for a null list, a null id or an unknown one."""
+        flat = ids.flatten().fill_null(self.no_token).to_numpy()
+        pieces = self._tokens.take(np.where(flat < 0, self.no_token, flat.clip(max=self.no_token)))
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        return pc.if_else(ids.is_valid(), pc.binary_join(list_array(lengths, pieces), b""), None)
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a file of base64 tokens and their ranks from ``folder``, by default TOKENIZER_DIR."""
@@ -90,7 +90,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
         lambda texts: [vocabulary.encode(texts.to_pylist())],
         "token_ids array<int>",
         text,
-        slice_bytes=ENCODING_SLICE_BYTES,
+        slice_bytes=WHOLE_BATCH_BYTES,
     )
 
 
@@ -99,21 +99,37 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
 
     They are null if the list or one of its ids is null, or if an id is not in the vocabulary.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = vocabulary.no_token
-    tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        return pc.if_else(lists.is_valid(), pc.binary_join(list_array(lengths, pieces), b""), None)
+        return vocabulary.decode(lists)
 
     limit_arrow_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", decoded(ids))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode_texts`` followed by ``decode_ids``, with one Python worker per task and not two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary.encode(texts.to_pylist())
+        return [ids, vocabulary.decode(ids)]
+
+    schema = "token_ids array<int>, decoded binary"
+    return with_text_fields(documents, there_and_back, schema, text, slice_bytes=WHOLE_BATCH_BYTES)
+
+
+def _pre_tokens(texts: Sequence[str], pattern: str) -> tuple[list[bytes], np.ndarray, list[int]]:
+    """The different pre-tokens, all texts as a sequence of their numbers, and where each starts."""
+    split = regex.compile(pattern).findall
+    numbers = defaultdict(itertools.count().__next__)
+    sequence, text_offsets = array("i"), [0]
+    for text in texts:
+        sequence.extend(map(numbers.__getitem__, split(text, concurrent=False)))
+        text_offsets.append(len(sequence))
+    return [piece.encode() for piece in numbers], np.frombuffer(sequence, np.intc), text_offsets
+
+
 class _Symbols:
     """Pre-tokens as one linked list, in which gaps that merge with nothing keep them apart."""
 

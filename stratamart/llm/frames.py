@@ -17,7 +17,9 @@ from stratamart.llm.arrays import spans
 BatchFunction = Callable[..., Sequence]
 
 SLICE_BYTES = 1 << 20
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
+# Slices of this size take in a whole batch, which may overshoot its limit by a row.
+WHOLE_BATCH_BYTES = ARROW_BATCH_BYTES * 5 // 4
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -31,7 +33,7 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column behind a generator, so that later filters and columns do not compute it again."""
+    """Add a column behind a generator, so that later expressions do not compute it again."""
     return df.withColumn(name, F.explode(F.array(value)))
 
 
@@ -109,3 +111,5 @@ def _slice_by_slice(
 ) -> Iterator[pa.RecordBatch]:
     for span in spans(pc.binary_length(columns[0]).to_numpy() + 1, slice_bytes):
         yield pa.record_batch(list(compute(*[column[span] for column in columns])), schema=layout)
+    # Workers outlive their tasks, and Arrow's allocator would hold on to what they have freed.
+    pa.default_memory_pool().release_unused()

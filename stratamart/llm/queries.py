@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratamart.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from stratamart.llm.bpe import load_vocabulary, round_trip
 from stratamart.llm.hamming_search import nearest_codes, sign_code
 from stratamart.llm.jaccard_join import jaccard_join
 from stratamart.llm.license_scan import scan_licenses
@@ -134,14 +134,12 @@ def mixture_plan(documents: DataFrame) -> DataFrame:
 
 def tokenize(documents: DataFrame) -> DataFrame:
     """Add ``token_ids`` in the multilingual vocabulary, their number, and two checksums."""
-    vocabulary = load_vocabulary(VOCABULARY)
     digests = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    decoded = decode_ids(encode_texts(documents, vocabulary), vocabulary)
-    return decoded.withColumns(digests).drop("decoded")
+    return round_trip(documents, load_vocabulary(VOCABULARY)).withColumns(digests).drop("decoded")
 
 
 def _held_out() -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratamart.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
-from stratamart.llm.frames import with_text_fields
+from stratamart.llm.bpe import Vocabulary
+from stratamart.llm.frames import WHOLE_BATCH_BYTES, with_text_fields
 from stratamart.llm.words import word_count
 from stratamart.operators.joins import join_on
 from stratamart.operators.rows import stack
@@ -44,7 +44,7 @@ def bpe_counter(vocabulary: Vocabulary) -> TokenCounter:
         lambda texts: [vocabulary.encode(texts.to_pylist()).value_lengths()],
         "n_tokens bigint",
         "text",
-        slice_bytes=ENCODING_SLICE_BYTES,
+        slice_bytes=WHOLE_BATCH_BYTES,
     )
 
 

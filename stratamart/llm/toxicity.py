@@ -9,6 +9,7 @@ text, so a single slur counts as much in a book as in a sentence.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -116,7 +117,7 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         owner, word, vocabulary = _different_words(texts)
         in_toxic = np.bincount(word, toxic.to_numpy()[owner], len(vocabulary)).astype(np.int64)
         in_clean = np.bincount(word, minlength=len(vocabulary)) - in_toxic
-        source, grams = _grams(vocabulary)
+        source, grams = map(np.concatenate, zip(*_grams(vocabulary)))
         columns = [grams.view(np.int64), in_toxic[source], in_clean[source]]
         grouped = pa.table(columns, ["gram", "toxic", "clean"]).group_by("gram", use_threads=False)
         sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
@@ -169,10 +170,13 @@ def _scaled_features(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray)
 def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, feature and value, where the value is log2(1 + the different words with the n-gram)."""
     owner, word, vocabulary = _different_words(texts)
-    source, hashes = _grams(vocabulary)
-    places, feature = HashIndex(grams).find(hashes)
-    per_word = np.bincount(source[places], minlength=len(vocabulary))
-    by_word = feature[np.argsort(source[places])]
+    index, hits = HashIndex(grams), []
+    for source, hashes in _grams(vocabulary):
+        places, feature = index.find(hashes)
+        hits.append((source[places], feature))
+    source, feature = map(np.concatenate, zip(*hits))
+    per_word = np.bincount(source, minlength=len(vocabulary))
+    by_word = feature[np.argsort(source)]
     in_texts = by_word[ranges(offsets_of(per_word)[word], per_word[word])]
     pairs, words = np.unique(np.repeat(owner, per_word[word]) << 32 | in_texts, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + words)
@@ -186,16 +190,14 @@ def _different_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]
     return pairs >> 32, pairs & 0xFFFFFFFF, numbered.dictionary.cast(pa.string())
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the hash of every n-gram."""
+def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word and the hash of every n-gram, one length at a time."""
     characters, lengths = code_points(pc.binary_join_element_wise(" ", words, " ", ""))
     word = owners_of(lengths)
     room = offsets_of(lengths)[word + 1] - np.arange(len(characters))
-    rolling, sources, hashes = np.zeros(len(characters), np.uint64), [], []
+    rolling = np.zeros(len(characters), np.uint64)
     for length in range(1, GRAM_LENGTHS.stop):
         rolling = scramble(rolling + np.roll(characters, 1 - length))
         if length in GRAM_LENGTHS:
             fits = room >= length
-            sources.append(word[fits])
-            hashes.append(rolling[fits])
-    return np.concatenate(sources), np.concatenate(hashes)
+            yield word[fits], rolling[fits]
