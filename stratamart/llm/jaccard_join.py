@@ -5,36 +5,32 @@ prefix. Sets of equal size and prefix form a group, and only groups are matched
 
 Each group lives at a home: the shingle of its prefix that most groups have in theirs. Near copies
 thus gather at few homes, and a set travels once per home that it could match, and not once per
-shingle or per pair. Crowded homes are cut into tiles of a bounded size. Within a tile, pairs of
-groups are filtered, their members are verified, and only a spanning forest of the links and their
-number per set come out. No list of pairs is ever shuffled.
+shingle or per pair. Those meetings are cut into tiles of a bounded size, from which only a spanning
+forest of the links and their number per set come out. No list of pairs is ever shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.numbers import quotient
-from stratamart.llm.arrays import list_array, offsets_of, owners_of, ranges
 from stratamart.llm.frames import unused_name
+from stratamart.llm.jaccard_tiles import LINKS, tile_links
 from stratamart.llm.shingle_sets import SET, shingle_sets
 from stratamart.operators.components import connected_components
 from stratamart.operators.joins import join_on, with_group_values
 from stratamart.session import materialize, shuffle_partitions
 
-# Either side of a tile holds about this many tokens, and at most about this many sets.
+# Either side of a tile holds at most about this many tokens and sets. Tiles are made up to four
+# times narrower where a meeting would otherwise leave tasks idle.
 TILE_TOKENS = 1 << 19
-TILE_SETS = 256
-
-_COLUMNS_AT_ONCE = 1 << 12
-_LINKS = "size long, fingerprint long, root_size long, root_fingerprint long, links long"
+TILE_SETS = 1 << 10
 
 
 def jaccard_join(
@@ -44,6 +40,7 @@ def jaccard_join(
     width: int = 5,
     text: str = "text",
     id_column: str = "doc_id",
+    count_links: bool = True,
     tile_sets: int = TILE_SETS,
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -52,6 +49,9 @@ def jaccard_join(
     lower-cased, or all its words as one if it has fewer. Two documents link if their sets' Jaccard
     similarity is at least ``threshold``. ``component_id`` is the smallest id that links lead to.
 
+    Counting links means verifying every pair among different near copies. Without ``count_links``
+    there is no ``n_links``, and pairs inside a crowd that is known to be connected are skipped.
+
     A null text or one without words has an empty set and links with nothing. Repeated rows link
     with each other and each comes back. A row with a null id takes part, but cannot name its
     component. No other column is read, and an empty table gives no rows.
@@ -62,19 +62,28 @@ def jaccard_join(
     owners, tokens = shingle_sets(documents, text, id_column, width)
     copies = owners.groupBy(*SET).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     copies = materialize(copies.where(F.col("size") > 0), "set-copies")
-    members = materialize(_grouped(tokens, similarity, TILE_TOKENS // tile_sets), "set-groups")
-
-    homes, visits = _homes_and_visits(members, similarity)
-    placed = members.join(copies.drop("first_id"), SET)
-    links = materialize(_verify_tiles(placed, homes, visits, similarity), "set-links")
-
-    classes = materialize(_classes(copies, links), "set-classes")
-    return join_on(owners, classes, SET, "left").select(
+    members = materialize(_grouped(tokens, similarity), "set-groups")
+    seats = materialize(_seats(members, copies, similarity), "set-seats")
+
+    def verify(seated: DataFrame, all_tiles: bool) -> DataFrame:
+        return materialize(_verify(members, seated, similarity, tile_sets, all_tiles), "set-links")
+
+    links = verify(seats, all_tiles=count_links)
+    components = _components(links)
+    if not count_links:
+        unsettled = _unsettled_seats(seats, components, tile_sets)
+        if not unsettled.isEmpty():
+            links = links.union(verify(unsettled, all_tiles=True))
+            components = _components(links)
+
+    classes = materialize(_classes(copies, components, links), "set-classes")
+    joined = join_on(owners, classes, SET, "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
@@ -82,14 +91,14 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **opti
 
     Documents go by their id: rows that share one stay or go together, and null ids stay.
     """
-    joined = jaccard_join(documents, id_column=id_column, **options)
+    joined = jaccard_join(documents, id_column=id_column, count_links=False, **options)
     name = unused_name(documents, "duplicate")
     duplicates = joined.where(F.col(id_column) != F.col("component_id")).select(id_column)
     duplicates = materialize(duplicates.toDF(name), "duplicates")
     return documents.join(duplicates, F.col(id_column) == F.col(name), "left_anti")
 
 
-def _grouped(sets: DataFrame, similarity: Fraction, min_weight: int) -> DataFrame:
+def _grouped(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The sets that can have a partner, with their ``group`` and the tokens in their ``prefix``.
 
     The shingles that no other set has come first in a prefix, and may fill all of it.
@@ -101,15 +110,15 @@ def _grouped(sets: DataFrame, similarity: Fraction, min_weight: int) -> DataFram
         sets.withColumn("prefix", prefix)
         .where(F.col("prefix") > 0)
         .withColumn("group", F.xxhash64("size", F.slice("tokens", 1, F.col("prefix"))))
-        .withColumn("weight", F.greatest(F.size("tokens"), F.lit(min_weight)))
+        .withColumn("shared", F.size("tokens"))
     )
 
 
-def _homes_and_visits(members: DataFrame, similarity: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Each group's ``home``, and the ``host`` homes that each home's sets must be compared with.
+def _seats(members: DataFrame, copies: DataFrame, similarity: Fraction) -> DataFrame:
+    """One row for each ``meeting`` that a set must attend, as a host or as a guest.
 
-    Of two homes the lighter one visits the heavier, and every home visits itself. A host's own
-    sets are cut into ``blocks`` and its visitors into ``lots``.
+    A meeting compares the sets of one home with its guests. Of two homes whose groups could match,
+    the lighter visits the heavier, and every home visits itself.
     """
     postings = materialize(_contested_postings(members, similarity), "prefix-postings")
     busiest = F.max_by("token", F.struct("rivals", -F.col("token")))
@@ -126,13 +135,15 @@ def _homes_and_visits(members: DataFrame, similarity: Fraction) -> tuple[DataFra
         join_on(guest, host, ["token"], "inner")
         .where("(guest.load, guest.home) <= (host.load, host.home)")
         .where("guest.size <= host.reach AND host.size <= guest.reach")
-        .select("guest.home", "guest.load", "host.home", "host.load")
-        .toDF("home", "load", "host", "host_load")
+        .select("guest.home", F.col("host.home").alias("meeting"))
         .distinct()
     )
-    visits = materialize(visits, "home-visits")
-    visits = with_group_values(visits, ["host"], _tiles(F.sum("load")).alias("lots"))
-    return homes, visits.select("home", "host", _tiles(F.col("host_load")).alias("blocks"), "lots")
+    sets = members.select(*SET, "group", "shared").join(copies.drop("first_id"), SET)
+    housed = join_on(sets, homes.drop("weight"), ["group", "size"], "inner")
+    roles = F.array_distinct(F.array(F.lit(False), F.col("home") == F.col("meeting")))
+    return join_on(housed, visits, ["home"], "inner").select(
+        *SET, "shared", "copies", "home", "meeting", F.explode(roles).alias("is_host")
+    )
 
 
 def _contested_postings(members: DataFrame, similarity: Fraction) -> DataFrame:
@@ -142,12 +153,10 @@ def _contested_postings(members: DataFrame, similarity: Fraction) -> DataFrame:
     they share, as only the tokens from there on can overlap.
     """
     above, below = similarity.as_integer_ratio()
-    groups = members.groupBy(
-        "group",
-        "size",
-        F.size("tokens").alias("shared"),
-        F.slice("tokens", 1, F.col("prefix")).alias("tokens"),
-    ).agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+    prefix = F.slice("tokens", 1, F.col("prefix")).alias("tokens")
+    groups = members.groupBy("group", "size", "shared", prefix).agg(
+        F.count("*").alias("members"), F.sum("shared").alias("weight")
+    )
     remaining = (F.col("shared") - F.col("place")).cast("bigint")
     reach = quotient(remaining * (above + below), above) - F.col("size")
     postings = groups.select("*", F.posexplode("tokens").alias("place", "token")).select(
@@ -157,104 +166,80 @@ def _contested_postings(members: DataFrame, similarity: Fraction) -> DataFrame:
     return join_on(postings.drop("members"), rivals.where("rivals > 1"), ["token"], "inner")
 
 
-def _tiles(weight: Column) -> Column:
-    return F.ceil(weight / TILE_TOKENS)
+def _tilings(seats: DataFrame, tile_sets: int) -> DataFrame:
+    """The number of ``blocks`` for each meeting's hosts, and of ``lots`` for its guests."""
+    enough = F.lit(math.sqrt(shuffle_partitions(seats.sparkSession)))
 
+    def parts(role: Column) -> Column:
+        by_tokens = F.sum(F.when(role, F.col("shared"))) / TILE_TOKENS
+        by_sets = F.count_if(role) / tile_sets
+        return F.ceil(F.greatest(by_tokens, by_sets, F.least(4 * by_sets, enough)))
 
-def _verify_tiles(
-    members: DataFrame, homes: DataFrame, visits: DataFrame, similarity: Fraction
-) -> DataFrame:
-    """Send each set to its block at home and to its lot at every host, and compare the two."""
-    routes = join_on(homes.select("group", "size", "home"), visits, ["home"], "inner")
-    draw = F.xxhash64("fingerprint", "host")
-
-    def tiles(count: str, tile: Callable[[Column], Column], is_host: bool) -> Column:
-        numbers = F.sequence(F.lit(0), F.col(count) - 1)
-        role = F.lit(is_host).alias("is_host")
-        return F.transform(numbers, lambda number: F.struct(tile(number).alias("tile"), role))
-
-    lots = F.col("lots")
-    as_host = tiles("lots", lambda lot: F.pmod(draw, "blocks") * lots + lot, True)
-    as_guest = tiles("blocks", lambda block: block * lots + F.pmod(draw, lots), False)
-    roles = F.when(F.col("home") == F.col("host"), F.concat(as_host, as_guest)).otherwise(as_guest)
-    dealt = join_on(members, routes, ["group", "size"], "inner").select(
-        *SET, "copies", "group", "prefix", "tokens", "home", "host", F.inline(roles)
-    )
+    is_host = F.col("is_host")
+    blocks, lots = parts(is_host).alias("blocks"), parts(~is_host).alias("lots")
+    return seats.groupBy("meeting").agg(blocks, lots).where("blocks > 0 AND lots > 0")
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, similarity)
 
-    # A host's tiles go to consecutive tasks, so that a crowded one occupies them evenly.
+def _verify(
+    members: DataFrame, seats: DataFrame, similarity: Fraction, tile_sets: int, all_tiles: bool
+) -> DataFrame:
+    """The links between each lot of guests and every block of its hosts, or else just one block."""
+    blocks, lots = F.col("blocks"), F.col("lots")
+    draw = F.xxhash64("fingerprint", "meeting", "is_host")
+    block, lot = F.pmod(draw, blocks), F.pmod(draw, lots)
+
+    def partners(own: Column, count: Column, tile: Callable[[Column], Column]) -> Column:
+        step = F.lit(1) if all_tiles else blocks
+        return F.transform(F.sequence(own % step, count - 1, step), tile)
+
+    as_host = partners(block, lots, lambda other: block * lots + other)
+    as_guest = partners(lot, blocks, lambda other: other * lots + lot)
+    # A meeting's tiles go to consecutive tasks, so that a crowded one occupies them evenly.
     tasks = shuffle_partitions(members.sparkSession)
-    task = F.pmod(F.hash("host").cast("bigint") + F.col("tile"), F.lit(tasks)).cast("int")
-    spread = dealt.withColumn("task", task).repartitionById(tasks, "task")
-    return spread.groupBy("task", "host", "tile").applyInArrow(verify, _LINKS)
+    task = F.pmod(F.hash("meeting").cast("bigint") + F.col("tile"), F.lit(tasks)).cast("int")
 
+    def verify_tile(tile: pa.Table) -> pa.Table:
+        return tile_links(tile, similarity)
 
-def _tile_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    """For each linked set of a tile, one set of its component there and the documents it links to."""
-    above, below = similarity.as_integer_ratio()
-    size, fingerprint, copies, group, prefix, home, is_host = (
-        tile[name].to_numpy() for name in (*SET, "copies", "group", "prefix", "home", "is_host")
+    return (
+        join_on(seats, _tilings(seats, tile_sets), ["meeting"], "inner")
+        .transform(join_on, members.drop("shared"), SET, "inner")
+        .withColumn("tile", F.explode(F.when(F.col("is_host"), as_host).otherwise(as_guest)))
+        .withColumn("task", task)
+        .drop("shared", "blocks", "lots")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "meeting", "tile")
+        .applyInArrow(verify_tile, LINKS)
     )
-    tokens = tile["tokens"].combine_chunks()
-    hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-
-    _, first, group = np.unique([group, size], axis=1, return_index=True, return_inverse=True)
-    in_prefix = ranges(tokens.offsets.to_numpy()[first], prefix[first])
-    prefixes = list_array(prefix[first], tokens.values.take(in_prefix))
-    sizes_fit = size[first, None] * below >= size[first] * above
-    group_pairs = sizes_fit & sizes_fit.T & (_overlaps(prefixes, prefixes) > 0)
-
-    # Two sets of the host's own home meet twice, once in either role.
-    _, order = np.unique([fingerprint, size], axis=1, return_inverse=True)
-    once = (home[hosts, None] != home[guests]) | (order[hosts, None] < order[guests])
-    pairs = group_pairs[np.ix_(group[hosts], group[guests])] & once
-    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
-    hosts, guests, pairs = hosts[rows], guests[columns], pairs[np.ix_(rows, columns)]
-    common = _overlaps(tokens.take(hosts), tokens.take(guests))
-    similar = common * below >= (size[hosts, None] + size[guests] - common) * above
-    one, other = (side[at] for side, at in zip((hosts, guests), np.nonzero(pairs & similar)))
-
-    ends, partners = np.append(one, other), np.append(other, one)
-    links = np.bincount(ends, copies[partners], len(size)).astype(np.int64)
-    linked = np.flatnonzero(links)
-    row_of = np.zeros(len(size), np.int64)
-    row_of[order] = np.arange(len(size))
-    root = row_of[_smallest_reachable(order[ends], order[partners], len(size))[order[linked]]]
-    columns = [size[linked], fingerprint[linked], size[root], fingerprint[root], links[linked]]
-    return pa.table(columns, [*SET, "root_size", "root_fingerprint", "links"])
-
-
-def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """How many tokens each left list shares with each right one, as products of 0/1 matrices."""
-    lists = pa.concat_arrays([left, right])
-    column = pc.dictionary_encode(lists.flatten()).indices.to_numpy()
-    row = owners_of(lists.value_lengths().to_numpy())
-    slab, column = np.divmod(column, _COLUMNS_AT_ONCE)
-    by_slab, cuts = np.argsort(slab, kind="stable"), offsets_of(np.bincount(slab))
-    common = np.zeros((len(left), len(right)), np.int64)
-    for start, stop in zip(cuts, cuts[1:]):
-        cells = by_slab[start:stop]
-        matrix = np.zeros((len(lists), column[cells].max() + 1), np.float32)
-        matrix[row[cells], column[cells]] = 1
-        common += (matrix[: len(left)] @ matrix[len(left) :].T).astype(np.int64)
-    return common
-
-
-def _smallest_reachable(ends: np.ndarray, partners: np.ndarray, n_nodes: int) -> np.ndarray:
-    labels = np.arange(n_nodes)
-    while (labels[ends] != labels[partners]).any():
-        np.minimum.at(labels, ends, labels[partners])
-        labels = labels[labels]
-    return labels
-
-
-def _classes(copies: DataFrame, links: DataFrame) -> DataFrame:
+
+
+def _unsettled_seats(seats: DataFrame, components: DataFrame, tile_sets: int) -> DataFrame:
+    """What is left of the meetings with several blocks, given the components found so far.
+
+    Each becomes two: its largest component hosts the guests outside it, and the other hosts all.
+    """
+    crowded = _tilings(seats, tile_sets).where(F.col("blocks") > 1)
+    seated = join_on(seats, crowded, ["meeting"], "left_semi").join(components, SET, "left")
+    seated = materialize(seated, "crowded-seats")
+    sizes = seated.where(F.isnotnull("component")).groupBy("meeting", "component").count()
+    largest = sizes.groupBy("meeting").agg(F.max(F.struct("count", "component")).alias("largest"))
+    inside = F.coalesce(F.col("component") == F.col("largest.component"), F.lit(False))
+    halves = F.when(F.col("is_host"), F.array(inside)).otherwise(F.array(F.lit(False), ~inside))
+    return (
+        join_on(seated, largest, ["meeting"], "left")
+        .withColumn("half", F.explode(F.array_distinct(halves)))
+        .withColumn("meeting", F.struct("meeting", "half"))
+        .select(*seats.columns)
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    root = F.struct(*[F.col(f"root_{name}").alias(name) for name in SET])
+    return connected_components(links.select(F.struct(*SET), root)).select("node.*", "component")
+
+
+def _classes(copies: DataFrame, components: DataFrame, links: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the documents of each set that has any link."""
-    node = F.struct(*SET)
-    root = F.struct(F.col("root_size").alias("size"), F.col("root_fingerprint").alias("fingerprint"))
-    components = connected_components(links.select(node, root)).select("node.*", "component")
     named = with_group_values(
         components.join(copies, SET), ["component"], F.min("first_id").alias("component_id")
     )

@@ -12,23 +12,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stratamart.llm.arrays import HashIndex, list_array, offsets_of, owners_of, runs, scramble
-from stratamart.llm.frames import summarize_texts, with_text_fields
+from stratamart.llm.frames import WHOLE_BATCH_BYTES, summarize_texts, with_text_fields
 from stratamart.llm.words import Words
 from stratamart.session import materialize, shuffle_partitions
 
 SET = ["size", "fingerprint"]
 
-SHINGLES_PER_TASK = 1 << 21
-# A shingle that this many texts of one slice hold may be frequent enough to crowd a task. The most
-# frequent of them are salted, and any other one makes up less than a millionth of all shingles.
+SHINGLES_PER_BUCKET = 3 << 20
+# A shingle that this many texts of one slice hold, or a set with this many copies, may be frequent
+# enough to crowd a bucket. Bounded lists of the most frequent are broadcast: such shingles are
+# salted and such sets are sent once. Any other makes up a few millionths of all shingles at most.
 CROWDING_TEXTS = 8
-MAX_SALTED_SHINGLES = 1 << 20
+MAX_LISTED = 1 << 20
 
-_SLICE_BYTES = 4 << 20
 _BLOCK = "bucket int, fingerprints binary, sizes binary, lengths binary, items binary"
 _BLOCK_TYPES = {"fingerprints": "<i8", "sizes": "<i4", "lengths": "<i4", "items": "<u8"}
 # A token's top bits grade the shingle's frequency, so that tokens sort from the rarest.
@@ -46,7 +46,8 @@ class _Sets(NamedTuple):
 
     def pack(self, buckets: np.ndarray) -> pa.Table:
         """One block for each bucket that some item goes to."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+        narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
         buckets, owners = buckets[order], owners_of(self.lengths)[order]
         starts, lengths = runs(buckets, owners)
         owners, buckets = owners[starts], buckets[starts]
@@ -61,6 +62,11 @@ class _Sets(NamedTuple):
             blocks[name] = pa.Array.from_buffers(pa.binary(), len(cut) - 1, buffers)
         return pa.table(blocks)
 
+    def only(self, wanted: np.ndarray) -> _Sets:
+        """The parts that are marked true."""
+        items = self.items[np.repeat(wanted, self.lengths)]
+        return _Sets(self.fingerprints[wanted], self.sizes[wanted], self.lengths[wanted], items)
+
     def home_buckets(self, n_buckets: int) -> np.ndarray:
         """For each item, the bucket of its set."""
         return np.repeat(self.fingerprints % n_buckets, self.lengths)
@@ -77,11 +83,17 @@ def shingle_sets(
     surveyed = materialize(_survey(texts, width).drop("text"), "shingle-sets")
     n_shingles = surveyed.agg(F.sum("size")).first()[0] or 0
     spark = documents.sparkSession
-    n_buckets = max(shuffle_partitions(spark), math.ceil(n_shingles / SHINGLES_PER_TASK))
+    tasks = shuffle_partitions(spark)
+    n_buckets = max(tasks, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
     salted = spark.sparkContext.broadcast(_most_frequent(surveyed))
-
-    def by_shingle(texts: pa.Array) -> list[pa.Array]:
-        sets = _without_repeats(_shingle(texts, width))
+    much_copied = spark.sparkContext.broadcast(_most_copied(surveyed))
+
+    def by_shingle(texts: pa.Array, id_hashes: pa.Array) -> list[pa.Array]:
+        sets, (listed, senders) = _shingle(texts, width), much_copied.value
+        copies, which = HashIndex(listed).find(_set_hashes(sets.sizes, sets.fingerprints))
+        sent = np.ones(len(texts), bool)
+        sent[copies] = id_hashes.to_numpy()[copies] == senders[which]
+        sets = sets.only(sent)
         buckets = (sets.items % np.uint64(n_buckets)).view(np.int64)
         crowding, _ = HashIndex(salted.value[0]).find(sets.items)
         buckets[crowding] = sets.home_buckets(n_buckets)[crowding]
@@ -95,10 +107,12 @@ def shingle_sets(
     def whole_sets(blocks: pa.Table) -> pa.Table:
         return _join_parts(_unpack(blocks))
 
-    def per_bucket(blocks: DataFrame):
-        return blocks.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    def per_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
 
-    blocks = summarize_texts(texts, by_shingle, _BLOCK, "text", slice_bytes=_SLICE_BYTES)
+    blocks = summarize_texts(
+        texts, by_shingle, _BLOCK, "text", F.xxhash64("id"), slice_bytes=WHOLE_BATCH_BYTES
+    )
     blocks = per_bucket(blocks).applyInArrow(by_set, _BLOCK)
     schema = "size bigint, fingerprint bigint, tokens array<bigint>"
     return surveyed.select("id", *SET), per_bucket(blocks).applyInArrow(whole_sets, schema)
@@ -119,7 +133,7 @@ def _survey(texts: DataFrame, width: int) -> DataFrame:
         return [sets.sizes, sets.fingerprints, list_array(carried, frequent)]
 
     schema = "size long, fingerprint long, frequent array<struct<shingle: long, texts: long>>"
-    return with_text_fields(texts, survey, schema, "text", slice_bytes=_SLICE_BYTES)
+    return with_text_fields(texts, survey, schema, "text", slice_bytes=WHOLE_BATCH_BYTES)
 
 
 def _most_frequent(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -128,12 +142,30 @@ def _most_frequent(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .groupBy("shingle")
         .agg(F.sum("texts").alias("texts"))
         .orderBy(F.desc("texts"), "shingle")
-        .limit(MAX_SALTED_SHINGLES)
+        .limit(MAX_LISTED)
         .toArrow()
     )
     return counted["shingle"].to_numpy().view(np.uint64), counted["texts"].to_numpy()
 
 
+def _most_copied(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sets whose copies weigh most, each with the hashed id of the one that is to send it."""
+    counted = (
+        surveyed.groupBy(*SET)
+        .agg(F.min(F.xxhash64("id")), F.count("*").alias("copies"))
+        .where(F.col("copies") >= CROWDING_TEXTS)
+        .orderBy(F.desc(F.col("copies") * F.col("size")), *SET)
+        .limit(MAX_LISTED)
+        .toArrow()
+    )
+    sizes, fingerprints, senders, _ = (column.to_numpy() for column in counted.columns)
+    return _set_hashes(sizes, fingerprints), senders
+
+
+def _set_hashes(sizes: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    return (fingerprints + sizes).view(np.uint64)
+
+
 def _shingle(texts: pa.Array, width: int) -> _Sets:
     words = Words(texts, lower=True)
     windows = words.window_hashes(width)
@@ -152,7 +184,7 @@ def _without_repeats(sets: _Sets) -> _Sets:
     order = np.lexsort((sets.sizes, sets.fingerprints))
     first = np.zeros(len(order), bool)
     first[order[runs(sets.fingerprints[order], sets.sizes[order])[0]]] = True
-    return _Sets(*[column[first] for column in sets[:3]], sets.items[first.repeat(sets.lengths)])
+    return sets.only(first)
 
 
 def _unpack(blocks: pa.Table) -> _Sets:

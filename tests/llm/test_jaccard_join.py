@@ -3,9 +3,11 @@
 from itertools import combinations
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratamart.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from stratamart.llm.jaccard_tiles import tile_links
 from stratamart.llm.queries import near_duplicate_components
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -42,13 +44,15 @@ def test_the_sample_documents(spark, medium_data):
     assert rows_of(near_duplicate_components(spark, medium_data)) == brute_force(texts)
 
 
-def test_crowds_chains_shared_passages_and_odd_texts(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_chains_shared_passages_and_odd_texts(spark, count_links):
     random = Random(3)
     crowd, passage, chain = prose(random, 90), prose(random, 60), [prose(random, 80)]
     for _ in range(60):
         chain.append(edited(random, chain[-1], 2))
     texts = [
         *chain,
+        *200 * [chain[30]],
         *[edited(random, crowd, random.randint(0, 4)) for _ in range(250)],
         *[f"{passage} {prose(random, random.randint(0, 20))}" for _ in range(80)],
         *2 * ODD_TEXTS,
@@ -57,8 +61,28 @@ def test_crowds_chains_shared_passages_and_odd_texts(spark):
         *["p q r s t u v", "p q r s t u v w", "p q r s t u"],
     ]
     random.shuffle(texts)
-    joined = jaccard_join(documents(spark, texts).repartition(5), tile_sets=16)
-    assert rows_of(joined) == brute_force(texts)
+    rows = documents(spark, texts).repartition(5)
+    joined = jaccard_join(rows, count_links=count_links, tile_sets=16)
+    assert rows_of(joined) == [row if count_links else row[:3] for row in brute_force(texts)]
+
+
+def test_a_connected_crowd_need_not_be_compared_pair_by_pair(spark, monkeypatch):
+    random, seated = Random(15), spark.sparkContext.accumulator(0)
+    words = prose(random, 300).split()
+    gaps = [random.sample(range(300), 2) for _ in range(3_000)]
+    texts = [
+        " ".join(f"own{number}" if at in own else word for at, word in enumerate(words))
+        for number, own in enumerate(gaps)
+    ]
+
+    def counting(tile, similarity):
+        seated.add(len(tile))
+        return tile_links(tile, similarity)
+
+    monkeypatch.setattr("stratamart.llm.jaccard_join.tile_links", counting)
+    joined = jaccard_join(documents(spark, texts), count_links=False, tile_sets=32)
+    assert {row.component_id for row in joined.collect()} == {0}
+    assert len(texts) < seated.value < 4 * len(texts)
 
 
 def test_other_widths_and_thresholds_on_texts_of_very_few_different_words(spark):
