@@ -40,6 +40,7 @@ class Layer:
         self.name = name
         self.folder = folder
         self.schemas = schemas
+        self._logs: dict[str, VersionLog] = {}
 
     def declare(self, *tables: str) -> None:
         """Enter the database and its tables, by default all, in the catalog. Stored rows stay.
@@ -90,7 +91,7 @@ class Layer:
 
     def log(self, table: str) -> VersionLog:
         """The versions of a table."""
-        return VersionLog(self.spark, f"{self.folder}/{table}")
+        return self._logs.setdefault(table, VersionLog(self.spark, f"{self.folder}/{table}"))
 
     def full_name(self, table: str) -> str:
         """A table's or view's name as SQL writes it."""
@@ -114,8 +115,9 @@ class Layer:
         name, schema = self.full_name(table), self.schemas[table]
         location = _quoted(self._location(table))
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            if self.read(table).schema == schema:
+            entered = [row[:2] for row in self.spark.sql(f"DESCRIBE TABLE {name}").collect()]
+            if entered == [(field.name, field.dataType.simpleString()) for field in schema]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
