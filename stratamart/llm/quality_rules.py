@@ -80,7 +80,7 @@ def learn_references(
     Class shares are medians over a language's documents. Word shares are means over those near the
     medians, in which a long text weighs no more than another. So neither a huge text nor junk that
     makes up a third of the rows takes over a reference.
-    Documents without a language share the reference "".
+    Documents without a language make a reference, named "", only if no language has one.
     """
     medians = _median_class_shares(documents, text, _language(lang))
 
@@ -114,7 +114,7 @@ def learn_references(
         counted = np.array([*(row.n for row in top), total.n - sum(row.n for row in top)])
         words = [row.word for row in top]
         references[name] = LanguageReference(medians[name], words, counted / total.n)
-    return references
+    return {name: reference for name, reference in references.items() if name} or references
 
 
 def judge_quality(
@@ -132,10 +132,11 @@ def judge_quality(
     words inside a run of five that occurs twice. Too few words or too many repeated ones make
     ``base_failed`` true. ``class_distance`` and ``word_distance`` run from 0 to 1.
 
-    A text whose language is null or has no reference is held to the reference that suits it best.
-    Without any reference the distances are null and only the counts decide. A null text is empty:
-    it has no distances and fails. Every row is judged by itself, and columns of these names are
-    replaced.
+    A text is held to the reference of its language. If there is none, or the text is too far from
+    it, the language that suits it best is taken, so a wrong label does not cost a good text its
+    place. Without any reference the distances are null and only the counts decide. A null text is
+    empty: it has no distances and fails. Every row is judged by itself, and columns of these names
+    are replaced.
     """
     plain = {name: tuple(reference) for name, reference in references.items()}
     shared = documents.sparkSession.sparkContext.broadcast(plain)
@@ -198,11 +199,10 @@ def _nearest_reference(
     classes = _class_histograms(texts)
     words = Words(texts, ALPHANUMERIC, lower=True)
     strings = words.strings()
-    unplaced = ~np.asarray(pc.is_in(langs, pa.array(filter(None, references), langs.type)))
     distances, usage = np.full((2, len(texts)), np.nan), np.full(len(texts), np.nan)
-    for name in references if unplaced.any() else langs.unique().to_pylist():
+
+    def compare(rows: np.ndarray, name: str) -> None:
         class_shares, common, word_shares = references[name]
-        rows = np.flatnonzero(unplaced | np.asarray(pc.equal(langs, name)))
         n_words, bins = words.counts[rows], len(word_shares)
         own_words = strings.take(ranges(words.offsets[rows], n_words))
         bin_of = pc.index_in(own_words, pa.array(common, strings.type)).fill_null(bins - 1)
@@ -215,6 +215,12 @@ def _nearest_reference(
         better = ~(usage[rows] <= used)
         usage[rows[better]] = used[better]
         distances[:, rows[better]] = by_class[better], by_word[better]
+
+    for name in references.keys() & set(langs.unique().to_pylist()):
+        compare(np.flatnonzero(pc.equal(langs, name)), name)
+    unplaced = np.flatnonzero(~(usage <= 1))
+    for name in references if len(unplaced) else ():
+        compare(unplaced, name)
     return distances, usage
 
 

@@ -65,8 +65,9 @@ def test_junk_is_rejected_even_if_it_is_a_third_of_its_language(spark):
     cases = [
         *[(text, "en", True) for text in english],
         *[(text, "de", True) for text in german],
-        *[(text, "en", False) for text in [shouting, keywords, figures, german[0], *15 * [signs]]],
+        *[(text, "en", False) for text in [shouting, keywords, figures, *15 * [signs]]],
         *[(german[1], None, True), (english[2], "xx", True), (signs, None, False)],
+        (german[0], "en", True),
         (prose(random, 12).upper(), "en", True),
     ]
     texts, langs, expected = zip(*cases)
