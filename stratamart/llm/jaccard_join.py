@@ -27,10 +27,11 @@ from stratamart.operators.components import connected_components
 from stratamart.operators.joins import join_on, with_group_values
 from stratamart.session import materialize, shuffle_partitions
 
-# Either side of a tile holds at most about this many tokens and sets. Tiles are made up to four
-# times narrower where a meeting would otherwise leave tasks idle.
+# Either side of a tile holds at most about this many tokens and sets. Where a meeting would leave
+# tasks idle, its tiles are made up to so many times narrower.
 TILE_TOKENS = 1 << 19
 TILE_SETS = 1 << 10
+MAX_NARROWING = 12
 
 
 def jaccard_join(
@@ -166,14 +167,15 @@ def _contested_postings(members: DataFrame, similarity: Fraction) -> DataFrame:
     return join_on(postings.drop("members"), rivals.where("rivals > 1"), ["token"], "inner")
 
 
-def _tilings(seats: DataFrame, tile_sets: int) -> DataFrame:
+def _tilings(seats: DataFrame, tile_sets: int, all_tiles: bool) -> DataFrame:
     """The number of ``blocks`` for each meeting's hosts, and of ``lots`` for its guests."""
-    enough = F.lit(math.sqrt(shuffle_partitions(seats.sparkSession)))
+    tasks = shuffle_partitions(seats.sparkSession)
+    enough = F.lit(math.sqrt(tasks) if all_tiles else tasks)
 
     def parts(role: Column) -> Column:
         by_tokens = F.sum(F.when(role, F.col("shared"))) / TILE_TOKENS
         by_sets = F.count_if(role) / tile_sets
-        return F.ceil(F.greatest(by_tokens, by_sets, F.least(4 * by_sets, enough)))
+        return F.ceil(F.greatest(by_tokens, by_sets, F.least(MAX_NARROWING * by_sets, enough)))
 
     is_host = F.col("is_host")
     blocks, lots = parts(is_host).alias("blocks"), parts(~is_host).alias("lots")
@@ -202,7 +204,7 @@ def _verify(
         return tile_links(tile, similarity)
 
     return (
-        join_on(seats, _tilings(seats, tile_sets), ["meeting"], "inner")
+        join_on(seats, _tilings(seats, tile_sets, all_tiles), ["meeting"], "inner")
         .transform(join_on, members.drop("shared"), SET, "inner")
         .withColumn("tile", F.explode(F.when(F.col("is_host"), as_host).otherwise(as_guest)))
         .withColumn("task", task)
@@ -218,7 +220,7 @@ def _unsettled_seats(seats: DataFrame, components: DataFrame, tile_sets: int) ->
 
     Each becomes two: its largest component hosts the guests outside it, and the other hosts all.
     """
-    crowded = _tilings(seats, tile_sets).where(F.col("blocks") > 1)
+    crowded = _tilings(seats, tile_sets, all_tiles=False).where(F.col("blocks") > 1)
     seated = join_on(seats, crowded, ["meeting"], "left_semi").join(components, SET, "left")
     seated = materialize(seated, "crowded-seats")
     sizes = seated.where(F.isnotnull("component")).groupBy("meeting", "component").count()
