@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from stratamart.operators.joins import join_on
 from stratamart.session import materialize
 
+# Under one hash a hub of any size is gone after two steps, whereas a new hash would only halve it.
+STEPS_PER_HASH = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column list of edges with a node of its ``component``.
@@ -20,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges.toDF("a", "b")), "edges")
     merges = []
     while not merges or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
+        leaders = materialize(_leaders(edges, seed=len(merges) // STEPS_PER_HASH), "leaders")
         for end in ("a", "b"):
             merged = join_on(edges, leaders.toDF(end, "leader"), [end], "inner")
             edges = merged.drop(end).withColumnRenamed("leader", end)

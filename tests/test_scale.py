@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart import schemas
-from stratamart.matching.identity import duplicates_by_birth_date
+from stratamart.matching.identity import duplicates_by_birth_date, identity_groups
+from stratamart.operators import components
 from stratamart.operators.dedupe import all_but_first, rows_at_maximum
 from stratamart.operators.history import close_validity, join_as_of
 from stratamart.operators.joins import Lookup, enrich, flag_known, with_group_values
@@ -18,6 +19,7 @@ from stratamart.plans.queries import build_warehouse
 from stratamart.plans.star import Star
 from stratamart.quality.queries import layer_reconciliation, lookup_by_key
 from stratamart.reports.queries import sales_by_demographics
+from stratamart.session import materialize
 from tests.support import plan_of, settings
 
 ROWS = 90_000
@@ -146,3 +148,17 @@ def test_crowded_keys_are_found_without_numbering_the_dimensions(spark, small_da
     subqueries = plan.subqueriesAll().mkString("\0").split("\0")
     searches = [subquery for subquery in subqueries if "map_from_entries" in subquery]
     assert searches and not any("_range" in search for search in searches)
+
+
+def test_a_hub_is_contracted_in_two_steps_with_no_python_and_no_single_task(spark, monkeypatch):
+    plans = []
+
+    def recording(df, purpose):
+        plans.append((purpose, plan_of(df)))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(components, "materialize", recording)
+    groups = identity_groups(spark.range(5_000).selectExpr("id AS cst_id", "'K1' AS cst_key"))
+    assert groups.select("group_id", "group_size").distinct().collect() == [(0, 5_000)]
+    assert [purpose for purpose, _ in plans].count("leaders") <= 2
+    assert not any(re.search("Coalesce|SinglePartition|Python|Arrow", plan) for _, plan in plans)
