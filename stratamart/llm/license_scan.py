@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.llm.arrays import list_array, offsets_of, runs, spans
+from stratamart.llm.arrays import list_array, offsets_of, ranges, runs, spans
 from stratamart.llm.frames import summarize_texts, with_text_fields
 from stratamart.llm.license_templates import TEMPLATES, Template
 from stratamart.llm.words import ALPHANUMERIC, Words
@@ -46,8 +46,8 @@ def scan_licenses(
     match has the ``label`` and number of its ``template``, the words from ``start`` up to ``stop``
     that it covers, counted from 0, and as ``coverage`` the share of the template's words found.
 
-    A null or empty text has no words and no matches. Every row is scanned by itself, so word
-    frequencies affect only the speed. Columns of the two names are replaced.
+    A null or empty text has no words and no matches. Repeated rows stay and get equal matches, an
+    empty table gives no rows, and columns of the two names are replaced.
     """
     if not templates:
         raise ValueError("There must be at least one template")
@@ -55,19 +55,17 @@ def scan_licenses(
     vocabulary = pa.array(vocabulary, pa.large_string())
     rarity = _inverse_document_frequencies(documents, text, vocabulary)
     numbers = {word: number for number, word in enumerate(vocabulary.to_pylist())}
-    index = [_IndexedTemplate(template, numbers, rarity, min_coverage) for template in templates]
+    index = _Index([_Wording(template, numbers, min_coverage) for template in templates], rarity)
     labels = pa.array([template.label for template in templates], pa.string())
 
     def scan(texts: pa.Array) -> list:
-        postings = _Postings(texts, vocabulary)
-        found = [template.find(postings) for template in index]
-        template = np.repeat(np.arange(len(index), dtype=np.int32), [len(f[0]) for f in found])
-        owner, start, stop, coverage = map(np.concatenate, zip(*found))
+        batch = _Batch(texts, vocabulary)
+        owner, template, start, stop, coverage = index.matches(batch)
         matches = pa.StructArray.from_arrays(
-            [labels.take(template), template, start, stop, coverage],
+            [labels.take(template), template.astype(np.int32), start, stop, coverage],
             ["label", "template", "start", "stop", "coverage"],
         ).take(np.lexsort((template, start, owner)))
-        return [postings.counts, list_array(np.bincount(owner, minlength=len(texts)), matches)]
+        return [batch.counts, list_array(np.bincount(owner, minlength=len(texts)), matches)]
 
     return with_text_fields(documents, scan, _MATCHES, text)
 
@@ -79,9 +77,8 @@ def _inverse_document_frequencies(
     size = len(vocabulary)
 
     def count(texts: pa.Array) -> list:
-        postings = _Postings(texts, vocabulary)
-        places = postings.places
-        seen = np.unique(postings.owner_of(places) * size + postings.words[places]) % size
+        owner, _, word = _Batch(texts, vocabulary).occurrences(np.ones(size, bool))
+        seen = np.unique(owner * size + word) % size
         return [np.arange(size + 1), np.append(np.bincount(seen, minlength=size), len(texts))]
 
     partial = summarize_texts(documents, count, "word bigint, documents bigint", text)
@@ -91,22 +88,19 @@ def _inverse_document_frequencies(
     return np.log(counts[-1] / counts[:-1])
 
 
-class _Postings:
-    """Where each licence word stands in a batch of texts; all other words have the number -1."""
+class _Batch:
+    """Texts as the numbers of their licence words; every other word has the number -1."""
 
     def __init__(self, texts: pa.Array, vocabulary: pa.Array):
         words = Words(texts, ALPHANUMERIC, lower=True)
         self.counts, self.offsets = words.counts, words.offsets
         self.words = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(self.words >= 0)
-        self.places = known[np.argsort(self.words[known], kind="stable")]
-        self._starts = offsets_of(np.bincount(self.words[known], minlength=len(vocabulary)))
 
-    def of(self, word: int) -> np.ndarray:
-        return self.places[self._starts[word] : self._starts[word + 1]]
-
-    def owner_of(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, places, "right") - 1
+    def occurrences(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the position in it and the word, wherever a word marked as wanted stands."""
+        places = np.flatnonzero((self.words >= 0) & wanted[self.words])
+        owner = np.searchsorted(self.offsets, places, "right") - 1
+        return owner, places - self.offsets[owner], self.words[places]
 
     def windows(self, owner: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
         """The ``width`` words from each start on, with -1 wherever that lies outside the text."""
@@ -115,64 +109,82 @@ class _Postings:
         return np.where(inside, self.words[(self.offsets[owner, None] + within) * inside], -1)
 
 
-class _IndexedTemplate:
-    """A template as word numbers, with the positions of its key phrases and its rarest words."""
+class _Wording:
+    """A template as word numbers, with the positions of its key phrases."""
 
-    def __init__(
-        self, template: Template, numbers: Mapping[str, int], rarity: np.ndarray, coverage: float
-    ):
+    def __init__(self, template: Template, numbers: Mapping[str, int], min_coverage: float):
         words = _words_of(template.text)
         self.words = np.array([numbers[word] for word in words], np.int64)
         self.phrases = [_span_of(p, words) for p in template.key_phrases or [template.text]]
         self.slack = len(words) // WORDS_PER_SHIFT if template.key_phrases else 0
-        self.needed = max(1, math.ceil(coverage * len(words)))
+        self.needed = max(1, math.ceil(min_coverage * len(words)))
+
+    def rare_positions(self, rarity: np.ndarray) -> np.ndarray:
+        """The positions of the rarest words, as many as it takes for every match to hold one.
 
-        # A match lacks no word of a key phrase and only so many others. So it holds one of the
-        # rarest words, taken up to the first mandatory one or to one more than may be missing.
+        A match lacks no word of a key phrase, and only so many of the others.
+        """
         rarest_first = np.argsort(-rarity[self.words], kind="stable")
         mandatory = np.isin(rarest_first, [position for span in self.phrases for position in span])
-        self.anchors = rarest_first[: min(mandatory.argmax(), len(words) - self.needed) + 1]
+        return rarest_first[: min(mandatory.argmax(), len(self.words) - self.needed) + 1]
 
-    def find(self, postings: _Postings) -> tuple[np.ndarray, ...]:
-        """The text, start, stop and coverage of every match."""
-        owner, start = self._proposals(postings)
+    def verify(self, batch: _Batch, owner: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """For proposed starts in order, the number of words found, or 0 where there is no match."""
         found, exact = np.zeros((2, len(start)), np.int64)
         cost = np.full(len(start), len(self.words) * (2 * self.slack + 1))
         for some in spans(cost, _LOOKUPS_AT_ONCE):
-            found[some], exact[some] = self._verify(postings, owner[some], start[some])
-        kept = np.flatnonzero(found >= self.needed)
-        kept = kept[self._best_of_each_place(owner[kept], start[kept], exact[kept])]
-        owner, start = owner[kept], start[kept]
-        stop = np.minimum(start + len(self.words), postings.counts[owner])
-        return owner, np.maximum(start, 0), stop, found[kept] / len(self.words)
-
-    def _proposals(self, postings: _Postings) -> tuple[np.ndarray, np.ndarray]:
-        """The different starts that the rare words point to, in order."""
-        hits = [postings.of(word) for word in self.words[self.anchors]]
-        places = np.concatenate(hits)
-        owner = postings.owner_of(places)
-        start = places - postings.offsets[owner] - np.repeat(self.anchors, list(map(len, hits)))
-        order = np.lexsort((start, owner))
-        distinct = order[runs(owner[order], start[order])[0]]
-        return owner[distinct], start[distinct]
-
-    def _verify(
-        self, postings: _Postings, owner: np.ndarray, start: np.ndarray
+            found[some], exact[some] = self._align(batch, owner[some], start[some])
+
+        # Starts that lie within the slack of each other are one match, at the best of them.
+        good = np.flatnonzero(found >= self.needed)
+        apart = np.diff(owner[good], prepend=-1) != 0
+        apart |= np.diff(start[good], prepend=0) > 2 * self.slack
+        best = good[np.lexsort((-exact[good], np.cumsum(apart)))[apart]]
+        return found * np.bincount(best, minlength=len(found))
+
+    def _align(
+        self, batch: _Batch, owner: np.ndarray, start: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The words found near their place, or 0 if a key phrase is not, and those right on it."""
         length = len(self.words)
-        around = postings.windows(owner, start - self.slack, length + 2 * self.slack)
+        around = batch.windows(owner, start - self.slack, length + 2 * self.slack)
         agree = np.lib.stride_tricks.sliding_window_view(around, length, axis=1) == self.words
         phrases = [agree[:, :, span].all(axis=2).any(axis=1) for span in self.phrases]
         found = agree.any(axis=1).sum(axis=1) * np.all(phrases, axis=0)
         return found, agree[:, self.slack].sum(axis=1)
 
-    def _best_of_each_place(
-        self, owner: np.ndarray, start: np.ndarray, exact: np.ndarray
-    ) -> np.ndarray:
-        """Starts that lie within the slack of each other are one match, at the best of them."""
-        apart = (np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=0) > 2 * self.slack)
-        return np.lexsort((-exact, np.cumsum(apart)))[apart]
+
+class _Index:
+    """For each rare word, its postings: the templates that hold it, and at which positions."""
+
+    def __init__(self, wordings: Sequence[_Wording], rarity: np.ndarray):
+        self.wordings = wordings
+        self.lengths = np.array([len(wording.words) for wording in wordings])
+        postings = sorted(
+            (wording.words[position], template, position)
+            for template, wording in enumerate(wordings)
+            for position in wording.rare_positions(rarity)
+        )
+        words, self.templates, self.positions = np.array(postings).T
+        self.sizes = np.bincount(words, minlength=len(rarity))
+
+    def matches(self, batch: _Batch) -> list[np.ndarray]:
+        """The text, template, start, stop and coverage of every match."""
+        owner, position, word = batch.occurrences(self.sizes > 0)
+        sizes = self.sizes[word]
+        posting = ranges(offsets_of(self.sizes)[word], sizes)
+        start = np.repeat(position, sizes) - self.positions[posting]
+        proposals = [self.templates[posting], np.repeat(owner, sizes), start]
+        template, owner, start = np.unique(proposals, axis=1)
+
+        found = np.zeros(len(template), np.int64)
+        for first, count in zip(*runs(template)):
+            own = slice(first, first + count)
+            found[own] = self.wordings[template[first]].verify(batch, owner[own], start[own])
+        length = self.lengths[template]
+        stop = np.minimum(start + length, batch.counts[owner])
+        columns = owner, template, np.maximum(start, 0), stop, found / length
+        return [column[found > 0] for column in columns]
 
 
 def _words_of(text: str) -> list[str]:
