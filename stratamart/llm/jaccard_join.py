@@ -53,9 +53,9 @@ def jaccard_join(
     Counting links means verifying every pair among different near copies. Without ``count_links``
     there is no ``n_links``, and pairs inside a crowd that is known to be connected are skipped.
 
-    A null text or one without words has an empty set and links with nothing. Repeated rows link
-    with each other and each comes back. A row with a null id takes part, but cannot name its
-    component. No other column is read, and an empty table gives no rows.
+    Texts of any length are read whole. A null text or one without words has an empty set and links
+    with nothing. Repeated rows link with each other and each comes back. A row with a null id takes
+    part, but cannot name its component. No other column is read, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -87,16 +87,24 @@ def jaccard_join(
     return joined if count_links else joined.drop("n_links")
 
 
-def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents without those that ``jaccard_join`` connects to one of a smaller id.
+def drop_near_duplicates(
+    documents: DataFrame, *, text: str = "text", id_column: str = "doc_id", **options
+) -> DataFrame:
+    """Of each group that ``jaccard_join`` connects, only the row with the smallest id, unchanged.
 
-    Documents go by their id: rows that share one stay or go together, and null ids stay.
+    A null id comes last, texts settle a tie of ids, and a repeated row stays once. Texts without
+    words are no duplicates of each other, and all stay.
     """
-    joined = jaccard_join(documents, id_column=id_column, count_links=False, **options)
-    name = unused_name(documents, "duplicate")
-    duplicates = joined.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    duplicates = materialize(duplicates.toDF(name), "duplicates")
-    return documents.join(duplicates, F.col(id_column) == F.col(name), "left_anti")
+    key = unused_name(documents, "document")
+    known_by = {"unnamed": F.isnull(id_column), "id": F.col(id_column), "text": F.xxhash64(text)}
+    keyed = documents.withColumn(key, F.struct(*[c.alias(name) for name, c in known_by.items()]))
+    joined = jaccard_join(keyed, text=text, id_column=key, count_links=False, **options)
+    stays = (F.col(key) == F.col("component_id")).alias("stays")
+    copies = joined.where(F.col("n_shingles") > 0).groupBy(key, stays).count()
+    duplicates = materialize(copies.where("NOT stays OR count > 1"), "duplicates")
+    single = keyed.join(duplicates, key, "left_anti")
+    repeated = keyed.join(duplicates.where("stays"), key, "left_semi").dropDuplicates([key])
+    return single.union(repeated).drop(key)
 
 
 def _grouped(sets: DataFrame, similarity: Fraction) -> DataFrame:

@@ -92,13 +92,13 @@ def test_other_widths_and_thresholds_on_texts_of_very_few_different_words(spark)
     assert rows_of(joined) == brute_force(texts, percent=60, width=2)
 
 
-def test_the_smallest_id_stays_and_so_do_null_and_repeated_ids(spark):
-    rows = documents(spark, ["same text", "Same text", "same text", "other", None, None])
-    rows = rows.withColumn("doc_id", F.nullif("doc_id", F.lit(2)))
-    rows = with_clashing(rows.union(rows), "size", "component_id", "_duplicate")
+def test_one_row_of_each_group_stays_despite_null_ids_and_repeated_rows(spark):
+    rows = documents(spark, ["same text", "Same text", "same text", "other", None, None, "x", "X"])
+    rows = rows.withColumn("doc_id", F.when(~F.col("doc_id").isin(0, 6, 7), F.col("doc_id")))
+    rows = with_clashing(rows.union(rows), "size", "component_id", "_document", "stays", "count")
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert rows_of(kept.select("doc_id")) == rows_of(2 * [(None,), (0,), (3,), (4,), (5,)])
+    assert rows_of(kept.select("doc_id")) == [(None,), (1,), (3,), (4,), (4,), (5,), (5,)]
 
 
 def test_an_empty_table_has_no_components(spark):
