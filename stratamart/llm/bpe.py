@@ -83,7 +83,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     """Add the ``token_ids`` of each whole text, in place of any column of that name.
 
     There are no special tokens. A null or empty text has no ids. Among pairs of equal rank the
-    leftmost merges first. Every row is encoded by itself, so repeated rows stay repeated.
+    leftmost merges first. Repeated rows stay and get equal ids, and an empty table gives no rows.
     """
     return with_text_fields(
         documents,

@@ -30,6 +30,7 @@ def document_sizes(documents: DataFrame, size: Column | None = None) -> DataFram
     """A stored table of each document's ``doc_id``, ``source`` and ``size``, by default in words.
 
     A null or negative size is 0. Rows of equal id and source are one document, of their total size.
+    Texts of any length are counted whole, no other column is read, and an empty table has no rows.
     """
     size = F.greatest((word_count("text") if size is None else size).cast("bigint"), F.lit(0))
     sizes = documents.groupBy("doc_id", "source").agg(F.sum(size).alias("size"))

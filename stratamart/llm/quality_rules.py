@@ -135,8 +135,8 @@ def judge_quality(
     A text is held to the reference of its language. If there is none, or the text is too far from
     it, the language that suits it best is taken, so a wrong label does not cost a good text its
     place. Without any reference the distances are null and only the counts decide. A null text is
-    empty: it has no distances and fails. Every row is judged by itself, and columns of these names
-    are replaced.
+    empty: it has no distances and fails. Repeated rows stay and are judged alike, an empty table
+    gives no rows, and columns of these names are replaced.
     """
     plain = {name: tuple(reference) for name, reference in references.items()}
     shared = documents.sparkSession.sparkContext.broadcast(plain)

@@ -49,7 +49,11 @@ def bpe_counter(vocabulary: Vocabulary) -> TokenCounter:
 
 
 def count_tokens(documents: DataFrame, tokenizers: Mapping[str, TokenCounter]) -> DataFrame:
-    """One row of ``n_tokens`` per document and ``tokenizer`` version; a null text has none."""
+    """One row of ``n_tokens`` per document and ``tokenizer`` version.
+
+    Texts of any length are counted whole, and a null or empty one has no tokens. Repeated rows are
+    each counted, other columns are ignored, and an empty table gives no rows.
+    """
     texts = documents.select("doc_id", "source", "lang", "text")
     return stack(
         count(texts).withColumn("tokenizer", F.lit(name)).select("doc_id", *_GROUP, "n_tokens")

@@ -73,7 +73,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on.
 
     Only the text is read. A null or empty one has no features and gets the intercept's score.
-    Equal texts get equal scores, and columns of the two names are replaced.
+    Repeated rows stay and get equal scores, an empty table gives no rows, and columns of the two
+    names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

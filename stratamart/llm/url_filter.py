@@ -46,8 +46,8 @@ def judge_urls(
     joined instead, with the same result.
 
     A null URL or one without ``://`` has an empty host and path. Where no rule fits, ``rule`` is
-    null and the verdict is ``default``. Every row is judged by itself, and columns of the four
-    names are replaced.
+    null and the verdict is ``default``. URLs of any length are judged, repeated rows stay, an empty
+    table gives no rows, and columns of the four names are replaced.
     """
     rules = materialize(_keyed_rules(rules), "url-rules")
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
