@@ -1,4 +1,10 @@
-"""From raw documents to a tokenized training mix, in five stages that are each stored."""
+"""From raw documents to a tokenized training mix, in five stages that are each stored.
+
+All stages but the last hand on rows as they got them, extra columns included, and read texts of any
+length whole. A null or empty text is not toxic and fails the quality rules; a null language or
+source is allowed. Of copies, the smallest id stays, a null id last, and a repeated row stays once.
+The mix repeats a document under its own id. An empty table stays empty through every stage.
+"""
 
 from __future__ import annotations
 
