@@ -80,13 +80,13 @@ def shingle_sets(
     Tokens stand for the shingles that another set may have too, and ascend with their frequency.
     """
     texts = documents.select(id_column, text).toDF("id", "text")
-    surveyed = materialize(_survey(texts, width).drop("text"), "shingle-sets")
-    n_shingles = surveyed.agg(F.sum("size")).first()[0] or 0
+    described = materialize(_describe(texts, width).drop("text"), "shingle-sets")
+    n_shingles = described.agg(F.sum("size")).first()[0] or 0
     spark = documents.sparkSession
     tasks = shuffle_partitions(spark)
     n_buckets = max(tasks, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
-    salted = spark.sparkContext.broadcast(_most_frequent(surveyed))
-    much_copied = spark.sparkContext.broadcast(_most_copied(surveyed))
+    salted = spark.sparkContext.broadcast(_most_frequent(described))
+    much_copied = spark.sparkContext.broadcast(_most_copied(described))
 
     def by_shingle(texts: pa.Array, id_hashes: pa.Array) -> list[pa.Array]:
         sets, (listed, senders) = _shingle(texts, width), much_copied.value
@@ -115,13 +115,13 @@ def shingle_sets(
     )
     blocks = per_bucket(blocks).applyInArrow(by_set, _BLOCK)
     schema = "size bigint, fingerprint bigint, tokens array<bigint>"
-    return surveyed.select("id", *SET), per_bucket(blocks).applyInArrow(whole_sets, schema)
+    return described.select("id", *SET), per_bucket(blocks).applyInArrow(whole_sets, schema)
 
 
-def _survey(texts: DataFrame, width: int) -> DataFrame:
+def _describe(texts: DataFrame, width: int) -> DataFrame:
     """Add each text's set. The first text of a slice also carries the slice's frequent shingles."""
 
-    def survey(texts: pa.Array) -> list:
+    def describe(texts: pa.Array) -> list:
         sets = _shingle(texts, width)
         ordered = np.sort(sets.items)
         starts, counts = runs(ordered)
@@ -133,12 +133,12 @@ def _survey(texts: DataFrame, width: int) -> DataFrame:
         return [sets.sizes, sets.fingerprints, list_array(carried, frequent)]
 
     schema = "size long, fingerprint long, frequent array<struct<shingle: long, texts: long>>"
-    return with_text_fields(texts, survey, schema, "text", slice_bytes=WHOLE_BATCH_BYTES)
+    return with_text_fields(texts, describe, schema, "text", slice_bytes=WHOLE_BATCH_BYTES)
 
 
-def _most_frequent(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _most_frequent(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counted = (
-        surveyed.select(F.inline("frequent"))
+        described.select(F.inline("frequent"))
         .groupBy("shingle")
         .agg(F.sum("texts").alias("texts"))
         .orderBy(F.desc("texts"), "shingle")
@@ -148,10 +148,10 @@ def _most_frequent(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counted["shingle"].to_numpy().view(np.uint64), counted["texts"].to_numpy()
 
 
-def _most_copied(surveyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _most_copied(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sets whose copies weigh most, each with the hashed id of the one that is to send it."""
     counted = (
-        surveyed.groupBy(*SET)
+        described.groupBy(*SET)
         .agg(F.min(F.xxhash64("id")), F.count("*").alias("copies"))
         .where(F.col("copies") >= CROWDING_TEXTS)
         .orderBy(F.desc(F.col("copies") * F.col("size")), *SET)
