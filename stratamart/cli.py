@@ -70,7 +70,7 @@ def load_silver(args: Namespace) -> None:
 
 def recreate(args: Namespace) -> None:
     """Drop the bronze and silver tables, and create them empty as they are declared now."""
-    Warehouse(build_session(), args.warehouse).recreate_tables(BRONZE, SILVER)
+    _warehouse(args).recreate_tables(BRONZE, SILVER)
 
 
 def export(args: Namespace) -> None:
@@ -89,6 +89,7 @@ def store_gold(args: Namespace) -> None:
 def profile(args: Namespace) -> None:
     """Run the standing checks on the raw tables and store their findings."""
     warehouse = _warehouse(args)
+    warehouse.bronze.declare()
     findings = f"{warehouse.root}/findings"
     _deliver(run_checks(warehouse.bronze.read, findings, _load_time(args).date()), args)
 
@@ -104,6 +105,7 @@ def merge(args: Namespace) -> None:
 def sql(args: Namespace) -> None:
     """Query the warehouse."""
     warehouse = _warehouse(args)
+    warehouse.declare()
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -168,9 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    warehouse = Warehouse(build_session(), args.warehouse)
-    warehouse.declare()
-    return warehouse
+    return Warehouse(build_session(), args.warehouse)
 
 
 def _load_time(args: Namespace) -> datetime:
