@@ -57,6 +57,16 @@ def test_a_plan_needs_no_python_and_depends_on_the_seed_but_not_on_partitions(sp
         assert by_id(plan_mixture(sizes, weights, total_share=0.4, seed=1)) != first
 
 
+def test_a_source_of_equal_documents_with_a_third_of_the_rows_is_summed_in_many_tasks(spark):
+    source = "if(id % 3 = 0, 'hot', string(id % 20)) AS source"
+    sizes = spark.range(30_000).selectExpr("id AS doc_id", source, "7L AS size")
+    weights = sizes.select("source", F.lit(1).alias("weight"))
+    tasks = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}
+    with settings(spark, tasks):
+        plan = plan_mixture(sizes, weights).select("copies", F.spark_partition_id()).collect()
+    assert max(Counter(task for _, task in plan).values()) < len(plan) / 5
+
+
 def test_odd_rows_are_emitted_unchanged_as_often_as_planned(spark):
     rows = documents(spark, [*ODD_TEXTS, "a b", "c d e"], sources=["é", None, "Z"])
     rows = rows.withColumn("doc_id", F.nullif("doc_id", F.lit(3)))
