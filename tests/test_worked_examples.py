@@ -6,6 +6,9 @@ import pytest
 
 from stratamart import schemas
 from stratamart.jobs import all_jobs
+from stratamart.matching.master import CustomerMaster
+from stratamart.plans.star import Star
+from stratamart.sources.parquet import read_table
 from tests.support import rows_of, write_tables
 
 JAN_23, JAN_24 = date(2023, 1, 1), date(2024, 1, 1)
@@ -172,3 +175,25 @@ def test_a_pair_in_three_of_five_baskets(spark, tmp_path):
     lines = [(order, item, *[None] * 7) for order, items in baskets.items() for item in items]
     pairs = JOBS["products_bought_together"](spark, write_tables(tmp_path, {schemas.SALES: lines}))
     assert rows_of(pairs) == [("A", "B", 3, 4, 3, 3 * 5 / (4 * 3))]
+
+
+def test_a_master_follows_a_shared_number_and_then_a_mistyped_name(spark, tmp_path):
+    tables = {
+        schemas.CUSTOMERS: [
+            (1, "K1", "Old", "Name", "M", None, JAN_23),
+            (2, "K1", "Ann", "Roe", None, None, None),
+            (3, "K3", "Anne", "Roe", None, "F", JAN_24),
+            (4, "K4", "Anne", "Roe", None, None, JAN_24),
+        ],
+        schemas.DEMOGRAPHICS: [("K1", ANN_BORN, None), ("K3", ANN_BORN, None)],
+        schemas.SALES: [("O", "P", customer, 0, 0, 0, 5, 1, 5) for customer in (1, 2, 3, 3)],
+    }
+    data_dir = write_tables(tmp_path / "tables", tables)
+    master = CustomerMaster(spark, str(tmp_path / "master"))
+    records = read_table(spark, data_dir, schemas.CUSTOMERS)
+    master.build(records, Star.over_folder(spark, data_dir), max_edits=2)
+    assert rows_of(master.id_map()) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    assert rows_of(master.records()) == [
+        (1, 3, "Anne", "Roe", None, "Married", "Female", ANN_BORN, 4, 20),
+        (4, 1, "Anne", "Roe", None, None, None, None, 0, 0),
+    ]
