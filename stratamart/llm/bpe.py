@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import itertools
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -30,6 +31,23 @@ from stratamart.llm.rank_queue import RankQueue
 # The pre-tokens of the 50k byte-level vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers assigned after Unicode 16. tiktoken splits at them as it does at signs.
+_NEWER_LETTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+# The single range in front lets the search pass over most characters at a glance.
+_NEWER_LETTER = re.compile(f"[{_NEWER_LETTERS[0]}-{_NEWER_LETTERS[-1]}](?<=[{_NEWER_LETTERS}])")
+_NEVER_ASSIGNED = "\uffff"
+
 
 class Vocabulary:
     """Tokens by their rank, which is both their id and their turn to be merged."""
@@ -121,15 +139,22 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
 
 def _pre_tokens(texts: Sequence[str], pattern: str) -> tuple[list[bytes], np.ndarray, list[int]]:
     """The different pre-tokens, all texts as a sequence of their numbers, and where each starts."""
-    split = regex.compile(pattern).findall
+    splitter = regex.compile(pattern)
     numbers = defaultdict(itertools.count().__next__)
     sequence, text_offsets = array("i"), [0]
     for text in texts:
-        sequence.extend(map(numbers.__getitem__, split(text, concurrent=False)))
+        sequence.extend(map(numbers.__getitem__, _split(text, splitter)))
         text_offsets.append(len(sequence))
     return [piece.encode() for piece in numbers], np.frombuffer(sequence, np.intc), text_offsets
 
 
+def _split(text: str, splitter: regex.Pattern) -> list[str]:
+    if text.isascii() or not _NEWER_LETTER.search(text):
+        return splitter.findall(text, concurrent=False)
+    matches = splitter.finditer(_NEWER_LETTER.sub(_NEVER_ASSIGNED, text), concurrent=False)
+    return [text[match.start() : match.end()] for match in matches]
+
+
 class _Symbols:
     """Pre-tokens as one linked list, in which gaps that merge with nothing keep them apart."""
 

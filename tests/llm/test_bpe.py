@@ -58,6 +58,17 @@ def test_very_long_pre_tokens_and_random_characters(vocabulary):
     assert vocabulary.encode(texts).to_pylist() == list(map(library_encoder(vocabulary), texts))
 
 
+def test_every_code_point_is_split_off_or_not_as_in_the_library():
+    # In this vocabulary "a" and "1" merge with any byte that follows in the same pre-token.
+    tokens = [first + bytes([byte]) for first in (b"", b"a", b"1") for byte in range(256)]
+    telling = Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    encode = library_encoder(telling)
+    for start in range(0, len(characters), 1 << 16):
+        text = "".join(f"a{one}\n1{one}\n" for one in characters[start : start + (1 << 16)])
+        assert np.array_equal(telling.encode([text]).values, encode(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_in_which_a_merge_can_make_a_pair_of_lower_rank(seed):
     random = Random(seed)
