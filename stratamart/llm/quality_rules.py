@@ -4,24 +4,28 @@ Each language has two reference histograms, learned from all its documents: one
 and one of its commonest words. A text is rejected if the Jensen-Shannon distance of either of its
 own histograms is too large. Small histograms are noisy, so the limits widen for short texts, and
 below a minimum length a histogram is not judged at all.
+
+References are a table, with any number of languages. Every task holds those of the major ones, and
+the others are joined to their documents.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.llm.arrays import GOLDEN, list_array, offsets_of, ranges, runs
-from stratamart.llm.frames import summarize_texts, with_text_fields
+from stratamart.llm.frames import summarize_texts, unused_name, with_text_fields
 from stratamart.llm.words import ALPHANUMERIC, Words, code_points
+from stratamart.session import materialize
 
 # Digits are as plain as small letters here: a text of figures shows by its lack of common words.
 SPACE, PLAIN, CAPITAL, PUNCTUATION, SIGN, UNPRINTABLE = CLASSES = range(6)
@@ -29,7 +33,9 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 COMMON_WORDS = 24
 MIN_LANGUAGE_DOCUMENTS = 10
-MAX_LANGUAGES = 1_024
+# A language is major if it has one in so many documents, and so no more than this many can be.
+MAJOR_ONE_IN = 1_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Shares are summed as whole numbers, so that the order of the rows does not matter.
 _SHARE_STEPS = 1_000
@@ -37,6 +43,9 @@ _TEXT_WEIGHT = 1 << 24
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _VERDICTS = "base_failed boolean, class_distance double, word_distance double, kept boolean"
 
+# One row of a table of references.
+_Reference = Mapping[str, list]
+
 
 class DistanceLimit(NamedTuple):
     """A histogram of n >= ``min_count`` items may be sqrt(``distance``² + ``noise`` / n) away."""
@@ -60,36 +69,30 @@ class QualityRules(NamedTuple):
     words: DistanceLimit = DistanceLimit(distance=0.3, noise=5, min_count=50)
 
 
-class LanguageReference(NamedTuple):
-    """The usual shares of the classes, and of the common words with all other words last."""
-
-    class_shares: np.ndarray
-    words: list[str]
-    word_shares: np.ndarray
-
-
 def learn_references(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),
     *,
     text: str = "text",
     lang: str = "lang",
-) -> dict[str, LanguageReference]:
-    """The references of the ``MAX_LANGUAGES`` largest languages that have enough documents.
+) -> DataFrame:
+    """A stored table with a row for every ``lang`` that has enough ``documents``.
 
-    Class shares are medians over a language's documents. Word shares are means over those near the
-    medians, in which a long text weighs no more than another. So neither a huge text nor junk that
-    makes up a third of the rows takes over a reference.
+    ``class_shares`` are medians over a language's documents. ``word_shares`` are those of its
+    common ``words``, with all other words last. They are means over the documents near the medians,
+    in which a long text weighs no more than another. So neither a huge text nor junk that makes up
+    a third of the rows takes over a reference.
     Documents without a language make a reference, named "", only if no language has one.
     """
-    medians = _median_class_shares(documents, text, _language(lang))
+    documents = documents.select(text, _language(lang)).toDF("text", "lang")
+    medians = materialize(_median_class_shares(documents), "class-shares")
+    documents, major = _with_references(documents, medians, F.col("lang"), "minor")
 
-    def count_words(texts: pa.Array, langs: pa.Array) -> list:
+    def count_words(texts: pa.Array, langs: pa.Array, minor: pa.Array) -> list:
         classes = _class_histograms(texts)
         usual = np.zeros(len(texts), bool)
-        for name in medians.keys() & set(langs.unique().to_pylist()):
-            own = np.flatnonzero(pc.equal(langs, name))
-            distances = jensen_shannon(classes[own], medians[name])
+        for own, reference in _by_language(langs, major.value, minor):
+            distances = jensen_shannon(classes[own], np.array(reference["class_shares"]))
             usual[own] = rules.classes.usage(distances, classes[own].sum(axis=1)) <= 1
         words = Words(texts.filter(usual), ALPHANUMERIC, lower=True)
         weights = _TEXT_WEIGHT // np.maximum(words.counts, max(1, rules.words.min_count))
@@ -99,27 +102,15 @@ def learn_references(
         return [summed[name].combine_chunks() for name in ("lang", "word", "n_sum")]
 
     schema = "lang string, word string, n bigint"
-    partial = summarize_texts(documents, count_words, schema, text, _language(lang))
-    # A language's total has a null word, and ranks first.
-    counts = partial.groupingSets([["lang", "word"], ["lang"]], "lang", "word").agg(F.sum("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    ranked = counts.toDF("lang", "word", "n").withColumn("rank", rank)
-    commonest = defaultdict(list)
-    top_ranks = ranked.where(F.col("rank") <= COMMON_WORDS + 1).collect()
-    for row in sorted(top_ranks, key=lambda row: row.rank):
-        commonest[row.lang].append(row)
-
-    references = {}
-    for name, (total, *top) in sorted(commonest.items()):
-        counted = np.array([*(row.n for row in top), total.n - sum(row.n for row in top)])
-        words = [row.word for row in top]
-        references[name] = LanguageReference(medians[name], words, counted / total.n)
-    return {name: reference for name, reference in references.items() if name} or references
+    partial = summarize_texts(documents, count_words, schema, "text", F.col("lang"), F.col("minor"))
+    references = materialize(medians.join(_common_words(partial), "lang"), "language-references")
+    named = references.where(F.col("lang") != "")
+    return references if named.isEmpty() else named
 
 
 def judge_quality(
     documents: DataFrame,
-    references: Mapping[str, LanguageReference],
+    references: DataFrame,
     rules: QualityRules = QualityRules(),
     *,
     text: str = "text",
@@ -133,23 +124,25 @@ def judge_quality(
     ``base_failed`` true. ``class_distance`` and ``word_distance`` run from 0 to 1.
 
     A text is held to the reference of its language. If there is none, or the text is too far from
-    it, the language that suits it best is taken, so a wrong label does not cost a good text its
-    place. Without any reference the distances are null and only the counts decide. A null text is
-    empty: it has no distances and fails. Repeated rows stay and are judged alike, an empty table
-    gives no rows, and columns of these names are replaced.
+    it, the major language that suits it best is taken, so a wrong label does not cost a good text
+    its place. With nothing to compare to, the distances are null and only the counts decide. A null
+    text is empty: it has no distances and fails. Repeated rows stay and are judged alike, an empty
+    table gives no rows, and columns of these names are replaced.
     """
-    plain = {name: tuple(reference) for name, reference in references.items()}
-    shared = documents.sparkSession.sparkContext.broadcast(plain)
+    language, joined = _language(lang), unused_name(documents, "reference")
+    documents, major = _with_references(documents, references, language, joined)
 
-    def judge(texts: pa.Array, langs: pa.Array) -> list:
+    def judge(texts: pa.Array, langs: pa.Array, minor: pa.Array) -> list:
         n_words, *counts, n_repeated = _base_counts(texts)
         repetitive = 100 * n_repeated > rules.max_repeat_percent * n_words
         failed = (n_words < rules.min_words) | repetitive
-        distances, usage = _nearest_reference(texts, langs, shared.value, rules)
+        own = _by_language(langs, major.value, minor)
+        distances, usage = _nearest_reference(texts, own, major.value.values(), rules)
         shown = [pa.array(column, from_pandas=True) for column in distances]
         return [n_words, *counts, n_repeated, failed, *shown, ~failed & ~(usage > 1)]
 
-    return with_text_fields(documents, judge, f"{_COUNTS}, {_VERDICTS}", text, _language(lang))
+    schema = f"{_COUNTS}, {_VERDICTS}"
+    return with_text_fields(documents, judge, schema, text, language, F.col(joined)).drop(joined)
 
 
 def jensen_shannon(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -168,6 +161,34 @@ def _language(lang: str) -> Column:
     return F.coalesce(F.make_valid_utf8(lang), F.lit(""))
 
 
+def _with_references(
+    documents: DataFrame, references: DataFrame, language: Column, out: str
+) -> tuple[DataFrame, Broadcast]:
+    """Add the reference of each minor language as ``out``, and broadcast the major ones by name."""
+    all_documents = references.agg(F.sum("documents")).first()[0] or 1
+    is_major = F.col("documents") * MAJOR_ONE_IN >= all_documents
+    major = references.where(is_major).toArrow().sort_by("lang").to_pylist()
+    shared = documents.sparkSession.sparkContext.broadcast({row["lang"]: row for row in major})
+
+    minor = references.where(~is_major).select(F.struct("*").alias(out))
+    n_bytes = minor.agg(F.sum(F.octet_length(F.to_json(out)))).first()[0]
+    if not n_bytes:
+        return documents.withColumn(out, F.lit(None).cast("string")), shared
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        minor = F.broadcast(minor)
+    return documents.join(minor, language.eqNullSafe(F.col(out)["lang"]), "left"), shared
+
+
+def _by_language(
+    langs: pa.Array, major: Mapping[str, _Reference], minor: pa.Array
+) -> Iterator[tuple[np.ndarray, _Reference]]:
+    """The rows of each language that has a reference, and that reference."""
+    for name in langs.unique().to_pylist():
+        rows = np.flatnonzero(pc.equal(langs, name))
+        if reference := major.get(name) or minor[rows[0]].as_py():
+            yield rows, reference
+
+
 def _base_counts(texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts)
     word_chars = np.diff(offsets_of(pc.utf8_length(words.strings()).to_numpy())[words.offsets])
@@ -193,7 +214,10 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def _nearest_reference(
-    texts: pa.Array, langs: pa.Array, references: Mapping[str, tuple], rules: QualityRules
+    texts: pa.Array,
+    own: Iterable[tuple[np.ndarray, _Reference]],
+    major: Iterable[_Reference],
+    rules: QualityRules,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Both distances of each text, and the larger share of its limit that one of them uses."""
     classes = _class_histograms(texts)
@@ -201,11 +225,13 @@ def _nearest_reference(
     strings = words.strings()
     distances, usage = np.full((2, len(texts)), np.nan), np.full(len(texts), np.nan)
 
-    def compare(rows: np.ndarray, name: str) -> None:
-        class_shares, common, word_shares = references[name]
+    def compare(rows: np.ndarray, reference: _Reference) -> None:
+        class_shares = np.array(reference["class_shares"])
+        word_shares = np.array(reference["word_shares"])
+        common = pa.array(reference["words"], strings.type)
         n_words, bins = words.counts[rows], len(word_shares)
         own_words = strings.take(ranges(words.offsets[rows], n_words))
-        bin_of = pc.index_in(own_words, pa.array(common, strings.type)).fill_null(bins - 1)
+        bin_of = pc.index_in(own_words, common).fill_null(bins - 1)
         by_class = jensen_shannon(classes[rows], class_shares)
         by_word = jensen_shannon(_histograms(bin_of.to_numpy(), n_words, bins), word_shares)
         used = np.maximum(
@@ -216,15 +242,34 @@ def _nearest_reference(
         usage[rows[better]] = used[better]
         distances[:, rows[better]] = by_class[better], by_word[better]
 
-    for name in references.keys() & set(langs.unique().to_pylist()):
-        compare(np.flatnonzero(pc.equal(langs, name)), name)
+    for rows, reference in own:
+        compare(rows, reference)
     unplaced = np.flatnonzero(~(usage <= 1))
-    for name in references if len(unplaced) else ():
-        compare(unplaced, name)
+    for reference in major if len(unplaced) else ():
+        compare(unplaced, reference)
     return distances, usage
 
 
-def _median_class_shares(documents: DataFrame, text: str, lang: Column) -> dict[str, np.ndarray]:
+def _common_words(partial: DataFrame) -> DataFrame:
+    """Each language's ``words`` and ``word_shares``, from partial weights of all its words."""
+    # A language's total has a null word, and ranks first.
+    counts = partial.groupingSets([["lang", "word"], ["lang"]], "lang", "word").agg(F.sum("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = F.when(F.isnotnull("word"), F.struct("rank", "word", "n"))
+    weights = F.array_append("common.n", F.col("others"))
+    return (
+        counts.toDF("lang", "word", "n")
+        .withColumn("rank", rank)
+        .where((F.col("rank") <= COMMON_WORDS + 1) & (F.col("n") > 0))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(common)), F.max("n"), F.max("n") - F.sum(common["n"]))
+        .toDF("lang", "common", "total", "others")
+        .select("lang", "common.word", F.transform(weights, lambda n: n / F.col("total")))
+        .toDF("lang", "words", "word_shares")
+    )
+
+
+def _median_class_shares(documents: DataFrame) -> DataFrame:
     """Shares are rounded to steps, so a median is read off at most one count per step."""
 
     def count_shares(texts: pa.Array, langs: pa.Array) -> list:
@@ -233,8 +278,9 @@ def _median_class_shares(documents: DataFrame, text: str, lang: Column) -> dict[
         steps = np.rint(_SHARE_STEPS * classes[rows] / classes[rows].sum(axis=1, keepdims=True))
         return [langs.take(rows), list_array(np.full(len(rows), len(CLASSES)), steps.ravel())]
 
+    schema = "lang string, steps array<double>"
     per_step = (
-        summarize_texts(documents, count_shares, "lang string, steps array<double>", text, lang)
+        summarize_texts(documents, count_shares, schema, "text", F.col("lang"))
         .select("lang", F.posexplode("steps").alias("class", "step"))
         .groupBy("lang", "class", "step")
         .count()
@@ -243,14 +289,13 @@ def _median_class_shares(documents: DataFrame, text: str, lang: Column) -> dict[
         F.percentile("step", 0.5, F.col("count")).alias("median"), F.sum("count").alias("documents")
     )
     medians = F.sort_array(F.collect_list(F.struct("class", "median")))["median"]
-    largest = (
+    shares = F.transform("medians", lambda median: median / F.greatest("total", F.lit(1)))
+    return (
         per_class.where(F.col("documents") >= MIN_LANGUAGE_DOCUMENTS)
         .groupBy("lang", "documents")
-        .agg(medians.alias("medians"))
-        .orderBy(F.desc("documents"), "lang")
-        .limit(MAX_LANGUAGES)
+        .agg(medians.alias("medians"), F.sum("median").alias("total"))
+        .select("lang", "documents", shares.alias("class_shares"))
     )
-    return {row.lang: np.array(row.medians) / max(1, sum(row.medians)) for row in largest.collect()}
 
 
 def _class_histograms(texts: pa.Array) -> np.ndarray:

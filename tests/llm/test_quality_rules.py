@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from stratamart.llm import quality_rules
 from stratamart.llm.quality_rules import jensen_shannon, judge_quality, learn_references
 from stratamart.llm.queries import quality_verdicts
 from tests.llm.corpus import (
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     with_clashing,
     words_of,
 )
+from tests.support import plan_of, settings
 
 
 def plain_counts(text):
@@ -73,12 +75,35 @@ def test_junk_is_rejected_even_if_it_is_a_third_of_its_language(spark):
     texts, langs, expected = zip(*cases)
     rows = documents(spark, texts, langs)
     references = learn_references(rows)
-    assert sorted(references) == ["de", "en"]
-    assert set(references["de"].words[:8]) == set(SMALL_WORDS["de"].split())
+    learned = by_id(references, "lang")
+    assert sorted(learned) == ["de", "en"]
+    assert set(learned["de"]["words"][:8]) == set(SMALL_WORDS["de"].split())
     verdicts = by_id(judge_quality(rows, references))
     assert tuple(verdicts[at]["kept"] for at in range(len(cases))) == expected
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_the_smallest_of_over_a_thousand_languages_has_its_own_reference(
+    spark, monkeypatch, broadcast
+):
+    random = Random(9)
+    # Made-up languages: 1,100 labels on English texts, and fewer German texts than any of them has.
+    english = [prose(random, 60) for _ in range(11)]
+    cases = [(text, f"l{number}") for number in range(1_100) for text in english]
+    cases += [(text, "en") for text in 3 * english]
+    german = [prose(random, 400, "de") for _ in range(10)]
+    cases += [(text, "de") for text in german] + [(german[0], "l0")]
+    rows = with_clashing(documents(spark, *zip(*cases)), "_reference", "words", "documents")
+    if not broadcast:
+        monkeypatch.setattr(quality_rules, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        references = learn_references(rows)
+        judged = judge_quality(rows, references)
+        assert ("BroadcastHashJoin" in plan_of(judged)) == broadcast
+        assert [row.doc_id for row in judged.where("NOT kept").collect()] == [len(cases) - 1]
+        assert (references.count(), judged.count()) == (1_102, len(cases))
+
+
 @pytest.mark.parametrize("copies", [0, 1, 2])
 def test_odd_texts_with_and_without_enough_documents_for_a_reference(spark, copies):
     repetitive = ["a b\n\n \n\na b\r\na b\n \n<a> #1", "go go go go go go 1 2 3 4 5"]
