@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -82,7 +82,8 @@ def summarize_texts(
 ) -> DataFrame:
     """The partial counts that ``summarize`` makes of each slice of texts, to be added up.
 
-    Texts arrive as they do in ``with_text_fields``.
+    Texts arrive as they do in ``with_text_fields``. Counts that can be far larger than their texts
+    may be yielded part by part.
     """
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
@@ -110,6 +111,8 @@ def _slice_by_slice(
     compute: BatchFunction, columns: Sequence[pa.Array], layout: pa.Schema, slice_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for span in spans(pc.binary_length(columns[0]).to_numpy() + 1, slice_bytes):
-        yield pa.record_batch(list(compute(*[column[span] for column in columns])), schema=layout)
+        result = compute(*[column[span] for column in columns])
+        for part in result if isinstance(result, Generator) else [result]:
+            yield pa.record_batch(list(part), schema=layout)
     # Workers outlive their tasks, and Arrow's allocator would hold on to what they have freed.
     pa.default_memory_pool().release_unused()

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratamart.llm.arrays import HashIndex, list_array, offsets_of, owners_of, ranges, scramble
+from stratamart.llm.arrays import (
+    HashIndex,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    scramble,
+)
 from stratamart.llm.frames import summarize_texts, with_text_fields
 from stratamart.llm.words import ALPHANUMERIC, Words, code_points
 from stratamart.session import materialize, scratch_folder
@@ -36,6 +44,7 @@ MIN_RATIO = 2
 MIN_EVIDENCE = 15
 
 _EXAMPLES_PER_TASK = 8_000
+_CHARACTERS_AT_ONCE = 1 << 18
 
 
 class ToxicityModel(NamedTuple):
@@ -114,15 +123,16 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams that tell the classes apart, and their smoothed log-count ratios."""
 
-    def count(texts: pa.Array, toxic: pa.Array) -> list:
+    def count(texts: pa.Array, toxic: pa.Array) -> Iterator[list]:
         owner, word, vocabulary = _different_words(texts)
         in_toxic = np.bincount(word, toxic.to_numpy()[owner], len(vocabulary)).astype(np.int64)
         in_clean = np.bincount(word, minlength=len(vocabulary)) - in_toxic
-        source, grams = map(np.concatenate, zip(*_grams(vocabulary)))
-        columns = [grams.view(np.int64), in_toxic[source], in_clean[source]]
-        grouped = pa.table(columns, ["gram", "toxic", "clean"]).group_by("gram", use_threads=False)
-        sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
-        return [sums[name].combine_chunks() for name in ("gram", "toxic_sum", "clean_sum")]
+        for source, grams in _grams(vocabulary):
+            columns = [grams.view(np.int64), in_toxic[source], in_clean[source]]
+            found = pa.table(columns, ["gram", "toxic", "clean"])
+            grouped = found.group_by("gram", use_threads=False)
+            sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
+            yield [sums[name].combine_chunks() for name in ("gram", "toxic_sum", "clean_sum")]
 
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     schema = "gram bigint, toxic bigint, clean bigint"
@@ -171,13 +181,12 @@ def _scaled_features(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray)
 def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, feature and value, where the value is log2(1 + the different words with the n-gram)."""
     owner, word, vocabulary = _different_words(texts)
-    index, hits = HashIndex(grams), []
+    index, hits = HashIndex(grams), [np.empty(0, np.int64)]
     for source, hashes in _grams(vocabulary):
         places, feature = index.find(hashes)
-        hits.append((source[places], feature))
-    source, feature = map(np.concatenate, zip(*hits))
-    per_word = np.bincount(source, minlength=len(vocabulary))
-    by_word = feature[np.argsort(source)]
+        hits.append(_distinct(source[places] << 32 | feature))
+    hits = _distinct(np.concatenate(hits))
+    per_word, by_word = np.bincount(hits >> 32, minlength=len(vocabulary)), hits & 0xFFFFFFFF
     in_texts = by_word[ranges(offsets_of(per_word)[word], per_word[word])]
     pairs, words = np.unique(np.repeat(owner, per_word[word]) << 32 | in_texts, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + words)
@@ -187,18 +196,28 @@ def _different_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]
     """Each pair of a text and a word in it once, and the words that the numbers stand for."""
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
     numbered = pc.dictionary_encode(words.strings())
-    pairs, _ = np.unique(words.owners() << 32 | numbered.indices.to_numpy(), return_counts=True)
+    pairs = _distinct(words.owners() << 32 | numbered.indices.to_numpy())
     return pairs >> 32, pairs & 0xFFFFFFFF, numbered.dictionary.cast(pa.string())
 
 
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The word and the hash of every n-gram, one length at a time."""
+    """The word and the hash of every n-gram, in parts that stay small however long a word is."""
     characters, lengths = code_points(pc.binary_join_element_wise(" ", words, " ", ""))
-    word = owners_of(lengths)
-    room = offsets_of(lengths)[word + 1] - np.arange(len(characters))
-    rolling = np.zeros(len(characters), np.uint64)
-    for length in range(1, GRAM_LENGTHS.stop):
-        rolling = scramble(rolling + np.roll(characters, 1 - length))
-        if length in GRAM_LENGTHS:
-            fits = room >= length
-            yield word[fits], rolling[fits]
+    offsets = offsets_of(lengths)
+    for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
+        stop = min(start + _CHARACTERS_AT_ONCE, len(characters))
+        word = owners_of(np.diff(offsets.clip(start, stop)))
+        room = offsets[word + 1] - np.arange(start, stop)
+        ahead = np.pad(characters[start : stop + GRAM_LENGTHS.stop], (0, GRAM_LENGTHS.stop))
+        rolling, found = np.zeros(len(word), np.uint64), []
+        for length in range(1, GRAM_LENGTHS.stop):
+            rolling = scramble(rolling + ahead[length - 1 :][: len(word)])
+            if length in GRAM_LENGTHS:
+                fits = room >= length
+                found.append((word[fits], rolling[fits]))
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[runs(ordered)[0]]

@@ -4,8 +4,10 @@ from collections import Counter
 from random import Random
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
+from stratamart.llm import toxicity
 from stratamart.llm.queries import toxicity_model, toxicity_scores
 from stratamart.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashing
@@ -49,6 +51,26 @@ def test_insults_are_found_in_new_forms_and_long_texts_and_copies_teach_nothing(
     assert all(0 <= row["score"] <= 1 for row in scores.values())
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 64])
+def test_long_words_lose_no_n_gram_by_being_taken_in_small_parts(monkeypatch, at_once):
+    words = ["a", "".join(Random(3).choices("abcä日", k=500)), "abc", "x" * 70]
+
+    def parts():
+        return [list(zip(*part)) for part in toxicity._grams(pa.array(words))]
+
+    (whole,) = parts()
+    plain = Counter(
+        (word, f" {word} "[at : at + length])
+        for word in words
+        for length in toxicity.GRAM_LENGTHS
+        for at in range(len(word) + 3 - length)
+    )
+    assert sorted(Counter(whole).values()) == sorted(plain.values())
+    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", at_once)
+    assert Counter(gram for part in parts() for gram in part) == Counter(whole)
+    assert max(map(len, parts())) <= at_once * len(toxicity.GRAM_LENGTHS)
+
+
 def test_held_out_labels_are_never_learned(spark):
     texts = [INSULTS[0] + f" {at}" if held_out(at) else f"fine {at}" for at in range(300)]
     labels = frame(spark, LABELS, [(at, int(held_out(at))) for at in range(300)])
