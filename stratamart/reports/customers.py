@@ -19,20 +19,19 @@ from stratamart.plans.star import Star
 
 def lifetime_summary(star: Star) -> DataFrame:
     """Every customer's orders, products, revenue and first and last order dates."""
-    orders = star.lines.groupBy("customer_id").agg(
-        F.count_distinct(match_key("order_number")).alias("orders")
-    )
-    purchases = star.lines.groupBy(
-        "customer_id", match_key("product_number").alias("product_number")
-    ).agg(
-        F.sum("sales_amount").alias("amount"),
+    numbers = ["order_number", "product_number"]
+    lines = star.lines.withColumns({number: match_key(number) for number in numbers})
+    grains = [["customer_id", number] for number in numbers]
+    purchases = lines.groupingSets(grains, "customer_id", *numbers).agg(
+        F.when(F.grouping("order_number") == 1, F.sum("sales_amount")).alias("amount"),
         F.min("order_date").alias("first"),
         F.max("order_date").alias("last"),
     )
     bought = (
-        star.with_products(purchases)
+        star.with_products(purchases.withColumn("is_order", F.isnotnull("order_number")))
         .groupBy("customer_id")
         .agg(
+            F.count_if("is_order").alias("orders"),
             counted_rows(F.col("has_product")).alias("products"),
             counted_total("amount").alias("sales_amount"),
             F.min("first").alias("first_order_date"),
@@ -40,7 +39,7 @@ def lifetime_summary(star: Star) -> DataFrame:
         )
     )
     customers = star.dim_customers.select("customer_key", "customer_id", "country")
-    summary = join_on(customers, orders.join(bought, "customer_id"), ["customer_id"], "left")
+    summary = join_on(customers, bought, ["customer_id"], "left")
     return fill_nulls(summary, {"orders": 0, "products": 0, "sales_amount": 0})
 
 

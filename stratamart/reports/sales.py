@@ -19,26 +19,28 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def monthly_trend(star: Star) -> DataFrame:
     """Orders, buyers and revenue per month, with a running total and the year-earlier revenue."""
-    lines = _dated_lines(star)
-    orders = lines.groupBy("order_month").agg(
-        F.count_distinct(match_key("order_number")).alias("orders")
-    )
+    lines = star.with_products(_dated_lines(star)).withColumn("order", match_key("order_number"))
+    grains = [["order_month", "order"], ["order_month", "customer_id"]]
+    amount = F.when(F.grouping("order") == 1, counted_total("sales_amount"))
+    # A month's orders are counted in its row without a customer.
     per_customer = (
-        star.with_products(lines)
+        lines.groupingSets(grains, "order_month", "order", "customer_id")
+        .agg(amount.alias("amount"))
         .groupBy("order_month", "customer_id")
-        .agg(counted_total("sales_amount").alias("amount"))
+        .agg(F.count("order").alias("orders"), F.sum("amount").alias("amount"))
     )
     months = (
         star.with_customers(per_customer)
         .groupBy("order_month")
         .agg(
+            F.sum("orders").alias("orders"),
             counted_rows(F.col("has_customer")).alias("customers"),
             counted_total("amount").alias("sales_amount"),
         )
     )
     # These windows see one row per calendar month.
     by_month = Window.orderBy(month_number("order_month"))
-    return orders.join(months, "order_month").withColumns(
+    return months.withColumns(
         {
             "running_amount": F.sum("sales_amount").over(by_month),
             "prior_year_amount": F.sum("sales_amount").over(by_month.rangeBetween(-12, -12)),
