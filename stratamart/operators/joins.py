@@ -12,20 +12,23 @@ therefore salted here.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.functions.numbers import quotient
 from stratamart.functions.text import comparable
 from stratamart.operators.copies import COPIES, copies_of
+from stratamart.session import shuffle_partitions
 
 ROWS_PER_PART = 1_000
 MAX_PARTS = 1_024
-# Keys beyond this many are joined unsalted; each has less than a hundredth of the lookup's rows.
-MAX_SALTED_KEYS = 100
+# With so many of the most crowded keys salted, any other has but a small part of one task's share.
+SALTED_KEYS_PER_TASK = 16
+MAX_SALTED_KEYS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,15 @@ def with_group_values(df: DataFrame, keys: Sequence[str], *aggregates: Column) -
     return join_on(df, df.groupBy(*keys).agg(*aggregates), keys, "left")
 
 
+def salted_key_limits(spark: SparkSession) -> tuple[int, int]:
+    """How many crowded keys are salted, and into how many maps they are hashed.
+
+    Spark reads through a map to find a key, so one long map would slow down every row.
+    """
+    keys = min(MAX_SALTED_KEYS, SALTED_KEYS_PER_TASK * shuffle_partitions(spark))
+    return keys, math.isqrt(keys)
+
+
 def _enrich_once(base: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     table = lookup.table
     counts = [F.col(COPIES).alias("_matches")] if COPIES in table.columns else []
@@ -103,16 +115,26 @@ def _salted_join(left: DataFrame, right: DataFrame, lookup: Lookup, how: str) ->
     salt, sized = lookup.salt, lookup.table if lookup.sized_by is None else lookup.sized_by
     rows = F.sum(copies_of(sized))
     wanted = F.least(quotient(rows, ROWS_PER_PART), F.lit(MAX_PARTS))
-    parts_by_key = (
+    most_keys, n_maps = salted_key_limits(left.sparkSession)
+
+    def map_number(key: Column) -> Column:
+        # As text, equal keys of different integer types have the same hash.
+        return F.pmod(F.hash(key.cast("string")), F.lit(n_maps))
+
+    def numbered_map(number: Column) -> Column:
+        return F.map_from_entries(F.filter("keys", lambda key: map_number(key["_match"]) == number))
+
+    maps = (
         sized.where(F.isnotnull(lookup.key))
         .groupBy(comparable(sized, lookup.key).alias("_match"))
         .agg(wanted.alias("parts"), rows.alias("rows"))
         .where(F.col("parts") > 1)
         .orderBy(F.desc("rows"), "_match")
-        .limit(MAX_SALTED_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_match", "parts"))))
+        .limit(most_keys)
+        .agg(F.collect_list(F.struct("_match", "parts")).alias("keys"))
+        .select(F.transform(F.sequence(F.lit(0), F.lit(n_maps - 1)), numbered_map))
     )
-    parts = F.try_element_at(parts_by_key.scalar(), "_match")
+    parts = F.try_element_at(F.get(maps.scalar(), map_number(F.col("_match"))), "_match")
     joined = join_on(
         left.withColumn("_part", F.explode_outer(F.sequence(F.lit(0), parts - 1))),
         right.withColumn("_part", F.pmod(F.xxhash64(salt), parts)),

@@ -12,7 +12,7 @@ from collections.abc import Collection, Mapping, Sequence
 from stratamart import schemas
 from stratamart.functions.text import MISSING
 from stratamart.operators.copies import COPIES_PER_SLICE
-from stratamart.operators.joins import MAX_PARTS, MAX_SALTED_KEYS, ROWS_PER_PART
+from stratamart.operators.joins import MAX_PARTS, ROWS_PER_PART, salted_key_limits
 from stratamart.operators.numbering import range_count
 from stratamart.plans import star
 from stratamart.sources.catalog import Layer
@@ -114,27 +114,33 @@ def _numbered(
 
 
 def _wide_sales(silver: Layer, gold: Layer) -> str:
+    most_keys, n_maps = salted_key_limits(gold.spark)
+
+    def map_number(key: str) -> str:
+        return f"pmod(hash(string({key})), {n_maps})"
+
     def lookup(lines: str, dimension: str, match: str, key: str, columns: str) -> str:
         """What ``joins.enrich`` computes with a salted lookup, with ``match`` as the key."""
         crowded = f"""(
-            SELECT map_from_entries(collect_list(struct(value, parts))) FROM (
-                SELECT {match} AS value,
-                    least(sum(copies) DIV {ROWS_PER_PART}, {MAX_PARTS}) AS parts
-                FROM {gold.full_name(f"counted_{dimension}")}
-                GROUP BY value HAVING parts > 1 AND value IS NOT NULL
-                ORDER BY sum(copies) DESC, value LIMIT {MAX_SALTED_KEYS}
-            )
+            SELECT {match} AS value, least(sum(copies) DIV {ROWS_PER_PART}, {MAX_PARTS}) AS parts
+            FROM {gold.full_name(f"counted_{dimension}")}
+            GROUP BY value HAVING parts > 1 AND value IS NOT NULL
+            ORDER BY sum(copies) DESC, value LIMIT {most_keys}
+        )"""
+        maps = f"""(
+            SELECT transform(sequence(0, {n_maps - 1}), number -> map_from_entries(
+                filter(entries, entry -> {map_number("entry.value")} = number)
+            ))
+            FROM (SELECT collect_list(struct(value, parts)) AS entries FROM {crowded})
         )"""
+        parts = f"try_element_at(get({maps}, {map_number(match)}), {match})"
         return f"""(
             WITH sent AS (
                 SELECT * EXCEPT (parts), explode_outer(sequence(0, parts - 1)) AS part
-                FROM (
-                    SELECT *, {match} AS value, try_element_at({crowded}, {match}) AS parts
-                    FROM {lines}
-                )
+                FROM (SELECT *, {match} AS value, {parts} AS parts FROM {lines})
             ), held AS (
                 SELECT {match} AS value, {key}, struct({columns}) AS {dimension},
-                    pmod(xxhash64({key}), try_element_at({crowded}, {match})) AS part
+                    pmod(xxhash64({key}), {parts}) AS part
                 FROM {gold.full_name(f"dim_{dimension}")} WHERE {match} IS NOT NULL
             )
             SELECT sent.* EXCEPT (value, part), held.* EXCEPT (value, part)

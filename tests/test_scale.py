@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratamart import schemas
 from stratamart.matching.identity import duplicates_by_birth_date, identity_groups
-from stratamart.operators import components
+from stratamart.operators import components, joins
 from stratamart.operators.dedupe import all_but_first, rows_at_maximum
 from stratamart.operators.history import close_validity, join_as_of
 from stratamart.operators.joins import Lookup, enrich, flag_known, with_group_values
@@ -18,7 +18,7 @@ from stratamart.plans.cleaning import read_cleaned
 from stratamart.plans.queries import build_warehouse
 from stratamart.plans.star import Star
 from stratamart.quality.queries import layer_reconciliation, lookup_by_key
-from stratamart.reports.queries import sales_by_demographics
+from stratamart.reports.queries import customer_report, monthly_sales_trend, sales_by_demographics
 from stratamart.session import materialize
 from tests.support import plan_of, settings
 
@@ -131,8 +131,19 @@ def test_the_pairs_of_thousands_of_namesakes_are_made_in_many_tasks(spark):
     assert max(per_task) < sum(per_task) / 5
 
 
-def test_reconciling_the_layers_scans_sales_once(spark, small_data):
-    plan = plan_of(layer_reconciliation(spark, small_data))
+def test_hundreds_of_crowded_keys_are_all_divided_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
+    table = spark.range(25_000).selectExpr("id AS number", "int(id % 250) AS key")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": False}):
+        joined = enrich(spark.range(250), Lookup(table, "id", "key", ["number"], salt="number"))
+        result = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(result.number) == list(range(25_000))
+    assert result.groupby("id").task.nunique().min() > 1
+
+
+@pytest.mark.parametrize("job", [layer_reconciliation, monthly_sales_trend, customer_report])
+def test_sales_are_scanned_once(spark, small_data, job):
+    plan = plan_of(job(spark, small_data))
     assert len(re.findall(r"FileScan parquet \[sls_", plan)) == 1
 
 
