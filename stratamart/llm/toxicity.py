@@ -44,7 +44,7 @@ MIN_RATIO = 2
 MIN_EVIDENCE = 15
 
 _EXAMPLES_PER_TASK = 8_000
-_CHARACTERS_AT_ONCE = 1 << 18
+_CHARACTERS_AT_ONCE = 1 << 19
 
 
 class ToxicityModel(NamedTuple):
