@@ -127,7 +127,8 @@ def _seats(members: DataFrame, copies: DataFrame, similarity: Fraction) -> DataF
     """One row for each ``meeting`` that a set must attend, as a host or as a guest.
 
     A meeting compares the sets of one home with its guests. Of two homes whose groups could match,
-    the lighter visits the heavier, and every home visits itself.
+    the lighter visits the heavier, and a home visits itself if its own sets could. A home that has
+    any visitor hosts with all of its sets, whether or not they could match each other.
     """
     postings = materialize(_contested_postings(members, similarity), "prefix-postings")
     busiest = F.max_by("token", F.struct("rivals", -F.col("token")))
@@ -140,18 +141,21 @@ def _seats(members: DataFrame, copies: DataFrame, similarity: Fraction) -> DataF
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
     guest, host = (at_home.select("token", F.struct("*").alias(name)) for name in ("guest", "host"))
-    visits = (
+    sides = [
+        F.struct(F.col(f"{side}.home").alias("home"), F.lit(side == "host").alias("is_host"))
+        for side in ("guest", "host")
+    ]
+    roles = (
         join_on(guest, host, ["token"], "inner")
         .where("(guest.load, guest.home) <= (host.load, host.home)")
         .where("guest.size <= host.reach AND host.size <= guest.reach")
-        .select("guest.home", F.col("host.home").alias("meeting"))
+        .select(F.col("host.home").alias("meeting"), F.inline(F.array(*sides)))
         .distinct()
     )
     sets = members.select(*SET, "group", "shared").join(copies.drop("first_id"), SET)
     housed = join_on(sets, homes.drop("weight"), ["group", "size"], "inner")
-    roles = F.array_distinct(F.array(F.lit(False), F.col("home") == F.col("meeting")))
-    return join_on(housed, visits, ["home"], "inner").select(
-        *SET, "shared", "copies", "home", "meeting", F.explode(roles).alias("is_host")
+    return join_on(housed, roles, ["home"], "inner").select(
+        *SET, "shared", "copies", "home", "meeting", "is_host"
     )
 
 
@@ -200,7 +204,9 @@ def _verify(
 
     def partners(own: Column, count: Column, tile: Callable[[Column], Column]) -> Column:
         step = F.lit(1) if all_tiles else blocks
-        return F.transform(F.sequence(own % step, count - 1, step), tile)
+        # With more blocks than lots, a block may get no lot; its meeting is then still unsettled.
+        first = own % step
+        return F.when(first < count, F.transform(F.sequence(first, count - 1, step), tile))
 
     as_host = partners(block, lots, lambda other: block * lots + other)
     as_guest = partners(lot, blocks, lambda other: other * lots + lot)

@@ -49,6 +49,13 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def text_and_extensions(*own_words: int) -> list[str]:
+    """A text of 100 shingles, then versions with ten more words in common and some of their own."""
+    common = [f"w{at}" for at in range(114)]
+    tails = [[f"own{number}x{at}" for at in range(n)] for number, n in enumerate(own_words)]
+    return [" ".join(common[:104]), *[" ".join(common + tail) for tail in tails]]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     edited,
     prose,
     stored,
+    text_and_extensions,
     with_clashing,
     words_of,
 )
@@ -66,6 +67,16 @@ def test_crowds_chains_shared_passages_and_odd_texts(spark, count_links):
     assert rows_of(joined) == [row if count_links else row[:3] for row in brute_force(texts)]
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+@pytest.mark.parametrize("own_words", [[20, 30], 4 * [*range(20, 31)]], ids=["two", "many"])
+def test_a_text_links_to_extensions_that_cannot_match_each_other(spark, own_words, count_links):
+    texts = text_and_extensions(*own_words)
+    expected = brute_force(texts)
+    assert expected[1] == (1, 130, 0, 1)
+    joined = jaccard_join(documents(spark, texts), count_links=count_links, tile_sets=32)
+    assert rows_of(joined) == [row if count_links else row[:3] for row in expected]
+
+
 def test_a_connected_crowd_need_not_be_compared_pair_by_pair(spark, monkeypatch):
     random, seated = Random(15), spark.sparkContext.accumulator(0)
     words = prose(random, 300).split()
