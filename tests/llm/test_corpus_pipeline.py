@@ -7,9 +7,17 @@ from random import Random
 import corpus_pipeline
 from stratamart.llm.tables import CORPUS_TABLES
 from stratamart.session import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    text_and_extensions,
+    with_clashing,
+    words_of,
+)
 from tests.llm.test_mixing import plain_targets
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 def test_planted_documents_go_at_their_stage(spark, tmp_path):
@@ -48,6 +56,13 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
         assert row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_a_close_extension_of_a_text_goes_and_a_distant_one_stays(spark, tmp_path):
+    text, close, distant = text_and_extensions(20, 30)
+    stage = dict(corpus_pipeline.STAGES)["near_duplicates"]
+    kept = stage(spark, documents(spark, [text, close, distant]), str(tmp_path))
+    assert rows_of(kept.select("doc_id", "text")) == [(0, text), (2, distant)]
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     for table in ("documents", "labels"):
         frame(spark, CORPUS_TABLES[table], []).write.parquet(str(tmp_path / f"{table}.parquet"))
