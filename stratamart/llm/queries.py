@@ -36,17 +36,19 @@ URL_RULES = (
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of eight shards of equal bytes: each document's place, size and checksum.
 
-    Shards are ranges, so nothing is promised about one more of them and ``grown_shard`` is null.
+    Size and checksum are those of the text as it arrived in its shard. Shards are ranges, so
+    nothing is promised about one more of them and ``grown_shard`` is null.
     """
-    documents = read_corpus_table(spark, folder, "documents").select(
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return assign_shards(documents, SHARDS).select(
         "doc_id",
         stored_size("text").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("key"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = assign_shards(documents, SHARDS, key=F.col("key"), size=F.col("size"))
-    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

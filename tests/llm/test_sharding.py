@@ -34,6 +34,12 @@ def test_the_manifest_describes_every_document_and_keeps_copies_together(spark,
     assert all(len(shards) == 1 for shards in shards_of.values())
 
 
+def test_the_manifest_measures_the_texts_after_they_have_moved(spark, small_data):
+    after, before = plan_of(document_shards(spark, small_data)).split("Exchange")
+    assert "crc32(" in after and "octet_length(text" in after
+    assert "crc32(" not in before
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_and_order_is_kept(spark):
     random = Random(1)
     keys = [7 if at % 3 == 0 else int(random.paretovariate(0.3)) % 2**63 for at in range(30_000)]
