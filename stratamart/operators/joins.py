@@ -3,8 +3,9 @@
 Adaptive execution splits a hot partition of the left side, but only if both sides reach the join
 straight from a shuffle. A side that was just grouped by the join key needs no shuffle, and so
 silently turns the splitting off. Null-safe equality partitions by a derived form of the key and
-therefore always gets its shuffle; every join here uses it. No side is broadcast by hint: Spark
-does so when it has measured the side to be small.
+therefore always gets its shuffle; every join here uses it. No whole side is broadcast by hint:
+Spark does so when it has measured the side to be small. Only ``frequent_rows`` are, whose size is
+bounded.
 
 Spark cannot split the right side of a left join. A lookup that may repeat one key very often is
 therefore salted here.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart.functions.numbers import quotient
-from stratamart.functions.text import comparable
+from stratamart.functions.text import comparable, is_text
 from stratamart.operators.copies import COPIES, copies_of
 from stratamart.session import shuffle_partitions
 
@@ -30,6 +31,12 @@ MAX_PARTS = 1_024
 SALTED_KEYS_PER_TASK = 16
 MAX_SALTED_KEYS = 1 << 16
 
+# The most that the frequent rows of a lookup can take, and what a row takes besides its text.
+FREQUENT_BYTES = 256 << 20
+ROW_BYTES = 64
+# A broadcast row multiplies base rows within their task, so keys with more rows are shuffled.
+MAX_FREQUENT_MATCHES = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -38,6 +45,9 @@ class Lookup:
     ``salt`` names one of the columns that differs in every row. With it, the rows of a key that
     the table repeats thousands of times are divided among tasks. Such keys are looked for in
     ``sized_by``, if given: rows, or counted rows, with the same keys that are cheaper to read.
+
+    ``frequent`` holds all rows of some of the table's keys, as ``frequent_rows`` chooses them. They
+    are broadcast, and only base rows with other keys are shuffled. The base is then read twice.
     """
 
     table: DataFrame
@@ -46,6 +56,7 @@ class Lookup:
     columns: Sequence[str]
     salt: str | None = None
     sized_by: DataFrame | None = None
+    frequent: DataFrame | None = None
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -66,6 +77,27 @@ def enrich(base: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return base
 
 
+def frequent_rows(base: DataFrame, lookup: Lookup) -> DataFrame:
+    """The lookup's rows for the keys that ``base`` names most often; store them before use.
+
+    A key is chosen if its share of the base rows is at least the share of ``FREQUENT_BYTES`` that
+    its rows take. Shares add up to one, so the result stays within that size for any tables.
+    """
+    table = lookup.table.select(lookup.key, *lookup.columns).where(F.isnotnull(lookup.key))
+    texts = [column for column in table.columns if is_text(table, column)]
+    size = F.sum(F.octet_length(F.concat_ws("", *texts)) + ROW_BYTES)
+    rows = table.withColumn("_match", comparable(table, lookup.key))
+    sizes = rows.groupBy("_match").agg(size.alias("_bytes"), F.count("*").alias("_rows"))
+    uses = base.groupBy(comparable(base, lookup.base_key).alias("_match")).count()
+    share = F.try_divide("count", uses.agg(F.sum("count")).scalar())
+    chosen = (
+        join_on(uses, sizes, ["_match"], "inner")
+        .where(F.col("_rows") <= MAX_FREQUENT_MATCHES)
+        .where(F.col("_bytes") <= share * FREQUENT_BYTES)
+    )
+    return join_on(rows, chosen, ["_match"], "left_semi").drop("_match")
+
+
 def distinct_keys(df: DataFrame, key: str, out: str) -> DataFrame:
     """The different non-null values of a key, in the form in which keys are compared."""
     return df.where(F.isnotnull(key)).select(comparable(df, key).alias(out)).distinct()
@@ -95,14 +127,27 @@ def salted_key_limits(spark: SparkSession) -> tuple[int, int]:
 def _enrich_once(base: DataFrame, lookup: Lookup, how: str) -> DataFrame:
     table = lookup.table
     counts = [F.col(COPIES).alias("_matches")] if COPIES in table.columns else []
-    right = table.where(F.isnotnull(lookup.key)).select(
-        comparable(table, lookup.key).alias("_match"), *lookup.columns, *counts
-    )
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull(lookup.key)).select(
+            comparable(rows, lookup.key).alias("_match"), *lookup.columns, *counts
+        )
+
+    def shuffled(rows: DataFrame) -> DataFrame:
+        if lookup.salt:
+            return _salted_join(rows, keyed(table), lookup, how)
+        return join_on(rows, keyed(table), ["_match"], how)
+
     left = base.withColumn("_match", comparable(base, lookup.base_key))
-    if lookup.salt:
-        joined = _salted_join(left, right, lookup, how)
+    if lookup.frequent is None:
+        joined = shuffled(left)
     else:
-        joined = join_on(left, right, ["_match"], how)
+        frequent = keyed(lookup.frequent)
+        # Spark would push an anti join below the base's own joins, and shuffle for those twice.
+        marks = frequent.select("_match").distinct().withColumn("_frequent", F.lit(True))
+        rare = join_on(left, F.broadcast(marks), ["_match"], "left").where(F.isnull("_frequent"))
+        common = join_on(left, F.broadcast(frequent), ["_match"], "inner")
+        joined = common.unionByName(shuffled(rare.drop("_frequent")))
     if counts:
         joined = joined.withColumn(COPIES, copies_of(base) * F.coalesce("_matches", F.lit(1)))
     return joined.drop("_match", "_matches")

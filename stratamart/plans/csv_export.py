@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart import schemas
-from stratamart.plans.star import CUSTOMER_NAMES, FACT_SCHEMA, PRODUCT_NAMES, Star, build_fact
+from stratamart.plans.star import CUSTOMER_NAMES, FACT_SCHEMA, PRODUCT_NAMES, Star
 from stratamart.plans.stored_star import StarTables
 from stratamart.session import materialize, side_by_side
 from stratamart.sources.versions import VersionLog
@@ -65,7 +65,7 @@ class CsvExport:
             partial(materialize, star.dim_customers, "customers"),
             partial(materialize, star.dim_products, "products"),
         )
-        fact = build_fact(star.silver(schemas.SALES), products, customers)
+        fact = star.fact_over(products, customers)
         tables = StarTables(customers, products, fact)._asdict()
         with self.log.publishing() as folder:
             side_by_side(self.spark, *[partial(self._write, folder, *t) for t in tables.items()])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from operator import add
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratamart import schemas
-from stratamart.operators.joins import Lookup, enrich
+from stratamart.operators.joins import Lookup, enrich, frequent_rows
 from stratamart.operators.profiling import null_counts
 from stratamart.operators.rows import labelled, stack
 from stratamart.plans.csv_export import CsvExport
@@ -18,7 +19,7 @@ from stratamart.plans.star import Star
 from stratamart.plans.stored_star import StarTables, StoredStar, describe_months
 from stratamart.plans.warehouse import ALL_TABLES, Warehouse
 from stratamart.schemas import FULL_LOAD_TIME
-from stratamart.session import scratch_folder
+from stratamart.session import materialize, scratch_folder
 from stratamart.sources.archive import unpack_archive
 from stratamart.sources.catalog import publish_view
 from stratamart.sources.csv_extracts import unloadable_lines
@@ -140,10 +141,12 @@ def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.over_folder(spark, data_dir)
     exported = CsvExport(spark, scratch_folder(spark, "csv")).write(star)
     person, product = ["first_name", "last_name", "birthdate"], ["product_name", "category"]
+    products = Lookup(exported.dim_products, "product_key", "product_key", product)
+    popular = materialize(frequent_rows(exported.fact_sales, products), "best-sellers")
     return enrich(
         exported.fact_sales,
         Lookup(exported.dim_customers, "customer_key", "customer_key", person),
-        Lookup(exported.dim_products, "product_key", "product_key", product),
+        replace(products, frequent=popular),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -14,10 +15,11 @@ from stratamart.functions.text import comparable, match_key
 from stratamart.operators.cleansing import prefer_source
 from stratamart.operators.copies import COPIES, collapse
 from stratamart.operators.history import current_rows
-from stratamart.operators.joins import Lookup, enrich
+from stratamart.operators.joins import Lookup, enrich, frequent_rows
 from stratamart.operators.numbering import surrogate_key
 from stratamart.operators.rows import first_rows, project_rename
 from stratamart.plans.cleaning import cleaning_reader
+from stratamart.session import materialize
 from stratamart.sources.parquet import TableReader, folder_reader
 
 # Silver columns and the business names under which gold shows them, in gold's column order.
@@ -90,31 +92,46 @@ def with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     return enrich(products, Lookup(categories, "cat_id", "id", ["cat", "subcat", "maintenance"]))
 
 
+def best_sellers(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The numbers and keys of the products with the most lines, few enough to broadcast."""
+    keys = Lookup(dim_products, "sls_prd_key", "product_number", ["product_key"])
+    return frequent_rows(sales, keys)
+
+
 def resolve_keys(
     sales: DataFrame,
     dim_products: DataFrame,
     dim_customers: DataFrame,
     unnumbered: Star | None = None,
+    popular: DataFrame | None = None,
 ) -> DataFrame:
     """Cleaned sales lines under their business names, with the dimensions' surrogate keys.
 
     A line without a match stays with a null key; one with several matches is repeated. If the
     dimensions are not stored, their star spares the search for crowded keys from numbering them.
+    Lines of the ``popular`` products, which are stored ``best_sellers``, are shuffled only once.
     """
 
     def lookup(dimension: DataFrame, natural: str, key: str, rows: DataFrame | None) -> Lookup:
         return Lookup(dimension, natural, natural, [key], salt=key, sized_by=rows)
 
+    products = unnumbered and unnumbered.products
     return enrich(
         project_rename(sales, SALES_NAMES),
-        lookup(dim_products, "product_number", "product_key", unnumbered and unnumbered.products),
+        replace(lookup(dim_products, "product_number", "product_key", products), frequent=popular),
         lookup(dim_customers, "customer_id", "customer_key", unnumbered and unnumbered.customers),
     )
 
 
-def build_fact(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def build_fact(
+    sales: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    popular: DataFrame | None = None,
+) -> DataFrame:
     """The fact rows of cleaned sales lines: surrogate keys in place of the natural ones."""
-    return resolve_keys(sales, dim_products, dim_customers).select(*FACT_SCHEMA.names)
+    keyed = resolve_keys(sales, dim_products, dim_customers, popular=popular)
+    return keyed.select(*FACT_SCHEMA.names)
 
 
 class Star:
@@ -168,6 +185,12 @@ class Star:
         """The sales fact at order-line grain."""
         return self._fact_of(self.silver(schemas.SALES))
 
+    def fact_over(self, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+        """The fact with the keys of stored dimensions. Runs a job, which finds the best sellers."""
+        sales = self.silver(schemas.SALES)
+        popular = materialize(best_sellers(sales, dim_products), "best-sellers")
+        return build_fact(sales, dim_products, dim_customers, popular)
+
     def preview_fact(self, count: int) -> DataFrame:
         """Any ``count`` rows of the fact, for which as many sales lines are enough."""
         lines = first_rows(self.silver(schemas.SALES), count)
