@@ -26,6 +26,24 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Before anything is measured, Spark goes by the size of compressed files. A hash table of their
+# rows is dozens of times as large, so only a tiny table is broadcast on that estimate.
+ESTIMATED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_SETTINGS = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    ESTIMATED_BROADCAST_SETTING: "256k",
+}
+
+# These are compressed sizes too. At Spark's defaults, a task sorts or groups ten million rows.
+TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SOURCE_BYTES_PER_PARTITION = 4 << 20
+MAX_INITIAL_PARTITIONS = 20_000
+_WIDENED = "spark.stratamart.widenedPartitions"
+
 # Without this, a session goes on reading the version of a table that it saw first, whatever other
 # sessions load, until it runs REFRESH TABLE. It can be set only when the application starts.
 CATALOG_SETTINGS = {"spark.sql.filesourceTableRelationCacheSize": "0"}
@@ -43,16 +61,31 @@ def build_session(
 
 
 def apply_join_settings(spark: SparkSession) -> SparkSession:
-    """Turn on hot-key splitting, leaving alone every setting that the session already has."""
-    for name, value in JOIN_SETTINGS.items():
+    """Split hot keys and keep tasks small, leaving alone every setting that the session has."""
+    defaults = JOIN_SETTINGS | TASK_SETTINGS
+    if spark.conf.get(ESTIMATED_BROADCAST_SETTING, None) is None:
+        defaults |= BROADCAST_SETTINGS
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def widen_shuffles(spark: SparkSession, source_bytes: int) -> None:
+    """Start shuffles with enough partitions for a source of that size; Spark merges small ones.
+
+    The number only ever rises, and one that the user has set is kept.
+    """
+    wanted = min(MAX_INITIAL_PARTITIONS, source_bytes // SOURCE_BYTES_PER_PARTITION)
+    initial = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
+    if wanted > shuffle_partitions(spark) and initial in (None, spark.conf.get(_WIDENED, None)):
+        spark.conf.set(_WIDENED, wanted)
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, wanted)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.schemas import SOURCES
-from stratamart.session import apply_join_settings
-from stratamart.sources.files import escape_pattern
+from stratamart.session import apply_join_settings, widen_shuffles
+from stratamart.sources.files import escape_pattern, exists, size_in_bytes
 
 # Gives the rows of a table by its name. Jobs take one, and so run on any layer or folder.
 TableReader = Callable[[str], DataFrame]
@@ -26,7 +26,10 @@ def table_path(folder: str, table: str) -> str:
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A source table with its declared schema."""
     reader = apply_join_settings(spark).read.schema(SOURCES[table])
-    return reader.parquet(table_path(folder, table))
+    path = table_path(folder, table)
+    if exists(spark, path):
+        widen_shuffles(spark, size_in_bytes(spark, path))
+    return reader.parquet(path)
 
 
 def folder_reader(spark: SparkSession, folder: str) -> TableReader:
