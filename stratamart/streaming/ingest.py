@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stratamart.plans.cleaning import clean_sales
-from stratamart.plans.star import FACT_SCHEMA, Star, build_fact
+from stratamart.plans.star import FACT_SCHEMA, Star, best_sellers, build_fact
+from stratamart.schemas import SALES
 from stratamart.session import side_by_side
 from stratamart.sources import files
 from stratamart.sources.catalog import LandingLayer
@@ -42,7 +43,8 @@ class FactStream(StreamJob):
     """Cleans raw sales lines and appends them to a fact table with their dimension keys.
 
     The dimensions are stored beside the fact when the job is first set up. Restarts use those, so
-    a key means the same in every batch even if the star has been reloaded since.
+    a key means the same in every batch even if the star has been reloaded since. The star's best
+    sellers are stored with them: their lines are spared a shuffle, and get the same keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, star: Star):
@@ -53,11 +55,13 @@ class FactStream(StreamJob):
             partial(store_once, star.dim_customers, f"{path}/dim_customers"),
             partial(store_once, star.dim_products, f"{path}/dim_products"),
         )
+        popular = best_sellers(star.silver(SALES), self.dim_products)
+        self._popular = store_once(popular, f"{path}/best_sellers")
         self._fact_folder = files.make_folder(spark, f"{path}/fact_sales")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(FACT_SCHEMA).parquet(self._fact_folder)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        fact = build_fact(clean_sales(stream), self.dim_products, self.dim_customers)
+        fact = build_fact(clean_sales(stream), self.dim_products, self.dim_customers, self._popular)
         return fact.writeStream.format("parquet").option("path", self._fact_folder)

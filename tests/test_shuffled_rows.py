@@ -10,6 +10,9 @@ from stratamart import schemas
 from stratamart.operators import joins
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.plans import queries as warehouse
+from stratamart.plans.star import Star
+from stratamart.sources.parquet import stream_table
+from stratamart.streaming.ingest import FactStream
 from tests.support import assert_same, defined, frame, rows_of, write_tables
 
 UNKNOWN_PRODUCTS = ["P9", None]
@@ -61,3 +64,13 @@ def test_frequent_rows_fit_their_size_and_change_no_result(spark, monkeypatch, h
 def test_an_export_does_not_shuffle_best_sellers_by_product(spark, shop, sent_by_product):
     assert_same(warehouse.export_gold_csv(spark, shop), defined(shop, "export_gold_csv"))
     assert [lines.count() for lines in sent_by_product] == [len(UNKNOWN_PRODUCTS)]
+
+
+def test_the_fact_stream_does_not_shuffle_best_sellers_by_product(
+    spark, shop, sent_by_product, tmp_path
+):
+    job = FactStream(spark, str(tmp_path), Star.over_folder(spark, shop))
+    query = job.start(stream_table(spark, shop, schemas.SALES))
+    query.awaitTermination()
+    assert_same(job.result(), defined(shop, "stream_fact_sales"))
+    assert list(query.recentProgress[0].observedMetrics["sent"]) == [len(UNKNOWN_PRODUCTS)]
