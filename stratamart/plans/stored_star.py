@@ -13,7 +13,7 @@ from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import total
 from stratamart.operators.joins import join_on
 from stratamart.operators.rows import labelled, stack
-from stratamart.plans.star import FACT_SCHEMA, Star, build_fact
+from stratamart.plans.star import FACT_SCHEMA, Star
 from stratamart.session import side_by_side
 from stratamart.sources.versions import VersionLog
 
@@ -48,7 +48,7 @@ class StoredStar:
                 partial(self._write, star.dim_customers, f"{folder}/dim_customers"),
                 partial(self._write, star.dim_products, f"{folder}/dim_products"),
             )
-            fact = build_fact(star.silver(schemas.SALES), products, customers)
+            fact = star.fact_over(products, customers)
             # Rebalancing gathers each month into few files, and spreads a large one over tasks.
             dated = fact.withColumn(MONTH_COLUMN, month_of("order_date"))
             by_month = dated.hint("rebalance", MONTH_COLUMN)

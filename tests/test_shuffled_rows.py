@@ -74,3 +74,8 @@ def test_the_fact_stream_does_not_shuffle_best_sellers_by_product(
     query.awaitTermination()
     assert_same(job.result(), defined(shop, "stream_fact_sales"))
     assert list(query.recentProgress[0].observedMetrics["sent"]) == [len(UNKNOWN_PRODUCTS)]
+
+
+def test_storing_the_star_does_not_shuffle_best_sellers_by_product(spark, shop, sent_by_product):
+    assert_same(warehouse.store_star_schema(spark, shop), defined(shop, "store_star_schema"))
+    assert [lines.count() for lines in sent_by_product] == [len(UNKNOWN_PRODUCTS)]
