@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratamart import schemas
@@ -12,7 +14,7 @@ from stratamart.incremental.late_dimensions import HeldLines
 from stratamart.incremental.products import ProductHistory
 from stratamart.incremental.sales import MonthlyTotals, SalesTable
 from stratamart.plans.cleaning import clean_sales, cleaning_reader
-from stratamart.session import scratch_folder
+from stratamart.session import materialize, scratch_folder, side_by_side
 from stratamart.sources.parquet import folder_reader, read_table
 
 
@@ -83,7 +85,13 @@ def merged_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = MergedTables(spark, scratch_folder(spark, "merged"))
     tables.seed(read, schemas.FULL_LOAD_TIME)
     tables.merge(read, schemas.DELTA_LOAD_TIME)
-    return tables.star(cleaning_reader(read, schemas.FULL_LOAD_TIME)).fact_sales
+    star = tables.star(cleaning_reader(read, schemas.FULL_LOAD_TIME))
+    dimensions = side_by_side(
+        spark,
+        partial(materialize, star.dim_products, "products"),
+        partial(materialize, star.dim_customers, "customers"),
+    )
+    return star.fact_over(*dimensions)
 
 
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Adaptive execution splits a hot partition of the left side, but only if both sid
 straight from a shuffle. A side that was just grouped by the join key needs no shuffle, and so
 silently turns the splitting off. Null-safe equality partitions by a derived form of the key and
 therefore always gets its shuffle; every join here uses it. No whole side is broadcast by hint:
-Spark does so when it has measured the side to be small. Only ``frequent_rows`` are, whose size is
-bounded.
+Spark does so when it has measured the side to be small. Only frequent rows and key filters are,
+whose size is bounded.
 
 Spark cannot split the right side of a left join. A lookup that may repeat one key very often is
 therefore salted here.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ ROW_BYTES = 64
 # A broadcast row multiplies base rows within their task, so keys with more rows are shuffled.
 MAX_FREQUENT_MATCHES = 16
 
+# The size of a Bloom filter of keys in 64-bit words, and the bits that a key sets in its word.
+FILTER_WORDS = 1 << 20
+FILTER_BITS = 3
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -66,6 +71,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def screened_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti ``join_on`` for a left side in which few rows match.
+
+    A Bloom filter of the right keys settles most left rows where they are. Only those that may
+    match are shuffled and compared, so a crowded filter costs time and never changes the result.
+    """
+    code = F.xxhash64(F.col(key).try_cast(left.schema[key].dataType))
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.hash(code, F.lit(n))) for n in range(FILTER_BITS)]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = right.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    screened = left.join(F.broadcast(words), word == F.col("_word"), "left")
+    possible = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    joined = join_on(screened.where(possible).select(*left.columns), right, [key], how)
+    if how == "left_semi":
+        return joined
+    return screened.where(~possible).select(*left.columns).unionByName(joined)
+
+
 def enrich(base: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Add each lookup's columns to the base rows, null where nothing matches.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from stratamart.operators.dedupe import rows_at_maximum
-from stratamart.operators.joins import join_on
+from stratamart.operators.joins import join_on, screened_join
 from stratamart.operators.rows import stack
 from stratamart.schemas import layout
 from stratamart.sources import files
@@ -17,6 +17,8 @@ from stratamart.sources.versions import Kind, Version, VersionLog
 
 MAX_PENDING_UPSERTS = 8
 COMPACTION_SHARE = 0.1
+# A smaller table is quicker to shuffle whole than to screen for the keys that are looked for.
+SCREENED_FROM_BYTES = 4 << 20
 
 
 class StoredTable:
@@ -71,12 +73,13 @@ class KeyedTable(StoredTable):
         if not upserts:
             return self._scan(whole)
         changes = self._net_changes(upserts)
-        untouched = self._by_key(self._scan(whole), changes, "left_anti")
+        untouched = self._by_key(self._scan(whole), changes, "left_anti", whole)
         return untouched.unionByName(_not_deleted(changes))
 
     def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows that share their key with one of ``rows``."""
-        return self._by_key(self.read(version), rows, "left_semi")
+        whole, _ = self.log.in_use(version)
+        return self._by_key(self.read(version), rows, "left_semi", whole)
 
     def upsert(
         self, rows: DataFrame, progress: int | None = None, delete_if: Column | None = None
@@ -121,9 +124,14 @@ class KeyedTable(StoredTable):
         ).withColumn("_key", self.key)
         return rows_at_maximum(changes, ["_key"], "_version").drop("_key", "_version")
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _by_key(
+        self, rows: DataFrame, others: DataFrame, how: str, whole: Sequence[Version]
+    ) -> DataFrame:
         keys = others.select(self.key.alias("_key")).distinct()
-        return join_on(rows.withColumn("_key", self.key), keys, ["_key"], how).drop("_key")
+        keyed = rows.withColumn("_key", self.key)
+        if self._size(whole) < SCREENED_FROM_BYTES:
+            return join_on(keyed, keys, ["_key"], how).drop("_key")
+        return screened_join(keyed, keys, "_key", how).drop("_key")
 
     def _size(self, versions: Sequence[Version]) -> int:
         return sum(files.size_in_bytes(self.spark, version.folder) for version in versions)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratamart import schemas
+from stratamart.incremental import queries as merges
 from stratamart.operators import joins
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.plans import queries as warehouse
 from stratamart.plans.star import Star
+from stratamart.sources import tables
 from stratamart.sources.parquet import stream_table
 from stratamart.streaming.ingest import FactStream
 from tests.support import assert_same, defined, frame, rows_of, write_tables
@@ -79,3 +81,31 @@ def test_the_fact_stream_does_not_shuffle_best_sellers_by_product(
 def test_storing_the_star_does_not_shuffle_best_sellers_by_product(spark, shop, sent_by_product):
     assert_same(warehouse.store_star_schema(spark, shop), defined(shop, "store_star_schema"))
     assert [lines.count() for lines in sent_by_product] == [len(UNKNOWN_PRODUCTS)]
+
+
+def test_the_merged_fact_does_not_shuffle_best_sellers_by_product(
+    spark, shop, sent_by_product, monkeypatch
+):
+    monkeypatch.setattr(tables, "SCREENED_FROM_BYTES", 1)
+    assert_same(merges.merged_fact_sales(spark, shop), defined(shop, "merged_fact_sales"))
+    assert [lines.count() for lines in sent_by_product] == [len(UNKNOWN_PRODUCTS)]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize(("words", "most_compared"), [(1_024, 150), (1, 2_000)])
+def test_a_screened_join_is_exact_however_crowded_its_filter(
+    spark, monkeypatch, how, words, most_compared
+):
+    left = spark.range(2_000).selectExpr("nullif(id % 1000, 0) AS key", "id")
+    right = spark.range(100).selectExpr("nullif(int(id % 50), 0) AS key")
+    compared, join = [], joins.join_on
+
+    def recording(rows, *others):
+        compared.append(rows.count())
+        return join(rows, *others)
+
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    monkeypatch.setattr(joins, "join_on", recording)
+    screened = joins.screened_join(left, right, "key", how)
+    assert rows_of(screened) == rows_of(join(left, right, ["key"], how))
+    assert 100 <= sum(compared) <= most_compared
