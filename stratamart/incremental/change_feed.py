@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,16 +36,25 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return expand(differing.select(*old.columns, change, F.abs(net).alias(COPIES)))
 
 
-def write_change_feed(old: TableReader, new: TableReader, folder: str) -> DataFrame:
+def write_change_feed(
+    old: TableReader,
+    new: TableReader,
+    folder: str,
+    unshared: Mapping[str, tuple[DataFrame, DataFrame]] | None = None,
+) -> DataFrame:
     """Store a table of changed rows per entity below ``folder``, and count them per key.
 
     The load time is no part of a row, so a row that was only loaded again has not changed.
+
+    Two versions of one stored table share most of their rows, and those cancel out. ``unshared``
+    holds, by table, the old and the new rows besides them, so that only these are shuffled.
     """
 
     def write(entity: str, table: str, key: str) -> DataFrame:
-        before, after = (state(table).select(*schemas.CLEANED[table].names) for state in (old, new))
+        states = (unshared or {}).get(table) or (old(table), new(table))
+        before, after = (rows.select(*schemas.CLEANED[table].names) for rows in states)
         changes = store(changed_rows(before, after), f"{folder}/{entity}")
-        return labelled(_per_key(changes, before, key), entity=entity)
+        return labelled(_per_key(changes, old(table), key), entity=entity)
 
     writes = [partial(write, entity, *source) for entity, source in ENTITIES.items()]
     return stack(side_by_side(old(schemas.CUSTOMERS).sparkSession, *writes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -64,6 +65,17 @@ class MergedTables:
             for name, table in self.by_name.items()
         }
 
+    def versions(self) -> dict[str, int]:
+        """The number of each table's current version."""
+        return {name: table.log.number for name, table in self.by_name.items()}
+
+    def unshared_with(self, versions: Mapping[str, int]) -> dict[str, tuple[DataFrame, DataFrame]]:
+        """Per table, the stored rows of only that earlier version, and of only the current one."""
+        return {
+            name: table.changes_between(versions[name], table.log.number)
+            for name, table in self.by_name.items()
+        }
+
     def star(self, silver: TableReader) -> Star:
         """The star schema over the merged tables, and over the ERP tables of ``silver``."""
         merged = self.cleaned()

@@ -99,6 +99,7 @@ def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     read = folder_reader(spark, data_dir)
     tables = MergedTables(spark, scratch_folder(spark, "merged"))
     tables.seed(read, schemas.FULL_LOAD_TIME)
-    before = tables.cleaned()
+    before, versions = tables.cleaned(), tables.versions()
     tables.merge(read, schemas.DELTA_LOAD_TIME)
-    return write_change_feed(before.get, tables.cleaned().get, scratch_folder(spark, "changes"))
+    after, folder = tables.cleaned(), scratch_folder(spark, "changes")
+    return write_change_feed(before.get, after.get, folder, tables.unshared_with(versions))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratamart import schemas
+from stratamart.incremental import change_feed
 from stratamart.incremental import queries as merges
 from stratamart.operators import joins
 from stratamart.operators.joins import Lookup, enrich
@@ -109,3 +110,16 @@ def test_a_screened_join_is_exact_however_crowded_its_filter(
     screened = joins.screened_join(left, right, "key", how)
     assert rows_of(screened) == rows_of(join(left, right, ["key"], how))
     assert 100 <= sum(compared) <= most_compared
+
+
+def test_the_change_feed_leaves_out_rows_that_both_versions_share(spark, shop, monkeypatch):
+    compared, compare = [], change_feed.changed_rows
+
+    def recording(old, new):
+        compared.append(old.count() + new.count())
+        return compare(old, new)
+
+    monkeypatch.setattr(tables, "SCREENED_FROM_BYTES", 1)
+    monkeypatch.setattr(change_feed, "changed_rows", recording)
+    assert_same(merges.load_change_feed(spark, shop), defined(shop, "load_change_feed"))
+    assert sorted(compared) == [0, 0, 2]
