@@ -8,6 +8,7 @@ import pytest
 from stratamart import schemas, session
 from stratamart.learning.recommendations import _purchases
 from stratamart.plans.cleaning import read_cleaned, split_product_key
+from stratamart.quality.queries import orphan_sales_keys
 from stratamart.sources.parquet import read_table
 from tests.support import plan_of, write_tables
 
@@ -55,3 +56,7 @@ def test_the_users_own_partitions_and_broadcast_limit_are_kept(spark):
     session.widen_shuffles(session.apply_join_settings(own), 1 << 40)
     assert session.shuffle_partitions(own) == 16
     assert [own.conf.get(name, None) for name in session.BROADCAST_SETTINGS] == [None, "-1"]
+
+
+def test_orphan_keys_are_found_without_broadcasting_the_known_ones(spark, megabytes):
+    assert "Broadcast" not in plan_of(orphan_sales_keys(spark, megabytes))
