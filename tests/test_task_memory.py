@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 from stratamart import schemas, session
+from stratamart.incremental.queries import upsert_customers
 from stratamart.learning.recommendations import _purchases
 from stratamart.plans.cleaning import read_cleaned, split_product_key
 from stratamart.quality.queries import orphan_sales_keys
@@ -60,3 +61,7 @@ def test_the_users_own_partitions_and_broadcast_limit_are_kept(spark):
 
 def test_orphan_keys_are_found_without_broadcasting_the_known_ones(spark, megabytes):
     assert "Broadcast" not in plan_of(orphan_sales_keys(spark, megabytes))
+
+
+def test_change_types_are_found_without_broadcasting_the_customers(spark, megabytes):
+    assert "Broadcast" not in plan_of(upsert_customers(spark, megabytes))
