@@ -27,12 +27,9 @@ JOIN_SETTINGS = {
 }
 
 # Before anything is measured, Spark goes by the size of compressed files. A hash table of their
-# rows is dozens of times as large, so only a tiny table is broadcast on that estimate.
+# rows is dozens of times as large, so only a tiny table is broadcast.
 ESTIMATED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-BROADCAST_SETTINGS = {
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    ESTIMATED_BROADCAST_SETTING: "256k",
-}
+BROADCAST_SETTINGS = {ESTIMATED_BROADCAST_SETTING: "256k"}
 
 # These are compressed sizes too. At Spark's defaults, a task sorts or groups ten million rows.
 TASK_SETTINGS = {
@@ -62,10 +59,7 @@ def build_session(
 
 def apply_join_settings(spark: SparkSession) -> SparkSession:
     """Split hot keys and keep tasks small, leaving alone every setting that the session has."""
-    defaults = JOIN_SETTINGS | TASK_SETTINGS
-    if spark.conf.get(ESTIMATED_BROADCAST_SETTING, None) is None:
-        defaults |= BROADCAST_SETTINGS
-    for name, value in defaults.items():
+    for name, value in (JOIN_SETTINGS | BROADCAST_SETTINGS | TASK_SETTINGS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -56,7 +56,8 @@ def test_the_users_own_partitions_and_broadcast_limit_are_kept(spark):
     own.conf.set(session.ESTIMATED_BROADCAST_SETTING, -1)
     session.widen_shuffles(session.apply_join_settings(own), 1 << 40)
     assert session.shuffle_partitions(own) == 16
-    assert [own.conf.get(name, None) for name in session.BROADCAST_SETTINGS] == [None, "-1"]
+    limits = ["spark.sql.adaptive.autoBroadcastJoinThreshold", session.ESTIMATED_BROADCAST_SETTING]
+    assert [own.conf.get(name, None) for name in limits] == [None, "-1"]
 
 
 def test_orphan_keys_are_found_without_broadcasting_the_known_ones(spark, megabytes):
