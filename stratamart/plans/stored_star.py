@@ -13,8 +13,8 @@ from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import total
 from stratamart.operators.joins import join_on
 from stratamart.operators.rows import labelled, stack
-from stratamart.plans.star import FACT_SCHEMA, Star
-from stratamart.session import side_by_side
+from stratamart.plans.star import FACT_SCHEMA, Star, best_sellers, build_fact
+from stratamart.session import materialize, side_by_side
 from stratamart.sources.versions import VersionLog
 
 MONTH_COLUMN = "order_month"
@@ -48,7 +48,9 @@ class StoredStar:
                 partial(self._write, star.dim_customers, f"{folder}/dim_customers"),
                 partial(self._write, star.dim_products, f"{folder}/dim_products"),
             )
-            fact = star.fact_over(products, customers)
+            sales = star.silver(schemas.SALES)
+            popular = materialize(best_sellers(sales, products), "best-sellers")
+            fact = build_fact(sales, products, customers, popular)
             # Rebalancing gathers each month into few files, and spreads a large one over tasks.
             dated = fact.withColumn(MONTH_COLUMN, month_of("order_date"))
             by_month = dated.hint("rebalance", MONTH_COLUMN)
