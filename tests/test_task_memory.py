@@ -60,6 +60,14 @@ def test_the_users_own_partitions_and_broadcast_limit_are_kept(spark):
     assert [own.conf.get(name, None) for name in limits] == [None, "-1"]
 
 
+def test_a_large_sales_file_is_read_in_parts_even_by_one_core(spark, tmp_path):
+    lines = spark.range(0, 600_000, 1, 1).selectExpr("sha2(string(id), 256) AS sls_ord_num")
+    lines.write.parquet(f"{tmp_path}/{schemas.SALES}.parquet", compression="none")
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", 1)
+    assert read_table(own, str(tmp_path), schemas.SALES).rdd.getNumPartitions() == 3
+
+
 def test_orphan_keys_are_found_without_broadcasting_the_known_ones(spark, megabytes):
     assert "Broadcast" not in plan_of(orphan_sales_keys(spark, megabytes))
 
