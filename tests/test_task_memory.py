@@ -10,6 +10,7 @@ from stratamart.incremental.queries import upsert_customers
 from stratamart.learning.recommendations import _purchases
 from stratamart.plans.cleaning import read_cleaned, split_product_key
 from stratamart.quality.queries import orphan_sales_keys
+from stratamart.reports.queries import market_sales_cube
 from stratamart.sources.parquet import read_table
 from tests.support import plan_of, write_tables
 
@@ -68,6 +69,10 @@ def test_a_large_sales_file_is_read_in_parts_even_by_one_core(spark, tmp_path):
     assert read_table(own, str(tmp_path), schemas.SALES).rdd.getNumPartitions() == 3
 
 
+def test_the_market_cube_broadcasts_only_the_category_list(spark, megabytes):
+    assert plan_of(market_sales_cube(spark, megabytes)).count("BroadcastExchange") == 1
+
+
 def test_orphan_keys_are_found_without_broadcasting_the_known_ones(spark, megabytes):
     assert "Broadcast" not in plan_of(orphan_sales_keys(spark, megabytes))
 
