@@ -7,6 +7,7 @@ import pytest
 
 from stratamart import schemas, session
 from stratamart.incremental.queries import upsert_customers
+from stratamart.learning import buyers
 from stratamart.learning.recommendations import _purchases
 from stratamart.plans.cleaning import read_cleaned, split_product_key
 from stratamart.quality.queries import orphan_sales_keys
@@ -69,6 +70,19 @@ def test_a_large_sales_file_is_read_in_parts_even_by_one_core(spark, tmp_path):
     assert read_table(own, str(tmp_path), schemas.SALES).rdd.getNumPartitions() == 3
 
 
+def test_segments_do_not_broadcast_the_customers(spark, megabytes, monkeypatch):
+    plans = []
+
+    def recording(df, purpose):
+        plans.append(plan_of(df))
+        return session.materialize(df, purpose)
+
+    monkeypatch.setattr(buyers, "materialize", recording)
+    sales = read_cleaned(spark, megabytes, schemas.SALES)
+    buyers.segment_buyers(sales, read_table(spark, megabytes, schemas.CUSTOMERS), DAY, 5)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_market_cube_broadcasts_only_the_category_list(spark, megabytes):
     assert plan_of(market_sales_cube(spark, megabytes)).count("BroadcastExchange") == 1
 
