@@ -2,17 +2,28 @@
 
 The views name the silver tables and so show whatever those hold when they are read. They give the
 same rows as ``Star``, by the same means: equal rows are counted, dimensions are numbered range by
-range, and a natural key with masses of dimension rows is salted.
+range, best sellers are broadcast, and a natural key with masses of dimension rows is salted. Every
+read pays for this anew, so the fact numbers only those columns of a dimension that it needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
 
 from stratamart import schemas
 from stratamart.functions.text import MISSING
 from stratamart.operators.copies import COPIES_PER_SLICE
-from stratamart.operators.joins import MAX_PARTS, ROWS_PER_PART, salted_key_limits
+from stratamart.operators.joins import (
+    FREQUENT_BYTES,
+    MAX_FREQUENT_MATCHES,
+    MAX_PARTS,
+    ROW_BYTES,
+    ROWS_PER_PART,
+    salted_key_limits,
+)
 from stratamart.operators.numbering import range_count
 from stratamart.plans import star
 from stratamart.sources.catalog import Layer
@@ -20,24 +31,60 @@ from stratamart.sources.catalog import Layer
 # The fact with the main columns of its customers and products, which cost no further join.
 WIDE_SALES = "wide_sales"
 
+# Fewer lines of a product are cheaper to shuffle than its rows are to send to every executor.
+MIN_FREQUENT_LINES = 16
+
 _FACT_COLUMNS = ", ".join(star.FACT_SCHEMA.names)
 
 
+class _Dimension(NamedTuple):
+    """The SQL of a dimension's counted and numbered rows, and of the key that lines ``match``.
+
+    A line receives ``<name>_key``, and the ``columns`` in a struct called ``name``.
+    """
+
+    name: str
+    counted: str
+    numbered: str
+    match: str
+    columns: Sequence[str] = ()
+
+
 def view_queries(silver: Layer, gold: Layer) -> dict[str, str]:
     """The query of each gold view, after those of the views that it reads."""
-    customers, products = gold.full_name("counted_customers"), gold.full_name("counted_products")
+    # Both end in a shuffle, which the several reads of a numbering can share.
+    customers = f"(SELECT * FROM {gold.full_name('counted_customers')} DISTRIBUTE BY customer_id)"
+    products = gold.full_name("counted_products")
     ranges = range_count(gold.spark)
+
+    def keys_by(counted: str, leading: Sequence[str], key: str) -> str:
+        """The columns that lead a dimension's order suffice to tell which keys they have."""
+        narrow = f"(SELECT {', '.join(leading)}, sum(copies) AS copies FROM {counted} GROUP BY ALL)"
+        return _numbered(narrow, leading, leading, key, ranges)
+
+    dim_customers = _numbered(
+        customers, star.CUSTOMER_NAMES.values(), star.CUSTOMER_ORDER, "customer_key", ranges
+    )
+    dim_products = _numbered(
+        products, star.PRODUCT_NAMES.values(), star.PRODUCT_ORDER, "product_key", ranges
+    )
+    product_keys = keys_by(products, star.PRODUCT_ORDER, "product_key")
+    customer_keys = keys_by(customers, star.CUSTOMER_ORDER[:1], "customer_key")
+    countries = keys_by(customers, star.CUSTOMER_ORDER[:2], "customer_key")
+    product = _Dimension("product", products, product_keys, _key("product_number"))
+    customer = _Dimension("customer", customers, customer_keys, "customer_id")
+    wide = _keyed_lines(
+        silver,
+        product._replace(numbered=dim_products, columns=["product_number", "category"]),
+        customer._replace(numbered=countries, columns=["customer_id", "country"]),
+    )
     return {
         "counted_customers": _counted_customers(silver),
         "counted_products": _counted_products(silver),
-        "dim_customers": _numbered(
-            customers, star.CUSTOMER_NAMES.values(), star.CUSTOMER_ORDER, "customer_key", ranges
-        ),
-        "dim_products": _numbered(
-            products, star.PRODUCT_NAMES.values(), star.PRODUCT_ORDER, "product_key", ranges
-        ),
-        WIDE_SALES: _wide_sales(silver, gold),
-        "fact_sales": f"SELECT {_FACT_COLUMNS} FROM {gold.full_name(WIDE_SALES)}",
+        "dim_customers": dim_customers,
+        "dim_products": dim_products,
+        WIDE_SALES: f"SELECT {_FACT_COLUMNS}, customer.*, product.* FROM {wide}",
+        "fact_sales": f"SELECT {_FACT_COLUMNS} FROM {_keyed_lines(silver, product, customer)}",
     }
 
 
@@ -51,7 +98,8 @@ def _counted_customers(silver: Layer) -> str:
     gender = f"coalesce(nullif(cst_gndr, '{MISSING}'), gen, '{MISSING}')"
     names = {gender if new == "gender" else old: new for old, new in star.CUSTOMER_NAMES.items()}
     return f"""
-        SELECT {_renamed(names)}, coalesce(people.copies, 1) * coalesce(places.copies, 1) AS copies
+        SELECT /*+ MERGE(people, places) */ {_renamed(names)},
+            coalesce(people.copies, 1) * coalesce(places.copies, 1) AS copies
         FROM {silver.full_name(schemas.CUSTOMERS)}
         LEFT JOIN {counted(schemas.DEMOGRAPHICS, "bdate, gen")} AS people
             ON {_key("cst_key")} <=> people.number
@@ -73,14 +121,17 @@ def _counted_products(silver: Layer) -> str:
 def _numbered(
     counted: str, columns: Collection[str], order: Sequence[str], key: str, ranges: int
 ) -> str:
-    """What ``numbering.surrogate_key`` computes, for a view of counted rows."""
+    """What ``numbering.surrogate_key`` computes, for counted rows.
+
+    The number of rows does not depend on their keys, so a read without the key skips the numbering.
+    """
     shown = ", ".join(columns)
     position = ", ".join([*order, *(name for name in columns if name not in order), "skipped"])
     strides = ", ".join(str(1 << bit) for bit in reversed(range(ranges.bit_length())))
     return f"""
         WITH slices AS (
             SELECT {shown}, skipped, least(copies - skipped, {COPIES_PER_SLICE}) AS size
-            FROM (SELECT * FROM {counted} DISTRIBUTE BY {shown})
+            FROM {counted}
             LATERAL VIEW explode(sequence(0, copies - 1, {COPIES_PER_SLICE})) AS skipped
         ), cut_points AS (
             SELECT min(struct(
@@ -109,50 +160,103 @@ def _numbered(
             ) AS last_key
             FROM ranged
         )
-        SELECT explode(sequence(last_key - size + 1, last_key)) AS {key}, {shown} FROM ends
+        SELECT last_key - size + place AS {key}, {shown}
+        FROM ends LATERAL VIEW explode(sequence(1, size)) AS place
     """
 
 
-def _wide_sales(silver: Layer, gold: Layer) -> str:
-    most_keys, n_maps = salted_key_limits(gold.spark)
+def _keyed_lines(silver: Layer, product: _Dimension, customer: _Dimension) -> str:
+    """What ``star.resolve_keys`` computes: lines of best sellers are shuffled by customer only."""
+    sales = f"(SELECT {_renamed(star.SALES_NAMES)} FROM {silver.full_name(schemas.SALES)})"
+    popular = _frequent_keys(sales, product)
+    rare = f"""(
+        SELECT /*+ BROADCAST(popular) */ lines.*
+        FROM {sales} AS lines LEFT JOIN {popular} AS popular ON {product.match} = popular.value
+        WHERE popular.value IS NULL
+    )"""
+    lines = f"""(
+        WITH frequent AS (
+            SELECT /*+ BROADCAST(popular) */ held.*
+            FROM {_held(product)} AS held JOIN {popular} AS popular ON held.value = popular.value
+        )
+        SELECT /*+ BROADCAST(frequent) */ lines.*, frequent.* EXCEPT (value)
+        FROM {sales} AS lines JOIN frequent ON {product.match} = frequent.value
+        UNION ALL {_salted_join(silver.spark, rare, product)}
+    )"""
+    return _salted_join(silver.spark, lines, customer)
 
-    def map_number(key: str) -> str:
-        return f"pmod(hash(string({key})), {n_maps})"
 
-    def lookup(lines: str, dimension: str, match: str, key: str, columns: str) -> str:
-        """What ``joins.enrich`` computes with a salted lookup, with ``match`` as the key."""
-        crowded = f"""(
-            SELECT {match} AS value, least(sum(copies) DIV {ROWS_PER_PART}, {MAX_PARTS}) AS parts
-            FROM {gold.full_name(f"counted_{dimension}")}
-            GROUP BY value HAVING parts > 1 AND value IS NOT NULL
-            ORDER BY sum(copies) DESC, value LIMIT {most_keys}
-        )"""
-        maps = f"""(
-            SELECT transform(sequence(0, {n_maps - 1}), number -> map_from_entries(
-                filter(entries, entry -> {map_number("entry.value")} = number)
-            ))
-            FROM (SELECT collect_list(struct(value, parts)) AS entries FROM {crowded})
-        )"""
-        parts = f"try_element_at(get({maps}, {map_number(match)}), {match})"
-        return f"""(
-            WITH sent AS (
-                SELECT * EXCEPT (parts), explode_outer(sequence(0, parts - 1)) AS part
-                FROM (SELECT *, {match} AS value, {parts} AS parts FROM {lines})
-            ), held AS (
-                SELECT {match} AS value, {key}, struct({columns}) AS {dimension},
-                    pmod(xxhash64({key}), {parts}) AS part
-                FROM {gold.full_name(f"dim_{dimension}")} WHERE {match} IS NOT NULL
-            )
-            SELECT sent.* EXCEPT (value, part), held.* EXCEPT (value, part)
-            FROM sent LEFT JOIN held ON sent.value <=> held.value AND sent.part <=> held.part
-            WHERE sent.part IS NULL OR {key} IS NOT NULL
-        )"""
+def _held(dimension: _Dimension) -> str:
+    """The rows that lines can match: the natural key as ``value``, the key and the columns."""
+    name, match, columns = dimension.name, dimension.match, ", ".join(dimension.columns)
+    return f"""(
+        SELECT {match} AS value, {name}_key, struct({columns}) AS {name}
+        FROM ({dimension.numbered}) WHERE {match} IS NOT NULL
+    )"""
+
+
+def _sizes(dimension: _Dimension) -> str:
+    """Per natural key, the number of its dimension rows and the bytes that they take."""
+    texts = ", ".join([dimension.match, *dimension.columns])
+    return f"""(
+        SELECT {dimension.match} AS value, sum(copies) AS matches,
+            sum(copies * (octet_length(concat_ws('', {texts})) + {ROW_BYTES})) AS bytes
+        FROM {dimension.counted} GROUP BY value
+    )"""
+
+
+def _frequent_keys(lines: str, dimension: _Dimension) -> str:
+    """The keys of ``joins.frequent_rows`` that have enough lines to repay a broadcast per read."""
+    return f"""(
+        WITH uses AS (
+            SELECT {dimension.match} AS value, count(*) AS lines FROM {lines}
+            GROUP BY value HAVING lines >= {MIN_FREQUENT_LINES}
+        )
+        SELECT /*+ MERGE(sizes) */ uses.value
+        FROM uses JOIN {_sizes(dimension)} AS sizes ON uses.value <=> sizes.value
+        WHERE matches <= {MAX_FREQUENT_MATCHES}
+            AND bytes <= try_divide(lines, (SELECT count(*) FROM {lines})) * {FREQUENT_BYTES}
+    )"""
 
-    lines = f"(SELECT {_renamed(star.SALES_NAMES)} FROM {silver.full_name(schemas.SALES)})"
-    number = _key("product_number")
-    lines = lookup(lines, "products", number, "product_key", "product_number, category")
-    lines = lookup(lines, "customers", "customer_id", "customer_key", "customer_id, country")
-    return f"SELECT {_FACT_COLUMNS}, customers.*, products.* FROM {lines}"
+
+def _salted_join(spark: SparkSession, lines: str, dimension: _Dimension) -> str:
+    """What ``joins.enrich`` computes with a salted lookup."""
+    most_keys, n_maps = salted_key_limits(spark)
+    match, key = dimension.match, f"{dimension.name}_key"
+
+    def map_number(value: str) -> str:
+        return f"pmod(hash(string({value})), {n_maps})"
+
+    crowded = f"""(
+        SELECT value, least(matches DIV {ROWS_PER_PART}, {MAX_PARTS}) AS parts
+        FROM {_sizes(dimension)} WHERE matches DIV {ROWS_PER_PART} > 1
+        ORDER BY value IS NULL, matches DESC, value LIMIT {most_keys}
+    )"""
+    # Ahead of the limit, the null filter would reach the scan, whose shuffles then go unshared.
+    maps = f"""(
+        SELECT transform(sequence(0, {n_maps - 1}), number -> map_from_entries(
+            filter(entries, entry -> {map_number("entry.value")} = number)
+        ))
+        FROM (
+            SELECT collect_list(struct(value, parts)) AS entries
+            FROM {crowded} WHERE value IS NOT NULL
+        )
+    )"""
+
+    def parts(value: str) -> str:
+        return f"try_element_at(get({maps}, {map_number(value)}), {value})"
+
+    return f"""(
+        WITH sent AS (
+            SELECT * EXCEPT (parts), explode_outer(sequence(0, parts - 1)) AS part
+            FROM (SELECT *, {match} AS value, {parts(match)} AS parts FROM {lines})
+        ), held AS (
+            SELECT *, pmod(xxhash64({key}), {parts("value")}) AS part FROM {_held(dimension)}
+        )
+        SELECT sent.* EXCEPT (value, part), held.* EXCEPT (value, part)
+        FROM sent LEFT JOIN held ON sent.value <=> held.value AND sent.part <=> held.part
+        WHERE sent.part IS NULL OR {key} IS NOT NULL
+    )"""
 
 
 def _renamed(names: Mapping[str, str]) -> str:

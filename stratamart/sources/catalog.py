@@ -18,6 +18,9 @@ from stratamart.sources.versions import Kind, Version, VersionLog
 
 MAX_PENDING_APPENDS = 64
 
+# Every refresh leaves a whole copy of its table behind, so the copies are packed tightly.
+COMPRESSION = "zstd"
+
 
 class RowCounts(NamedTuple):
     """The rows that a refresh stored, and the lines that it set aside."""
@@ -101,7 +104,7 @@ class Layer:
         seen = Observation()
         counted = rows.to(self.schemas[table]).observe(seen, F.count("*").alias("stored"))
         with self._refreshing(table, kind) as folder:
-            counted.write.parquet(self._rows_folder(folder))
+            counted.write.parquet(self._rows_folder(folder), compression=COMPRESSION)
         return RowCounts(**seen.get)
 
     @contextmanager

@@ -13,10 +13,11 @@ from stratamart.operators import joins
 from stratamart.operators.joins import Lookup, enrich
 from stratamart.plans import queries as warehouse
 from stratamart.plans.star import Star
+from stratamart.plans.warehouse import Warehouse
 from stratamart.sources import tables
-from stratamart.sources.parquet import stream_table
+from stratamart.sources.parquet import folder_reader, stream_table
 from stratamart.streaming.ingest import FactStream
-from tests.support import assert_same, defined, frame, rows_of, write_tables
+from tests.support import assert_same, defined, frame, plan_of, rows_of, settings, write_tables
 
 UNKNOWN_PRODUCTS = ["P9", None]
 
@@ -123,3 +124,41 @@ def test_the_change_feed_leaves_out_rows_that_both_versions_share(spark, shop, m
     monkeypatch.setattr(change_feed, "changed_rows", recording)
     assert_same(merges.load_change_feed(spark, shop), defined(shop, "load_change_feed"))
     assert sorted(compared) == [0, 0, 2]
+
+
+def shuffles_of(df) -> list[tuple[set[str], int]]:
+    """Run ``df``; the columns and the number of rows of each shuffle outside its subqueries."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(node.schema().fieldNames()), rows))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "ReusedExchange":
+            nodes.append(node.child())
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+    return found
+
+
+@pytest.fixture(scope="module")
+def gold(spark, shop):
+    stored = Warehouse.scratch(spark)
+    stored.load_silver(schemas.FULL_LOAD_TIME, bronze=folder_reader(spark, shop))
+    stored.publish_gold()
+    return stored.gold
+
+
+def test_the_fact_view_shuffles_best_sellers_once_and_no_customer_names(spark, shop, gold):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        fact = gold.read("fact_sales")
+        shuffles = shuffles_of(fact)
+        assert_same(fact, defined(shop, "fact_sales"))
+    lines = sorted(rows for columns, rows in shuffles if "order_number" in columns)
+    assert lines == [len(UNKNOWN_PRODUCTS), 202]
+    assert not any("first_name" in columns for columns, _ in shuffles)
+
+
+def test_counting_the_customer_view_does_not_number_it(gold):
+    assert "Window" not in plan_of(gold.read("dim_customers").groupBy().count())
