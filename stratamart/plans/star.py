@@ -175,6 +175,15 @@ class Star:
         """The customer dimension. Its keys hold for this load only."""
         return surrogate_key(self.customers, CUSTOMER_ORDER, "customer_key")
 
+    @cached_property
+    def customer_countries(self) -> DataFrame:
+        """The key, id and country of ``dim_customers``, numbered without its other columns.
+
+        Id and country lead the dimension's order, so they alone decide which keys they get.
+        """
+        leading = CUSTOMER_ORDER[:2]
+        return surrogate_key(self.customers.select(*leading, COPIES), leading, "customer_key")
+
     @cached_property
     def dim_products(self) -> DataFrame:
         """The product dimension. Its keys hold for this load only."""

@@ -19,16 +19,8 @@ from stratamart.plans.star import Star
 
 def lifetime_summary(star: Star) -> DataFrame:
     """Every customer's orders, products, revenue and first and last order dates."""
-    numbers = ["order_number", "product_number"]
-    lines = star.lines.withColumns({number: match_key(number) for number in numbers})
-    grains = [["customer_id", number] for number in numbers]
-    purchases = lines.groupingSets(grains, "customer_id", *numbers).agg(
-        F.when(F.grouping("order_number") == 1, F.sum("sales_amount")).alias("amount"),
-        F.min("order_date").alias("first"),
-        F.max("order_date").alias("last"),
-    )
     bought = (
-        star.with_products(purchases.withColumn("is_order", F.isnotnull("order_number")))
+        star.with_products(_orders_and_products(star.lines))
         .groupBy("customer_id")
         .agg(
             F.count_if("is_order").alias("orders"),
@@ -38,8 +30,7 @@ def lifetime_summary(star: Star) -> DataFrame:
             F.max("last").alias("last_order_date"),
         )
     )
-    customers = star.dim_customers.select("customer_key", "customer_id", "country")
-    summary = join_on(customers, bought, ["customer_id"], "left")
+    summary = join_on(star.customer_countries, bought, ["customer_id"], "left")
     return fill_nulls(summary, {"orders": 0, "products": 0, "sales_amount": 0})
 
 
@@ -112,3 +103,26 @@ def active_customers(summaries: DataFrame) -> DataFrame:
             distinct_estimate("buyers").alias("approx_customers"),
         )
     )
+
+
+def _orders_and_products(lines: DataFrame) -> DataFrame:
+    """One row per customer and order number, and one per customer and product number.
+
+    Orders, which are fewer, carry the dates. Products carry the amounts, which their dimension rows
+    multiply. Grouping sets would shuffle dates and amounts with both kinds of rows.
+    """
+    by_order, number = F.col("by_order"), F.col("number")
+    either = F.when(by_order, F.col("order_number")).otherwise(F.col("product_number"))
+    day = F.when(by_order, F.col("order_date"))
+    return (
+        lines.withColumn("by_order", F.explode(F.array(F.lit(True), F.lit(False))))
+        .groupBy("customer_id", "by_order", match_key(either).alias("number"))
+        .agg(
+            F.sum(F.when(~by_order, F.col("sales_amount"))).alias("amount"),
+            F.min(day).alias("first"),
+            F.max(day).alias("last"),
+        )
+        .withColumn("is_order", by_order & number.isNotNull())
+        .withColumn("product_number", F.when(~by_order, number))
+        .drop("by_order", "number")
+    )

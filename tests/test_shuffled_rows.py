@@ -14,6 +14,7 @@ from stratamart.operators.joins import Lookup, enrich
 from stratamart.plans import queries as warehouse
 from stratamart.plans.star import Star
 from stratamart.plans.warehouse import Warehouse
+from stratamart.reports.queries import customer_report
 from stratamart.sources import tables
 from stratamart.sources.parquet import folder_reader, stream_table
 from stratamart.streaming.ingest import FactStream
@@ -162,3 +163,9 @@ def test_the_fact_view_shuffles_best_sellers_once_and_no_customer_names(spark, s
 
 def test_counting_the_customer_view_does_not_number_it(gold):
     assert "Window" not in plan_of(gold.read("dim_customers").groupBy().count())
+
+
+def test_the_customer_report_numbers_customers_without_their_other_columns(spark, shop):
+    shuffles = shuffles_of(customer_report(spark, shop))
+    assert any("country" in columns for columns, _ in shuffles)
+    assert not any(columns & {"first_name", "birthdate"} for columns, _ in shuffles)
