@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.numbers import total
-from stratamart.operators.joins import distinct_keys, join_on
+from stratamart.operators.joins import distinct_keys, join_on, partitioned
 from stratamart.session import materialize
 
 # k-means is started again with another seed until two runs agree on the lowest cost this closely.
@@ -24,7 +24,8 @@ RIDGE = 0.0001
 def of_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows whose ``customer_id`` is an id of the CRM's records."""
     known = distinct_keys(customers, "cst_id", "customer_id")
-    return join_on(rows, known, ["customer_id"], "left_semi")
+    # Spark would push a semi join below the grouping of ``rows``, and shuffle every sales line.
+    return join_on(rows, partitioned(known), ["customer_id"], "inner")
 
 
 def order_days(sales: DataFrame, before: date) -> DataFrame:

@@ -17,6 +17,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from stratamart.functions.numbers import quotient
 from stratamart.functions.text import comparable, is_text
 from stratamart.operators.copies import COPIES, copies_of
 from stratamart.session import shuffle_partitions
+from stratamart.sources.files import size_in_bytes
 
 ROWS_PER_PART = 1_000
 MAX_PARTS = 1_024
@@ -38,6 +41,9 @@ ROW_BYTES = 64
 # A broadcast row multiplies base rows within their task, so keys with more rows are shuffled.
 MAX_FREQUENT_MATCHES = 16
 
+# Rows from files of up to this size in all may be broadcast, if Spark chooses to.
+TINY_FILE_BYTES = 1 << 20
+
 # The size of a Bloom filter of keys in 64-bit words, and the bits that a key sets in its word.
 FILTER_WORDS = 1 << 20
 FILTER_BITS = 3
@@ -71,6 +77,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def partitioned(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the tables: a task sorts its share, and can spill it.
+
+    Spark takes a few columns of a large compressed file for a small table. Under a session's own
+    broadcast limit, every task could otherwise hold all of their rows. Tiny files stay unmarked.
+    """
+    sizes = accumulate(size_in_bytes(df.sparkSession, unquote(uri)) for uri in df.inputFiles())
+    return df.hint("merge") if any(size > TINY_FILE_BYTES for size in sizes) else df
+
+
 def screened_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
     """A semi or anti ``join_on`` for a left side in which few rows match.
 

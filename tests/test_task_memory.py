@@ -13,7 +13,7 @@ from stratamart.plans.cleaning import read_cleaned, split_product_key
 from stratamart.quality.queries import orphan_sales_keys
 from stratamart.reports.queries import market_sales_cube
 from stratamart.sources.parquet import read_table
-from tests.support import plan_of, write_tables
+from tests.support import plan_of, settings, write_tables
 
 DAY = date(2024, 1, 1)
 
@@ -35,6 +35,13 @@ def megabytes(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("megabytes"), rows)
 
 
+@pytest.fixture
+def own_broadcast_limit(spark):
+    """A session that keeps Spark's usual limit, instead of leaving it to the library."""
+    with settings(spark, {session.ESTIMATED_BROADCAST_SETTING: "10m"}):
+        yield
+
+
 def test_purchase_histories_broadcast_neither_customers_nor_products(spark, megabytes):
     sales = read_cleaned(spark, megabytes, schemas.SALES)
     customers = read_table(spark, megabytes, schemas.CUSTOMERS)
@@ -93,3 +100,11 @@ def test_orphan_keys_are_found_without_broadcasting_the_known_ones(spark, megaby
 
 def test_change_types_are_found_without_broadcasting_the_customers(spark, megabytes):
     assert "Broadcast" not in plan_of(upsert_customers(spark, megabytes))
+
+
+@pytest.mark.usefixtures("own_broadcast_limit")
+def test_buyers_meet_only_a_tiny_customer_table_by_broadcast(spark, megabytes, tmp_path):
+    days = buyers.order_days(read_cleaned(spark, megabytes, schemas.SALES), DAY)
+    for folder, tiny in {megabytes: False, write_tables(tmp_path / "5% a+b", {}): True}.items():
+        known = buyers.of_known_customers(days, read_table(spark, folder, schemas.CUSTOMERS))
+        assert ("Broadcast" in plan_of(known)) == tiny
