@@ -9,7 +9,7 @@ from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import total
 from stratamart.functions.text import MISSING, comparable, first_known, match_key
 from stratamart.operators.copies import collapse, counted_rows, counted_total
-from stratamart.operators.joins import Lookup, distinct_keys, enrich
+from stratamart.operators.joins import Lookup, distinct_keys, enrich, partitioned
 from stratamart.operators.profiling import rows_per_source
 from stratamart.operators.rows import labelled
 from stratamart.plans.cleaning import clean_sales, split_product_key
@@ -30,8 +30,10 @@ def orphan_sales_keys(sales: DataFrame, customers: DataFrame, products: DataFram
             total("sls_sales").alias("sales_amount"),
             F.max("sls_order_dt").alias("last_order_date"),
         )
-        known = distinct_keys(table, key, "key_value")
-        return _for_dimension(at_stake.join(known, "key_value", "left_anti"), name)
+        known = distinct_keys(table, key, "key_value").withColumn("known", F.lit(True))
+        # Spark would push an anti join below the grouping, and shuffle every sales line for it.
+        matched = at_stake.join(partitioned(known), "key_value", "left")
+        return _for_dimension(matched.where(F.isnull("known")).drop("known"), name)
 
     return orphans("product", "sls_prd_key", products, "prd_key").union(
         orphans("customer", "sls_cust_id", customers, "cst_id")

@@ -108,3 +108,10 @@ def test_buyers_meet_only_a_tiny_customer_table_by_broadcast(spark, megabytes, t
     for folder, tiny in {megabytes: False, write_tables(tmp_path / "5% a+b", {}): True}.items():
         known = buyers.of_known_customers(days, read_table(spark, folder, schemas.CUSTOMERS))
         assert ("Broadcast" in plan_of(known)) == tiny
+
+
+@pytest.mark.usefixtures("own_broadcast_limit")
+def test_orphan_keys_are_grouped_and_then_joined_under_any_broadcast_limit(spark, megabytes):
+    plan = plan_of(orphan_sales_keys(spark, megabytes))
+    assert "Broadcast" not in plan
+    assert plan.index("Join") < plan.index("Aggregate")
