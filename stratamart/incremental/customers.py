@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.cleansing import stamp_load_time
 from stratamart.operators.history import daily_versions
-from stratamart.operators.joins import distinct_keys, flag_known
+from stratamart.operators.joins import distinct_keys, flag_known, partitioned
 from stratamart.operators.numbering import surrogate_key
 from stratamart.operators.rows import drop_null_keys
 from stratamart.plans.cleaning import CUSTOMER_TIES, clean_customers, standardize_customers
@@ -31,7 +31,7 @@ class CustomerTable(KeyedTable):
             F.col("cst_id") == F.col("stored_id"),
             made.isNull() | (made <= F.col("stored_date")),
         ]
-        news = clean_customers(records).join(stored, no_newer, "left_anti")
+        news = clean_customers(records).join(partitioned(stored), no_newer, "left_anti")
         self.upsert(stamp_load_time(news, LOAD_TIME_COLUMN, load_time), progress)
 
     def with_change_types(self, since: int) -> DataFrame:
@@ -41,7 +41,7 @@ class CustomerTable(KeyedTable):
         changed = flag_known(written, "cst_id", before, "cst_id", "known").select(
             *written.columns, change_type.alias("change_type")
         )
-        unchanged = before.join(written, "cst_id", "left_anti")
+        unchanged = before.join(partitioned(written), "cst_id", "left_anti")
         return changed.unionByName(unchanged.withColumn("change_type", F.lit("unchanged")))
 
 

@@ -147,7 +147,7 @@ def distinct_keys(df: DataFrame, key: str, out: str) -> DataFrame:
 def flag_known(base: DataFrame, base_key: str, table: DataFrame, key: str, out: str) -> DataFrame:
     """Add whether each row's key occurs in ``table``, without ever repeating a row."""
     known = distinct_keys(table, key, "_known").withColumn(out, F.lit(True))
-    flagged = enrich(base, Lookup(known, base_key, "_known", [out]))
+    flagged = enrich(base, Lookup(partitioned(known), base_key, "_known", [out]))
     return flagged.withColumn(out, F.isnotnull(out))
 
 

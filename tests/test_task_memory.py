@@ -115,3 +115,8 @@ def test_orphan_keys_are_grouped_and_then_joined_under_any_broadcast_limit(spark
     plan = plan_of(orphan_sales_keys(spark, megabytes))
     assert "Broadcast" not in plan
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+@pytest.mark.usefixtures("own_broadcast_limit")
+def test_change_types_broadcast_no_customers_under_any_broadcast_limit(spark, megabytes):
+    assert "Broadcast" not in plan_of(upsert_customers(spark, megabytes))
