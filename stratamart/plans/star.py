@@ -15,7 +15,7 @@ from stratamart.functions.text import comparable, match_key
 from stratamart.operators.cleansing import prefer_source
 from stratamart.operators.copies import COPIES, collapse
 from stratamart.operators.history import current_rows
-from stratamart.operators.joins import Lookup, enrich, frequent_rows
+from stratamart.operators.joins import Lookup, enrich, frequent_rows, partitioned
 from stratamart.operators.numbering import surrogate_key
 from stratamart.operators.rows import first_rows, project_rename
 from stratamart.plans.cleaning import cleaning_reader
@@ -82,8 +82,8 @@ def customer_sources(silver: TableReader) -> DataFrame:
     places = collapse(silver(schemas.LOCATIONS), number, "cntry")
     return enrich(
         silver(schemas.CUSTOMERS),
-        Lookup(people, "cst_key", "cid", ["bdate", "gen"]),
-        Lookup(places, "cst_key", "cid", ["cntry"]),
+        Lookup(partitioned(people), "cst_key", "cid", ["bdate", "gen"]),
+        Lookup(partitioned(places), "cst_key", "cid", ["cntry"]),
     )
 
 

@@ -10,6 +10,7 @@ from stratamart.functions.numbers import total
 from stratamart.functions.text import match_key
 from stratamart.operators.copies import counted_rows, counted_total
 from stratamart.operators.quantiles import integer_quantiles
+from stratamart.operators.rows import spread
 from stratamart.plans.star import Star
 
 CUBE_AXES = ("country", "product_line", "order_year")
@@ -85,8 +86,10 @@ def market_cube(star: Star) -> DataFrame:
     )
     marks = _first_cell_marks()
     names = {rolled_up: f"orders_{rolled_up}" for rolled_up in sorted(marks)}
+    # A task holds its cells three times over, so Spark must not merge these partitions.
     finest = (
-        cells.withColumns({names[rolled_up]: mark for rolled_up, mark in marks.items()})
+        spread(cells, "order")
+        .withColumns({names[rolled_up]: mark for rolled_up, mark in marks.items()})
         .groupBy(*CUBE_AXES)
         .agg(*[F.sum(name).alias(name) for name in ("lines", "amount", *names.values())])
     )

@@ -1,5 +1,6 @@
 """What one task holds does not follow the size of the tables."""
 
+import re
 from datetime import date
 from hashlib import sha256
 
@@ -120,3 +121,10 @@ def test_orphan_keys_are_grouped_and_then_joined_under_any_broadcast_limit(spark
 @pytest.mark.usefixtures("own_broadcast_limit")
 def test_change_types_broadcast_no_customers_under_any_broadcast_limit(spark, megabytes):
     assert "Broadcast" not in plan_of(upsert_customers(spark, megabytes))
+
+
+@pytest.mark.usefixtures("own_broadcast_limit")
+def test_the_market_cube_sorts_unmerged_partitions_and_keeps_erp_rows_apart(spark, megabytes):
+    plan = plan_of(market_sales_cube(spark, megabytes))
+    assert re.search(r"hashpartitioning\(order#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search("BroadcastHashJoin.*cst_key", plan)
